@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHITESPACE = " \t\r\n"
+
 _MISFIT = "_misfit"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -29,7 +31,8 @@ def is_json_object(text: Column) -> Column:
     """Whether the text is exactly one JSON object. Its members are checked but not copied."""
     listed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":true}}]}}'))
     items = F.from_json(listed, f"items array<struct<{_END}:boolean>>", _STRICT)["items"]
-    return F.slice(items[_END], 2, 2).eqNullSafe(F.array(F.lit(True)))
+    opens_object = F.ltrim(text, F.lit(WHITESPACE)).startswith("{")
+    return opens_object & F.slice(items[_END], 2, 2).eqNullSafe(F.array(F.lit(True)))
 
 
 def member(text: Column, name: str, data_type: str) -> Column:

@@ -40,7 +40,7 @@ class FeatureStore:
         return self.table.add(lambda: self.rewritten_by(bars), version)
 
     def rewritten_by(self, bars: DataFrame) -> DataFrame:
-        """The rows to upsert for a load of bars: each series from its earliest new bar on.
+        """The rows to upsert for a load of bars: each series from the time of its earliest new bar on.
 
         ``is_new_bar`` marks the bars of the load, and ``is_affected`` the rows whose features read
         one; the others only move to a later position.

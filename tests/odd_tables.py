@@ -78,7 +78,7 @@ def _quote_payloads(rng: random.Random) -> list[tuple]:
 
     bodies = [(HOT, snapshot(49, 3)) for _ in range(60)]
     bodies += [(symbol, snapshot(first, 30)) for symbol in [*AWKWARD_SYMBOLS, "N100"] for first in (50, 55)]
-    failures = [None, "", " \r\n\t", "<html>", snapshot(0, 2)[:-9], "[]", "7", '"text"', json.dumps({"Note": SERIES})]
+    failures = [None, "", " \r\n\t", "<html>", snapshot(0, 2)[:-9], "[]", "null", '"text"', json.dumps({"Note": SERIES})]
     failures += [json.dumps({SERIES: value}) for value in (None, [], "{}", 3)] + [json.dumps({SERIES.lower(): {}})]
     bodies += [(symbol, body) for symbol in (HOT, "DOWN") for body in failures]
     bodies += [("EMPTY", payload({})), ("TEXT", payload({"": ['a "b", c', " x ", "l1\r\nl2", "\\", "#"], "soon": []}))]

@@ -75,7 +75,7 @@ def test_updates_equal_a_rebuild_and_a_repeated_load_changes_nothing(spark, odd_
     assert store.table.latest_version() == version
 
 
-def test_a_load_rewrites_a_series_only_from_its_earliest_new_bar(spark, out_dir):
+def test_a_load_rewrites_a_series_only_from_the_time_of_its_earliest_new_bar(spark, out_dir):
     def load(closes, first_day, version):
         bars = spark.createDataFrame(as_table("price_bars", bars_of("A", closes, first_day)))
         return sorted(row.pos for row in store.apply(bars, version).collect())
@@ -83,5 +83,5 @@ def test_a_load_rewrites_a_series_only_from_its_earliest_new_bar(spark, out_dir)
     store = FeatureStore(spark, out_dir)
     load([5.0] * 50, first_day=0, version=1)
     assert load([6.0], first_day=50, version=2) == [51]
-    assert load([None], first_day=46, version=3) == [48, 49, 50, 51, 52]
+    assert load([None], first_day=46, version=3) == [47, 48, 49, 50, 51, 52]
     assert sorted(row.pos for row in store.features().collect()) == list(range(20, 48))
