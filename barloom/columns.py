@@ -2,6 +2,8 @@
 
 VALUES = ("open", "high", "low", "close", "volume")
 
+BAR_KEY = ("symbol", "ts")
+
 # Bars may share a time, so their values break ties and make every position reproducible.
 BAR_ORDER = ("ts", *VALUES)
 

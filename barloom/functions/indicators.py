@@ -24,16 +24,15 @@ MOMENTUM_ROWS = 5
 ZERO_LOSS = 2.0**-52
 
 
-def _over_full_span(
-    aggregate: Callable[[Column], Column], value: Column, window: WindowSpec, rows: int
-) -> Column:
-    span = window.rowsBetween(1 - rows, 0)
-    return F.when(F.count(value).over(span) == rows, aggregate(value).over(span))
+def _over_full_span(aggregate: Callable[[Column], Column], value: Column, window: WindowSpec, rows: int) -> Column:
+    # Aggregates skip nulls but not NaN, which saves counting the values of every span.
+    result = aggregate(F.coalesce(value, F.lit(float("nan")))).over(window.rowsBetween(1 - rows, 0))
+    return F.when(F.row_number().over(window) >= rows, F.nanvl(result, F.lit(None)))
 
 
 def moving_average(value: Column, window: WindowSpec, rows: int) -> Column:
     """The plain mean of the last ``rows`` values."""
-    return _over_full_span(F.avg, value, window, rows)
+    return _over_full_span(F.sum, value, window, rows) / rows
 
 
 def volatility(price: Column, window: WindowSpec, rows: int = VOLATILITY_ROWS) -> Column:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 WHITESPACE = " \t\r\n"
 
+# A type that any object fits, and for which nothing is copied out of it.
+SKIPPED_OBJECT = "struct<_unused:string>"
+
 _MISFIT = "_misfit"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -27,12 +30,26 @@ def is_json(text: Column) -> Column:
     return F.slice(items, 2, 2).eqNullSafe(F.array(F.lit(_END)))
 
 
+def _is_object_with(text: Column, fields: str, condition: Callable[[Column], Column]) -> Column:
+    """Whether the text is exactly one JSON object that fits ``fields`` and meets the condition."""
+    listed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    parsed = F.from_json(listed, f"items array<struct<{fields}{_END}:boolean>>, {_MISFIT} string", _STRICT)
+
+    def is_accepted(document: Column) -> Column:
+        ends_there = F.slice(document["items"][_END], 2, 2).eqNullSafe(F.array(F.lit(True)))
+        return document[_MISFIT].isNull() & ends_there & condition(F.get(document["items"], 0))
+
+    return bind(parsed, is_accepted)
+
+
 def is_json_object(text: Column) -> Column:
     """Whether the text is exactly one JSON object. Its members are checked but not copied."""
-    listed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":true}}]}}'))
-    items = F.from_json(listed, f"items array<struct<{_END}:boolean>>", _STRICT)["items"]
-    opens_object = F.ltrim(text, F.lit(WHITESPACE)).startswith("{")
-    return opens_object & F.slice(items[_END], 2, 2).eqNullSafe(F.array(F.lit(True)))
+    return _is_object_with(text, "", lambda document: document.isNotNull())
+
+
+def has_object_member(text: Column, name: str) -> Column:
+    """Whether the text is exactly one JSON object whose member ``name`` is an object too."""
+    return _is_object_with(text, f"`{name}`:{SKIPPED_OBJECT},", lambda document: document[name].isNotNull())
 
 
 def member(text: Column, name: str, data_type: str) -> Column:
@@ -51,6 +68,21 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def last_of_each_name(entries: Column) -> Column:
+    """The entries of a parsed JSON object, without those whose name comes again later."""
+
+    def superseded_places(by_name: Column) -> Column:
+        return F.filter(by_name, lambda item, index: F.get(by_name, index + 1)["key"] == item["key"])["place"]
+
+    def without_repeats(items: Column) -> Column:
+        placed = F.transform(items, lambda item, place: F.struct(item["key"].alias("key"), place.alias("place")))
+        kept = F.array_except(placed["place"], bind(F.sort_array(placed), superseded_places))
+        has_repeats = F.size(F.array_distinct(items["key"])) < F.size(items)
+        return F.when(has_repeats, F.transform(kept, lambda place: items[place])).otherwise(items)
+
+    return bind(entries, without_repeats)
+
+
 def values_at(parsed: Column, keys: Column) -> Column:
     """The values of a parsed JSON object at distinct ``keys``; of repeated names the last counts.
 
@@ -59,9 +91,7 @@ def values_at(parsed: Column, keys: Column) -> Column:
     """
 
     def line(key: Column, wanted: bool, place: Column, value: Column) -> Column:
-        return F.struct(
-            key.alias("key"), F.lit(wanted).alias("wanted"), place.alias("place"), value.alias("value")
-        )
+        return F.struct(key.alias("key"), F.lit(wanted).alias("wanted"), place.alias("place"), value.alias("value"))
 
     def pick(merged: Column) -> Column:
         def answer(item: Column, index: Column) -> Column:

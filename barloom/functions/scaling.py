@@ -1,4 +1,4 @@
-"""Min-max scaling. Arguments are SQL expressions, such as ``"feature_min[3]"``."""
+"""Min-max scaling with the range of a column ``x`` standing beside the rows as ``x_low`` and ``x_span``."""
 
 from __future__ import annotations
 
@@ -6,20 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _span(low: str, high: str) -> str:
-    return f"if({high} = {low}, 1D, {high} - {low})"
-
-
 def span(low: str, high: str) -> Column:
-    """The divisor of a range: its width, or 1 if it has none."""
-    return F.expr(_span(low, high))
+    """The divisor of the range between two SQL expressions: its width, or 1 if it has none."""
+    return F.expr(f"if({high} = {low}, 1D, {high} - {low})")
 
 
-def scale(value: str, low: str, high: str) -> Column:
-    """Map ``low`` to 0 and ``high`` to 1. Values outside the range are not clipped."""
-    return F.expr(f"({value} - {low}) / {_span(low, high)}")
+def scale(value: str, like: str) -> Column:
+    """Map the range of the column ``like`` onto 0 to 1. Values outside it are not clipped."""
+    return F.expr(f"({value} - {like}_low) / {like}_span")
 
 
-def unscale(value: str, low: str, high: str) -> Column:
+def unscale(value: str, like: str) -> Column:
     """The inverse of :func:`scale`."""
-    return F.expr(f"{value} * {_span(low, high)} + {low}")
+    return F.expr(f"{value} * {like}_span + {like}_low")

@@ -60,6 +60,11 @@ def hour_start(ts: Column) -> Column:
     return ts.cast("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(ts))
 
 
+def computed_once(value: Column) -> Column:
+    """A costly column that stays where it is: Spark would copy a plain one into every later filter."""
+    return F.explode(F.array(value))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(lambda left, right: left & right, conditions)
 

@@ -16,12 +16,19 @@ from barloom.models import tasks
 from barloom.models.kernels import trees
 from barloom.models.kernels.trees import Forest
 from barloom.models.settings import ForestSettings
-from barloom.session import parallelism
 from barloom.sources.folders import scratch_path
 from barloom.sources.tables import SCHEMAS
 
 _NODE_COLUMNS = Forest._fields[1:]
 
+# Every shard of a cluster-wide fit shuffles a histogram of each node, so it should not be tiny; it
+# is also cached, so it should not be huge.
+_MIN_SHARD_ROWS = 8_000
+_MAX_SHARD_ROWS = 1_000_000
+
+# Memory for the histograms that one task fills at a time.
+_HISTOGRAM_MEGABYTES = 32
+
 
 def fit_on_cluster(rows: DataFrame, settings: ForestSettings) -> RandomForestRegressionModel:
     """One forest over any number of rows, grown by MLlib from histograms.
@@ -30,7 +37,7 @@ def fit_on_cluster(rows: DataFrame, settings: ForestSettings) -> RandomForestReg
     bootstrap samples by partition and place, so the rows are first brought into a fixed order.
     """
     examples = (
-        rows.repartition(parallelism(rows.sparkSession), "symbol", "pos")
+        rows.repartition(tasks.shard_count(rows, _MIN_SHARD_ROWS, _MAX_SHARD_ROWS), "symbol", "pos")
         .sortWithinPartitions("symbol", "pos")
         .select(array_to_vector(tasks.feature_vector()).alias("features"), "label")
     )
@@ -39,6 +46,7 @@ def fit_on_cluster(rows: DataFrame, settings: ForestSettings) -> RandomForestReg
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_rows_per_leaf,
         featureSubsetStrategy="all",
+        maxMemoryInMB=_HISTOGRAM_MEGABYTES,
         seed=settings.seed,
     ).fit(examples)
 

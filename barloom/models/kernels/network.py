@@ -6,20 +6,22 @@ of a layer are four blocks: input gate, forget gate, candidate and output gate.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 
 from barloom.models.settings import NetworkSettings
 
 # sigmoid(z) = tanh(z / 2) / 2 + 1 / 2, so one tanh serves the three gates and the candidate.
-_SLOPE = np.array([[0.5], [0.5], [1.0], [0.5]], np.float32)
-_SHIFT = 1 - _SLOPE
+_SLOPES = (0.5, 0.5, 1.0, 0.5)
 
 # Adam's usual decay rates and the term that keeps its divisor above zero.
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
-_PREDICTION_BATCH = 128
+_PREDICTION_BATCH = 48
 
 
 def tensor_shapes(n_features: int, units: int) -> dict[str, tuple[int, int]]:
@@ -56,86 +58,104 @@ def _layers(weights: np.ndarray, n_features: int, units: int) -> tuple[np.ndarra
     return first.reshape(-1, 4 * units), second.reshape(-1, 4 * units), weights[dense_start:]
 
 
-def _forward(layer: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, tuple]:
-    """A layer's outputs for inputs shaped (step, feature, sample), and what its gradient needs."""
-    steps, width, batch = inputs.shape
-    size = layer.shape[1] // 4 * batch
-    stacked = np.zeros((steps + 1, len(layer), batch), layer.dtype)
-    stacked[:-1, :width], stacked[:, -1] = inputs, 1
-    gates = np.empty((steps, 4, size), layer.dtype)
-    cells, squashed = np.zeros((steps + 1, size), layer.dtype), np.empty((steps, size), layer.dtype)
-    for step, gate in enumerate(gates):
-        np.matmul(layer.T, stacked[step], out=gate.reshape(-1, batch))
-        gate *= _SLOPE
-        np.tanh(gate, out=gate)
-        gate *= _SLOPE
-        gate += _SHIFT
-        np.add(gate[1] * cells[step], gate[0] * gate[2], out=cells[step + 1])
-        np.tanh(cells[step + 1], out=squashed[step])
-        np.multiply(gate[3], squashed[step], out=stacked[step + 1, width:-1].reshape(-1))
-    return stacked[1:, width:-1], (stacked, gates, cells, squashed)
-
-
-def _backward(layer: np.ndarray, trace: tuple, d_outputs: np.ndarray, d_layer: np.ndarray) -> np.ndarray:
-    """Backpropagate through time: fill ``d_layer`` and return the gradient of the layer's inputs."""
-    stacked, gates, cells, squashed = trace
-    steps, units, batch = d_outputs.shape
-    width = len(layer) - units - 1
-    d_gates = _SLOPE**2 - np.square(gates - _SHIFT)
-    for block, partner in enumerate((gates[:, 2], cells[:-1], gates[:, 0], squashed)):
-        d_gates[:, block] *= partner
-    cell_to_output = gates[:, 3] * (1 - np.square(squashed))
-    d_stacked, d_cell = np.zeros_like(stacked), np.zeros_like(cells[0])
-    for step in reversed(range(steps)):
-        d_output = (d_outputs[step] + d_stacked[step + 1, width:-1]).reshape(-1)
-        d_cell += d_output * cell_to_output[step]
-        d_gates[step, :3] *= d_cell
-        d_gates[step, 3] *= d_output
-        d_cell *= gates[step, 1]
-        np.matmul(layer, d_gates[step].reshape(-1, batch), out=d_stacked[step])
-    np.matmul(np.hstack(stacked[:-1]), np.hstack(d_gates.reshape(steps, -1, batch)).T, out=d_layer)
-    return d_stacked[:-1, :width]
-
-
-def predict(weights: np.ndarray, units: int, samples: np.ndarray) -> np.ndarray:
-    """Outputs without dropout, in the precision of ``weights``, for (sample, step, feature) inputs."""
-    first, second, dense = _layers(weights, samples.shape[2], units)
-    outputs = np.empty(len(samples))
-    for start in range(0, len(samples), _PREDICTION_BATCH):
-        batch = slice(start, start + _PREDICTION_BATCH)
-        hidden, _ = _forward(first, samples[batch].transpose(1, 2, 0))
-        hidden, _ = _forward(second, hidden)
-        outputs[batch] = dense[:-1] @ hidden[-1] + dense[-1]
-    return outputs
-
-
-def squared_error(weights: np.ndarray, units: int, samples: np.ndarray, labels: np.ndarray) -> float:
-    return float(np.square(predict(weights, units, samples) - labels).sum())
-
-
-def gradient(
-    weights: np.ndarray, samples: np.ndarray, labels: np.ndarray, kept: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """A batch's summed squared error and the gradient of its mean.
-
-    ``kept`` holds the dropout factors, (unit, sample) for each step of the first layer and then for
-    the last output of the second.
+class _Layer:
+    """An LSTM layer with reusable (step, unit, sample) buffers for batches of one size."""
+
+    def __init__(self, matrix: np.ndarray, steps: int, batch: int) -> None:
+        zeros, units = partial(np.zeros, dtype=matrix.dtype), matrix.shape[1] // 4
+        self.matrix = matrix
+        # A step's input, the previous output and a one for the bias meet the matrix in a single product.
+        self.stacked, self.d_stacked = zeros((2, steps + 1, len(matrix), batch))
+        self.stacked[:, -1] = 1
+        inputs, outputs = np.s_[:-1, : -units - 1], np.s_[1:, -units - 1 : -1]
+        self.inputs, self.outputs = self.stacked[inputs], self.stacked[outputs]
+        self.d_inputs, self.d_from_next_step = self.d_stacked[inputs], self.d_stacked[outputs]
+        self.gates, self.d_gates = zeros((2, steps, 4 * units, batch))
+        self.blocks, self.d_blocks = (part.reshape(steps, 4, units, batch) for part in (self.gates, self.d_gates))
+        self.cells, self.squashed = zeros((2, steps + 1, units, batch))
+        self.slope = np.repeat(np.array(_SLOPES, matrix.dtype), units * batch).reshape(-1, batch)
+        self.shift, self.steepest = 1 - self.slope, self.slope**2
+
+    def forward(self, inputs: np.ndarray) -> np.ndarray:
+        self.inputs[:] = inputs
+        for step, (gates, (admit, forget, candidate, emit)) in enumerate(zip(self.gates, self.blocks)):
+            np.dot(self.matrix.T, self.stacked[step], out=gates)
+            gates *= self.slope
+            np.tanh(gates, out=gates)
+            gates *= self.slope
+            gates += self.shift
+            cell = np.multiply(forget, self.cells[step], out=self.cells[step + 1])
+            cell += admit * candidate
+            np.multiply(emit, np.tanh(cell, out=self.squashed[step]), out=self.outputs[step])
+        return self.outputs
+
+    def backward(self, d_outputs: Sequence[np.ndarray | float], d_matrix: np.ndarray) -> np.ndarray:
+        """Backpropagate the last batch through time: fill ``d_matrix`` and return the inputs' gradient."""
+        d_cell = np.zeros_like(self.cells[0])
+        for step in reversed(range(len(self.gates))):
+            admit, forget, candidate, emit = self.blocks[step]
+            d_admit, d_forget, d_candidate, d_emit = self.d_blocks[step]
+            d_gates = np.subtract(self.gates[step], self.shift, out=self.d_gates[step])
+            np.subtract(self.steepest, np.square(d_gates, out=d_gates), out=d_gates)
+            d_output = d_outputs[step] + self.d_from_next_step[step]
+            d_cell += d_output * (emit - self.outputs[step] * self.squashed[step])
+            d_admit *= d_cell * candidate
+            d_forget *= d_cell * self.cells[step]
+            d_candidate *= d_cell * admit
+            d_emit *= d_output * self.squashed[step]
+            d_cell *= forget
+            np.dot(self.matrix, d_gates, out=self.d_stacked[step])
+        inputs, slopes = (part.swapaxes(0, 1).reshape(part.shape[1], -1) for part in (self.stacked[:-1], self.d_gates))
+        np.matmul(inputs, slopes.T, out=d_matrix)
+        return self.d_inputs
+
+
+class Network:
+    """The network as a view of a weight vector, computing in that vector's precision.
+
+    Samples are shaped (sample, step, feature).
     """
-    d_weights = np.empty_like(weights)
-    first, second, dense = _layers(weights, samples.shape[2], kept.shape[1])
-    d_first, d_second, d_dense = _layers(d_weights, samples.shape[2], kept.shape[1])
-    hidden, first_trace = _forward(first, samples.transpose(1, 2, 0))
-    hidden, second_trace = _forward(second, hidden * kept[:-1])
-    final = hidden[-1] * kept[-1]
-    errors = dense[:-1] @ final + dense[-1] - labels
-
-    d_errors = errors * (2 / len(labels))
-    d_dense[:-1], d_dense[-1] = final @ d_errors, d_errors.sum()
-    d_hidden = np.zeros_like(hidden)
-    d_hidden[-1] = dense[:-1, None] * d_errors * kept[-1]
-    d_hidden = _backward(second, second_trace, d_hidden, d_second)
-    _backward(first, first_trace, d_hidden * kept[:-1], d_first)
-    return float(errors @ errors), d_weights
+
+    def __init__(self, weights: np.ndarray, units: int) -> None:
+        self.weights, self.units = weights, units
+        self._layers_by_shape: dict[tuple, tuple[_Layer, _Layer, np.ndarray]] = {}
+
+    def _layers_for(self, samples: np.ndarray) -> tuple[_Layer, _Layer, np.ndarray]:
+        if samples.shape not in self._layers_by_shape:
+            batch, steps, n_features = samples.shape
+            first, second, dense = _layers(self.weights, n_features, self.units)
+            self._layers_by_shape[samples.shape] = _Layer(first, steps, batch), _Layer(second, steps, batch), dense
+        return self._layers_by_shape[samples.shape]
+
+    def predict(self, samples: np.ndarray) -> np.ndarray:
+        """The outputs without dropout."""
+        outputs = np.empty(len(samples))
+        for start in range(0, len(samples), _PREDICTION_BATCH):
+            batch = slice(start, start + _PREDICTION_BATCH)
+            first, second, dense = self._layers_for(samples[batch])
+            hidden = second.forward(first.forward(samples[batch].transpose(1, 2, 0)))
+            outputs[batch] = dense[:-1] @ hidden[-1] + dense[-1]
+        return outputs
+
+    def squared_error(self, samples: np.ndarray, labels: np.ndarray) -> float:
+        return float(np.square(self.predict(samples) - labels).sum())
+
+    def gradient(self, samples: np.ndarray, labels: np.ndarray, kept: np.ndarray, d_weights: np.ndarray) -> float:
+        """Return a batch's summed squared error, and put the gradient of its mean in ``d_weights``.
+
+        ``kept`` holds the dropout factors, (unit, sample) for each step of the first layer and then
+        for the last output of the second.
+        """
+        first, second, dense = self._layers_for(samples)
+        d_first, d_second, d_dense = _layers(d_weights, samples.shape[2], self.units)
+        final = second.forward(first.forward(samples.transpose(1, 2, 0)) * kept[:-1])[-1] * kept[-1]
+        errors = dense[:-1] @ final + dense[-1] - labels
+
+        d_errors = errors * (2 / len(labels))
+        d_dense[:-1], d_dense[-1] = final @ d_errors, d_errors.sum()
+        d_outputs = [0.0] * (samples.shape[1] - 1) + [dense[:-1, None] * d_errors * kept[-1]]
+        first.backward(second.backward(d_outputs, d_second) * kept[:-1], d_first)
+        return float(errors @ errors)
 
 
 class Trainer:
@@ -143,29 +163,41 @@ class Trainer:
 
     def __init__(self, weights: np.ndarray, settings: NetworkSettings, *stream: int) -> None:
         self.weights, self.settings = weights.copy(), settings
+        self.network = Network(self.weights, settings.units)
         self._random = np.random.default_rng([settings.seed, 1, *stream])
-        self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
+        self._slope, self._slope_sum, self._square_sum = np.zeros((3, len(weights)), weights.dtype)
         self._steps = 0
 
     def run(self, samples: np.ndarray, labels: np.ndarray) -> float:
         """Train once on every sample, in shuffled batches; return their summed squared error."""
-        settings, total = self.settings, 0.0
-        order = self._random.permutation(len(labels))
-        for start in range(0, len(order), settings.batch_size):
-            batch = order[start : start + settings.batch_size]
-            chance = self._random.random((samples.shape[1] + 1, settings.units, len(batch)), np.float32)
-            kept = (chance >= settings.dropout) * np.float32(1 / (1 - settings.dropout))
-            error, slope = gradient(self.weights, samples[batch], labels[batch], kept)
-            self._descend(slope)
-            total += error
+        order, total = self._random.permutation(len(labels)), 0.0
+        for start in range(0, len(order), self.settings.batch_size):
+            batch = order[start : start + self.settings.batch_size]
+            kept = self._dropout_factors(samples.shape[1] + 1, self.settings.units, len(batch))
+            total += self.network.gradient(samples[batch], labels[batch], kept, self._slope)
+            self._descend()
         return total
 
-    def _descend(self, slope: np.ndarray) -> None:
+    def _dropout_factors(self, *shape: int) -> np.ndarray:
+        """Zero for a dropped unit, else the factor that keeps the mean. Each takes 16 random bits."""
+        size, rate = math.prod(shape), self.settings.dropout
+        draws = self._random.bit_generator.random_raw(size // 4 + 1).view(np.uint16)[:size]
+        return (draws.reshape(shape) >= int(rate * 2**16)) * np.float32(1 / (1 - rate))
+
+    def _descend(self) -> None:
+        """One step, from decayed sums of the slopes and their squares; the slope's buffer is reused."""
         self._steps += 1
-        self._mean += (1 - _MEAN_DECAY) * (slope - self._mean)
-        self._square += (1 - _SQUARE_DECAY) * (np.square(slope) - self._square)
-        unbiased = (1 - _SQUARE_DECAY**self._steps) ** 0.5 / (1 - _MEAN_DECAY**self._steps)
-        self.weights -= self.settings.learning_rate * unbiased * self._mean / (np.sqrt(self._square) + _EPSILON)
+        slope_weight = (1 - _MEAN_DECAY) / (1 - _MEAN_DECAY**self._steps)
+        size_weight = math.sqrt((1 - _SQUARE_DECAY) / (1 - _SQUARE_DECAY**self._steps))
+        self._slope_sum *= _MEAN_DECAY
+        self._slope_sum += self._slope
+        self._square_sum *= _SQUARE_DECAY
+        self._square_sum += np.square(self._slope, out=self._slope)
+        step = np.sqrt(self._square_sum, out=self._slope)
+        step += _EPSILON / math.sqrt(1 - _SQUARE_DECAY)
+        np.divide(self._slope_sum, step, out=step)
+        step *= self.settings.learning_rate * slope_weight / size_weight
+        self.weights -= step
 
 
 @dataclass

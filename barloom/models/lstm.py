@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from barloom.columns import FEATURES, LOOKBACK
 from barloom.models import tasks
 from barloom.models.kernels import network
-from barloom.models.kernels.network import EarlyStopping, Trainer
+from barloom.models.kernels.network import EarlyStopping, Network, Trainer
 from barloom.models.settings import NetworkSettings
-from barloom.session import parallelism
 from barloom.sources.tables import SCHEMAS
 
 # Bounds on the samples of one task in a cluster-wide fit: enough for an epoch to learn something,
@@ -52,15 +51,12 @@ def _model(fit: EarlyStopping, n_train: int, n_held_out: int, restored_val_loss:
 
 def _fit_in_task(samples: pa.Table, settings: NetworkSettings) -> dict[str, Any]:
     steps, labels, held_steps, held_labels = _arrays(samples)
-
-    def val_loss(weights: np.ndarray) -> float:
-        return network.squared_error(weights, settings.units, held_steps, held_labels) / len(held_labels)
-
     trainer, fit = Trainer(network.initial_weights(len(FEATURES), settings), settings), EarlyStopping(settings)
     while not fit.finished:
         loss = trainer.run(steps, labels) / len(labels)
-        fit.record(trainer.weights, loss, val_loss(trainer.weights))
-    return _model(fit, len(labels), len(held_labels), val_loss(fit.weights))
+        fit.record(trainer.weights, loss, trainer.network.squared_error(held_steps, held_labels) / len(held_labels))
+    restored_error = Network(fit.weights, settings.units).squared_error(held_steps, held_labels)
+    return _model(fit, len(labels), len(held_labels), restored_error / len(held_labels))
 
 
 class _Pass(NamedTuple):
@@ -75,8 +71,6 @@ class _Pass(NamedTuple):
 
 def _shards(samples: DataFrame) -> DataFrame:
     """The samples, shuffled by a hash and packed into large rows that are cheap to reread each epoch."""
-    n_samples = samples.count()
-    wanted = max(parallelism(samples.sparkSession), n_samples // _MAX_SHARD_SAMPLES)
     shuffle_key = F.xxhash64("symbol", "pos")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +78,7 @@ def _shards(samples: DataFrame) -> DataFrame:
             yield pa.record_batch({"arrays": [[part.tobytes() for part in _arrays(batch)]]})
 
     return (
-        samples.repartition(max(1, min(wanted, n_samples // _MIN_SHARD_SAMPLES)), shuffle_key)
+        samples.repartition(tasks.shard_count(samples, _MIN_SHARD_SAMPLES, _MAX_SHARD_SAMPLES), shuffle_key)
         .sortWithinPartitions(shuffle_key)
         .select("steps", "label_scaled", "held_out")
         .mapInArrow(pack, "arrays array<binary>")
@@ -100,7 +94,7 @@ def _run_pass(shards: DataFrame, weights: np.ndarray, settings: NetworkSettings,
         for packed in (row for batch in batches for row in batch["arrays"]):
             steps, labels, held_steps, held_labels = (np.frombuffer(part.as_buffer(), np.float32) for part in packed)
             steps, held_steps = (part.reshape(-1, LOOKBACK, len(FEATURES)) for part in (steps, held_steps))
-            held_error = network.squared_error(weights, settings.units, held_steps, held_labels)
+            held_error = Network(weights, settings.units).squared_error(held_steps, held_labels)
             tallies += len(labels), len(held_labels), trainer.run(steps, labels) if epoch else 0, held_error
         sums = np.concatenate([trainer.weights * tallies[0], tallies])
         yield pa.record_batch({"slot": np.arange(len(sums)), "part": sums})
@@ -155,7 +149,7 @@ def shared_prediction(tensors: DataFrame) -> Column:
 
     @F.arrow_udf("double")
     def lstm_prediction(steps: pa.Array) -> pa.Array:
-        return pa.array(network.predict(weights, units, tasks.as_numpy(steps)))
+        return pa.array(Network(weights, units).predict(tasks.as_numpy(steps)))
 
     return lstm_prediction("steps")
 
@@ -171,7 +165,7 @@ def predict_per_symbol(samples: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``predicted_scaled`` to the samples whose symbol has a network in ``models``."""
 
     def predict(model: pa.Table, steps: np.ndarray) -> np.ndarray:
-        return network.predict(tasks.as_numpy(model["weights"])[0].astype(float), model["units"][0].as_py(), steps)
+        return Network(tasks.as_numpy(model["weights"])[0].astype(float), model["units"][0].as_py()).predict(steps)
 
     networks = models.select("symbol", "units", "weights")
     return tasks.predict_each(samples, "steps", networks, predict, "predicted_scaled")

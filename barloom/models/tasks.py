@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
+from functools import partial
+from itertools import islice
 from typing import Any
 
 import numpy as np
@@ -13,11 +16,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from barloom.columns import FEATURES
-from barloom.session import MAX_TASK_ROWS, parallelism
+from barloom.session import MAX_TASK_ROWS, concurrently, parallelism
+from barloom.sources.folders import exists, scratch_path, write_parquet
 
 # Fits differ widely in cost, so each core gets several smaller tasks instead of one large one.
 _FIT_TASKS_PER_CORE = 4
 
+# Long series that are fitted at the same time, since one alone may not fill a cluster.
+_LONG_SERIES_AT_ONCE = 4
+
+# The most copies of a model that are made in one go; a very long series gets its copies in two steps.
+_MODEL_COPIES = 512
+
 # The most numbers that a model shared by all symbols may have, since every executor gets a copy.
 MAX_SHARED_MODEL_NUMBERS = 50_000_000
 
@@ -46,6 +56,12 @@ def collect_shared_model(model: DataFrame, numbers_per_row: Column) -> pa.Table:
     return model.toArrow()
 
 
+def shard_count(rows: DataFrame, fewest_rows: int, most_rows: int) -> int:
+    """Into how many shards to cut the rows of a cluster-wide fit: one per task, within these bounds on their size."""
+    n_rows = rows.count()
+    return max(1, n_rows // most_rows, min(parallelism(rows.sparkSession), n_rows // fewest_rows))
+
+
 def fit_each(
     rows: DataFrame,
     fit_in_task: Callable[[pa.Table], Mapping[str, Any]],
@@ -68,34 +84,52 @@ def fit_each(
     def fit_group(group: pa.Table) -> pa.Table:
         return model_row(group["symbol"][0].as_py(), fit_in_task(group.sort_by("pos")))
 
+    def fit_long_series(symbol: str, path: str) -> None:
+        model = model_row(symbol, fit_on_cluster(rows.where(F.col("symbol") == symbol)))
+        write_parquet(spark.createDataFrame(model, model_type), f"{path}/{uuid.uuid4().hex}")
+
     fits_in_task = F.col("n_rows") <= MAX_TASK_ROWS.get(spark)
+    n_tasks = max(_FIT_TASKS_PER_CORE * spark.sparkContext.defaultParallelism, parallelism(spark))
     models = (
         rows.where(fits_in_task)
-        .repartitionByRange(_FIT_TASKS_PER_CORE * parallelism(spark), F.desc("n_rows"), "symbol")
+        .repartitionByRange(n_tasks, F.desc("n_rows"), "symbol")
         .groupBy("n_rows", "symbol")
         .applyInArrow(fit_group, model_type)
     )
-    for (symbol,) in rows.where(~fits_in_task).select("symbol").distinct().toLocalIterator():
-        model = model_row(symbol, fit_on_cluster(rows.where(F.col("symbol") == symbol)))
-        models = models.unionByName(spark.createDataFrame(model, model_type))
-    return models
+    long_series, path = rows.where(~fits_in_task).select("symbol").distinct().toLocalIterator(), scratch_path(spark)
+    while wave := list(islice(long_series, _LONG_SERIES_AT_ONCE)):
+        concurrently(spark, *(partial(fit_long_series, row.symbol, path) for row in wave))
+    if not exists(spark, path):
+        return models
+    return models.unionByName(spark.read.schema(model_type).parquet(path, recursiveFileLookup=True))
+
+
+def _model_per_block(models: DataFrame, blocks: DataFrame) -> DataFrame:
+    """A copy of each symbol's model for every block ``_part`` up to its last."""
+    extents = blocks.groupBy("symbol").agg(F.max("_part").alias("_last"))
+    first_of_each_run = F.explode(F.sequence(F.lit(0), "_last", F.lit(_MODEL_COPIES)))
+    one_run, many_runs = (
+        models.join(extents.where(condition), "symbol").withColumn("_first", first_of_each_run)
+        for condition in (F.col("_last") < _MODEL_COPIES, F.col("_last") >= _MODEL_COPIES)
+    )
+    run = F.sequence("_first", F.least("_last", F.col("_first") + _MODEL_COPIES - 1))
+    spread = many_runs.repartition(parallelism(models.sparkSession), "symbol", "_first")
+    return one_run.unionByName(spread).withColumn("_part", F.explode(run))
 
 
 def predict_each(
     rows: DataFrame, inputs: str, models: DataFrame, predict: Callable[[pa.Table, np.ndarray], np.ndarray], output: str
 ) -> DataFrame:
     """Turn the column ``inputs`` into ``output`` where the symbol has a model. Long series go in blocks."""
-    block = F.expr(f"pos div {MAX_TASK_ROWS.get(rows.sparkSession)}").alias("_block")
-    model_per_block = models.join(rows.select("symbol", block).distinct(), "symbol")
+    blocks = rows.withColumn("_part", F.expr(f"pos div {MAX_TASK_ROWS.get(rows.sparkSession)}"))
     kept = rows.drop(inputs).schema.toNullable()
 
     def predict_block(block_rows: pa.Table, model: pa.Table) -> pa.Table:
-        predicted = predict(model, as_numpy(block_rows[inputs])) if model.num_rows else np.empty(0)
+        predicted = predict(model, as_numpy(block_rows[inputs])) if len(model) and len(block_rows) else np.empty(0)
         return block_rows.select(kept.names).slice(0, len(predicted)).append_column(output, pa.array(predicted))
 
     return (
-        rows.select("*", block)
-        .groupBy("symbol", "_block")
-        .cogroup(model_per_block.groupBy("symbol", "_block"))
+        blocks.groupBy("symbol", "_part")
+        .cogroup(_model_per_block(models, blocks).groupBy("symbol", "_part"))
         .applyInArrow(predict_block, StructType([*kept, StructField(output, DoubleType())]))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barloom.columns import BAR_HEADER, BAR_ORDER, DATE_HEADER, VALUES
 from barloom.functions import csv_text
-from barloom.functions.values import any_of, empty_as_null, is_blank, parse_plain_number
+from barloom.functions.values import any_of, computed_once, empty_as_null, is_blank, parse_plain_number
 from barloom.operators import cleaning
 from barloom.operators.series import Series, per_series
 from barloom.sources.csv_files import FILE_ORDER, with_file_order
@@ -26,7 +26,7 @@ def _lines(numbered: DataFrame, row_no: Column) -> DataFrame:
         F.regexp_replace("file_name", FILE_SUFFIX_PATTERN, "").alias("symbol"),
         row_no.cast("bigint").alias("row_no"),
         "header",
-        F.explode(F.array(csv_text.split_cells(F.col("line")))).alias("cells"),
+        computed_once(csv_text.split_cells(F.col("line"))).alias("cells"),
     )
 
 

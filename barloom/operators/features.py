@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from barloom.columns import BAR_ORDER, DEFAULT_LAGS, DEFAULT_TARGET, VALUES, indicator_names, lag_names
+from barloom.columns import BAR_ORDER, DEFAULT_LAGS, DEFAULT_TARGET, VALUES, lag_names
 from barloom.functions import indicators
 from barloom.functions.values import finite
 from barloom.operators.series import Series
@@ -97,35 +97,37 @@ def add_indicators(
 
 
 def is_complete(target: str = DEFAULT_TARGET, lags: int = DEFAULT_LAGS) -> Column:
-    """Whether a row has all five values and all indicators."""
-    return F.expr(" and ".join(f"{name} is not null" for name in (*VALUES, *indicator_names(target, lags))))
+    """Whether a row has all five values and all indicators.
+
+    ``ma20`` vouches for every shorter span, so a job that reads no indicator does not compute those.
+    """
+    deciding = (*VALUES, "ma20", "momentum", *lag_names(target, lags)[WARM_UP_ROWS:])
+    return F.expr(" and ".join(f"{name} is not null" for name in deciding))
 
 
 def all_rows(
     bars: DataFrame,
     series: Series,
     order: Sequence[str] = BAR_ORDER,
-    position: str = "pos",
     target: str = DEFAULT_TARGET,
     lags: int = DEFAULT_LAGS,
 ) -> DataFrame:
-    """Step: every bar with its position and its indicators, which may be null."""
+    """Step: every bar with its position ``pos`` and its indicators, which may be null."""
     if target not in VALUES:
         raise ValueError(f"The target must be one of {', '.join(VALUES)}, not {target!r}")
     compute = partial(add_indicators, target=target, lags=lags)
-    return series.rolling(finite_bars(bars), order, compute, max(WARM_UP_ROWS, lags), position=position)
+    return series.rolling(finite_bars(bars), order, compute, max(WARM_UP_ROWS, lags))
 
 
 def feature_rows(
     bars: DataFrame,
     series: Series,
     order: Sequence[str] = BAR_ORDER,
-    position: str = "pos",
     target: str = DEFAULT_TARGET,
     lags: int = DEFAULT_LAGS,
 ) -> DataFrame:
     """Step: the bars whose features are complete."""
-    return all_rows(bars, series, order, position, target, lags).where(is_complete(target, lags))
+    return all_rows(bars, series, order, target, lags).where(is_complete(target, lags))
 
 
 def feature_rows_with_next_close(bars: DataFrame, series: Series) -> DataFrame:

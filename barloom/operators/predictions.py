@@ -65,15 +65,18 @@ def known_closes(bars: DataFrame) -> DataFrame:
     return bars.where(finite("close").isNotNull()).groupBy("symbol", "ts").agg(last_loaded.alias("bar_close"))
 
 
-def align_with_bars(predictions: DataFrame, bars: DataFrame) -> DataFrame:
-    """Add today's ``bar_close``, the ``outcome`` of comparing it with ``actual``, and the ``residual``."""
+def align_with_bars(predictions: DataFrame, bars: DataFrame, layout: SeriesLayout) -> DataFrame:
+    """Add today's ``bar_close``, the ``outcome`` of comparing it with ``actual``, and the ``residual``.
+
+    ``layout`` is that of the predictions by symbol and time.
+    """
     outcome = (
         F.when(F.col("bar_close").isNull(), "no_bar")
         .when(F.col("actual").isNull(), "filled")
         .when(F.col("actual") == F.col("bar_close"), "same")
         .otherwise("revised")
     )
-    return predictions.join(known_closes(bars), ["symbol", "ts"], "left").select(
+    return layout.lookup(predictions, known_closes(bars), "left").select(
         *predictions.columns,
         "bar_close",
         outcome.alias("outcome"),

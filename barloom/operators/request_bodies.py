@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from barloom.columns import BAR_HEADER, DATE_HEADER, VALUES
 from barloom.functions.json_text import bind, is_json, is_json_object, member, values_at
-from barloom.functions.values import all_of, parse_date
+from barloom.functions.values import all_of, computed_once, parse_date
 
 DATA_MEMBER = "data"
 
@@ -103,8 +103,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         .when(F.array_contains(F.json_object_keys(body), DATA_MEMBER), BAD_DATA)
         .otherwise(NO_DATA)
     )
-    # Generating the column keeps Spark from repeating the parse in every later filter.
-    bars = F.explode(F.array(F.when(is_json_object(body), bind(frame, _bars))))
+    bars = computed_once(F.when(is_json_object(body), bind(frame, _bars)))
     return requests.withColumn("bars", bars).withColumn("fault", fault).drop("body")
 
 

@@ -9,6 +9,7 @@ from barloom.columns import LINEAR
 from barloom.functions.metrics import error_metrics
 from barloom.models import linear
 from barloom.operators import features, request_bodies
+from barloom.operators.series import joined_to, per_series
 
 OK = "ok"
 NO_MODEL = "no_model"
@@ -116,4 +117,4 @@ def response_items(responses: DataFrame) -> DataFrame:
 def rejected_requests(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """The failed requests as they were sent, each once, with ``status`` and ``reason``."""
     failures = answers.where(F.col("reason") != OK).select("request_id", "status", "reason")
-    return requests.join(failures, "request_id").distinct()
+    return per_series(requests, joined_to(failures), keys=["request_id"]).distinct()

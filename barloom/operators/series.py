@@ -25,8 +25,8 @@ WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
 # Sampled rows by which the shortest series worth splitting is recognised.
 _SAMPLE_ROWS = 500
 
-# Blocks per task-sized stretch of a hot series; several, so that hashing spreads them evenly.
-_BLOCKS_PER_TASK = 8
+# Blocks per task-sized stretch of a hot series; several, so that dealing them out evens the tasks.
+_BLOCKS_PER_TASK = 4
 
 
 def _ascending(order: Sequence[str]) -> list[Column]:
@@ -44,6 +44,10 @@ class Series(ABC):
     ) -> DataFrame:
         """Number each series' rows from 1 as ``position``, and add its length as ``total``."""
 
+    @abstractmethod
+    def renumber(self, rows: DataFrame, earlier: str, position: str, total: str | None = None) -> DataFrame:
+        """:meth:`number` by an ``earlier`` position that filtering has left with gaps."""
+
     @abstractmethod
     def rolling(
         self,
@@ -93,6 +97,9 @@ class WholeSeries(Series):
             added[total] = F.count("*").over(whole)
         return rows.withColumns(added)
 
+    def renumber(self, rows, earlier, position, total=None):
+        return self.number(rows, [earlier], position, total)
+
     def rolling(self, rows, order, compute, preceding, following=0, position="pos"):
         if position not in rows.columns:
             rows = self.number(rows, order, position)
@@ -115,69 +122,86 @@ class WholeSeries(Series):
 
 @dataclass(frozen=True)
 class SplitSeries(Series):
-    """Each series is spread over many tasks.
+    """Each series is spread over many tasks, as consecutive blocks of about equal size.
 
-    Everything that is broadcast here has one row per hot series, or per hot series and slice of a
-    range partitioning. A layout names at most two hot series per task, so that is at most three
-    rows per task, whatever the size of the data.
+    Everything that is broadcast here has one row per hot series or per block. A layout has at most
+    two hot series and about ten blocks per task, whatever the size of the data.
     """
 
     keys: tuple[str, ...]
     is_hot: Column
     block_rows: int
 
-    def _slices(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Sort rows into even, consecutive ``_slice``s, in which ``_serial`` counts up by one.
+    def _sorted_blocks(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Range-sort rows into one ``_block`` per task, in which ``_serial`` counts up by one.
 
         Range bounds come from a random sample, so the result is written before it is used twice.
         """
-        ordered = self.distribute(rows, order).sortWithinPartitions(*self.keys, *_ascending(order))
-        marks = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+        ordered = self.distribute(rows.drop("_task"), order).sortWithinPartitions(*self.keys, *_ascending(order))
+        marks = {"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         return materialize(ordered.withColumns(marks))
 
-    def _earlier_slices(self) -> WindowSpec:
-        by_slice = Window.partitionBy(*self.keys).orderBy("_slice")
-        return by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    def _dealt_out(self, blocks: DataFrame) -> DataFrame:
+        """Hand each series' blocks to the tasks in turn. Later windows on them reuse this shuffle."""
+        tasks = parallelism(blocks.sparkSession)
+        task = F.pmod(F.col("_block").cast("bigint") + F.hash(*self.keys), F.lit(tasks)).cast("int")
+        return blocks.withColumn("_task", task).repartitionById(tasks, "_task")
 
-    def number(self, rows, order, position="pos", total=None):
-        sliced, slice_keys = self._slices(rows, order), [*self.keys, "_slice"]
-        sizes = sliced.groupBy(slice_keys).agg(F.count("*").alias("n"), F.min("_serial").alias("first"))
-        rows_before = F.coalesce(F.sum("n").over(self._earlier_slices()), F.lit(0))
+    def _block_of(self, position: str, distance: int = 0) -> Column:
+        return F.expr(f"greatest({position} + {distance}, 0) div {self.block_rows}")
+
+    def _within_block(self, position: str) -> WindowSpec:
+        return Window.partitionBy("_block", *self.keys, "_task").orderBy(position)
+
+    def _earlier_blocks(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+
+    def _numbered(self, blocks: DataFrame, sizes: DataFrame, position: str, total: str | None) -> DataFrame:
+        """Turn ``_serial`` into a position, given each block's length ``n`` and ``first`` serial."""
+        rows_before = F.coalesce(F.sum("n").over(self._earlier_blocks()), F.lit(0))
         added = [(rows_before + 1 - F.col("first")).alias("_offset")]
         if total:
             added.append(F.sum("n").over(Window.partitionBy(*self.keys)).alias(total))
         return (
-            sliced.join(F.broadcast(sizes.select(*slice_keys, *added)), slice_keys)
+            blocks.join(F.broadcast(sizes.select(*self.keys, "_block", *added)), [*self.keys, "_block"])
             .withColumn(position, F.col("_serial") + F.col("_offset"))
-            .drop("_slice", "_serial", "_offset")
+            .drop("_serial", "_offset")
         )
 
+    def number(self, rows, order, position="pos", total=None):
+        blocks = self._sorted_blocks(rows, order)
+        sizes = blocks.groupBy(*self.keys, "_block").agg(F.count("*").alias("n"), F.min("_serial").alias("first"))
+        return self._numbered(blocks, sizes, position, total).drop("_block")
+
+    def renumber(self, rows, earlier, position, total=None):
+        if "_task" not in rows.columns:
+            rows = self._dealt_out(rows.withColumn("_block", self._block_of(earlier)))
+        sizes = rows.groupBy(*self.keys, "_block").agg(F.count("*").alias("n"), F.lit(1).alias("first"))
+        blocks = rows.withColumn("_serial", F.row_number().over(self._within_block(earlier)))
+        return self._numbered(blocks, sizes, position, total)
+
     def rolling(self, rows, order, compute, preceding, following=0, position="pos"):
         if position not in rows.columns:
             rows = self.number(rows, order, position)
-
-        def block_at(distance: int) -> Column:
-            return F.expr(f"greatest({position} + {distance}, 0) div {self.block_rows}")
-
         # A row near an edge is also sent to the blocks whose windows reach it, and dropped there.
-        copies = rows.withColumn("_block", F.explode(F.sequence(block_at(-following), block_at(preceding))))
-        window = Window.partitionBy(*self.keys, "_block").orderBy(position)
-        return compute(copies, window).where(F.col("_block") == block_at(0)).drop("_block")
+        reached_by = F.sequence(self._block_of(position, -following), self._block_of(position, preceding))
+        copies = self._dealt_out(rows.withColumn("_block", F.explode(reached_by)))
+        return compute(copies, self._within_block(position)).where(F.col("_block") == self._block_of(position))
 
     def carry_forward(self, rows, order, column):
-        sliced, slice_keys = self._slices(rows, order), [*self.keys, "_slice"]
+        blocks = self._sorted_blocks(rows, order)
         last_known = F.max_by(column, F.when(F.col(column).isNotNull(), F.col("_serial")))
         carried = (
-            sliced.groupBy(slice_keys)
+            blocks.groupBy(*self.keys, "_block")
             .agg(last_known.alias("_carried"))
-            .withColumn("_carried", F.last("_carried", ignorenulls=True).over(self._earlier_slices()))
+            .withColumn("_carried", F.last("_carried", ignorenulls=True).over(self._earlier_blocks()))
         )
+        so_far = self._within_block("_serial").rowsBetween(Window.unboundedPreceding, 0)
         return (
-            WholeSeries(tuple(slice_keys))
-            .carry_forward(sliced, ["_serial"], column)
-            .join(F.broadcast(carried), slice_keys)
-            .withColumn(column, F.coalesce(column, "_carried"))
-            .drop("_slice", "_serial", "_carried")
+            self._dealt_out(blocks)
+            .join(F.broadcast(carried), [*self.keys, "_block"])
+            .withColumn(column, F.coalesce(F.last(column, ignorenulls=True).over(so_far), "_carried"))
+            .drop("_serial", "_carried")
         )
 
     def with_totals(self, rows, aggregates):
@@ -246,7 +270,8 @@ class SeriesLayout:
             return run(rows, WholeSeries(self.keys))
         is_hot = _identity(self.keys).isin(*self.hot)
         ordinary = run(rows.where(~is_hot), WholeSeries(self.keys))
-        return ordinary.unionByName(run(rows.where(is_hot), SplitSeries(self.keys, is_hot, self.block_rows)))
+        split = run(rows.where(is_hot), SplitSeries(self.keys, is_hot, self.block_rows))
+        return ordinary.unionByName(split.drop("_block", "_task"))
 
     def number(self, rows: DataFrame, order: Sequence[str], position: str = "pos") -> DataFrame:
         """:meth:`Series.number` on every series."""

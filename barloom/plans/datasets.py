@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barloom.columns import FEATURES
 from barloom.operators import datasets
 from barloom.operators.features import feature_rows
-from barloom.operators.series import SeriesLayout, joined_to, per_series
+from barloom.operators.series import SeriesLayout, per_series
 from barloom.plans.features import stored_bars
 from barloom.sources.folders import materialize, output_folder
 from barloom.sources.tables import read_table
@@ -35,7 +35,7 @@ def scale_features(spark: SparkSession, data_dir: str, model_dir: str | None = N
     """Scale features and close with each symbol's saved ranges, and return the close to price units."""
     scalers = read_table(spark, model_dir or data_dir, "saved_scalers")
     return (
-        per_series(stored_bars(spark, data_dir), feature_rows, joined_to(scalers))
+        per_series(stored_bars(spark, data_dir), feature_rows, datasets.with_scalers(scalers))
         .withColumns({**datasets.scaled_features(), "close_scaled": datasets.scaled_target("close")})
         .withColumn("close_restored", datasets.in_price_units("close_scaled"))
         .select("symbol", "pos", "ts", *FEATURES, "close_scaled", "close_restored")
@@ -62,6 +62,6 @@ def forecast_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = N
     bars = stored_bars(spark, data_dir)
     layout = SeriesLayout.measure(bars)
     rows = materialize(layout.apply(bars, datasets.next_close_rows).where(datasets.train_size("n_rows") > 0))
-    scalers = publish(datasets.fit_scalers(rows, train_only=True).drop("n_rows"), f"{folder}/saved_scalers")
-    scaled = layout.lookup(rows, scalers).withColumns(datasets.scaled_features())
+    scalers = publish(datasets.fit_scalers(rows, train_only=True), f"{folder}/saved_scalers")
+    scaled = layout.apply(rows, datasets.with_scalers(scalers)).withColumns(datasets.scaled_features())
     return publish(scaled.select("symbol", "pos", "ts", "split", *FEATURES, "label"), f"{folder}/dataset")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.columns import BAR_KEY
 from barloom.functions.metrics import error_metrics, r2, rmse
 from barloom.operators import predictions
 from barloom.operators.predictions import LATEST_COUNT, MODEL_KEYS, PREDICTION_ORDER
@@ -39,8 +40,8 @@ def export_predictions(
 
 def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair predictions with today's closes, showing which actuals were revised and which have no bar."""
-    bars = read_table(spark, data_dir, "price_bars")
-    return predictions.align_with_bars(predictions.current(_stored(spark, data_dir)), bars)
+    stored, bars = _stored(spark, data_dir), read_table(spark, data_dir, "price_bars")
+    return predictions.align_with_bars(predictions.current(stored), bars, SeriesLayout.measure(stored, BAR_KEY))
 
 
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:

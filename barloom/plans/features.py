@@ -77,8 +77,8 @@ def update_features(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     store = FeatureStore(spark, f"{output_folder(spark, out_dir, 'update_features')}/features")
     bars = read_table(spark, data_dir, "price_bars")
-    load_time = F.expr("timestampdiff(microsecond, timestamp_ntz'1970-01-01', loaded_at)")
-    latest = bars.agg(F.max(load_time)).first()[0] or 0
+    load_time = F.expr("timestampdiff(microsecond, timestamp_ntz'0000-12-31', loaded_at)")
+    latest = bars.agg(F.max(load_time)).first()[0] or _MICROSECONDS_PER_DAY
     applied = store.table.latest_version()
     if applied is None:
         applied = latest - latest % _MICROSECONDS_PER_DAY - 1

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_DICTIONARY = "parquet.enable.dictionary"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _THIS_RUN = uuid.uuid4().hex
 
 logger = logging.getLogger(__name__)
@@ -69,8 +71,15 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{folder}/{uuid.uuid4().hex}"
 
 
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write to a new folder. Computed numbers rarely repeat, so only labels and times get dictionaries."""
+    repeating = [name for name, kind in rows.dtypes if kind in ("string", "date", "timestamp_ntz")]
+    dictionaries = {_DICTIONARY: False, **{f"{_DICTIONARY}#{name}": True for name in repeating}}
+    rows.write.option(_MARK_SUCCESS, True).options(**dictionaries).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a shared scratch table, which outlives any executor."""
     path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -92,7 +92,7 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table that is costly to parse, dealing it out if its scan would leave cores idle."""
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    few_row_groups = len(rows.inputFiles()) < cores and (
+    few_row_groups = len(rows._jdf.inputFiles()) < cores and (
         folders.size_in_bytes(spark, f"{data_dir}/{name}.parquet") < cores * _ROW_GROUP_BYTES
     )
     return rows.repartition(cores) if few_row_groups else rows

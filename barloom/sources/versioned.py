@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barloom.sources.folders import finished_subfolders
+from barloom.sources import folders
 
 # Rows, or a function that builds them and is called only if they have to be written.
 Rows = DataFrame | Callable[[], DataFrame]
 
 _VERSION = "_version"
-_FOLDER_NAME = re.compile(r"v(-?\d+)-(full|delta)-[0-9a-f]+")
+_VERSION_DIGITS = 18
+_FOLDER_NAME = re.compile(r"commit=(\d+)-(full|delta)-[0-9a-f]+")
 
 
 class _Commit(NamedTuple):
@@ -35,8 +36,9 @@ class Table:
     """A table made of its latest full version and the deltas written since.
 
     Without ``keys``, deltas are appended. With them, the table keeps one row per key: the greatest
-    by the ``precedence`` columns, and among equals the one written last. Every ``max_deltas`` deltas
-    are folded into a new full version, after which older folders are no longer read and may be expired.
+    by the ``precedence`` columns, and among equals the one written last. Once ``min_deltas`` such
+    deltas outweigh their base they are folded into a new full version, so that rewriting costs a
+    bounded multiple of what arrives. Older folders are no longer read then, and may be expired.
     """
 
     def __init__(
@@ -46,14 +48,14 @@ class Table:
         keys: Sequence[str] = (),
         schema: StructType | str | None = None,
         precedence: Sequence[str] = (),
-        max_deltas: int = 24,
+        min_deltas: int = 10,
     ) -> None:
         self.spark = spark
         self.path = path
-        self.keys = tuple(keys)
+        self.keys = list(keys)
         self.schema = schema
-        self.precedence = tuple(precedence)
-        self.max_deltas = max_deltas
+        self.precedence = list(precedence)
+        self.min_deltas = min_deltas
 
     def latest_version(self) -> int | None:
         return max((commit.version for commit in self._commits()), default=None)
@@ -66,74 +68,74 @@ class Table:
 
     def replace(self, rows: Rows, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        return self._write_once(rows, version, "full")
+        return self._write_once(rows, version, full=True)
 
     def add(self, rows: Rows, version: int | None = None) -> DataFrame:
         """Append or upsert ``rows``, and return them as read back."""
-        written = self._write_once(rows, version, "delta")
-        live = self._live_commits()
-        if sum(not commit.full for commit in live) >= self.max_deltas:
-            self._write(self.read(), live[-1].version, "full")
+        written = self._write_once(rows, version, full=False)
+        base, *deltas = self._live_commits()
+        if self.keys and len(deltas) >= self.min_deltas and sum(map(self._size, deltas)) >= self._size(base):
+            self._write(self.newest(self.history()), deltas[-1].version, full=True)
         return written
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a version."""
-        if len(self._live_commits(before)) < 2:
-            return self.history(before).drop(_VERSION)
-        return self.newest(self.history(before))
+        commits = self._live_commits(before)
+        if len(commits) < 2 or not self.keys:
+            return self._scan(commits).drop(_VERSION)
+        if self.precedence:
+            return self.newest(self._scan(commits))
+        # Spark broadcasts deltas that are small, and then leaves the base unshuffled.
+        base, deltas = self._scan(commits[:1]), self._scan(commits[1:])
+        return self.newest(deltas).unionByName(base.join(deltas, self.keys, "left_anti").drop(_VERSION))
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one write brought."""
-        return self._scan(min(commit for commit in self._commits() if commit.version == version).folder)
+        return self._scan([commit for commit in self._commits() if commit.version == version][:1]).drop(_VERSION)
 
-    def history(self, before: int | None = None) -> DataFrame:
+    def history(self) -> DataFrame:
         """Current and superseded rows. Filter them by key before :meth:`newest` to shuffle less."""
-        scans = [
-            self._scan(commit.folder).withColumn(_VERSION, F.lit(commit.version))
-            for commit in self._live_commits(before)
-        ]
-        if not scans:
-            if self.schema is None:
-                raise FileNotFoundError(f"No table has been written to {self.path}")
-            return self.spark.createDataFrame([], self.schema).withColumn(_VERSION, F.lit(0)).limit(0)
-        rows = scans[0]
-        for scan in scans[1:]:
-            rows = rows.unionByName(scan)
-        return rows
+        return self._scan(self._live_commits())
 
     def newest(self, history: DataFrame) -> DataFrame:
         """Of rows taken from :meth:`history`, those that no other supersedes."""
-        if self.keys:
-            newest_first = map(F.desc, (*self.precedence, _VERSION))
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*newest_first))
-            history = history.withColumn(_VERSION, age).where(F.col(_VERSION) == 1)
-        return history.drop(_VERSION)
+        newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, [*self.precedence, _VERSION]))
+        return history.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age", _VERSION)
 
     def _commits(self) -> list[_Commit]:
-        names = map(_FOLDER_NAME.fullmatch, finished_subfolders(self.spark, self.path))
-        return sorted(_Commit(int(name[1]), name[2] == "full", name[0]) for name in names if name)
+        names = map(_FOLDER_NAME.fullmatch, folders.finished_subfolders(self.spark, self.path))
+        return sorted(_Commit(int(name[1]), name[2] == "full", f"{self.path}/{name[0]}") for name in names if name)
 
     def _live_commits(self, before: int | None = None) -> list[_Commit]:
         commits = [commit for commit in self._commits() if before is None or commit.version < before]
         start = max((index for index, commit in enumerate(commits) if commit.full), default=0)
         return commits[start:]
 
-    def _write_once(self, rows: Rows, version: int | None, kind: str) -> DataFrame:
+    def _size(self, commit: _Commit) -> int:
+        return folders.size_in_bytes(self.spark, commit.folder)
+
+    def _write_once(self, rows: Rows, version: int | None, full: bool) -> DataFrame:
         if version is None:
             version = self.next_version()
         elif self.has(version):
             return self.written_in(version)
-        return self._write(rows if isinstance(rows, DataFrame) else rows(), version, kind)
+        return self._write(rows if isinstance(rows, DataFrame) else rows(), version, full)
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
-        folder = f"v{version:06d}-{kind}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.path}/{folder}")
+    def _write(self, rows: DataFrame, version: int, full: bool) -> DataFrame:
+        name = f"commit={version:0{_VERSION_DIGITS}d}-{'full' if full else 'delta'}-{uuid.uuid4().hex[:8]}"
+        commit = _Commit(version, full, f"{self.path}/{name}")
+        folders.write_parquet(rows, commit.folder)
         self.schema = self.schema or rows.schema
-        return self._scan(folder)
+        return self._scan([commit]).drop(_VERSION)
 
-    def _scan(self, folder: str) -> DataFrame:
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        if not commits:
+            if self.schema is None:
+                raise FileNotFoundError(f"No table has been written to {self.path}")
+            return self.spark.createDataFrame([], self.schema).withColumn(_VERSION, F.lit(0)).limit(0)
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(f"{self.path}/{folder}")
+        rows = reader.option("basePath", self.path).parquet(*(commit.folder for commit in commits))
+        return rows.withColumn(_VERSION, F.substring("commit", 1, _VERSION_DIGITS).cast("bigint")).drop("commit")
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

@@ -15,7 +15,7 @@ from barloom.operators.scoring import MODEL_TABLES
 from barloom.sources.folders import materialize, output_folder
 from barloom.sources.tables import read_table
 from barloom.sources.versioned import Table
-from barloom.streaming.runner import CATCH_UP, Pace, maintain, unseen_rows
+from barloom.streaming.runner import CATCH_UP, Pace, maintain, on_all_cores, unseen_rows
 
 _CLEAN_BAR = ", ".join(["symbol string, ts date", *(f"{name} double" for name in VALUES)])
 _LATEST = "symbol string, latest array<struct<pos:bigint,ts:timestamp_ntz,actual:double,predicted:double>>"
@@ -36,10 +36,10 @@ def stream_refresh_bars(
     skipped = Table(spark, f"{folder}/skipped_payloads")
 
     def newest_bars(payloads: DataFrame, batch_id: int) -> DataFrame:
-        parsed = quotes.parse_payloads(payloads)
-        failed = parsed.where(F.col("series").isNull())
-        skipped.add(failed.groupBy("symbol", "status").agg(F.count("*").alias("n_skipped")), batch_id)
-        return quotes.newest_bars(quotes.valid_bars(parsed))
+        payloads = on_all_cores(payloads)
+        counts = payloads.groupBy("symbol", quotes.status().alias("status")).agg(F.count("*").alias("n_skipped"))
+        skipped.add(counts.where(F.col("status") != quotes.OK), batch_id)
+        return quotes.newest_bars(quotes.valid_bars(quotes.snapshots(payloads)))
 
     maintain(pace.read(spark, data_dir, "quote_payloads"), bars, newest_bars, pace)
     return bars.read().select("symbol", *BAR_ORDER, "fetch_id")

@@ -10,19 +10,20 @@ from barloom.operators import responses
 from barloom.sources.folders import materialize, output_folder
 from barloom.sources.tables import read_table
 from barloom.sources.versioned import Table
-from barloom.streaming.runner import CATCH_UP, Pace, added_to_totals, maintain
+from barloom.streaming.runner import CATCH_UP, Pace, added_to_totals, maintain, on_all_cores
 
 _STATUS_COUNTS = {f"n_{status}": status for status in responses.STATUSES}
 
 
 def _new_answers(requests: DataFrame, answered: Table, models: DataFrame) -> DataFrame:
     """Answers to the requests that a table lacks. Its id column is the only memory that is needed."""
+    unanswered = on_all_cores(requests)
     if answered.latest_version() is not None:
         # Ids mostly grow with time, so their range lets the scan skip most of the table.
         lowest, highest = requests.agg(F.min("request_id"), F.max("request_id")).first()
         known = answered.read().select("request_id").where(F.col("request_id").between(lowest, highest))
-        requests = requests.join(known, "request_id", "left_anti")
-    return responses.answer_requests(requests, models)
+        unanswered = unanswered.join(known, "request_id", "left_anti")
+    return responses.answer_requests(unanswered, models)
 
 
 def stream_score_requests(

@@ -51,6 +51,12 @@ def maintain(stream: DataFrame, table: Table, changes: Callable[[DataFrame, int]
         query.stop()
 
 
+def on_all_cores(batch: DataFrame) -> DataFrame:
+    """Deal out a micro-batch that is costly to parse, if it has too few partitions to fill the cores."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return batch.repartition(cores) if batch.rdd.getNumPartitions() < cores else batch
+
+
 def with_arrival(stream: DataFrame) -> DataFrame:
     """Stamp rows with the time of their micro-batch, which Spark logs and reuses in a replay."""
     return stream.withColumn("arrived_at", F.current_timestamp())

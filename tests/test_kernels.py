@@ -85,7 +85,7 @@ def test_a_forest_without_anything_to_split_predicts_the_label(random):
 def test_network_outputs_follow_the_textbook_equations(random):
     tensors = {name: random.normal(0, 0.5, shape) for name, shape in network.tensor_shapes(3, 4).items()}
     weights, samples = np.concatenate([tensor.ravel() for tensor in tensors.values()]), random.normal(size=(300, 5, 3))
-    np.testing.assert_allclose(network.predict(weights, 4, samples), brute_force.lstm_outputs(tensors, samples))
+    np.testing.assert_allclose(network.Network(weights, 4).predict(samples), brute_force.lstm_outputs(tensors, samples))
 
 
 def test_network_gradient_matches_finite_differences(random):
@@ -93,11 +93,25 @@ def test_network_gradient_matches_finite_differences(random):
     batch = random.normal(size=(6, 5, 3)), random.normal(size=6), (random.random((6, 4, 6)) > 0.2) / 0.8
 
     def mean_error(at):
-        return network.gradient(at, *batch)[0] / 6
+        return network.Network(at, 4).gradient(*batch, np.empty_like(at)) / 6
 
     nudges = np.eye(len(weights)) * 1e-6
     estimate = [(mean_error(weights + nudge) - mean_error(weights - nudge)) / 2e-6 for nudge in nudges]
-    np.testing.assert_allclose(network.gradient(weights, *batch)[1], estimate, atol=1e-8)
+    gradient = np.empty_like(weights)
+    network.Network(weights, 4).gradient(*batch, gradient)
+    np.testing.assert_allclose(gradient, estimate, atol=1e-8)
+
+
+def test_training_follows_the_published_adam_rule(random):
+    settings, batch = NetworkSettings(units=4, dropout=0), (random.normal(size=(6, 5, 3)), random.normal(size=6))
+    weights = network.initial_weights(3, settings).astype(float)
+    trainer, (slope, mean, square) = network.Trainer(weights, settings), np.zeros((3, len(weights)))
+    for step in range(1, 6):
+        trainer.run(*batch)
+        network.Network(weights, 4).gradient(*batch, np.ones((6, 4, 6)), slope)
+        mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
+        weights -= 0.001 * np.sqrt(1 - 0.999**step) / (1 - 0.9**step) * mean / (np.sqrt(square) + 1e-7)
+    np.testing.assert_allclose(trainer.weights, weights, atol=1e-12)
 
 
 @pytest.mark.parametrize(

@@ -47,21 +47,32 @@ def test_an_unfinished_write_is_invisible(spark, out_dir):
     table = Table(spark, out_dir)
     table.replace(rows(spark, (1, "a")))
     unmarked = rows(spark, (9, "half")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(f"{out_dir}/v000002-full-abcdef")
+    unmarked.parquet(f"{out_dir}/commit={2:018d}-full-abcdef")
     assert contents(table.read()) == [(1, "a")]
     table.replace(rows(spark, (2, "b")), version=2)
     assert contents(table.read()) == [(2, "b")]
 
 
+def n_folders_read(table):
+    return len({Path(file).parent for file in table.read().inputFiles()})
+
+
 def test_deltas_are_folded_into_a_full_version(spark, out_dir):
-    table = Table(spark, out_dir, ["key"], max_deltas=3)
+    table = Table(spark, out_dir, ["key"], min_deltas=2)
     for number in range(4):
         table.add(rows(spark, (number % 3, str(number))))
-    assert contents(table.read()) == [(0, "3"), (1, "1"), (2, "2")]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert contents(table.read()) == [(0, "3"), (1, "1"), (2, "2")] and n_folders_read(table) == 2
     assert contents(table.written_in(3)) == [(2, "2")]
 
 
+def test_a_large_base_is_not_rewritten_for_small_deltas(spark, out_dir):
+    table = Table(spark, out_dir, ["key"], min_deltas=2)
+    table.replace(spark.range(10_000).selectExpr("int(id) as key", "string(id) as value"))
+    for number in range(3):
+        table.add(rows(spark, (number, "new")))
+    assert table.read().count() == 10_000 and n_folders_read(table) == 4
+
+
 def test_a_missing_table_without_a_schema_is_an_error(spark, out_dir):
     with pytest.raises(FileNotFoundError):
         Table(spark, out_dir).read()

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from barloom.columns import FEATURES, FOREST, LINEAR, LSTM, MODEL_TYPES
-from barloom.models import lstm
+from barloom.models import lstm, tasks
 from barloom.models.settings import ForestSettings, NetworkSettings
 from barloom.operators.experiment import Experiment
 from barloom.plans import scoring, training
@@ -57,7 +57,8 @@ def test_the_pooled_linear_model_finds_the_leak(spark, data_dir):
 
 
 @pytest.mark.parametrize("task_rows", [MAX_TASK_ROWS.default, 200], ids=["in_tasks", "long_series_on_the_cluster"])
-def test_forests_per_symbol(spark, odd_dir, out_dir, task_rows):
+def test_forests_per_symbol(spark, odd_dir, out_dir, monkeypatch, task_rows):
+    monkeypatch.setattr(tasks, "_MODEL_COPIES", 2)
     with settings(spark, {MAX_TASK_ROWS.key: task_rows}):
         predictions = training.train_forest_per_symbol(spark, odd_dir, out_dir, SMALL_FOREST)
         assert_reloads(spark, odd_dir, out_dir, FOREST, predictions)
