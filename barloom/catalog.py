@@ -33,6 +33,7 @@ _JOBS = (
     ingest.bar_revisions,
     ingest.refresh_status,
     bars.scan_bar_files,
+    bars.bar_file_report,
     bars.clean_bar_files,
     bars.clean_bars,
     bars.quarantine_bad_bars,
@@ -71,6 +72,7 @@ _JOBS = (
     requests.validate_requests,
     requests.score_requests,
     requests.response_documents,
+    requests.model_health,
     evaluation.export_predictions,
     evaluation.align_predictions,
     evaluation.prediction_errors,
@@ -96,6 +98,7 @@ _JOBS = (
     forecasting.forecast_next_close,
     forecasting.forecast_next_close_pooled,
     forecasting.select_forecast_model,
+    forecasting.forecast_coming_close,
     forecasting.walk_forward_backtest,
     nightly.refresh_retrain_and_score,
     bar_streams.stream_refresh_bars,

@@ -16,6 +16,7 @@ from barloom.models import tasks
 from barloom.models.kernels import trees
 from barloom.models.kernels.trees import Forest
 from barloom.models.settings import ForestSettings
+from barloom.models.tasks import as_numpy
 from barloom.sources.folders import scratch_path
 from barloom.sources.tables import SCHEMAS
 
@@ -83,7 +84,7 @@ def shared_prediction(tree_rows: DataFrame) -> Column:
 
     @F.arrow_udf("double")
     def forest_prediction(features: pa.Array) -> pa.Array:
-        return pa.array(trees.predict(Forest(*forest.value), tasks.as_numpy(features)))
+        return pa.array(trees.predict(Forest(*forest.value), as_numpy(features)))
 
     return forest_prediction(tasks.feature_vector())
 
@@ -92,8 +93,8 @@ def fit_per_symbol(rows: DataFrame, settings: ForestSettings) -> DataFrame:
     """One forest per symbol with its feature importances, in the layout of ``forest_models``."""
 
     def fit_in_task(series: pa.Table) -> dict[str, Any]:
-        features = np.column_stack([tasks.as_numpy(series[name]) for name in FEATURES])
-        forest, importances = trees.grow(features, tasks.as_numpy(series["label"]), settings)
+        features = np.column_stack([as_numpy(series[name]) for name in FEATURES])
+        forest, importances = trees.grow(features, as_numpy(series["label"]), settings)
         return {**forest._asdict(), "importances": importances}
 
     def fit_long_series(series: DataFrame) -> dict[str, Any]:
@@ -109,7 +110,7 @@ def predict_per_symbol(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``predicted`` to the feature rows whose symbol has a forest in ``models``."""
 
     def predict(model: pa.Table, features: np.ndarray) -> np.ndarray:
-        return trees.predict(Forest(*(tasks.as_numpy(model[name])[0] for name in Forest._fields)), features)
+        return trees.predict(Forest(*(as_numpy(model[name])[0] for name in Forest._fields)), features)
 
     vectors = rows.withColumn("features", tasks.feature_vector()).drop(*FEATURES)
     return tasks.predict_each(vectors, "features", models.select("symbol", *Forest._fields), predict, "predicted")

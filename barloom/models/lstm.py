@@ -21,6 +21,7 @@ from barloom.models import tasks
 from barloom.models.kernels import network
 from barloom.models.kernels.network import EarlyStopping, Network, Trainer
 from barloom.models.settings import NetworkSettings
+from barloom.models.tasks import as_numpy
 from barloom.sources.tables import SCHEMAS
 
 # Bounds on the samples of one task in a cluster-wide fit: enough for an epoch to learn something,
@@ -31,8 +32,8 @@ _MAX_SHARD_SAMPLES = 1_000_000
 
 def _arrays(samples: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The inputs and labels to train on, then those that are held out."""
-    steps, labels = (tasks.as_numpy(samples[name]).astype(np.float32) for name in ("steps", "label_scaled"))
-    held_out = tasks.as_numpy(samples["held_out"])
+    steps, labels = (as_numpy(samples[name]).astype(np.float32) for name in ("steps", "label_scaled"))
+    held_out = as_numpy(samples["held_out"])
     return steps[~held_out], labels[~held_out], steps[held_out], labels[held_out]
 
 
@@ -149,7 +150,7 @@ def shared_prediction(tensors: DataFrame) -> Column:
 
     @F.arrow_udf("double")
     def lstm_prediction(steps: pa.Array) -> pa.Array:
-        return pa.array(Network(weights, units).predict(tasks.as_numpy(steps)))
+        return pa.array(Network(weights, units).predict(as_numpy(steps)))
 
     return lstm_prediction("steps")
 
@@ -165,7 +166,7 @@ def predict_per_symbol(samples: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``predicted_scaled`` to the samples whose symbol has a network in ``models``."""
 
     def predict(model: pa.Table, steps: np.ndarray) -> np.ndarray:
-        return Network(tasks.as_numpy(model["weights"])[0].astype(float), model["units"][0].as_py()).predict(steps)
+        return Network(as_numpy(model["weights"])[0].astype(float), model["units"][0].as_py()).predict(steps)
 
     networks = models.select("symbol", "units", "weights")
     return tasks.predict_each(samples, "steps", networks, predict, "predicted_scaled")

@@ -73,7 +73,8 @@ def _lacks(titles: tuple[str, ...]) -> Column:
     return any_of(_place(title) < 0 for title in titles)
 
 
-def _files_with(lines: DataFrame, fault: Column) -> DataFrame:
+def files_with(lines: DataFrame, fault: Column) -> DataFrame:
+    """The ``symbol`` of each file in which a line has a fault, and one such fault as its ``reason``."""
     return lines.groupBy("symbol").agg(F.min(fault).alias("reason")).where(F.col("reason").isNotNull())
 
 
@@ -82,11 +83,11 @@ def text_bars(lines: DataFrame) -> DataFrame:
     return lines.where("row_no >= 0").select("symbol", "row_no", _has_date().alias("has_date"), *_text_cells())
 
 
-def uncleanable_files(lines: DataFrame) -> DataFrame:
-    """The ``symbol`` and ``reason`` of files that lack a column or hold a malformed date."""
+def cleaning_fault() -> Column:
+    """Why a line keeps its whole file from being cleaned, or null."""
     date = _cell(DATE_HEADER)
     bad_date = ~is_blank(date) & cleaning.bar_date(date).isNull()
-    return _files_with(lines, F.when(_lacks(BAR_HEADER), "missing_column").when(bad_date, "bad_date"))
+    return F.when(_lacks(BAR_HEADER), "missing_column").when(bad_date, "bad_date")
 
 
 def clean_bars(lines: DataFrame) -> DataFrame:
@@ -100,18 +101,17 @@ def clean_bars(lines: DataFrame) -> DataFrame:
     return valid.where(~F.array_contains("extras", "")).distinct().select("symbol", *BAR_ORDER)
 
 
-def unscorable_files(lines: DataFrame) -> DataFrame:
-    """The ``symbol`` and ``reason`` of files that a model cannot take without cleaning."""
+def scoring_fault() -> Column:
+    """Why a line keeps its whole file from being scored without cleaning, or null."""
     other_columns = F.size("header") != len(VALUES) + _has_date().cast("int")
     bad_date = _cell(DATE_HEADER).isNotNull() & cleaning.bar_date(_cell(DATE_HEADER)).isNull()
     bad_number = any_of(_cell(name).isNotNull() & parse_plain_number(_cell(name)).isNull() for name in VALUES)
-    fault = (
+    return (
         F.when(_lacks(VALUES), "missing_column")
         .when(other_columns, "extra_column")
         .when(bad_date, "bad_date")
         .when(bad_number, "bad_number")
     )
-    return _files_with(lines, fault)
 
 
 def bars_as_written(lines: DataFrame) -> DataFrame:

@@ -32,6 +32,19 @@ def scan_bar_files(spark: SparkSession, data_dir: str, csv_dir: str | None = Non
     return bar_files.text_bars(file_lines(spark, data_dir, csv_dir))
 
 
+def bar_file_report(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """Check a delivery without writing anything: each file's rows, and what would stop cleaning or scoring it."""
+    return (
+        file_lines(spark, data_dir, csv_dir)
+        .groupBy("symbol")
+        .agg(
+            (F.max("row_no") + 1).alias("n_rows"),
+            F.min(bar_files.cleaning_fault()).alias("cleaning_fault"),
+            F.min(bar_files.scoring_fault()).alias("scoring_fault"),
+        )
+    )
+
+
 def clean_bar_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
@@ -42,7 +55,7 @@ def clean_bar_files(
     folder = output_folder(spark, out_dir, "clean_bar_files")
     lines = materialize(file_lines(spark, data_dir, csv_dir))
     layout = SeriesLayout.measure(lines)
-    failed = publish(bar_files.uncleanable_files(lines), f"{folder}/failed_files")
+    failed = publish(bar_files.files_with(lines, bar_files.cleaning_fault()), f"{folder}/failed_files")
     bars = bar_files.clean_bars(layout.lookup(lines, failed, "left_anti"))
     cleaned = bar_folder(f"{folder}/clean", "date")
     cleaned.write(layout.distribute(bars, BAR_ORDER), BAR_ORDER, replacing=True)

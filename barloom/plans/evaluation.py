@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barloom.columns import BAR_KEY
 from barloom.functions.metrics import error_metrics, r2, rmse
 from barloom.operators import predictions
+from barloom.operators.frames import last_rows
 from barloom.operators.predictions import LATEST_COUNT, MODEL_KEYS, PREDICTION_ORDER
 from barloom.operators.series import SeriesLayout
 from barloom.sources.csv_files import prediction_folder
@@ -61,7 +62,7 @@ def evaluate_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_predictions(spark: SparkSession, data_dir: str, count: int = LATEST_COUNT) -> DataFrame:
     """The newest predictions of each symbol and model type."""
-    newest = predictions.newest(_measurable(spark, data_dir), MODEL_KEYS, PREDICTION_ORDER, count)
+    newest = last_rows(_measurable(spark, data_dir), MODEL_KEYS, PREDICTION_ORDER, count)
     return newest.select(*MODEL_KEYS, "recency", *PREDICTION_ORDER)
 
 

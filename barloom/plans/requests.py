@@ -60,3 +60,18 @@ def response_documents(
     """Write the JSON response of every request, and read the documents back as one row per prediction."""
     folder = output_folder(spark, out_dir, "response_documents")
     return responses.response_items(_write_responses(_answers(spark, data_dir, model_dir), folder))
+
+
+def model_health(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The health check for every symbol that requests name: whether its model is there to answer them."""
+    asked = (
+        read_table(spark, data_dir, "predict_requests")
+        .groupBy("symbol")
+        .agg(F.count_distinct("request_id").alias("n_requests"), F.max("received_at").alias("last_request_at"))
+    )
+    models = read_table(spark, model_dir or data_dir, "linear_models")
+    return (
+        asked.join(models.select("symbol", F.lit(True).alias("model_loaded")), "symbol", "left")
+        .fillna(False, "model_loaded")
+        .withColumn("health", F.when(F.col("model_loaded"), "healthy").otherwise("unhealthy"))
+    )

@@ -1,7 +1,9 @@
 -- Forecast rows scaled by the ranges of their symbol's train rows.
 -- uses: forecast_rows
 WITH train_values AS (
-    SELECT symbol, unnest(range(1, 15)) AS column_no, unnest(features) AS amount FROM forecast_rows WHERE split = 'train'
+    SELECT symbol, unnest(range(1, 15)) AS column_no, unnest(features) AS amount
+    FROM forecast_rows
+    WHERE split = 'train'
 ), limits AS (
     SELECT symbol, list(low ORDER BY column_no) AS lows, list(high ORDER BY column_no) AS highs
     FROM (SELECT symbol, column_no, min(amount) AS low, max(amount) AS high FROM train_values GROUP BY ALL)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,11 +39,6 @@ def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ()]
 
 
-@cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="barloom-")
-
-
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only local mode may do without the setting."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
@@ -52,7 +46,7 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    return _single_machine_root()
+    return tempfile.gettempdir()
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:

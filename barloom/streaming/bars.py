@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.columns import BAR_ORDER, LINEAR, VALUES
+from barloom.columns import BAR_ORDER, VALUES
 from barloom.models import linear
-from barloom.operators import cleaning, predictions, quotes
+from barloom.operators import cleaning, quotes
 from barloom.operators.feature_store import FeatureStore
 from barloom.operators.features import is_complete
+from barloom.operators.frames import last_rows
 from barloom.operators.predictions import LATEST_COUNT
-from barloom.operators.scoring import MODEL_TABLES
 from barloom.sources.folders import materialize, output_folder
 from barloom.sources.tables import read_table
 from barloom.sources.versioned import Table
@@ -71,12 +71,12 @@ def stream_latest_predictions(
 ) -> DataFrame:
     """Keep each symbol's last ten linear predictions current as bars arrive."""
     folder = output_folder(spark, out_dir, "stream_latest_predictions")
-    models = materialize(read_table(spark, model_dir or data_dir, MODEL_TABLES[LINEAR]))
+    models = materialize(read_table(spark, model_dir or data_dir, "linear_models"))
     store = FeatureStore(spark, f"{folder}/scored_features")
     latest = Table(spark, f"{folder}/latest_predictions", ["symbol"], _LATEST)
 
     def newest_predicted(rows: DataFrame) -> DataFrame:
-        newest = predictions.newest(rows.where(is_complete()), ["symbol"], ["pos"]).join(models, "symbol")
+        newest = last_rows(rows.where(is_complete()), ["symbol"], ["pos"], LATEST_COUNT).join(models, "symbol")
         scored = newest.withColumns({"actual": F.col("close"), "predicted": linear.prediction()})
         return scored.select("symbol", *_PREDICTION)
 

@@ -79,7 +79,11 @@ def stream_best_models(
         return (
             claims.unionByName(stored.withColumn("is_fresh", F.lit(False)))
             .groupBy("symbol")
-            .agg(F.max(claim).alias("claim"), F.sum("n_sessions").alias("n_sessions"), F.max("is_fresh").alias("touched"))
+            .agg(
+                F.max(claim).alias("claim"),
+                F.sum("n_sessions").alias("n_sessions"),
+                F.max("is_fresh").alias("touched"),
+            )
             .where("touched")
             .select("symbol", "claim.*", "n_sessions")
             .drop("is_fresh")

@@ -106,7 +106,8 @@ def scored_files(data_dir: str) -> list[tuple]:
     for symbol, header, rows in _files(data_dir):
         rows = [_named_cells(header, row) for row in rows]
         sound = all(
-            (not text or real_date(text.strip(" "))) and all(not c or ("," not in c and number(c) is not None) for c in cells)
+            (not text or real_date(text.strip(" ")))
+            and all("," not in cell and number(cell) is not None for cell in cells if cell)
             for text, *cells in rows
         )
         if sound and symbol in models and sorted(header) in (sorted(VALUES), sorted(["Date", *VALUES])):

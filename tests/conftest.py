@@ -15,7 +15,17 @@ from tests.support import settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"})
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        # Workers must not find the package in the working directory, since a cluster's would not.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
+        # Many tests generate the same code, and compiling it takes longer than running it.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Without Hadoop's native library, every checksum file costs a subprocess.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    }
+    session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

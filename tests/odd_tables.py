@@ -12,7 +12,7 @@ from math import inf, nan
 
 import numpy as np
 
-from barloom.columns import BAR_HEADER, FEATURES, MODEL_TYPES, VALUES
+from barloom.columns import BAR_HEADER, FEATURES, FOREST, LINEAR, LSTM, MODEL_TYPES, VALUES
 from barloom.models.kernels.network import tensor_shapes
 from tests.support import bars_of, day
 
@@ -22,9 +22,13 @@ SERIES = "Time Series (Daily)"
 
 ODD_NUMBERS = [
     *("+7.", ".5", "1E3", " 12.5 ", "1,234.5", "1,5", "-0", "0", "inf", "-Infinity", "+INF", "1e-2", ", 3"),
-    *(None, "", " ", "NaN", "15d", "1f", "0x1p3", "1_000", "$4", "１２", "1.2.3", "-", ".", "e5", "1e", "4\t", "4\n", "1 2"),
+    *(None, "", " ", "NaN", "15d", "1f", "0x1p3", "1_000", "$4", "１２", "1.2.3"),
+    *("-", ".", "e5", "1e", "4\t", "4\n", "1 2"),
+]
+ODD_DATES = [
+    *(None, "", " ", " 2030-01-05 ", "2030-02-30", "2030-1-5"),
+    *("01/05/2030", "Date", "2030-01-05 00:00", "2030-01-05\n"),
 ]
-ODD_DATES = [None, "", " ", " 2030-01-05 ", "2030-02-30", "2030-1-5", "01/05/2030", "Date", "2030-01-05 00:00", "2030-01-05\n"]
 
 
 def _walk(rng: random.Random, length: int, price: float = 50.0) -> list[list[float]]:
@@ -78,13 +82,15 @@ def _quote_payloads(rng: random.Random) -> list[tuple]:
 
     bodies = [(HOT, snapshot(49, 3)) for _ in range(60)]
     bodies += [(symbol, snapshot(first, 30)) for symbol in [*AWKWARD_SYMBOLS, "N100"] for first in (50, 55)]
-    failures = [None, "", " \r\n\t", "<html>", snapshot(0, 2)[:-9], "[]", "null", '"text"', json.dumps({"Note": SERIES})]
+    failures = [None, "", " \r\n\t", "<html>", snapshot(0, 2)[:-9], "[]", "null", '"text"']
+    failures.append(json.dumps({"Note": SERIES}))
     failures += [json.dumps({SERIES: value}) for value in (None, [], "{}", 3)] + [json.dumps({SERIES.lower(): {}})]
     bodies += [(symbol, body) for symbol in (HOT, "DOWN") for body in failures]
     bodies += [("EMPTY", payload({})), ("TEXT", payload({"": ['a "b", c', " x ", "l1\r\nl2", "\\", "#"], "soon": []}))]
     twice = (
         '{"2030-03-01": {"1. open": "1"}, "2030-03-02": null, "2030-03-03": 5, "2030-03-01": {"1. open": "2", '
-        '"2. high": "3", "3. low": "1", "4. close": "2", "01. close": "9", "close": "9", "5. volume": "1", "6. volume": "8"}}'
+        '"2. high": "3", "3. low": "1", "4. close": "2", "01. close": "9", "close": "9", '
+        '"5. volume": "1", "6. volume": "8"}}'
     )
     bodies.append(("TWICE", f'{{"{SERIES}": {twice}}}'))
     ids = rng.sample(range(1000), len(bodies))
@@ -162,7 +168,8 @@ def _request_data(rng: random.Random) -> object:
 
 def _predict_requests(rng: random.Random) -> list[tuple]:
     good = json.dumps({"data": [dict(zip(VALUES, values)) for values in _walk(rng, 20)]})
-    bodies = [None, "", " ", "{}", "[]", "null", "3", '"data"', '["data"]', good, f" \n{good}\t", f"[{good}]", json.dumps(good)]
+    bodies = [None, "", " ", "{}", "[]", "null", "3", '"data"', '["data"]']
+    bodies += [good, f" \n{good}\t", f"[{good}]", json.dumps(good)]
     bodies += [good[:-1], good + "}", good + " x", f"{good},{good}", good + good, good.replace('"', "'")]
     bodies += [good.replace("}]", "},]"), good.replace("data", "Data"), good.replace("[", "[null, "), '{"data": [NaN]}']
     odd_data = [None, [], {}, "text", 5, [[1, 2, 3, 4, 5]], [{}], json.dumps(json.loads(good)["data"])]
@@ -171,19 +178,20 @@ def _predict_requests(rng: random.Random) -> list[tuple]:
     bodies += [json.dumps({"data": data}) for data in odd_data]
     bodies += [json.dumps({"note": ["data", {"data": 1}], "data": _request_data(rng)}) for _ in range(240)]
     symbols = [HOT] * 60 + rng.choices([HOT] * 8 + [*AWKWARD_SYMBOLS, None, "hot"], k=len(bodies) - 60)
-    rows = [(number, *request) for number, request in enumerate(zip(symbols, (day(68 + rng.random()) for _ in bodies), bodies))]
+    rows = [(number, symbols[number], day(68 + rng.random()), body) for number, body in enumerate(bodies)]
     return rows + rng.choices(rows, k=30)
 
 
 def _past_predictions(rng: random.Random, bars: list[tuple]) -> list[tuple]:
     rows = []
     for symbol, ts, _, _, _, close, *_ in bars:
-        for model_type, scored_on in [(MODEL_TYPES[0], 200), (MODEL_TYPES[0], 150), (MODEL_TYPES[2], 170), ("other", 160)]:
+        for model_type, scored_on in [(LINEAR, 200), (LINEAR, 150), (LSTM, 170), ("other", 160)]:
             if rng.random() < (0.9 if symbol == HOT else 0.3):
                 numbers = _spoil(rng, [close, (close or 0) + rng.gauss(0, 1)], [None, nan, inf, 5.0], 0.03)
-                rows.append((symbol, model_type, *_spoil(rng, [ts], [day(-1), day(10.01)], 0.02), *numbers, day(scored_on)))
-    rows += [("EXACT", MODEL_TYPES[1], day(number), 0.1, 0.1, day(99)) for number in range(30)]
-    rows += [("BLANK", MODEL_TYPES[1], day(1), actual, 1.0, day(scored_on)) for actual, scored_on in [(1.0, 5), (None, 6)]]
+                (time,) = _spoil(rng, [ts], [day(-1), day(10.01)], 0.02)
+                rows.append((symbol, model_type, time, *numbers, day(scored_on)))
+    rows += [("EXACT", FOREST, day(number), 0.1, 0.1, day(99)) for number in range(30)]
+    rows += [("BLANK", FOREST, day(1), actual, 1.0, day(scored_on)) for actual, scored_on in [(1.0, 5), (None, 6)]]
     return rows + rng.choices(rows, k=200)
 
 
@@ -209,7 +217,10 @@ def _training_runs(rng: random.Random) -> list[tuple]:
 def _forest_trees(rng: random.Random) -> list[tuple]:
     inner, leaves = range(7), [-1] * 8
     children = [2 * node + 1 for node in inner] + leaves, [2 * node + 2 for node in inner] + leaves
-    rows = [(99, [-1], [0.0], [-1], [-1], [40.0]), (98, [0, -1, -1], [12.34, 0, 0], [1, -1, -1], [2, -1, -1], [0, 5.0, 60.0])]
+    rows = [
+        (99, [-1], [0.0], [-1], [-1], [40.0]),
+        (98, [0, -1, -1], [12.34, 0, 0], [1, -1, -1], [2, -1, -1], [0, 5.0, 60.0]),
+    ]
     for tree_id in range(6):
         features = [rng.randrange(len(FEATURES)) for _ in inner] + leaves
         thresholds, answers = ([rng.uniform(30, 70) for _ in features] for _ in range(2))
@@ -222,7 +233,7 @@ def build() -> dict[str, list[tuple]]:
     rng, normal = random.Random(7), np.random.default_rng(7).normal
     bars, runs = _price_bars(rng), _training_runs(rng)
     symbols = sorted({bar[0] for bar in bars})
-    ranges = [0.0] * len(FEATURES), [1e10 if name == "volume" else 0.0 if name == "momentum" else 100.0 for name in FEATURES]
+    ranges = [0.0] * len(FEATURES), [{"volume": 1e10, "momentum": 0.0}.get(name, 100.0) for name in FEATURES]
     tables = {
         "price_bars": bars,
         "quote_payloads": _quote_payloads(rng),
@@ -240,10 +251,13 @@ def build() -> dict[str, list[tuple]]:
             for symbol in [*symbols, "NOBARS"]
             if symbol != "RISE"
         ],
-        "saved_scalers": [(symbol, *ranges, 9.0, 9.0 if symbol == "FLAT" else 90.0) for symbol in symbols if symbol != "a.b"],
+        "saved_scalers": [
+            (symbol, *ranges, 9.0, 9.0 if symbol == "FLAT" else 90.0) for symbol in symbols if symbol != "a.b"
+        ],
         "forest_trees": _forest_trees(rng),
         "lstm_weights": [
-            (name, *shape, normal(0, 0.2, shape).ravel().tolist()) for name, shape in tensor_shapes(len(FEATURES), 50).items()
+            (name, *shape, normal(0, 0.2, shape).ravel().tolist())
+            for name, shape in tensor_shapes(len(FEATURES), 50).items()
         ],
     }
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}

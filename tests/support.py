@@ -31,8 +31,8 @@ def day(number: float) -> datetime:
 def bars_of(symbol: str, closes: Sequence[float | None], first_day: int = 0) -> list[tuple]:
     """Daily ``price_bars`` rows with the given closes, each loaded on its own evening."""
     return [
-        (symbol, day(number), 10.0 + number % 7, 20.0 + number % 3, 1.0 + number % 5, close, 1e3 + number**2, day(number + 0.9))
-        for number, close in enumerate(closes, start=first_day)
+        (symbol, day(n), 10.0 + n % 7, 20.0 + n % 3, 1.0 + n % 5, close, 1e3 + n**2, day(n + 0.9))
+        for n, close in enumerate(closes, start=first_day)
     ]
 
 

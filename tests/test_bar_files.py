@@ -46,6 +46,25 @@ def test_failed_files_are_listed_and_the_others_cleaned(spark, odd_dir, csv_dir,
     assert header == HEADER and len(lines) == 30 and lines == sorted(lines)
 
 
+def test_bar_file_report(spark, odd_dir):
+    report = {row.symbol: row[1:] for row in bars.bar_file_report(spark, odd_dir).collect()}
+    assert len(report) == len(table_rows(odd_dir, "bar_files"))
+    assert sum(row[0] for row in report.values()) == len(brute_force.scanned_files(odd_dir))
+    assert [report[symbol] for symbol in ("007", "a.b", "N19", "N20", "N25", "N45")] == [
+        (30, None, None),
+        (20, "missing_column", None),
+        (0, "missing_column", "missing_column"),
+        (0, None, None),
+        (31, "bad_date", "bad_date"),
+        (60, None, "bad_number"),
+    ]
+
+
+def test_files_can_be_scored_with_any_model_type(spark, odd_dir):
+    scored = scoring.score_bar_files(spark, odd_dir, model_type="lstm").where("symbol = '007'")
+    assert sorted(row.row_no for row in scored.collect()) == list(range(24, 30))
+
+
 def test_skipped_files_are_listed(spark, odd_dir, out_dir):
     scoring.score_bar_files(spark, odd_dir, out_dir)
     assert dict(stored(spark, f"{out_dir}/unscored/linear_regression", "symbol", "reason")) == {

@@ -33,7 +33,8 @@ def test_numbers_are_read_as_python_reads_them(spark, texts):
 
 
 def test_only_real_iso_dates_are_dates(spark):
-    texts = [*ODD_DATES, "2028-02-29", "2030-02-29", "0000-01-01", "0001-01-01", "9999-12-31", "２０３０-01-01", "20300101"]
+    texts = [*ODD_DATES, "2028-02-29", "2030-02-29", "0000-01-01", "0001-01-01", "9999-12-31"]
+    texts += ["２０３０-01-01", "20300101"]
     assert apply(spark, values.parse_date, texts) == list(map(brute_force.real_date, texts))
 
 
@@ -65,7 +66,8 @@ def test_times_do_not_pass_through_the_session_zone(spark):
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         skipped_by_summer_time = [datetime(2030, 3, 10, 2, 30, 0, 5)]
         assert apply(spark, values.hour_start, skipped_by_summer_time, "timestamp_ntz") == [datetime(2030, 3, 10, 2)]
-        assert apply(spark, values.format_time, skipped_by_summer_time, "timestamp_ntz") == ["2030-03-10 02:30:00.000005"]
+        (text,) = apply(spark, values.format_time, skipped_by_summer_time, "timestamp_ntz")
+        assert text == "2030-03-10 02:30:00.000005"
 
 
 @pytest.mark.parametrize(

@@ -10,7 +10,10 @@ HEADER = "Date,open,high,low,close,volume"
 
 
 def fetches(folder, fetched_on, **bodies):
-    rows = [(fetched_on * 10 + n, symbol, day(fetched_on), "compact", body) for n, (symbol, body) in enumerate(bodies.items())]
+    rows = [
+        (fetch_id, symbol, day(fetched_on), "compact", body)
+        for fetch_id, (symbol, body) in enumerate(bodies.items(), start=10 * fetched_on)
+    ]
     return write_tables(folder / str(fetched_on), quote_payloads=rows)
 
 

@@ -57,7 +57,8 @@ def test_every_split_is_the_best_that_the_rules_allow(random):
     def check(node, weights, depth):
         """Compare a node with an exhaustive search, and return the error that its subtree removes."""
         assert forest.node_value[node] == pytest.approx(np.average(labels, weights=weights))
-        cuts = [(weights * (column <= value), weights * (column > value)) for column in features.T for value in range(12)]
+        lefts = [weights * (column <= value) for column in features.T for value in range(12)]
+        cuts = [(left, weights - left) for left in lefts]
         options = [error(left) + error(right) for left, right in cuts if min(map(np.count_nonzero, (left, right))) >= 2]
         feature = forest.split_feature[node]
         assert (feature >= 0) == (depth < 4 and np.count_nonzero(weights) >= 5 and bool(options))
@@ -65,12 +66,14 @@ def test_every_split_is_the_best_that_the_rules_allow(random):
             return np.zeros(3)
         left = weights * (features[:, feature] <= forest.threshold[node])
         assert error(left) + error(weights - left) == pytest.approx(min(options))
-        below = check(forest.left_child[node], left, depth + 1) + check(forest.right_child[node], weights - left, depth + 1)
+        below = check(forest.left_child[node], left, depth + 1)
+        below += check(forest.right_child[node], weights - left, depth + 1)
         return below + np.eye(3)[feature] * (error(weights) - min(options))
 
     removed = [check(root, weights, 0) for root, weights in zip(forest.roots, draws, strict=True)]
     np.testing.assert_allclose(importances, np.mean([tree / tree.sum() for tree in removed], axis=0))
-    walked = [np.mean([brute_force.tree_answer(forest._asdict(), row, root) for root in forest.roots]) for row in features]
+    nodes = forest._asdict()
+    walked = [np.mean([brute_force.tree_answer(nodes, row, root) for root in forest.roots]) for row in features]
     np.testing.assert_allclose(trees.predict(forest, features), walked)
 
 

@@ -51,7 +51,9 @@ def test_select_saved_model_and_reload_the_winners(spark, odd_dir, out_dir):
     predictions = brute_force.saved_model_predictions(odd_dir)
     expected, winning_rows = [], []
     for symbol, series in frame_by_sql(odd_dir, "chronological_split").query("split == 'test'").groupby("symbol"):
-        scored = {kind: {row[1]: row[3:] for row in rows[symbol]} for kind, rows in predictions.items() if symbol in rows}
+        scored = {
+            kind: {row[1]: row[3:] for row in rows[symbol]} for kind, rows in predictions.items() if symbol in rows
+        }
         shared = set(series.pos).intersection(*scored.values())
         errors = {kind: brute_force.errors(*zip(*(rows[pos] for pos in shared)))[1] for kind, rows in scored.items()}
         best = min(errors, key=errors.get)
@@ -60,7 +62,8 @@ def test_select_saved_model_and_reload_the_winners(spark, odd_dir, out_dir):
     assert {row[-1] for row in expected} == set(MODEL_TYPES)
 
     assert_same_rows(scoring.select_saved_model(spark, odd_dir, out_dir), expected)
-    assert stored(spark, f"{out_dir}/models/saved_scalers", "symbol") == [row[:1] for row in expected if row[-1] == LSTM]
+    with_scalers = stored(spark, f"{out_dir}/models/saved_scalers", "symbol")
+    assert with_scalers == [row[:1] for row in expected if row[-1] == LSTM]
     assert_same_rows(scoring.score_registered_models(spark, odd_dir, model_dir=f"{out_dir}/models"), winning_rows)
 
 

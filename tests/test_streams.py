@@ -84,7 +84,8 @@ def test_batches_a_crash_and_a_restart_change_nothing(spark, odd_dir, tmp_path,
 def test_skipped_payloads_are_counted(spark, odd_dir, out_dir):
     JOBS["stream_refresh_bars"](spark, odd_dir, out_dir)
     failed = by_sql(odd_dir, "validate_payloads").to_pandas().query("status != 'ok'")
-    assert sum(count for (count,) in stored(spark, f"{out_dir}/skipped_payloads", "n_skipped")) == failed.deliveries.sum()
+    counts = stored(spark, f"{out_dir}/skipped_payloads", "n_skipped")
+    assert sum(count for (count,) in counts) == failed.deliveries.sum()
 
 
 def test_the_last_ten_reach_back_when_a_late_bar_blanks_recent_rows(spark, odd_dir, tmp_path, out_dir):

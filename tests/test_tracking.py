@@ -7,13 +7,16 @@ from tests.support import assert_same_rows, by_sql, table_rows
 
 def test_log_runs_appends_each_scoring_once(spark, data_dir, out_dir):
     appended = tracking.log_runs(spark, data_dir, out_dir)
-    scorings = {(row["symbol"], row["model_type"], row["scored_at"]) for row in table_rows(data_dir, "past_predictions")}
+    predictions = table_rows(data_dir, "past_predictions")
+    scorings = {(row["symbol"], row["model_type"], row["scored_at"]) for row in predictions}
     assert_same_rows(appended.select("symbol", "model_type", "started_at"), list(scorings))
     measured = appended.where("test_rmse is not null").drop("run_id", "params_text")
     assert_same_rows(measured, by_sql(data_dir, "scoring_metrics"))
     assert {"other": None} | dict(appended.select("model_type", "params_text").collect()) == {
         "linear_regression": "model_type=Linear Regression",
-        "random_forest": "max_depth=10;min_samples_leaf=2;min_samples_split=5;model_type=Random Forest;n_estimators=100",
+        "random_forest": (
+            "max_depth=10;min_samples_leaf=2;min_samples_split=5;model_type=Random Forest;n_estimators=100"
+        ),
         "lstm": "dropout_rate=0.2;loss_function=mean_squared_error;lstm_units=50;model_type=LSTM;optimizer=adam",
         "other": None,
     }

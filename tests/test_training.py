@@ -32,7 +32,8 @@ def readiness(data_dir: str) -> pd.DataFrame:
 def assert_reloads(spark, data_dir, out_dir, model_type, predictions) -> None:
     """The scoring job, given the saved models, repeats the predictions that training returned."""
     reloaded = scoring.score(spark, data_dir, model_type, model_dir=f"{out_dir}/models")
-    assert_same_rows(reloaded.join(predictions, ["symbol", "pos"], "left_semi").select(*SCORED), predictions.select(*SCORED))
+    shared_rows = reloaded.join(predictions, ["symbol", "pos"], "left_semi")
+    assert_same_rows(shared_rows.select(*SCORED), predictions.select(*SCORED))
 
 
 def test_linear_models_find_the_leak(spark, data_dir, out_dir):
