@@ -52,6 +52,7 @@ _JOBS = (
     datasets.chronological_split,
     datasets.fit_scalers,
     datasets.scale_features,
+    datasets.training_samples,
     datasets.training_sequences,
     datasets.forecast_dataset,
     audits.series_readiness,

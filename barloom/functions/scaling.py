@@ -1,4 +1,4 @@
-"""Min-max scaling with the range of a column ``x`` standing beside the rows as ``x_low`` and ``x_span``."""
+"""Min-max scaling."""
 
 from __future__ import annotations
 
@@ -6,16 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def span(low: str, high: str) -> Column:
-    """The divisor of the range between two SQL expressions: its width, or 1 if it has none."""
-    return F.expr(f"if({high} = {low}, 1D, {high} - {low})")
+def span(low: Column, high: Column) -> Column:
+    """The divisor of a range: its width, or 1 if it has none."""
+    return F.when(high == low, 1.0).otherwise(high - low)
 
 
-def scale(value: str, like: str) -> Column:
-    """Map the range of the column ``like`` onto 0 to 1. Values outside it are not clipped."""
-    return F.expr(f"({value} - {like}_low) / {like}_span")
+def scale(value: Column, low: Column, high: Column) -> Column:
+    """Map ``low`` to 0 and ``high`` to 1. Values outside the range are not clipped."""
+    return (value - low) / span(low, high)
 
 
-def unscale(value: str, like: str) -> Column:
+def unscale(value: Column, low: Column, high: Column) -> Column:
     """The inverse of :func:`scale`."""
-    return F.expr(f"{value} * {like}_span + {like}_low")
+    return value * span(low, high) + low

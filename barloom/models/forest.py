@@ -17,6 +17,7 @@ from barloom.models.kernels import trees
 from barloom.models.kernels.trees import Forest
 from barloom.models.settings import ForestSettings
 from barloom.models.tasks import as_numpy
+from barloom.operators.features import feature_vector
 from barloom.sources.folders import scratch_path
 from barloom.sources.tables import SCHEMAS
 
@@ -40,7 +41,7 @@ def fit_on_cluster(rows: DataFrame, settings: ForestSettings) -> RandomForestReg
     examples = (
         rows.repartition(tasks.shard_count(rows, _MIN_SHARD_ROWS, _MAX_SHARD_ROWS), "symbol", "pos")
         .sortWithinPartitions("symbol", "pos")
-        .select(array_to_vector(tasks.feature_vector()).alias("features"), "label")
+        .select(array_to_vector(feature_vector()).alias("features"), "label")
     )
     return RandomForestRegressor(
         numTrees=settings.n_trees,
@@ -86,7 +87,7 @@ def shared_prediction(tree_rows: DataFrame) -> Column:
     def forest_prediction(features: pa.Array) -> pa.Array:
         return pa.array(trees.predict(Forest(*forest.value), as_numpy(features)))
 
-    return forest_prediction(tasks.feature_vector())
+    return forest_prediction(feature_vector())
 
 
 def fit_per_symbol(rows: DataFrame, settings: ForestSettings) -> DataFrame:
@@ -112,5 +113,5 @@ def predict_per_symbol(rows: DataFrame, models: DataFrame) -> DataFrame:
     def predict(model: pa.Table, features: np.ndarray) -> np.ndarray:
         return trees.predict(Forest(*(as_numpy(model[name])[0] for name in Forest._fields)), features)
 
-    vectors = rows.withColumn("features", tasks.feature_vector()).drop(*FEATURES)
+    vectors = rows.withColumn("features", feature_vector()).drop(*FEATURES)
     return tasks.predict_each(vectors, "features", models.select("symbol", *Forest._fields), predict, "predicted")

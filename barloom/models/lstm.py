@@ -135,8 +135,11 @@ def tensor_table(spark: SparkSession, model: dict[str, Any]) -> DataFrame:
     """A fitted network in the layout of ``lstm_weights``: one row per matrix."""
     shapes = network.tensor_shapes(len(FEATURES), model["units"])
     tensors = np.split(model["weights"], np.cumsum([rows * columns for rows, columns in shapes.values()]))
-    rows = [(name, *shape, tensor.tolist()) for (name, shape), tensor in zip(shapes.items(), tensors)]
-    return spark.createDataFrame(rows, SCHEMAS["lstm_weights"]).coalesce(1)
+    rows = [
+        {"tensor_name": name, "n_rows": n_rows, "n_cols": n_cols, "weights": tensor}
+        for (name, (n_rows, n_cols)), tensor in zip(shapes.items(), tensors)
+    ]
+    return tasks.model_rows(spark, rows, SCHEMAS["lstm_weights"])
 
 
 def shared_prediction(tensors: DataFrame) -> Column:

@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import islice
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from barloom.columns import FEATURES
 from barloom.session import MAX_TASK_ROWS, concurrently, parallelism
 from barloom.sources.folders import exists, scratch_path, write_parquet
 
@@ -32,10 +31,6 @@ _MODEL_COPIES = 512
 MAX_SHARED_MODEL_NUMBERS = 50_000_000
 
 
-def feature_vector() -> Column:
-    return F.expr(f"array({', '.join(FEATURES)})")
-
-
 def as_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column as an array with one more axis for each level of equally long lists."""
     values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -46,6 +41,16 @@ def as_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.to_numpy(zero_copy_only=False).reshape(shape)
 
 
+def as_arrow(rows: Sequence[Mapping[str, Any]], schema: pa.Schema) -> pa.Table:
+    return pa.table({name: [row[name] for row in rows] for name in schema.names}).cast(schema)
+
+
+def model_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
+    """The few rows that describe one fitted model, as a DataFrame."""
+    row_type = StructType.fromDDL(schema)
+    return spark.createDataFrame(as_arrow(rows, to_arrow_schema(row_type)), row_type).coalesce(1)
+
+
 def collect_shared_model(model: DataFrame, numbers_per_row: Column) -> pa.Table:
     """The rows of a model that all symbols share, once its size is known to allow a broadcast."""
     numbers = model.agg(F.sum(numbers_per_row)).first()[0]
@@ -77,16 +82,12 @@ def fit_each(
     model_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(model_type)
 
-    def model_row(symbol: str, model: Mapping[str, Any]) -> pa.Table:
-        cells = {**model, "symbol": symbol}
-        return pa.table({name: [cells[name]] for name in arrow_schema.names}).cast(arrow_schema)
-
     def fit_group(group: pa.Table) -> pa.Table:
-        return model_row(group["symbol"][0].as_py(), fit_in_task(group.sort_by("pos")))
+        return as_arrow([{"symbol": group["symbol"][0].as_py(), **fit_in_task(group.sort_by("pos"))}], arrow_schema)
 
     def fit_long_series(symbol: str, path: str) -> None:
-        model = model_row(symbol, fit_on_cluster(rows.where(F.col("symbol") == symbol)))
-        write_parquet(spark.createDataFrame(model, model_type), f"{path}/{uuid.uuid4().hex}")
+        model = {"symbol": symbol, **fit_on_cluster(rows.where(F.col("symbol") == symbol))}
+        write_parquet(model_rows(spark, [model], schema), f"{path}/{uuid.uuid4().hex}")
 
     fits_in_task = F.col("n_rows") <= MAX_TASK_ROWS.get(spark)
     n_tasks = max(_FIT_TASKS_PER_CORE * spark.sparkContext.defaultParallelism, parallelism(spark))

@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from barloom.columns import FEATURES, LOOKBACK, TEST, TRAIN
 from barloom.functions import scaling
-from barloom.operators.features import feature_rows, feature_rows_with_next_close
-from barloom.operators.series import Series, Step, joined_to
+from barloom.operators.features import feature_rows, feature_rows_with_next_close, feature_vector
+from barloom.operators.series import Series
 
-# Where a table of scalers holds the least and the greatest value of each scaled column.
-RANGES = {
-    **{name: (f"feature_min[{index}]", f"feature_max[{index}]") for index, name in enumerate(FEATURES)},
-    "close": ("target_min", "target_max"),
-}
+# What a table of scalers has ranges for. That of the close is fitted on the label.
+SCALED_COLUMNS = (*FEATURES, "close")
 
 # A fitted range narrower than this is floating-point noise around a constant.
 _NEGLIGIBLE_RANGE = 1e-9
@@ -55,61 +52,60 @@ def next_close_rows(bars: DataFrame, series: Series) -> DataFrame:
 
 
 def _extremes(train_only: bool) -> dict[str, Column]:
-    """Aggregates: ``x_low`` and ``x_high`` of every feature, and of ``label`` in place of the close."""
-    extremes = {}
-    for name, source in zip(RANGES, (*FEATURES, "label")):
-        fitted = f"if(split = '{TRAIN}', {source}, null)" if train_only else source
-        extremes |= {f"{name}_low": F.expr(f"min({fitted})"), f"{name}_high": F.expr(f"max({fitted})")}
-    return extremes
+    def fitted(name: str) -> str:
+        return f"if(split = '{TRAIN}', {name}, null)" if train_only else name
 
+    names = (*FEATURES, "label")
+    return {f"_{end}_{name}": F.expr(f"{end}({fitted(name)})") for name in names for end in ("min", "max")}
 
-def _settled_high(name: str) -> str:
-    return f"if({name}_high - {name}_low < {_NEGLIGIBLE_RANGE}, {name}_low, {name}_high)"
+
+def _as_scalers(extremes: DataFrame) -> DataFrame:
+    def high(name: str) -> str:
+        return f"if(_max_{name} - _min_{name} < {_NEGLIGIBLE_RANGE}, _min_{name}, _max_{name})"
+
+    return extremes.selectExpr(
+        *(name for name in extremes.columns if not name.startswith(("_min_", "_max_"))),
+        f"array({', '.join(f'_min_{name}' for name in FEATURES)}) as feature_min",
+        f"array({', '.join(map(high, FEATURES))}) as feature_max",
+        "_min_label as target_min",
+        f"{high('label')} as target_max",
+    )
 
 
 def fit_scalers(rows: DataFrame, train_only: bool = False) -> DataFrame:
     """The ranges of the features and of ``label`` in the layout of ``saved_scalers``, with ``n_rows``."""
     extremes = [extreme.alias(name) for name, extreme in _extremes(train_only).items()]
-    return (
-        rows.groupBy("symbol")
-        .agg(F.count("*").alias("n_rows"), *extremes)
-        .selectExpr(
-            "symbol",
-            f"array({', '.join(f'{name}_low' for name in FEATURES)}) as feature_min",
-            f"array({', '.join(map(_settled_high, FEATURES))}) as feature_max",
-            "close_low as target_min",
-            f"{_settled_high('close')} as target_max",
-            "n_rows",
-        )
-    )
+    return _as_scalers(rows.groupBy("symbol").agg(F.count("*").alias("n_rows"), *extremes))
 
 
-def with_scalers(scalers: DataFrame) -> Step:
-    """A step that keeps the symbols in ``scalers`` and adds each column's ``_low``, ``_high`` and ``_span``."""
-    ranges = []
-    for name, (low, high) in RANGES.items():
-        ranges += F.expr(f"{low} as {name}_low"), F.expr(f"{high} as {name}_high")
-        ranges.append(scaling.span(low, high).alias(f"{name}_span"))
-    return joined_to(scalers.select("symbol", *ranges))
+def with_fitted_scalers(rows: DataFrame, series: Series) -> DataFrame:
+    """Step: put the ranges of :func:`fit_scalers` beside each row."""
+    return _as_scalers(series.with_totals(rows, _extremes(train_only=False)))
 
 
-def with_fitted_scalers(rows: DataFrame, series: Series) -> DataFrame:
-    """Step: :func:`fit_scalers` and :func:`with_scalers` in one, without a join for ordinary series."""
-    spans = {f"{name}_span": scaling.span(f"{name}_low", _settled_high(name)) for name in RANGES}
-    return series.with_totals(rows, _extremes(train_only=False)).withColumns(spans)
+def listed_ranges() -> Column:
+    """A row's scalers as a list of ``column_name``, ``min_value`` and ``max_value``."""
+    lows, highs = (F.array_append(f"feature_{end}", F.col(f"target_{end}")) for end in ("min", "max"))
+    names = F.lit(list(SCALED_COLUMNS))
+    return F.arrays_zip(names.alias("column_name"), lows.alias("min_value"), highs.alias("max_value"))
+
+
+def scaled_features() -> Column:
+    """The list of a row's features, scaled by the scalers beside it."""
+    lows, highs = F.col("feature_min"), F.col("feature_max")
+    return F.transform(feature_vector(), lambda value, index: scaling.scale(value, lows[index], highs[index]))
 
 
-def scaled_features() -> dict[str, Column]:
-    """Each feature scaled by the range beside it."""
-    return {name: scaling.scale(name, like=name) for name in FEATURES}
+def target_range() -> Column:
+    return scaling.span(F.col("target_min"), F.col("target_max"))
 
 
 def scaled_target(price: str) -> Column:
-    return scaling.scale(price, like="close")
+    return scaling.scale(F.col(price), F.col("target_min"), F.col("target_max"))
 
 
 def in_price_units(scaled: str) -> Column:
-    return scaling.unscale(scaled, like="close")
+    return scaling.unscale(F.col(scaled), F.col("target_min"), F.col("target_max"))
 
 
 def sequences(rows: DataFrame, series: Series, gap: int = 1, within_split: bool = False) -> DataFrame:
@@ -129,8 +125,7 @@ def sequences(rows: DataFrame, series: Series, gap: int = 1, within_split: bool
 
     if "feature_no" not in rows.columns:
         rows = series.renumber(rows, "pos", "feature_no")
-    used_up = [f"{name}{part}" for name in FEATURES for part in ("", "_low", "_high", "_span")]
-    scaled = rows.withColumn("_scaled", F.array(*scaled_features().values())).drop(*used_up)
+    scaled = rows.withColumn("_scaled", scaled_features()).drop(*FEATURES, "feature_min", "feature_max")
     blocks = series.rolling(scaled, ["pos"], compute, distances[0], position="feature_no").drop("_scaled")
     rows_before = F.when(F.col("split") == TEST, train_size("n_rows")).otherwise(0) if within_split else 0
     return blocks.where(F.col("feature_no") - distances[0] > rows_before)

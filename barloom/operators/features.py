@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from barloom.columns import BAR_ORDER, DEFAULT_LAGS, DEFAULT_TARGET, VALUES, lag_names
+from barloom.columns import BAR_ORDER, DEFAULT_LAGS, DEFAULT_TARGET, FEATURES, VALUES, lag_names
 from barloom.functions import indicators
 from barloom.functions.values import finite
 from barloom.operators.series import Series
@@ -17,6 +17,16 @@ from barloom.operators.series import Series
 WARM_UP_ROWS = indicators.LONG_AVERAGE_ROWS - 1
 
 
+def feature_vector() -> Column:
+    """A row's features as one list, in the order of saved models."""
+    return F.expr(f"array({', '.join(FEATURES)})")
+
+
+def feature_columns(vector: str) -> list[Column]:
+    """The inverse of :func:`feature_vector`."""
+    return [F.expr(f"{vector}[{index}] as {name}") for index, name in enumerate(FEATURES)]
+
+
 def finite_bars(bars: DataFrame) -> DataFrame:
     """Bars with NaN and infinite values turned into null."""
     return bars.withColumns({name: finite(name) for name in VALUES})

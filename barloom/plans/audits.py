@@ -9,7 +9,7 @@ from barloom.columns import FEATURES, LOOKBACK, VALUES
 from barloom.functions.metrics import rmse
 from barloom.functions.values import any_of
 from barloom.operators import datasets, features
-from barloom.operators.series import per_series
+from barloom.operators.series import joined_to, per_series
 from barloom.plans.features import stored_bars
 from barloom.sources.folders import materialize
 from barloom.sources.tables import read_table
@@ -71,20 +71,21 @@ def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaler_drift(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Count the values that have left their saved ranges, a sign that retraining is due."""
-
-    def drift(name: str) -> Column:
-        below, above = f"{name}_low - {name} > {_ON_THE_LIMIT}", f"{name} - {name}_high > {_ON_THE_LIMIT}"
-        return F.expr(
-            f"struct('{name}' as column_name, count(*) as n_rows, count_if({below}) as n_below, "
-            f"count_if({above}) as n_above, max(if({below} or {above}, ts, null)) as last_outside_ts)"
-        )
-
     scalers = read_table(spark, model_dir or data_dir, "saved_scalers")
+    ranges = scalers.select("symbol", datasets.listed_ranges().alias("ranges"))
+    below = F.col("range.min_value") - F.col("value") > _ON_THE_LIMIT
+    above = F.col("value") - F.col("range.max_value") > _ON_THE_LIMIT
     return (
-        per_series(stored_bars(spark, data_dir), features.feature_rows, datasets.with_scalers(scalers))
-        .groupBy("symbol")
-        .agg(F.array(*map(drift, datasets.RANGES)).alias("columns"))
-        .select("symbol", F.inline("columns"))
+        per_series(stored_bars(spark, data_dir), features.feature_rows, joined_to(ranges))
+        .select("symbol", "ts", "ranges", F.posexplode(F.array(*datasets.SCALED_COLUMNS)).alias("place", "value"))
+        .withColumn("range", F.col("ranges")[F.col("place")])
+        .groupBy("symbol", "range.column_name")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(below).alias("n_below"),
+            F.count_if(above).alias("n_above"),
+            F.max(F.when(below | above, F.col("ts"))).alias("last_outside_ts"),
+        )
     )
 
 

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.columns import FEATURES
 from barloom.operators import datasets
-from barloom.operators.features import feature_rows
-from barloom.operators.series import SeriesLayout, per_series
+from barloom.operators.features import feature_columns, feature_rows
+from barloom.operators.series import SeriesLayout, joined_to, per_series
 from barloom.plans.features import stored_bars
 from barloom.sources.folders import materialize, output_folder
 from barloom.sources.tables import read_table
@@ -25,35 +24,31 @@ def fit_scalers(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Fit each symbol's ranges of the features and the close, save them for scoring, and list them."""
     rows = per_series(stored_bars(spark, data_dir), feature_rows).withColumn("label", F.col("close"))
     saved = publish(datasets.fit_scalers(rows), f"{output_folder(spark, out_dir, 'fit_scalers')}/saved_scalers")
-    ranges = [f"'{name}', {low}, {high}" for name, (low, high) in datasets.RANGES.items()]
-    return saved.selectExpr(
-        "symbol", f"stack({len(ranges)}, {', '.join(ranges)}) as (column_name, min_value, max_value)", "n_rows"
-    )
+    return saved.select("symbol", F.inline(datasets.listed_ranges()), "n_rows")
 
 
 def scale_features(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Scale features and close with each symbol's saved ranges, and return the close to price units."""
     scalers = read_table(spark, model_dir or data_dir, "saved_scalers")
     return (
-        per_series(stored_bars(spark, data_dir), feature_rows, datasets.with_scalers(scalers))
-        .withColumns({**datasets.scaled_features(), "close_scaled": datasets.scaled_target("close")})
+        per_series(stored_bars(spark, data_dir), feature_rows, joined_to(scalers))
+        .withColumns({"scaled": datasets.scaled_features(), "close_scaled": datasets.scaled_target("close")})
         .withColumn("close_restored", datasets.in_price_units("close_scaled"))
-        .select("symbol", "pos", "ts", *FEATURES, "close_scaled", "close_restored")
+        .select("symbol", "pos", "ts", *feature_columns("scaled"), "close_scaled", "close_restored")
     )
 
 
-def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the LSTM's samples step by step: five scaled feature rows and the next row's scaled close."""
+def training_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the LSTM's samples: ``steps``, a 5 by 14 block of scaled features, and the next scaled close."""
     samples = per_series(stored_bars(spark, data_dir), datasets.same_close_rows, datasets.training_sequences)
-    return samples.select("*", F.posexplode_outer("steps").alias("place", "scaled")).selectExpr(
-        "symbol",
-        "pos",
-        "bigint(place + 1) as step",
-        "split",
-        "step_positions[place] as step_pos",
-        "label_scaled as label",
-        *(f"scaled[{index}] as {name}" for index, name in enumerate(FEATURES)),
-    )
+    return samples.selectExpr("symbol", "pos", "split", "step_positions", "steps", "label_scaled as label")
+
+
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the LSTM's samples with one row per step, oldest first."""
+    steps = training_samples(spark, data_dir).select("*", F.posexplode_outer("steps").alias("place", "scaled"))
+    step, step_pos = F.expr("bigint(place + 1) as step"), F.expr("step_positions[place] as step_pos")
+    return steps.select("symbol", "pos", step, "split", step_pos, "label", *feature_columns("scaled"))
 
 
 def forecast_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,5 +58,6 @@ def forecast_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = N
     layout = SeriesLayout.measure(bars)
     rows = materialize(layout.apply(bars, datasets.next_close_rows).where(datasets.train_size("n_rows") > 0))
     scalers = publish(datasets.fit_scalers(rows, train_only=True), f"{folder}/saved_scalers")
-    scaled = layout.apply(rows, datasets.with_scalers(scalers)).withColumns(datasets.scaled_features())
-    return publish(scaled.select("symbol", "pos", "ts", "split", *FEATURES, "label"), f"{folder}/dataset")
+    scaled = layout.lookup(rows, scalers).withColumn("scaled", datasets.scaled_features())
+    dataset = scaled.select("symbol", "pos", "ts", "split", *feature_columns("scaled"), "label")
+    return publish(dataset, f"{folder}/dataset")

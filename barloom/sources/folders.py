@@ -5,6 +5,9 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +15,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _DICTIONARY = "parquet.enable.dictionary"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-_THIS_RUN = uuid.uuid4().hex
+
+# The name of the folder for scratch tables. It is random, so it holds only what this run wrote.
+_scratch_name = ContextVar("scratch_name", default=f"scratch-{uuid.uuid4().hex}")
 
 logger = logging.getLogger(__name__)
 
@@ -56,13 +61,29 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return folder
 
 
+def _scratch_folder(spark: SparkSession) -> str:
+    return f"{shared_root(spark)}/barloom/{_scratch_name.get()}"
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in this run's own scratch folder, which is removed when the application ends."""
-    folder = f"{shared_root(spark)}/barloom/scratch-{_THIS_RUN}"
-    file_system, location = _locate(spark, folder)
+    file_system, location = _locate(spark, _scratch_folder(spark))
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return f"{folder}/{uuid.uuid4().hex}"
+    return f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give a block a new scratch folder and remove it afterwards, so that a stream does not pile them up."""
+    outer = _scratch_name.set(f"scratch-{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, _scratch_folder(spark))
+    try:
+        yield
+    finally:
+        _scratch_name.reset(outer)
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
 
 
 def write_parquet(rows: DataFrame, path: str) -> None:

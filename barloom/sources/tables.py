@@ -52,6 +52,7 @@ SCHEMAS = {
         "symbol string, feature_min array<double>, feature_max array<double>, target_min double, target_max double"
     ),
     # Models that all symbols share.
+    "pooled_linear_model": "intercept double, weights array<double>",
     "forest_trees": f"tree_id bigint, {_TREE}",
     "lstm_weights": "tensor_name string, n_rows int, n_cols int, weights array<double>",
 }

@@ -72,7 +72,7 @@ def stream_latest_predictions(
     """Keep each symbol's last ten linear predictions current as bars arrive."""
     folder = output_folder(spark, out_dir, "stream_latest_predictions")
     models = materialize(read_table(spark, model_dir or data_dir, "linear_models"))
-    store = FeatureStore(spark, f"{folder}/scored_features")
+    store = FeatureStore(spark, f"{folder}/features")
     latest = Table(spark, f"{folder}/latest_predictions", ["symbol"], _LATEST)
 
     def newest_predicted(rows: DataFrame) -> DataFrame:
@@ -86,8 +86,9 @@ def stream_latest_predictions(
         return symbols.join(lists, "symbol", "left")
 
     def updated_lists(bars: DataFrame, batch_id: int) -> DataFrame:
-        rewritten = store.apply(bars.join(models, "symbol", "left_semi"), batch_id)
-        touched = rewritten.groupBy("symbol").agg(F.min("pos").alias("first_rewritten"))
+        rewritten = store.apply(bars, batch_id)
+        starts = rewritten.groupBy("symbol").agg(F.min("pos").alias("first_rewritten"))
+        touched = starts.join(models, "symbol", "left_semi")
         listed = latest.read().select("symbol", F.inline("latest"))
         standing = listed.join(touched, "symbol").where("pos < first_rewritten").drop("first_rewritten")
         lists = materialize(last_ten(newest_predicted(rewritten).unionByName(standing), touched))

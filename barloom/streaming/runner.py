@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.session import conf_default
+from barloom.sources.folders import short_lived_scratch
 from barloom.sources.tables import stream_table
 from barloom.sources.versioned import Table
 
@@ -38,7 +39,8 @@ def maintain(stream: DataFrame, table: Table, changes: Callable[[DataFrame, int]
         if table.has(batch_id):
             # A replayed batch must not be written again, but it has to run for its state to be saved.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with short_lived_scratch(batch.sparkSession):
             table.add(changes(batch, batch_id), batch_id)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

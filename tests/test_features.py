@@ -5,7 +5,7 @@ from itertools import accumulate, cycle, islice
 import pytest
 
 from barloom.operators.feature_store import FeatureStore
-from barloom.plans import audits, features
+from barloom.plans import audits, datasets, features
 from tests.support import as_table, assert_same_rows, bars_of, by_sql, day, table_rows, write_tables
 
 RAMP = [100.0 + number for number in range(1, 26)]
@@ -63,6 +63,14 @@ def test_what_clean_series_yield(spark, odd_dir):
     assert (counts["N45"][-1], counts["N44"][-1], counts["N20"][:3]) == (True, False, (1, 0, 1))
 
 
+def test_fitted_scalers_can_be_loaded_for_scaling(spark, odd_dir, out_dir):
+    datasets.fit_scalers(spark, odd_dir, out_dir)
+    scaled = datasets.scale_features(spark, odd_dir, model_dir=out_dir).toPandas().set_index("symbol")
+    scaled = scaled.drop(columns=["pos", "ts", "close_restored"])
+    assert (scaled.loc["N100"].min() == 0).all() and (scaled.loc["N100"].max() == 1).all()
+    assert (scaled.loc["FLAT"] == 0).all(axis=None)
+
+
 def test_updates_equal_a_rebuild_and_a_repeated_load_changes_nothing(spark, odd_dir, tmp_path, out_dir):
     earlier = [tuple(bar.values()) for bar in table_rows(odd_dir, "price_bars") if bar["loaded_at"] < day(60)]
     store = FeatureStore(spark, f"{out_dir}/features")

@@ -88,7 +88,7 @@ def test_metrics(spark, actual, predicted, expected):
 
 def test_scaling_does_not_clip_and_divides_by_one_without_a_range(spark):
     cases = [(4.0, 2.0, 6.0), (8.0, 2.0, 6.0), (3.0, 3.0, 3.0), (1.0, 3.0, 3.0)]
-    rows = spark.createDataFrame(cases, ["x", "x_low", "x_high"]).withColumn("x_span", scaling.span("x_low", "x_high"))
-    scaled = rows.withColumn("scaled", scaling.scale("x", like="x"))
-    result = scaled.select("scaled", scaling.unscale("scaled", like="x")).collect()
+    rows = spark.createDataFrame(cases, ["x", "low", "high"])
+    scaled = scaling.scale(rows.x, rows.low, rows.high)
+    result = rows.select(scaled, scaling.unscale(scaled, rows.low, rows.high)).collect()
     assert list(map(tuple, result)) == [(0.5, 4.0), (1.5, 8.0), (0.0, 3.0), (-2.0, 1.0)]

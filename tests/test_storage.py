@@ -86,3 +86,14 @@ def test_a_cluster_must_name_a_shared_folder():
     assert Path(folders.shared_root(session("local[2]"))).is_dir()
     with pytest.raises(ValueError, match=folders.CHECKPOINT_DIR):
         folders.shared_root(session("yarn"))
+
+
+def test_a_block_removes_its_own_scratch_tables_and_no_others(spark):
+    def scratch_file():
+        return Path(folders.materialize(spark.range(1)).inputFiles()[0].removeprefix("file://"))
+
+    before = scratch_file()
+    with folders.short_lived_scratch(spark):
+        inside = scratch_file()
+        assert inside.exists()
+    assert before.exists() and not inside.exists()

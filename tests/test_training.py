@@ -57,6 +57,14 @@ def test_the_pooled_linear_model_finds_the_leak(spark, data_dir):
     assert max(model.train_rmse, model.test_rmse, abs(model.test_r2 - 1)) < 1e-8
 
 
+@pytest.mark.parametrize("train", [training.train_linear_per_symbol, training.train_linear_pooled])
+def test_saved_linear_models_can_be_scored_with(spark, tiny_dir, out_dir, train):
+    train(spark, tiny_dir, out_dir)
+    scored = scoring.score_linear(spark, tiny_dir, model_dir=f"{out_dir}/models").toPandas()
+    rows = frame_by_sql(tiny_dir, "chronological_split").query("split == 'train'").merge(scored, how="left")
+    np.testing.assert_allclose(rows.predicted, rows.label)
+
+
 @pytest.mark.parametrize("task_rows", [MAX_TASK_ROWS.default, 200], ids=["in_tasks", "long_series_on_the_cluster"])
 def test_forests_per_symbol(spark, odd_dir, out_dir, monkeypatch, task_rows):
     monkeypatch.setattr(tasks, "_MODEL_COPIES", 2)
