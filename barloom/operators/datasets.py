@@ -73,9 +73,9 @@ def _as_scalers(extremes: DataFrame) -> DataFrame:
 
 
 def fit_scalers(rows: DataFrame, train_only: bool = False) -> DataFrame:
-    """The ranges of the features and of ``label`` in the layout of ``saved_scalers``, with ``n_rows``."""
+    """The ranges of the features and of ``label`` in the layout of ``saved_scalers``, and the ``series_length``."""
     extremes = [extreme.alias(name) for name, extreme in _extremes(train_only).items()]
-    return _as_scalers(rows.groupBy("symbol").agg(F.count("*").alias("n_rows"), *extremes))
+    return _as_scalers(rows.groupBy("symbol").agg(F.count("*").alias("series_length"), *extremes))
 
 
 def with_fitted_scalers(rows: DataFrame, series: Series) -> DataFrame:

@@ -24,7 +24,7 @@ def fit_scalers(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Fit each symbol's ranges of the features and the close, save them for scoring, and list them."""
     rows = per_series(stored_bars(spark, data_dir), feature_rows).withColumn("label", F.col("close"))
     saved = publish(datasets.fit_scalers(rows), f"{output_folder(spark, out_dir, 'fit_scalers')}/saved_scalers")
-    return saved.select("symbol", F.inline(datasets.listed_ranges()), "n_rows")
+    return saved.select("symbol", F.inline(datasets.listed_ranges()), F.col("series_length").alias("n_rows"))
 
 
 def scale_features(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

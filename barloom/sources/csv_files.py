@@ -23,7 +23,7 @@ _DIALECT = {
 }
 
 # On a mounted disk Hadoop would put a checksum file beside each export, which doubles the number
-# of files and makes an export unreadable once someone edits it. Other file systems ignore this.
+# of files and makes an export unreadable once someone edits it.
 _NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
@@ -99,7 +99,9 @@ class CsvFolder:
         return rows.withColumns({key: F.url_encode(key) for key in self.keys if key in rows.columns})
 
     def _save(self, rows: DataFrame, rerun: bool, **options: str) -> None:
-        writer = rows.write.partitionBy(*self.keys).options(**_DIALECT, **_NO_CHECKSUM_FILES, **options)
+        writer = rows.write.partitionBy(*self.keys).options(**_DIALECT, **options)
+        if folders.is_mounted(rows.sparkSession, self.path):
+            writer = writer.options(**_NO_CHECKSUM_FILES)
         if rerun:
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.csv(self.path)

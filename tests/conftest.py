@@ -22,8 +22,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.executorEnv.PYTHONSAFEPATH": "1",
         # Many tests generate the same code, and compiling it takes longer than running it.
         "spark.sql.codegen.cache.maxEntries": "2000",
-        # Without Hadoop's native library, every checksum file costs a subprocess.
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")

@@ -62,7 +62,7 @@ def test_saved_linear_models_can_be_scored_with(spark, tiny_dir, out_dir, train)
     train(spark, tiny_dir, out_dir)
     scored = scoring.score_linear(spark, tiny_dir, model_dir=f"{out_dir}/models").toPandas()
     rows = frame_by_sql(tiny_dir, "chronological_split").query("split == 'train'").merge(scored, how="left")
-    np.testing.assert_allclose(rows.predicted, rows.label)
+    np.testing.assert_allclose(rows.predicted, rows.label, rtol=1e-9, atol=1e-9)
 
 
 @pytest.mark.parametrize("task_rows", [MAX_TASK_ROWS.default, 200], ids=["in_tasks", "long_series_on_the_cluster"])
