@@ -46,7 +46,8 @@ def empty_as_null(text: Column) -> Column:
 
 def format_time(ts: Column) -> Column:
     """A date or zone-free time as ISO text. Midnight is written as the date alone."""
-    return F.regexp_replace(ts.cast("string"), " 00:00:00$", "")
+    date = ts.cast("date")
+    return F.when(ts == date, date.cast("string")).otherwise(ts.cast("string"))
 
 
 def format_count(value: Column) -> Column:

@@ -23,6 +23,9 @@ from barloom.sources.tables import SCHEMAS
 
 _NODE_COLUMNS = Forest._fields[1:]
 
+# One record of the ``nodes`` column of ``forest_models``.
+_PACKED_NODE = np.dtype(list(zip(_NODE_COLUMNS, ("<i2", "<f8", "<i4", "<i4", "<f8"))))
+
 # Every shard of a cluster-wide fit shuffles a histogram of each node, so it should not be tiny; it
 # is also cached, so it should not be huge.
 _MIN_SHARD_ROWS = 8_000
@@ -90,18 +93,26 @@ def shared_prediction(tree_rows: DataFrame) -> Column:
     return forest_prediction(feature_vector())
 
 
+def _packed(forest: Forest, importances: np.ndarray) -> dict[str, Any]:
+    nodes = np.rec.fromarrays(forest[1:], _PACKED_NODE)
+    return {"roots": forest.roots, "nodes": nodes.tobytes(), "importances": importances}
+
+
+def _unpacked(model: pa.Table) -> Forest:
+    nodes = np.frombuffer(model["nodes"][0].as_buffer(), _PACKED_NODE)
+    return Forest(as_numpy(model["roots"])[0], *(nodes[name].copy() for name in _NODE_COLUMNS))
+
+
 def fit_per_symbol(rows: DataFrame, settings: ForestSettings) -> DataFrame:
     """One forest per symbol with its feature importances, in the layout of ``forest_models``."""
 
     def fit_in_task(series: pa.Table) -> dict[str, Any]:
         features = np.column_stack([as_numpy(series[name]) for name in FEATURES])
-        forest, importances = trees.grow(features, as_numpy(series["label"]), settings)
-        return {**forest._asdict(), "importances": importances}
+        return _packed(*trees.grow(features, as_numpy(series["label"]), settings))
 
     def fit_long_series(series: DataFrame) -> dict[str, Any]:
         model = fit_on_cluster(series, settings)
-        forest = _load(tree_table(series.sparkSession, model))
-        return {**forest._asdict(), "importances": model.featureImportances.toArray()}
+        return _packed(_load(tree_table(series.sparkSession, model)), model.featureImportances.toArray())
 
     examples = rows.select("symbol", "pos", "n_rows", *FEATURES, "label")
     return tasks.fit_each(examples, fit_in_task, fit_long_series, SCHEMAS["forest_models"])
@@ -111,7 +122,7 @@ def predict_per_symbol(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``predicted`` to the feature rows whose symbol has a forest in ``models``."""
 
     def predict(model: pa.Table, features: np.ndarray) -> np.ndarray:
-        return trees.predict(Forest(*(as_numpy(model[name])[0] for name in Forest._fields)), features)
+        return trees.predict(_unpacked(model), features)
 
     vectors = rows.withColumn("features", feature_vector()).drop(*FEATURES)
-    return tasks.predict_each(vectors, "features", models.select("symbol", *Forest._fields), predict, "predicted")
+    return tasks.predict_each(vectors, "features", models.select("symbol", "roots", "nodes"), predict, "predicted")

@@ -29,6 +29,9 @@ from barloom.sources.tables import SCHEMAS
 _MIN_SHARD_SAMPLES = 4_000
 _MAX_SHARD_SAMPLES = 1_000_000
 
+# One number in the ``weights`` column of ``lstm_models``.
+_PACKED_WEIGHT = np.dtype("<f4")
+
 
 def _arrays(samples: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The inputs and labels to train on, then those that are held out."""
@@ -40,7 +43,7 @@ def _arrays(samples: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray,
 def _model(fit: EarlyStopping, n_train: int, n_held_out: int, restored_val_loss: float) -> dict[str, Any]:
     return {
         "units": fit.settings.units,
-        "weights": fit.weights,
+        "weights": fit.weights.astype(_PACKED_WEIGHT).tobytes(),
         "n_train": n_train,
         "n_held_out": n_held_out,
         "best_epoch": fit.best_epoch,
@@ -134,7 +137,8 @@ def fit_on_cluster(samples: DataFrame, settings: NetworkSettings) -> dict[str, A
 def tensor_table(spark: SparkSession, model: dict[str, Any]) -> DataFrame:
     """A fitted network in the layout of ``lstm_weights``: one row per matrix."""
     shapes = network.tensor_shapes(len(FEATURES), model["units"])
-    tensors = np.split(model["weights"], np.cumsum([rows * columns for rows, columns in shapes.values()]))
+    ends = np.cumsum([n_rows * n_cols for n_rows, n_cols in shapes.values()])
+    tensors = np.split(np.frombuffer(model["weights"], _PACKED_WEIGHT), ends)
     rows = [
         {"tensor_name": name, "n_rows": n_rows, "n_cols": n_cols, "weights": tensor}
         for (name, (n_rows, n_cols)), tensor in zip(shapes.items(), tensors)
@@ -169,7 +173,8 @@ def predict_per_symbol(samples: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``predicted_scaled`` to the samples whose symbol has a network in ``models``."""
 
     def predict(model: pa.Table, steps: np.ndarray) -> np.ndarray:
-        return Network(as_numpy(model["weights"])[0].astype(float), model["units"][0].as_py()).predict(steps)
+        weights = np.frombuffer(model["weights"][0].as_buffer(), _PACKED_WEIGHT)
+        return Network(weights.astype(float), model["units"][0].as_py()).predict(steps)
 
     networks = models.select("symbol", "units", "weights")
     return tasks.predict_each(samples, "steps", networks, predict, "predicted_scaled")

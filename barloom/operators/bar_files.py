@@ -14,7 +14,7 @@ from barloom.columns import BAR_HEADER, BAR_ORDER, DATE_HEADER, VALUES
 from barloom.functions import csv_text
 from barloom.functions.values import any_of, computed_once, empty_as_null, is_blank, parse_plain_number
 from barloom.operators import cleaning
-from barloom.operators.series import Series, per_series
+from barloom.operators.series import Series, distinct, per_series
 from barloom.sources.csv_files import FILE_ORDER, with_file_order
 
 # What follows the symbol in a bar file's name.
@@ -83,22 +83,22 @@ def text_bars(lines: DataFrame) -> DataFrame:
     return lines.where("row_no >= 0").select("symbol", "row_no", _has_date().alias("has_date"), *_text_cells())
 
 
-def cleaning_fault() -> Column:
+def cleaning_fault(date_format: str | None = None) -> Column:
     """Why a line keeps its whole file from being cleaned, or null."""
     date = _cell(DATE_HEADER)
-    bad_date = ~is_blank(date) & cleaning.bar_date(date).isNull()
+    bad_date = ~is_blank(date) & cleaning.bar_date(date, date_format).isNull()
     return F.when(_lacks(BAR_HEADER), "missing_column").when(bad_date, "bad_date")
 
 
-def clean_bars(lines: DataFrame) -> DataFrame:
-    """The distinct valid bars of each file. Extra columns must be filled and tell rows apart."""
+def clean_bars(lines: DataFrame, series: Series, date_format: str | None = None) -> DataFrame:
+    """Step: the distinct valid bars of each file. Extra columns must be filled and tell rows apart."""
     width = F.size("header")
     places = F.array(*map(_place, BAR_HEADER))
     unknown = F.filter(F.slice("cells", 1, width), lambda _, index: ~F.array_contains(places, index))
     extras = F.when(width > len(BAR_HEADER), unknown).otherwise(F.array())
     rows = lines.where((F.col("row_no") >= 0) & (F.size("cells") >= width))
-    valid = cleaning.valid_bars(rows.select("symbol", extras.alias("extras"), *_text_cells()))
-    return valid.where(~F.array_contains("extras", "")).distinct().select("symbol", *BAR_ORDER)
+    valid = cleaning.valid_bars(rows.select("symbol", extras.alias("extras"), *_text_cells()), date_format)
+    return distinct(valid.where(~F.array_contains("extras", "")), series).select("symbol", *BAR_ORDER)
 
 
 def scoring_fault() -> Column:

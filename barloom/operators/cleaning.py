@@ -6,36 +6,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.columns import BAR_ORDER, VALUES
-from barloom.functions.values import is_blank, parse_date, parse_number
+from barloom.functions.values import computed_once, is_blank, parse_date, parse_number
+from barloom.operators.series import Series, distinct
 
 TEXT_COLUMNS = ("bar_date", *VALUES)
 
 
-def bar_date(text: Column) -> Column:
-    """The date of a text bar, which may stand between spaces."""
-    return parse_date(F.trim(text))
+def bar_date(text: Column, date_format: str | None = None) -> Column:
+    """The date of a text bar, which may stand between spaces: yyyy-MM-dd, unless a Spark pattern is given."""
+    return F.try_to_date(F.trim(text), date_format) if date_format else parse_date(F.trim(text))
 
 
-def _parsed() -> dict[str, Column]:
-    return {"ts": bar_date(F.col("bar_date")), **{name: parse_number(F.col(name)) for name in VALUES}}
+def _parsed(date_format: str | None = None) -> dict[str, Column]:
+    return {"ts": bar_date(F.col("bar_date"), date_format), **{name: parse_number(F.col(name)) for name in VALUES}}
 
 
-def typed_bars(text_bars: DataFrame) -> DataFrame:
+def typed_bars(text_bars: DataFrame, date_format: str | None = None) -> DataFrame:
     """Every row with a date ``ts`` and five doubles, each null where its text is unreadable."""
-    parsed = F.struct(*(value.alias(name) for name, value in _parsed().items()))
+    parsed = F.struct(*(value.alias(name) for name, value in _parsed(date_format).items()))
     others = [name for name in text_bars.columns if name not in TEXT_COLUMNS]
-    # Spark would copy a plain projection into every later filter and parse each cell twice.
-    return text_bars.select(*others, F.inline(F.array(parsed)))
+    return text_bars.withColumn("_typed", computed_once(parsed)).select(*others, "_typed.*")
 
 
-def valid_bars(text_bars: DataFrame) -> DataFrame:
+def valid_bars(text_bars: DataFrame, date_format: str | None = None) -> DataFrame:
     """The typed rows whose date and five values are all readable, repeats included."""
-    return typed_bars(text_bars).dropna(subset=list(BAR_ORDER))
+    return typed_bars(text_bars, date_format).dropna(subset=list(BAR_ORDER))
 
 
-def clean_bars(text_bars: DataFrame) -> DataFrame:
-    """The distinct valid bars of each symbol. Differing bars on one date all stay."""
-    return valid_bars(text_bars).select("symbol", *BAR_ORDER).distinct()
+def clean_bars(text_bars: DataFrame, series: Series, date_format: str | None = None) -> DataFrame:
+    """Step: the distinct valid bars of each symbol. Differing bars on one date all stay."""
+    return distinct(valid_bars(text_bars, date_format).select("symbol", *BAR_ORDER), series)
 
 
 def rejected_bars(text_bars: DataFrame) -> DataFrame:

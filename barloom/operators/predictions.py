@@ -29,20 +29,15 @@ def measurable(predictions: DataFrame) -> DataFrame:
     return predictions.where(finite("actual").isNotNull() & finite("predicted").isNotNull())
 
 
-def current(predictions: DataFrame) -> DataFrame:
-    """The distinct rows of each symbol's latest scoring by each model type.
-
-    The join has more keys than the aggregate, so both of its sides are plain shuffles and adaptive
-    execution can split a hot scoring, where it does not broadcast the scorings anyway.
-    """
-    latest = predictions.groupBy(*MODEL_KEYS).agg(F.max("scored_at").alias("scored_at"))
-    rows = predictions.join(latest, list(SCORING_KEYS), "left_semi")
+def current(stored: DataFrame, series: Series) -> DataFrame:
+    """Step over (symbol, model_type): the distinct rows of the latest scoring."""
+    rows = series.with_totals(series.gather(stored), {"latest": F.max("scored_at")}).where("scored_at = latest")
     return finite_predictions(rows).select(*MODEL_KEYS, *PREDICTION_ORDER).distinct()
 
 
 def evaluate_splits(rows: DataFrame, series: Series) -> DataFrame:
-    """Step: the five training metrics of each series of predictions, split by time."""
-    numbered = series.number(rows, PREDICTION_ORDER, total="n_rows")
+    """Step: the five training metrics of each series' measurable predictions, split by time."""
+    numbered = series.number(measurable(rows), PREDICTION_ORDER, total="n_rows")
     split = F.when(F.col("pos") <= train_size("n_rows"), TRAIN).otherwise(TEST)
     return numbered.withColumn("split", split).groupBy(*series.keys).agg(*split_metrics())
 

@@ -38,6 +38,10 @@ class Series(ABC):
 
     keys: tuple[str, ...]
 
+    @abstractmethod
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each series together if it fits, so that a ``distinct`` and later windows share one shuffle."""
+
     @abstractmethod
     def number(
         self, rows: DataFrame, order: Sequence[str], position: str = "pos", total: str | None = None
@@ -89,6 +93,9 @@ class WholeSeries(Series):
     def _window(self, order: Sequence[str]) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*_ascending(order))
 
+    def gather(self, rows):
+        return rows.repartition(parallelism(rows.sparkSession), *self.keys)
+
     def number(self, rows, order, position="pos", total=None):
         window = self._window(order)
         added = {position: F.row_number().over(window).cast("bigint")}
@@ -117,7 +124,7 @@ class WholeSeries(Series):
         return rows.join(table, list(self.keys), how)
 
     def distribute(self, rows, order):
-        return rows.repartition(parallelism(rows.sparkSession), *self.keys)
+        return self.gather(rows)
 
 
 @dataclass(frozen=True)
@@ -125,7 +132,8 @@ class SplitSeries(Series):
     """Each series is spread over many tasks, as consecutive blocks of about equal size.
 
     Everything that is broadcast here has one row per hot series or per block. A layout has at most
-    two hot series and about ten blocks per task, whatever the size of the data.
+    two hot series and about ten blocks per task, whatever the size of the data. Rows keep their
+    ``_block`` and ``_task`` from one step to the next, and the layout drops both at the end.
     """
 
     keys: tuple[str, ...]
@@ -168,6 +176,9 @@ class SplitSeries(Series):
             .drop("_serial", "_offset")
         )
 
+    def gather(self, rows):
+        return rows
+
     def number(self, rows, order, position="pos", total=None):
         blocks = self._sorted_blocks(rows, order)
         sizes = blocks.groupBy(*self.keys, "_block").agg(F.count("*").alias("n"), F.min("_serial").alias("first"))
@@ -273,17 +284,19 @@ class SeriesLayout:
         split = run(rows.where(is_hot), SplitSeries(self.keys, is_hot, self.block_rows))
         return ordinary.unionByName(split.drop("_block", "_task"))
 
-    def number(self, rows: DataFrame, order: Sequence[str], position: str = "pos") -> DataFrame:
-        """:meth:`Series.number` on every series."""
-        return self.apply(rows, lambda part, series: series.number(part, order, position))
-
     def lookup(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """:meth:`Series.lookup` on every series."""
+        """A join on the keys in which no hot series overloads a task."""
         return self.apply(rows, joined_to(table, how))
 
-    def distribute(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """:meth:`Series.distribute` on every series."""
-        return self.apply(rows, lambda part, series: series.distribute(part, order))
+
+def distinct(rows: DataFrame, series: Series) -> DataFrame:
+    """Step: each distinct row once."""
+    return series.gather(rows).distinct()
+
+
+def numbered(order: Sequence[str]) -> Step:
+    """A step that numbers each series' rows as ``pos``."""
+    return lambda rows, series: series.number(rows, order)
 
 
 def joined_to(table: DataFrame, how: str = "inner") -> Step:
@@ -291,6 +304,11 @@ def joined_to(table: DataFrame, how: str = "inner") -> Step:
     return lambda rows, series: series.lookup(rows, table, how)
 
 
+def distributed(order: Sequence[str]) -> Step:
+    """A step that partitions rows for writing."""
+    return lambda rows, series: series.distribute(rows, order)
+
+
 def per_series(rows: DataFrame, *steps: Step, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Measure the layout of ``rows`` and run the steps on every series."""
     return SeriesLayout.measure(rows, keys).apply(rows, *steps)

@@ -10,9 +10,8 @@ from barloom.functions.metrics import rmse
 from barloom.functions.values import any_of
 from barloom.operators import datasets, features
 from barloom.operators.series import joined_to, per_series
-from barloom.plans.features import stored_bars
 from barloom.sources.folders import materialize
-from barloom.sources.tables import read_table
+from barloom.sources.tables import read_table, stored_bars
 
 # Differences up to these sizes are floating-point noise.
 _SAME_PRICE = 1e-6

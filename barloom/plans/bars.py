@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 from barloom.columns import BAR_ORDER, VALUES
 from barloom.operators import bar_files, bar_store, cleaning
 from barloom.operators.features import finite_bars
-from barloom.operators.series import Series, SeriesLayout
-from barloom.sources.csv_files import FILE_ORDER, bar_folder, read_lines, with_file_order
+from barloom.operators.series import Series, SeriesLayout, distributed, joined_to, numbered
+from barloom.sources.csv_files import FILE_ORDER, bar_folder, cleaned_bar_folder, read_lines, with_file_order
 from barloom.sources.folders import materialize, output_folder
-from barloom.sources.tables import read_table, read_text_table
+from barloom.sources.tables import read_table, read_text_table, stored_bars
 from barloom.sources.versioned import publish
 
 # A sketch keeps the 2^14 smallest hashes: exact below that count, and within about 1% above it.
@@ -46,27 +47,32 @@ def bar_file_report(spark: SparkSession, data_dir: str, csv_dir: str | None = No
 
 
 def clean_bar_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    csv_dir: str | None = None,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Clean raw CSV files into one typed, deduplicated and sorted CSV per symbol, and return its rows.
 
     A file that lacks a column or holds a malformed date fails whole and is listed in ``failed_files``.
+    Training and scoring jobs take ``out_dir`` as their data folder.
     """
     folder = output_folder(spark, out_dir, "clean_bar_files")
     lines = materialize(file_lines(spark, data_dir, csv_dir))
     layout = SeriesLayout.measure(lines)
-    failed = publish(bar_files.files_with(lines, bar_files.cleaning_fault()), f"{folder}/failed_files")
-    bars = bar_files.clean_bars(layout.lookup(lines, failed, "left_anti"))
-    cleaned = bar_folder(f"{folder}/clean", "date")
-    cleaned.write(layout.distribute(bars, BAR_ORDER), BAR_ORDER, replacing=True)
-    return layout.number(cleaned.read(spark), BAR_ORDER).select("symbol", "pos", *BAR_ORDER)
+    failed = publish(bar_files.files_with(lines, bar_files.cleaning_fault(date_format)), f"{folder}/failed_files")
+    steps = joined_to(failed, "left_anti"), partial(bar_files.clean_bars, date_format=date_format)
+    cleaned = cleaned_bar_folder(folder)
+    cleaned.write(layout.apply(lines, *steps, distributed(BAR_ORDER)), BAR_ORDER, replacing=True)
+    return layout.apply(cleaned.read(spark), numbered(BAR_ORDER)).select("symbol", "pos", *BAR_ORDER)
 
 
-def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_bars(spark: SparkSession, data_dir: str, date_format: str | None = None) -> DataFrame:
     """Turn raw text bars into typed, valid, distinct and numbered bars."""
     layout = SeriesLayout.measure(read_table(spark, data_dir, "raw_bars"))
-    bars = cleaning.clean_bars(read_text_table(spark, data_dir, "raw_bars"))
-    return layout.number(bars, BAR_ORDER).select("symbol", "pos", *BAR_ORDER)
+    steps = partial(cleaning.clean_bars, date_format=date_format), numbered(BAR_ORDER)
+    return layout.apply(read_text_table(spark, data_dir, "raw_bars"), *steps).select("symbol", "pos", *BAR_ORDER)
 
 
 def quarantine_bad_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -111,11 +117,11 @@ def export_bars(
     Returns the rows of the whole export with their line numbers. A hot series takes several files,
     whose names give its order.
     """
-    bars = finite_bars(read_table(spark, data_dir, "price_bars")).select("symbol", *BAR_ORDER)
+    bars = finite_bars(stored_bars(spark, data_dir))
     layout = SeriesLayout.measure(bars)
     chosen = bars if symbols is None else bars.where(F.col("symbol").isin(list(symbols)))
     export = bar_folder(f"{output_folder(spark, out_dir, 'export_bars')}/bars")
-    export.write(layout.distribute(chosen, BAR_ORDER), BAR_ORDER)
+    export.write(layout.apply(chosen, distributed(BAR_ORDER)), BAR_ORDER)
 
     def number_lines(lines: DataFrame, series: Series) -> DataFrame:
         return series.number(with_file_order(lines), FILE_ORDER, "line_no").select("symbol", "line_no", *BAR_ORDER)

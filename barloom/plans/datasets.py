@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from barloom.operators import datasets
 from barloom.operators.features import feature_columns, feature_rows
 from barloom.operators.series import SeriesLayout, joined_to, per_series
-from barloom.plans.features import stored_bars
 from barloom.sources.folders import materialize, output_folder
-from barloom.sources.tables import read_table
+from barloom.sources.tables import read_table, stored_bars
 from barloom.sources.versioned import publish
 
 

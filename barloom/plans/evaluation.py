@@ -10,7 +10,7 @@ from barloom.functions.metrics import error_metrics, r2, rmse
 from barloom.operators import predictions
 from barloom.operators.frames import last_rows
 from barloom.operators.predictions import LATEST_COUNT, MODEL_KEYS, PREDICTION_ORDER
-from barloom.operators.series import SeriesLayout
+from barloom.operators.series import SeriesLayout, Step, distributed, per_series
 from barloom.sources.csv_files import prediction_folder
 from barloom.sources.folders import output_folder
 from barloom.sources.tables import read_table
@@ -22,8 +22,12 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "past_predictions")
 
 
+def _current(stored: DataFrame, *steps: Step) -> DataFrame:
+    return per_series(stored, predictions.current, *steps, keys=MODEL_KEYS)
+
+
 def _measurable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return predictions.measurable(predictions.current(_stored(spark, data_dir)))
+    return predictions.measurable(_current(_stored(spark, data_dir)))
 
 
 def export_predictions(
@@ -33,7 +37,7 @@ def export_predictions(
     stored = _stored(spark, data_dir)
     if model_type is not None:
         stored = stored.where(F.col("model_type") == model_type)
-    rows = SeriesLayout.measure(stored, MODEL_KEYS).distribute(predictions.current(stored), PREDICTION_ORDER)
+    rows = _current(stored, distributed(PREDICTION_ORDER))
     export = prediction_folder(f"{output_folder(spark, out_dir, 'export_predictions')}/predictions")
     export.write(rows, PREDICTION_ORDER, replacing=stored.select("model_type").distinct())
     return export.read(spark)
@@ -42,7 +46,7 @@ def export_predictions(
 def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair predictions with today's closes, showing which actuals were revised and which have no bar."""
     stored, bars = _stored(spark, data_dir), read_table(spark, data_dir, "price_bars")
-    return predictions.align_with_bars(predictions.current(stored), bars, SeriesLayout.measure(stored, BAR_KEY))
+    return predictions.align_with_bars(_current(stored), bars, SeriesLayout.measure(stored, BAR_KEY))
 
 
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +60,7 @@ def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five training metrics of each model, on the time-ordered 80/20 split of its predictions."""
-    layout = SeriesLayout.measure(_stored(spark, data_dir), MODEL_KEYS)
-    return layout.apply(_measurable(spark, data_dir), predictions.evaluate_splits)
+    return _current(_stored(spark, data_dir), predictions.evaluate_splits)
 
 
 def latest_predictions(spark: SparkSession, data_dir: str, count: int = LATEST_COUNT) -> DataFrame:

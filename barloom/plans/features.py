@@ -12,15 +12,11 @@ from barloom.operators import features
 from barloom.operators.feature_store import FeatureStore
 from barloom.operators.series import WindowStep, per_series
 from barloom.sources.folders import output_folder
-from barloom.sources.tables import read_table
+from barloom.sources.tables import read_table, stored_bars
 
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
 
-def stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "price_bars").select("symbol", *BAR_ORDER)
-
-
 def feature_table(
     spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET, lags: int = DEFAULT_LAGS
 ) -> DataFrame:

@@ -10,14 +10,13 @@ from barloom.functions.values import finite
 from barloom.models.settings import DEFAULT_NETWORK, DEFAULT_PARAMETERS, NetworkSettings
 from barloom.operators import predictions, runs
 from barloom.operators.predictions import SCORING_KEYS
-from barloom.operators.series import SeriesLayout
+from barloom.operators.series import distinct, per_series
 from barloom.sources.folders import output_folder
 from barloom.sources.tables import copy_of, read_table
 
 
 def _scorings_as_runs(stored: DataFrame) -> DataFrame:
-    usable = predictions.measurable(stored).distinct()
-    metrics = SeriesLayout.measure(stored, SCORING_KEYS).apply(usable, predictions.evaluate_splits)
+    metrics = per_series(stored, distinct, predictions.evaluate_splits, keys=SCORING_KEYS)
     parameters = [
         F.when(F.col("model_type") == model_type, runs.parameter_map(values))
         for model_type, values in DEFAULT_PARAMETERS.items()

@@ -128,6 +128,11 @@ def bar_folder(path: str, time_type: str = "timestamp_ntz") -> CsvFolder:
     return CsvFolder(path, BAR_HEADER, {"ts": time_type, **dict.fromkeys(VALUES, "double")})
 
 
+def cleaned_bar_folder(out_dir: str) -> CsvFolder:
+    """Where a cleaning job puts its daily bars."""
+    return bar_folder(f"{out_dir}/clean", "date")
+
+
 def prediction_folder(path: str, label: str = "ts", label_type: str = "timestamp_ntz") -> CsvFolder:
     """Predictions by model type and symbol; the column ``label`` is written under ``Date``."""
     columns = {label: label_type, "actual": "double", "predicted": "double"}

@@ -15,6 +15,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _DICTIONARY = "parquet.enable.dictionary"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 # The name of the folder for scratch tables. It is random, so it holds only what this run wrote.
 _scratch_name = ContextVar("scratch_name", default=f"scratch-{uuid.uuid4().hex}")
@@ -93,10 +94,16 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 
 
 def write_parquet(rows: DataFrame, path: str) -> None:
-    """Write to a new folder. Computed numbers rarely repeat, so only labels and times get dictionaries."""
-    repeating = [name for name, kind in rows.dtypes if kind in ("string", "date", "timestamp_ntz")]
-    dictionaries = {_DICTIONARY: False, **{f"{_DICTIONARY}#{name}": True for name in repeating}}
-    rows.write.option(_MARK_SUCCESS, True).options(**dictionaries).parquet(path)
+    """Write rows to a new folder, which is marked ``_SUCCESS`` once it is complete."""
+    writer = rows.write.option(_MARK_SUCCESS, True).option(_DICTIONARY, False)
+    for name, kind in rows.dtypes:
+        # Computed numbers rarely repeat, so only labels and times are worth a dictionary.
+        if kind in ("string", "date", "timestamp_ntz"):
+            writer = writer.option(f"{_DICTIONARY}#{name}", True)
+        # A reader takes thousands of rows at once, unless the row group ends sooner.
+        if kind == "binary":
+            writer = writer.options(**_SMALL_ROW_GROUPS)
+    writer.parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

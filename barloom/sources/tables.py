@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barloom.columns import BAR_ORDER
 from barloom.sources import folders
+from barloom.sources.csv_files import cleaned_bar_folder
 from barloom.sources.versioned import Table
 
-_TREE = (
-    "split_feature array<int>, threshold array<double>, left_child array<int>, "
-    "right_child array<int>, node_value array<double>"
-)
-
 SCHEMAS = {
     "price_bars": (
         "symbol string, ts timestamp_ntz, open double, high double, low double, close double, "
@@ -41,11 +39,12 @@ SCHEMAS = {
         "symbol string, model_type string, model_version bigint, run_id string, "
         "artifact_path string, registered_at timestamp_ntz"
     ),
-    # Models and ranges of which every symbol has its own.
+    # Models and ranges of which every symbol has its own. A forest or network outweighs its symbol's
+    # bars, so its numbers are packed into bytes that Spark can move without looking at each.
     "linear_models": "symbol string, intercept double, weights array<double>",
-    "forest_models": f"symbol string, roots array<int>, {_TREE}, importances array<double>",
+    "forest_models": "symbol string, roots array<int>, nodes binary, importances array<double>",
     "lstm_models": (
-        "symbol string, units int, weights array<float>, n_train bigint, n_held_out bigint, best_epoch bigint, "
+        "symbol string, units int, weights binary, n_train bigint, n_held_out bigint, best_epoch bigint, "
         "loss array<double>, val_loss array<double>, restored_val_loss double"
     ),
     "saved_scalers": (
@@ -53,7 +52,10 @@ SCHEMAS = {
     ),
     # Models that all symbols share.
     "pooled_linear_model": "intercept double, weights array<double>",
-    "forest_trees": f"tree_id bigint, {_TREE}",
+    "forest_trees": (
+        "tree_id bigint, split_feature array<int>, threshold array<double>, left_child array<int>, "
+        "right_child array<int>, node_value array<double>"
+    ),
     "lstm_weights": "tensor_name string, n_rows int, n_cols int, weights array<double>",
 }
 
@@ -70,9 +72,9 @@ def output_table(spark: SparkSession, folder: str, name: str) -> Table:
 
 
 def copy_of(spark: SparkSession, data_dir: str, folder: str, name: str) -> Table:
-    """An output table that starts, as version 0, from the input table of the same name."""
+    """An output table that starts, as version 0, from the input table of the same name if there is one."""
     table = output_table(spark, folder, name)
-    if table.latest_version() is None:
+    if table.latest_version() is None and has_table(spark, data_dir, name):
         table.replace(read_table(spark, data_dir, name), version=0)
     return table
 
@@ -89,6 +91,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars to train on or score: ``price_bars``, or the CSV files of a cleaning job's output folder."""
+    cleaned = cleaned_bar_folder(data_dir)
+    if not has_table(spark, data_dir, "price_bars") and folders.exists(spark, cleaned.path):
+        return cleaned.read(spark).withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    return read_table(spark, data_dir, "price_bars").select("symbol", *BAR_ORDER)
+
+
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table that is costly to parse, dealing it out if its scan would leave cores idle."""
     rows = read_table(spark, data_dir, name)

@@ -92,6 +92,15 @@ def test_cleaning_again_replaces_earlier_output(spark, tmp_path, out_dir):
     assert csv_lines(f"{out_dir}/clean/symbol=B") == [HEADER]
 
 
+def test_dates_may_be_in_another_format(spark, tmp_path):
+    files = [("A_daily.csv", day(0), f"{HEADER}\n 02/01/2030 ,1,2,1,2,10\n31/12/2029,1,2,1,2,10")]
+    raw = [("A", date, "1", "2", "1", "2", "10", day(0)) for date in ("02/01/2030", "31/12/2029", "31/02/2030")]
+    data_dir = write_tables(tmp_path, bar_files=files, raw_bars=raw)
+    for clean in (bars.clean_bar_files, bars.clean_bars):
+        cleaned = clean(spark, data_dir, date_format="dd/MM/yyyy")
+        assert_same_rows(cleaned.select("pos", "ts"), [(1, day(-1).date()), (2, day(1).date())])
+
+
 def test_export_bars_loses_nothing(spark, data_dir):
     expected = by_sql(data_dir, "numbered_bars").rename_columns({"pos": "line_no"})
     exported = bars.export_bars(spark, data_dir)

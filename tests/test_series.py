@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.operators import predictions
+from barloom.catalog import JOBS
 from barloom.operators.series import SeriesLayout
 from barloom.plans import evaluation, features
 from tests.support import assert_same_rows, executed_plan, settings
@@ -68,21 +68,12 @@ def test_a_filter_on_the_symbol_reaches_the_scan(spark, odd_dir):
     assert "EqualTo(symbol,N100)" in plan
 
 
-def test_latest_predictions_are_limited_before_the_shuffle(spark, sample_dir):
-    assert "row_number(), 10, Partial" in executed_plan(evaluation.latest_predictions(spark, sample_dir))
+@pytest.mark.parametrize(
+    "name", ["clean_bars", "distinct_bars", "training_sequences", "evaluate_splits", "latest_predictions"]
+)
+def test_steps_on_ordinary_series_share_one_shuffle(spark, tiny_dir, name):
+    assert executed_plan(JOBS[name](spark, tiny_dir)).count("Exchange hashpartitioning") == 1
 
 
-def test_a_hot_scoring_is_split_when_the_scorings_are_too_many_to_broadcast(spark):
-    stored = spark.range(0, 60_000, numPartitions=8).selectExpr(
-        "if(id % 2 = 0, 'long', string(id % 500)) as symbol",
-        *("string(id div 70000) as model_type", "id as ts", "id * 1D as actual", "1D as predicted"),
-        "id div 70000 as scored_at",
-    )
-    small_thresholds = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
-    }
-    with settings(spark, small_thresholds):
-        assert "skew=true" in executed_plan(predictions.current(stored))
+def test_the_latest_predictions_of_a_hot_series_are_limited_before_the_shuffle(spark, odd_dir, hot_series):
+    assert "row_number(), 10, Partial" in executed_plan(evaluation.latest_predictions(spark, odd_dir))

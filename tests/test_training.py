@@ -8,7 +8,7 @@ from barloom.columns import FEATURES, FOREST, LINEAR, LSTM, MODEL_TYPES
 from barloom.models import lstm, tasks
 from barloom.models.settings import ForestSettings, NetworkSettings
 from barloom.operators.experiment import Experiment
-from barloom.plans import scoring, training
+from barloom.plans import bars, scoring, training
 from barloom.session import MAX_TASK_ROWS
 from barloom.sources.tables import read_table
 from tests import brute_force
@@ -183,3 +183,14 @@ def test_the_whole_training_job_resumes_and_registers_each_winner_once(spark, od
         saved = [symbol for (symbol,) in stored(spark, f"{out_dir}/models/{table}", "symbol")]
         assert saved == sorted(winners[winners.model_type == model_type].symbol)
     assert stored(spark, f"{out_dir}/too_short", "symbol") == [(each,) for each in counts.query("not trainable").index]
+
+
+def test_from_raw_files_to_scores_without_any_earlier_table(spark, odd_dir, tmp_path, out_dir):
+    cleaned_dir = str(tmp_path / "cleaned")
+    bars.clean_bar_files(spark, odd_dir, cleaned_dir)
+    report = training.train_and_select(spark, cleaned_dir, out_dir, SMALL_FOREST, SMALL_NETWORK)
+    winner = report.where("is_best and symbol = 'HOT'").first()
+    assert (winner.model_type, winner.model_version) == (LINEAR, 1)
+    scored = scoring.score_registered_models(spark, cleaned_dir, model_dir=f"{out_dir}/models")
+    rows = scored.where("symbol = 'HOT'").toPandas()
+    assert len(rows) == 400 - 19 and rmse(rows) < 1e-9
