@@ -48,10 +48,10 @@ def error_metrics() -> list[Column]:
     return [mse(*pair).alias("mse"), rmse(*pair).alias("rmse"), mae(*pair).alias("mae")]
 
 
-def split_metrics(actual: str = "actual", predicted: str = "predicted") -> list[Column]:
+def split_metrics() -> list[Column]:
     """The sizes of both splits and the five metrics that every training run reports."""
-    train = in_split(TRAIN, actual), F.col(predicted)
-    test = in_split(TEST, actual), F.col(predicted)
+    train = in_split(TRAIN, "actual"), F.col("predicted")
+    test = in_split(TEST, "actual"), F.col("predicted")
     return [
         F.count(train[0]).alias("n_train"),
         F.count(test[0]).alias("n_test"),

@@ -25,6 +25,7 @@ _PREDICTION_BATCH = 48
 
 
 def tensor_shapes(n_features: int, units: int) -> dict[str, tuple[int, int]]:
+    """The rows and columns of every tensor, by name."""
     return {
         "lstm1_kernel": (n_features, 4 * units),
         "lstm1_recurrent": (units, 4 * units),
@@ -77,6 +78,7 @@ class _Layer:
         self.shift, self.steepest = 1 - self.slope, self.slope**2
 
     def forward(self, inputs: np.ndarray) -> np.ndarray:
+        """The output at every step, from a zero state. The next call reuses the returned array."""
         self.inputs[:] = inputs
         for step, (gates, (admit, forget, candidate, emit)) in enumerate(zip(self.gates, self.blocks)):
             np.dot(self.matrix.T, self.stacked[step], out=gates)

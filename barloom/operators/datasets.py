@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.columns import FEATURES, LOOKBACK, TEST, TRAIN
 from barloom.functions import scaling
 from barloom.operators.features import feature_rows, feature_rows_with_next_close, feature_vector
-from barloom.operators.series import Series
+from barloom.operators.series import Series, SeriesLayout, Step
+from barloom.sources.folders import materialize
 
 # What a table of scalers has ranges for. That of the close is fitted on the label.
 SCALED_COLUMNS = (*FEATURES, "close")
@@ -51,6 +54,26 @@ def next_close_rows(bars: DataFrame, series: Series) -> DataFrame:
     return label_next_close(feature_rows_with_next_close(bars, series), series)
 
 
+@dataclass(frozen=True)
+class TrainingSet:
+    """The labelled and split rows of some bars, computed once for all the fits that read them."""
+
+    bars: DataFrame
+    layout: SeriesLayout
+    rows: DataFrame
+
+    @classmethod
+    def build(cls, bars: DataFrame, labelled: Step, long_enough: Column | None = None) -> TrainingSet:
+        """Run :func:`same_close_rows` or :func:`next_close_rows`, and keep the series that are long enough."""
+        layout = SeriesLayout.measure(bars)
+        rows = layout.apply(bars, labelled)
+        return cls(bars, layout, materialize(rows if long_enough is None else rows.where(long_enough)))
+
+    @property
+    def train_rows(self) -> DataFrame:
+        return self.rows.where(F.col("split") == TRAIN)
+
+
 def _extremes(train_only: bool) -> dict[str, Column]:
     def fitted(name: str) -> str:
         return f"if(split = '{TRAIN}', {name}, null)" if train_only else name
@@ -97,14 +120,17 @@ def scaled_features() -> Column:
 
 
 def target_range() -> Column:
+    """The factor from scaled units to price units."""
     return scaling.span(F.col("target_min"), F.col("target_max"))
 
 
 def scaled_target(price: str) -> Column:
+    """A price scaled by the range of the label."""
     return scaling.scale(F.col(price), F.col("target_min"), F.col("target_max"))
 
 
 def in_price_units(scaled: str) -> Column:
+    """The inverse of :func:`scaled_target`."""
     return scaling.unscale(F.col(scaled), F.col("target_min"), F.col("target_max"))
 
 
