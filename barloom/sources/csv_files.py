@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.columns import BAR_HEADER, PREDICTION_HEADER, VALUES
@@ -31,6 +31,14 @@ _NO_CHECKSUM_FILES = {
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# The fixed columns of Spark's binaryFile source, which opens no file unless its content is selected.
+_FILE_LISTING = {
+    "path": "string not null",
+    "modificationTime": "timestamp not null",
+    "length": "bigint not null",
+    "content": "binary",
+}
+
 # Columns that put rows in the order in which they stand in their files.
 FILE_ORDER = ("_file_no", "_file", "_block_start", "_line")
 
@@ -79,14 +87,15 @@ class CsvFolder:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows of the folder, typed as declared, with their keys taken from the path."""
-        types = {**self.columns, **dict.fromkeys(self.keys, "string")}
-        reader = spark.read.schema(", ".join(f"{name} {kind}" for name, kind in types.items()))
         # Only free text can hold a line break. Without that option large files are read in parallel.
-        reader = reader.options(**_DIALECT, multiLine="string" in self.columns.values())
+        reader = spark.read.format("csv").options(**_DIALECT, multiLine="string" in self.columns.values())
+        return self._load(spark, reader, self.columns)
+
+    def _load(self, spark: SparkSession, reader: DataFrameReader, columns: dict[str, str]) -> DataFrame:
+        types = {**columns, **dict.fromkeys(self.keys, "string")}
         with conf_default(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
-            scan = reader.csv(self.path)
-        keys = [F.url_decode(F.coalesce(key, F.lit(""))).alias(key) for key in self.keys]
-        return scan.select(*keys, *self.columns)
+            scan = reader.schema(", ".join(f"{name} {kind}" for name, kind in types.items())).load(self.path)
+        return scan.select(*(F.url_decode(F.coalesce(key, F.lit(""))).alias(key) for key in self.keys), *columns)
 
     def _cell(self, name: str) -> Column:
         if self.columns[name] in ("date", "timestamp_ntz"):
@@ -107,14 +116,16 @@ class CsvFolder:
         writer.csv(self.path)
 
     def _blank_out(self, written: DataFrame, replacing: DataFrame | bool) -> None:
-        stored = self.read(written.sparkSession).select(*self.keys).distinct()
+        spark, header_line = written.sparkSession, ",".join(self.header)
+        files = self._load(spark, spark.read.format("binaryFile"), _FILE_LISTING)
+        stored = files.where(F.col("length") > len(header_line) + 1).select(*self.keys).distinct()
         if replacing is not True:
             stored = stored.join(replacing, replacing.columns, "left_semi")
         current = written.select(*self.keys).distinct()
         outdated = folders.materialize(stored.join(current, list(self.keys), "left_anti"))
         if not outdated.isEmpty():
             # A single null cell makes no line, so a column named like the header writes only that.
-            nothing = F.lit(None).cast("string").alias(",".join(self.header))
+            nothing = F.lit(None).cast("string").alias(header_line)
             self._save(self._encoded(outdated).select(*self.keys, nothing), rerun=True, sep="\t")
 
 

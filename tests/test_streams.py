@@ -1,6 +1,8 @@
 """Streams end up with the batch result over several micro-batches, a restart and a replayed batch."""
 
+import time
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -51,7 +53,10 @@ class Landing:
         pq.write_table(pq.read_table(f"{models_from}/linear_models.parquet"), folder / "linear_models.parquet")
 
     def land(self, rows) -> None:
-        pq.write_table(rows, self.files / f"{len(list(self.files.iterdir()))}.parquet")
+        """A running stream must never see half a file, so it gets its name only when it is whole."""
+        name, hidden = f"{len(list(self.files.iterdir()))}.parquet", self.files / "_landing"
+        pq.write_table(rows, hidden)
+        hidden.rename(self.files / name)
 
 
 @pytest.mark.parametrize("name", ["stream_score_requests", "stream_request_health"])
@@ -98,3 +103,21 @@ def test_the_last_ten_reach_back_when_a_late_bar_blanks_recent_rows(spark, odd_d
     assert actuals_after([float(close) for close in range(1, 51)], 1) == list(range(50, 40, -1))
     assert actuals_after([51.0], 51) == list(range(51, 41, -1))
     assert actuals_after([None], 45) == list(range(45, 35, -1))
+
+
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, odd_dir, tmp_path, out_dir):
+    landing = Landing(tmp_path / "in", "price_bars", odd_dir)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(JOBS["stream_features"], spark, landing.data_dir, out_dir, Pace(interval="1 second"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            for first_day in (0, 15):
+                landing.land(as_table("price_bars", bars_of("A", [5.0] * 15, first_day)))
+                # The first call may be answered by a trigger that listed the folder just before the file came.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert running.result().count() == 30 - 19
