@@ -44,14 +44,10 @@ def same_close_rows(bars: DataFrame, series: Series) -> DataFrame:
     return split(feature_rows(bars, series), series).withColumn("label", F.col("close"))
 
 
-def label_next_close(features: DataFrame, series: Series) -> DataFrame:
-    """Step: split the feature rows that have a ``next_close``, which becomes their ``label``."""
-    return split(features.where(F.col("next_close").isNotNull()), series).withColumnRenamed("next_close", "label")
-
-
 def next_close_rows(bars: DataFrame, series: Series) -> DataFrame:
     """Step: split feature rows whose ``label`` is the following bar's close, a real forecast."""
-    return label_next_close(feature_rows_with_next_close(bars, series), series)
+    labelled = feature_rows_with_next_close(bars, series).where(F.col("next_close").isNotNull())
+    return split(labelled, series).withColumnRenamed("next_close", "label")
 
 
 @dataclass(frozen=True)
@@ -74,12 +70,8 @@ class TrainingSet:
         return self.rows.where(F.col("split") == TRAIN)
 
 
-def _extremes(train_only: bool) -> dict[str, Column]:
-    def fitted(name: str) -> str:
-        return f"if(split = '{TRAIN}', {name}, null)" if train_only else name
-
-    names = (*FEATURES, "label")
-    return {f"_{end}_{name}": F.expr(f"{end}({fitted(name)})") for name in names for end in ("min", "max")}
+def _extremes() -> dict[str, Column]:
+    return {f"_{end}_{name}": F.expr(f"{end}({name})") for name in (*FEATURES, "label") for end in ("min", "max")}
 
 
 def _as_scalers(extremes: DataFrame) -> DataFrame:
@@ -95,15 +87,15 @@ def _as_scalers(extremes: DataFrame) -> DataFrame:
     )
 
 
-def fit_scalers(rows: DataFrame, train_only: bool = False) -> DataFrame:
-    """The ranges of the features and of ``label`` in the layout of ``saved_scalers``, and the ``series_length``."""
-    extremes = [extreme.alias(name) for name, extreme in _extremes(train_only).items()]
-    return _as_scalers(rows.groupBy("symbol").agg(F.count("*").alias("series_length"), *extremes))
+def fit_scalers(rows: DataFrame) -> DataFrame:
+    """The ranges of the features and of ``label`` in the layout of ``saved_scalers``, from ``n_fitted`` rows."""
+    extremes = [extreme.alias(name) for name, extreme in _extremes().items()]
+    return _as_scalers(rows.groupBy("symbol").agg(F.count("*").alias("n_fitted"), *extremes))
 
 
 def with_fitted_scalers(rows: DataFrame, series: Series) -> DataFrame:
     """Step: put the ranges of :func:`fit_scalers` beside each row."""
-    return _as_scalers(series.with_totals(rows, _extremes(train_only=False)))
+    return _as_scalers(series.with_totals(rows, _extremes()))
 
 
 def listed_ranges() -> Column:

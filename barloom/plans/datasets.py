@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators import datasets
+from barloom.operators.datasets import TrainingSet
 from barloom.operators.features import feature_columns, feature_rows
-from barloom.operators.series import SeriesLayout, joined_to, per_series
-from barloom.sources.folders import materialize, output_folder
+from barloom.operators.series import joined_to, per_series
+from barloom.sources.folders import output_folder
 from barloom.sources.tables import read_table, stored_bars
 from barloom.sources.versioned import publish
 
@@ -23,7 +24,7 @@ def fit_scalers(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Fit each symbol's ranges of the features and the close, save them for scoring, and list them."""
     rows = per_series(stored_bars(spark, data_dir), feature_rows).withColumn("label", F.col("close"))
     saved = publish(datasets.fit_scalers(rows), f"{output_folder(spark, out_dir, 'fit_scalers')}/saved_scalers")
-    return saved.select("symbol", F.inline(datasets.listed_ranges()), F.col("series_length").alias("n_rows"))
+    return saved.select("symbol", F.inline(datasets.listed_ranges()), F.col("n_fitted").alias("n_rows"))
 
 
 def scale_features(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -53,10 +54,8 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and save a leak-free training set: the label is the next close, and scalers see only train rows."""
     folder = output_folder(spark, out_dir, "forecast_dataset")
-    bars = stored_bars(spark, data_dir)
-    layout = SeriesLayout.measure(bars)
-    rows = materialize(layout.apply(bars, datasets.next_close_rows).where(datasets.train_size("n_rows") > 0))
-    scalers = publish(datasets.fit_scalers(rows, train_only=True), f"{folder}/saved_scalers")
-    scaled = layout.lookup(rows, scalers).withColumn("scaled", datasets.scaled_features())
+    data = TrainingSet.build(stored_bars(spark, data_dir), datasets.next_close_rows, datasets.train_size("n_rows") > 0)
+    scalers = publish(datasets.fit_scalers(data.train_rows), f"{folder}/saved_scalers")
+    scaled = data.layout.lookup(data.rows, scalers).withColumn("scaled", datasets.scaled_features())
     dataset = scaled.select("symbol", "pos", "ts", "split", *feature_columns("scaled"), "label")
     return publish(dataset, f"{folder}/dataset")

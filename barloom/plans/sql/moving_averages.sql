@@ -1,10 +1,7 @@
--- The 5-row and 20-row means of the close.
+-- The 5-row and 20-row means of the close, added up from the oldest; a null makes the sum null.
 -- uses: numbered_bars
 SELECT
     symbol, pos, ts, close,
-    CASE WHEN count(close) OVER last_5 = 5 THEN avg(close) OVER last_5 END AS ma5,
-    CASE WHEN count(close) OVER last_20 = 20 THEN avg(close) OVER last_20 END AS ma20
-FROM numbered_bars
-WINDOW
-    last_5 AS (PARTITION BY symbol ORDER BY pos ROWS 4 PRECEDING),
-    last_20 AS (PARTITION BY symbol ORDER BY pos ROWS 19 PRECEDING)
+    CASE WHEN pos >= 5 THEN list_reduce(closes[-5:], lambda total, each: total + each) / 5 END AS ma5,
+    CASE WHEN pos >= 20 THEN list_reduce(closes, lambda total, each: total + each) / 20 END AS ma20
+FROM (SELECT *, list(close) OVER (PARTITION BY symbol ORDER BY pos ROWS 19 PRECEDING) AS closes FROM numbered_bars)
