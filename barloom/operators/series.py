@@ -93,10 +93,12 @@ class WholeSeries(Series):
     def _window(self, order: Sequence[str]) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*_ascending(order))
 
-    def gather(self, rows):
+    def gather(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(parallelism(rows.sparkSession), *self.keys)
 
-    def number(self, rows, order, position="pos", total=None):
+    def number(
+        self, rows: DataFrame, order: Sequence[str], position: str = "pos", total: str | None = None
+    ) -> DataFrame:
         window = self._window(order)
         added = {position: F.row_number().over(window).cast("bigint")}
         if total:
@@ -104,26 +106,34 @@ class WholeSeries(Series):
             added[total] = F.count("*").over(whole)
         return rows.withColumns(added)
 
-    def renumber(self, rows, earlier, position, total=None):
+    def renumber(self, rows: DataFrame, earlier: str, position: str, total: str | None = None) -> DataFrame:
         return self.number(rows, [earlier], position, total)
 
-    def rolling(self, rows, order, compute, preceding, following=0, position="pos"):
+    def rolling(
+        self,
+        rows: DataFrame,
+        order: Sequence[str],
+        compute: WindowStep,
+        preceding: int,
+        following: int = 0,
+        position: str = "pos",
+    ) -> DataFrame:
         if position not in rows.columns:
             rows = self.number(rows, order, position)
         return compute(rows, self._window(order))
 
-    def carry_forward(self, rows, order, column):
+    def carry_forward(self, rows: DataFrame, order: Sequence[str], column: str) -> DataFrame:
         so_far = self._window(order).rowsBetween(Window.unboundedPreceding, 0)
         return rows.withColumn(column, F.last(column, ignorenulls=True).over(so_far))
 
-    def with_totals(self, rows, aggregates):
+    def with_totals(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         whole = Window.partitionBy(*self.keys)
         return rows.withColumns({name: total.over(whole) for name, total in aggregates.items()})
 
-    def lookup(self, rows, table, how="inner"):
+    def lookup(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         return rows.join(table, list(self.keys), how)
 
-    def distribute(self, rows, order):
+    def distribute(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         return self.gather(rows)
 
 
@@ -176,22 +186,32 @@ class SplitSeries(Series):
             .drop("_serial", "_offset")
         )
 
-    def gather(self, rows):
+    def gather(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def number(self, rows, order, position="pos", total=None):
+    def number(
+        self, rows: DataFrame, order: Sequence[str], position: str = "pos", total: str | None = None
+    ) -> DataFrame:
         blocks = self._sorted_blocks(rows, order)
         sizes = blocks.groupBy(*self.keys, "_block").agg(F.count("*").alias("n"), F.min("_serial").alias("first"))
         return self._numbered(blocks, sizes, position, total).drop("_block")
 
-    def renumber(self, rows, earlier, position, total=None):
+    def renumber(self, rows: DataFrame, earlier: str, position: str, total: str | None = None) -> DataFrame:
         if "_task" not in rows.columns:
             rows = self._dealt_out(rows.withColumn("_block", self._block_of(earlier)))
         sizes = rows.groupBy(*self.keys, "_block").agg(F.count("*").alias("n"), F.lit(1).alias("first"))
         blocks = rows.withColumn("_serial", F.row_number().over(self._within_block(earlier)))
         return self._numbered(blocks, sizes, position, total)
 
-    def rolling(self, rows, order, compute, preceding, following=0, position="pos"):
+    def rolling(
+        self,
+        rows: DataFrame,
+        order: Sequence[str],
+        compute: WindowStep,
+        preceding: int,
+        following: int = 0,
+        position: str = "pos",
+    ) -> DataFrame:
         if position not in rows.columns:
             rows = self.number(rows, order, position)
         # A row near an edge is also sent to the blocks whose windows reach it, and dropped there.
@@ -199,7 +219,7 @@ class SplitSeries(Series):
         copies = self._dealt_out(rows.withColumn("_block", F.explode(reached_by)))
         return compute(copies, self._within_block(position)).where(F.col("_block") == self._block_of(position))
 
-    def carry_forward(self, rows, order, column):
+    def carry_forward(self, rows: DataFrame, order: Sequence[str], column: str) -> DataFrame:
         blocks = self._sorted_blocks(rows, order)
         last_known = F.max_by(column, F.when(F.col(column).isNotNull(), F.col("_serial")))
         carried = (
@@ -215,14 +235,14 @@ class SplitSeries(Series):
             .drop("_serial", "_carried")
         )
 
-    def with_totals(self, rows, aggregates):
+    def with_totals(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         named = [total.alias(name) for name, total in aggregates.items()]
         return self.lookup(rows, rows.groupBy(*self.keys).agg(*named))
 
-    def lookup(self, rows, table, how="inner"):
+    def lookup(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         return rows.join(F.broadcast(table.where(self.is_hot)), list(self.keys), how)
 
-    def distribute(self, rows, order):
+    def distribute(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         # The source partition breaks ties, so that even a flood of equal rows is spread out.
         ranges = [*self.keys, *_ascending(order), "_source"]
         return (

@@ -24,7 +24,7 @@ _QUANTILE_ACCURACY = 2_000
 
 
 def series_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count what each series yields for training and scoring, and flag those too short to train on."""
+    """Tell ahead of training how many rows and sequences each symbol will have, and whether they suffice."""
 
     def n_sequences(n_rows: str) -> Column:
         return F.greatest(F.col(n_rows) - LOOKBACK, F.lit(0))
@@ -53,7 +53,10 @@ def series_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per symbol that the features give away their own row's close, but not the next one."""
+    """Rebuild the close from ``ma5`` and four lags, to show why same-close errors mean nothing.
+
+    The rebuilt value hits its own row's close every time, and the next bar's only by chance.
+    """
     rebuilt = F.expr("5 * ma5 - (close_lag_1 + close_lag_2 + close_lag_3 + close_lag_4)")
     return (
         per_series(stored_bars(spark, data_dir), features.feature_rows_with_next_close)
@@ -69,7 +72,10 @@ def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scaler_drift(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Count the values that have left their saved ranges, a sign that retraining is due."""
+    """Count per symbol and column the values that lie outside the saved range.
+
+    A network has never seen such inputs, so rising counts call for retraining.
+    """
     scalers = read_table(spark, model_dir or data_dir, "saved_scalers")
     ranges = scalers.select("symbol", datasets.listed_ranges().alias("ranges"))
     below = F.col("range.min_value") - F.col("value") > _ON_THE_LIMIT
@@ -89,7 +95,10 @@ def scaler_drift(spark: SparkSession, data_dir: str, model_dir: str | None = Non
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch each feature's distribution in the train and test rows, to spot shifts before pooled training."""
+    """Sketch five quantiles of every feature, for all train rows and for all test rows.
+
+    A pooled model will struggle where the two differ much.
+    """
     shares = ", ".join(map(str, _FEATURE_QUANTILES.values()))
 
     def distribution(name: str) -> Column:
@@ -109,7 +118,10 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_time_cutoff(spark: SparkSession, data_dir: str, train_share: float = 0.8) -> DataFrame:
-    """Find one time that splits all symbols, so that a pooled model never trains on another's future."""
+    """Pick a single cutoff time for all symbols, and count their rows on either side.
+
+    Splitting each symbol on its own lets a pooled model train on days on which other symbols are tested.
+    """
     times = materialize(per_series(stored_bars(spark, data_dir), features.feature_rows).select("symbol", "ts"))
     # The estimate depends on the order of merging, so it is fixed once for all its uses.
     estimate = times.agg(F.percentile_approx("ts", train_share, _QUANTILE_ACCURACY).cast("string")).first()[0]

@@ -29,7 +29,11 @@ def file_lines(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataF
 
 
 def scan_bar_files(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
-    """Read CSV files with differing headers into one table of text, keeping each row's file and place."""
+    """Load CSV files as text, finding each column by the file's own header.
+
+    Nothing is parsed or dropped, and ``row_no`` keeps the order of the lines, so a row can be traced to its
+    file.
+    """
     return bar_files.text_bars(file_lines(spark, data_dir, csv_dir))
 
 
@@ -53,10 +57,10 @@ def clean_bar_files(
     csv_dir: str | None = None,
     date_format: str | None = None,
 ) -> DataFrame:
-    """Clean raw CSV files into one typed, deduplicated and sorted CSV per symbol, and return its rows.
+    """Rewrite raw CSV files as typed, sorted files without repeats, and return their rows.
 
-    A file that lacks a column or holds a malformed date fails whole and is listed in ``failed_files``.
-    Training and scoring jobs take ``out_dir`` as their data folder.
+    A file that lacks a column or holds a malformed date fails whole and is listed in ``failed_files``. Training
+    and scoring jobs take ``out_dir`` as their data folder.
     """
     folder = output_folder(spark, out_dir, "clean_bar_files")
     lines = materialize(file_lines(spark, data_dir, csv_dir))
@@ -69,25 +73,35 @@ def clean_bar_files(
 
 
 def clean_bars(spark: SparkSession, data_dir: str, date_format: str | None = None) -> DataFrame:
-    """Turn raw text bars into typed, valid, distinct and numbered bars."""
+    """Parse the raw deliveries into bars that can be computed with, numbered per symbol.
+
+    Rows with an unreadable date or value go, and spellings of the same bar merge. Dates are yyyy-MM-dd unless
+    ``date_format`` gives another Spark pattern.
+    """
     layout = SeriesLayout.measure(read_table(spark, data_dir, "raw_bars"))
     steps = partial(cleaning.clean_bars, date_format=date_format), numbered(BAR_ORDER)
     return layout.apply(read_text_table(spark, data_dir, "raw_bars"), *steps).select("symbol", "pos", *BAR_ORDER)
 
 
 def quarantine_bad_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Set aside the raw bars that cleaning rejects, with their original text and the reason."""
+    """Keep what cleaning throws away, so that it can be taken up with the sender.
+
+    Rows stay exactly as delivered, with the first column at fault and whether it was blank or malformed.
+    """
     rejected = cleaning.rejected_bars(read_text_table(spark, data_dir, "raw_bars"))
     return publish(rejected, f"{output_folder(spark, out_dir, 'quarantine_bad_bars')}/quarantine")
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every raw row of each symbol: rejected, repeated or kept."""
+    """Reconcile cleaning per symbol: bad dates, bad values, repeats and clean bars add up to the input."""
     return cleaning.cleaning_report(read_text_table(spark, data_dir, "raw_bars"))
 
 
 def approx_distinct_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many symbols and distinct bars the overlapping deliveries hold in each month."""
+    """Size up the raw deliveries by month without deduplicating them.
+
+    Symbols and bars are counted by sketches, which depend neither on order nor on repeats.
+    """
 
     def distinct_estimate(*names: str) -> Column:
         return F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(*names), _SKETCH_SIZE_LOG2))
@@ -104,7 +118,7 @@ def approx_distinct_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the repeated rows of the stored bars, and show where differing bars share a time."""
+    """Collapse the copies in the stored bars, and number the variants that claim the same time."""
     merged = bar_store.distinct_bars(read_table(spark, data_dir, "price_bars"))
     return merged.select("symbol", "ts", "variant_no", *VALUES, "copies", "n_variants", "first_loaded_at")
 
@@ -112,10 +126,10 @@ def distinct_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_bars(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, symbols: Sequence[str] | None = None
 ) -> DataFrame:
-    """Export the stored bars, or those of some ``symbols``, as sorted CSV that loads back without loss.
+    """Write the stored bars, or those of some ``symbols``, as CSV for tools outside Spark.
 
-    Returns the rows of the whole export with their line numbers. A hot series takes several files,
-    whose names give its order.
+    Returns the whole export as read back, with line numbers; no digit or time of day is lost. A hot series
+    takes several files, whose names give its order.
     """
     bars = finite_bars(stored_bars(spark, data_dir))
     layout = SeriesLayout.measure(bars)

@@ -15,20 +15,26 @@ from barloom.sources.versioned import publish
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each symbol's feature rows in time order: the first 80% train, the rest test."""
+    """Mark each symbol's earliest four fifths of feature rows as train, and the rest as test.
+
+    A random split would let a model learn from bars that come after those it is tested on.
+    """
     rows = per_series(stored_bars(spark, data_dir), datasets.same_close_rows)
     return rows.select("symbol", "pos", "ts", "feature_no", "split", "label")
 
 
 def fit_scalers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit each symbol's ranges of the features and the close, save them for scoring, and list them."""
+    """Measure and save the range of every feature and of the close, which the LSTM needs per symbol."""
     rows = per_series(stored_bars(spark, data_dir), feature_rows).withColumn("label", F.col("close"))
     saved = publish(datasets.fit_scalers(rows), f"{output_folder(spark, out_dir, 'fit_scalers')}/saved_scalers")
     return saved.select("symbol", F.inline(datasets.listed_ranges()), F.col("n_fitted").alias("n_rows"))
 
 
 def scale_features(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Scale features and close with each symbol's saved ranges, and return the close to price units."""
+    """Show the features as a saved LSTM sees them, mapped onto its ranges without clipping.
+
+    ``close_restored`` undoes the scaling of the close, as is done with every prediction.
+    """
     scalers = read_table(spark, model_dir or data_dir, "saved_scalers")
     return (
         per_series(stored_bars(spark, data_dir), feature_rows, joined_to(scalers))
@@ -52,7 +58,10 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build and save a leak-free training set: the label is the next close, and scalers see only train rows."""
+    """Save scaled training data for next-close models, with nothing from the test rows in it.
+
+    The ranges come from the train rows alone and are saved beside the data.
+    """
     folder = output_folder(spark, out_dir, "forecast_dataset")
     data = TrainingSet.build(stored_bars(spark, data_dir), datasets.next_close_rows, datasets.train_size("n_rows") > 0)
     scalers = publish(datasets.fit_scalers(data.train_rows), f"{folder}/saved_scalers")

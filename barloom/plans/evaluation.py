@@ -33,7 +33,7 @@ def _measurable(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_predictions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_type: str | None = None
 ) -> DataFrame:
-    """Publish the current predictions, or those of one ``model_type``, as CSV; return the whole export."""
+    """Write the current predictions, or those of one ``model_type``, as CSV; return the whole export."""
     stored = _stored(spark, data_dir)
     if model_type is not None:
         stored = stored.where(F.col("model_type") == model_type)
@@ -44,13 +44,16 @@ def export_predictions(
 
 
 def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair predictions with today's closes, showing which actuals were revised and which have no bar."""
+    """Check the actuals that predictions were measured against with the closes stored today.
+
+    Bars are corrected after scoring, so an error can change without the model changing.
+    """
     stored, bars = _stored(spark, data_dir), read_table(spark, data_dir, "price_bars")
     return predictions.align_with_bars(_current(stored), bars, SeriesLayout.measure(stored, BAR_KEY))
 
 
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MSE, RMSE, MAE and R-squared per symbol and model type."""
+    """Measure each model on each symbol: MSE, RMSE, MAE and R-squared."""
     return (
         _measurable(spark, data_dir)
         .groupBy(*MODEL_KEYS)
@@ -59,18 +62,21 @@ def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five training metrics of each model, on the time-ordered 80/20 split of its predictions."""
+    """Recompute a training run's metrics from stored predictions, taking their last fifth as the test."""
     return _current(_stored(spark, data_dir), predictions.evaluate_splits)
 
 
 def latest_predictions(spark: SparkSession, data_dir: str, count: int = LATEST_COUNT) -> DataFrame:
-    """The newest predictions of each symbol and model type."""
+    """Show the most recent predictions of each model for each symbol, newest first."""
     newest = last_rows(_measurable(spark, data_dir), MODEL_KEYS, PREDICTION_ORDER, count)
     return newest.select(*MODEL_KEYS, "recency", *PREDICTION_ORDER)
 
 
 def baseline_skill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure whether predictions beat repeating the previous close: ``skill`` is positive if they do."""
+    """Compare each model with the forecast that the price does not move.
+
+    ``skill`` is the share of that forecast's RMSE that the model removes, and negative if the model is worse.
+    """
     bars = read_table(spark, data_dir, "price_bars")
     layout = SeriesLayout.measure(bars.select("symbol").union(_stored(spark, data_dir).select("symbol")))
     return (
@@ -87,7 +93,7 @@ def baseline_skill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch the median and the tail of the absolute error, per model type and year."""
+    """Sketch typical and extreme absolute errors by model type and year, which means would hide."""
     error = F.abs(F.col("actual") - F.col("predicted"))
     quantiles = F.percentile_approx(error, list(_ERROR_QUANTILES.values()))
     return (

@@ -20,7 +20,7 @@ _MICROSECONDS_PER_DAY = 86_400_000_000
 def feature_table(
     spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET, lags: int = DEFAULT_LAGS
 ) -> DataFrame:
-    """Build the model features of every series: moving averages, RSI, lags, volatility and momentum.
+    """Compute what the models read: each bar with the indicators of its recent history.
 
     Only bars whose features are complete are kept, so a clean series loses its first 19 rows.
     """
@@ -66,10 +66,11 @@ def price_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring a stored feature table up to date with new and late bars, and return the affected rows.
+    """Apply the latest load to a stored feature table instead of rebuilding it.
 
-    The table's version is the load time up to which it is complete, so each run applies what was
-    loaded since. A new table starts from the bars loaded before the last day.
+    Returns the rows whose features read a new bar. The table's version is the load time up to which it is
+    complete, so each run applies what was loaded since. A new table starts from the bars loaded before the last
+    day.
     """
     store = FeatureStore(spark, f"{output_folder(spark, out_dir, 'update_features')}/features")
     bars = read_table(spark, data_dir, "price_bars")

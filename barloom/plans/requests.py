@@ -27,7 +27,7 @@ def _write_rejects(answers: DataFrame, data_dir: str, folder: str) -> DataFrame:
 
 
 def flatten_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn request bodies of all three shapes into bars in the order sent, labelled by date or position."""
+    """List the bars that callers sent, whichever JSON shape they used, in the order sent."""
     parsed = request_bodies.parse_requests(read_text_table(spark, data_dir, "predict_requests"))
     readable = parsed.where(F.col("bars").isNotNull()).select("request_id", "bars")
     return request_bodies.bar_rows(readable.dropDuplicates(["request_id"]))
@@ -36,7 +36,7 @@ def flatten_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Give each request its status and the reason for it, and keep the failed ones in ``rejects``."""
+    """Work out the HTTP status that each request earns, and keep the failed ones in ``rejects``."""
     statuses = materialize(_answers(spark, data_dir, model_dir).select("request_id", "status", "reason", "n_bars"))
     _write_rejects(statuses, data_dir, output_folder(spark, out_dir, "validate_requests"))
     return statuses
@@ -45,7 +45,10 @@ def validate_requests(
 def score_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Answer every request from its own bars, writing ``responses`` and ``rejects``; summarise the answers."""
+    """Answer each request from the bars it carries, and summarise the answers.
+
+    The JSON documents go to ``responses``, and the failed requests to ``rejects``.
+    """
     folder = output_folder(spark, out_dir, "score_requests")
     answers = materialize(_answers(spark, data_dir, model_dir))
     written, _ = concurrently(
@@ -57,7 +60,7 @@ def score_requests(
 def response_documents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Write the JSON response of every request, and read the documents back as one row per prediction."""
+    """Store the JSON answer to each request, and unpack what was stored into one row per prediction."""
     folder = output_folder(spark, out_dir, "response_documents")
     return responses.response_items(_write_responses(_answers(spark, data_dir, model_dir), folder))
 

@@ -36,9 +36,10 @@ def _scorings_as_runs(stored: DataFrame) -> DataFrame:
 
 
 def log_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append every stored scoring, once, to a copy of the run table, and return the appended runs.
+    """Enter past scorings in a copy of the experiment log, so that they can be compared with training runs.
 
-    Their metrics are in price units, so an LSTM's ``target_range`` is 1.
+    Returns the runs that the copy has gained; none is entered twice. Their metrics are in price units, so an
+    LSTM's ``target_range`` is 1.
     """
     log = copy_of(spark, data_dir, output_folder(spark, out_dir, "log_runs"), "training_runs")
     scorings = _scorings_as_runs(read_table(spark, data_dir, "past_predictions"))
@@ -50,7 +51,11 @@ def log_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each session's three test errors side by side, as logged and with the LSTM's in price units."""
+    """Tabulate the test RMSE of the three types for each session.
+
+    The LSTM's is logged in scaled units, which flatters it; ``best_in_price`` is the winner once it is
+    converted.
+    """
 
     def lowest(model_type: str, error: Column | str) -> Column:
         return F.min(F.when(F.col("model_type") == model_type, finite(error)))
@@ -69,12 +74,12 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick the winning run of each training session: the lowest finite test RMSE, as logged."""
+    """Name each session's winner: the run with the least finite test RMSE, as logged."""
     return runs.session_winners(read_table(spark, data_dir, "training_runs"))
 
 
 def register_winners(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """File every session's winner, once, in a copy of the registry, and return that registry."""
+    """Give every winner that the registry lacks its next version, in a copy of the registry."""
     registry = copy_of(spark, data_dir, output_folder(spark, out_dir, "register_winners"), "model_registry")
     earlier = registry.read()
     filed = registry.add(runs.new_registry_entries(read_table(spark, data_dir, "training_runs"), earlier))
@@ -83,7 +88,7 @@ def register_winners(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def top_features(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The most important features of every logged forest. Each list is ranked in its row, with no shuffle."""
+    """Rank what each logged forest relied on. Every list is sorted within its row, with no shuffle."""
     usable = F.filter("importances", lambda entry: entry.feature.isNotNull() & finite(entry.importance).isNotNull())
     keyed = F.transform(usable, lambda entry: F.struct((-entry.importance).alias("key"), entry.alias("entry")))
     return (
@@ -95,7 +100,7 @@ def top_features(spark: SparkSession, data_dir: str, count: int = 10) -> DataFra
 
 
 def best_epochs(spark: SparkSession, data_dir: str, network: NetworkSettings = DEFAULT_NETWORK) -> DataFrame:
-    """From the logged loss curves, find the epoch that each LSTM run restored and why it stopped."""
+    """Read each LSTM run's loss curve for the epoch whose weights it kept, and for what ended it."""
     measured = F.filter("history", lambda entry: entry.epoch.isNotNull() & finite(entry.val_loss).isNotNull())
     best = F.array_min(
         F.transform(measured, lambda entry: F.struct(entry.val_loss.alias("val_loss"), entry.epoch.alias("epoch")))

@@ -25,10 +25,10 @@ _PREDICTION = ("pos", "ts", "actual", "predicted")
 def stream_refresh_bars(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep a clean bar table current from quote payloads, taking revisions and keeping history.
+    """Upsert the bars of arriving payloads into a table that holds every date ever quoted.
 
-    The latest fetch wins whenever it arrives, so a batch is upserted without reading the table.
-    Payloads without a series are counted in ``skipped_payloads``.
+    The latest fetch wins whenever it arrives, so a batch is upserted without reading the table. Payloads
+    without a series are counted in ``skipped_payloads``.
     """
     folder = output_folder(spark, out_dir, "stream_refresh_bars")
     schema = f"{_CLEAN_BAR}, fetch_id bigint, fetched_at timestamp_ntz"
@@ -48,7 +48,7 @@ def stream_refresh_bars(
 def stream_clean_bars(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Clean raw bars as they land, appending each clean bar once however far apart its copies arrive."""
+    """Append each valid bar to the clean table the first time that a delivery brings it."""
     table = Table(spark, f"{output_folder(spark, out_dir, 'stream_clean_bars')}/clean_bars", schema=_CLEAN_BAR)
     valid = cleaning.valid_bars(pace.read(spark, data_dir, "raw_bars")).select("symbol", *BAR_ORDER)
     maintain(unseen_rows(valid), table, lambda unseen, _: unseen, pace)
@@ -56,7 +56,7 @@ def stream_clean_bars(
 
 
 def stream_features(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep the feature table current from a stream of bars, repairing the rows after a late one."""
+    """Maintain the feature table bar by bar. A late bar takes its place, and the rows after it follow."""
     store = FeatureStore(spark, f"{output_folder(spark, out_dir, 'stream_features')}/features")
     maintain(pace.read(spark, data_dir, "price_bars"), store.table, lambda bars, _: store.rewritten_by(bars), pace)
     return store.features()
@@ -69,7 +69,7 @@ def stream_latest_predictions(
     model_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep each symbol's last ten linear predictions current as bars arrive."""
+    """Maintain a short list per symbol for display: its ten newest linear predictions."""
     folder = output_folder(spark, out_dir, "stream_latest_predictions")
     models = materialize(read_table(spark, model_dir or data_dir, "linear_models"))
     store = FeatureStore(spark, f"{folder}/features")

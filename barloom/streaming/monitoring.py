@@ -28,7 +28,10 @@ _REIGNING_MODELS = (
 def stream_prediction_errors(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Monitor each model type's errors by month. Every scoring counts, and a repeated row counts once."""
+    """Maintain monthly errors per model type, so that a model going bad shows early.
+
+    Superseded scorings count too, and a repeated row counts once.
+    """
     folder = output_folder(spark, out_dir, "stream_prediction_errors")
     months = Table(spark, f"{folder}/monthly_errors", ["model_type", "month_start"], _ERROR_SUMS)
 
@@ -56,7 +59,7 @@ def stream_prediction_errors(
 def stream_best_models(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Track each symbol's reigning model: the winner of the session that started a candidate last.
+    """Maintain for each symbol the winner of its most recent training session.
 
     The stream's state holds every session's winner so far, since a late run can revive an old one.
     """

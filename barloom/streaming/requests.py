@@ -33,7 +33,7 @@ def stream_score_requests(
     model_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Answer requests as they arrive, each with one JSON document, and summarise the stored answers."""
+    """Store one JSON answer for each arriving request, however often it is delivered."""
     folder = output_folder(spark, out_dir, "stream_score_requests")
     models = materialize(read_table(spark, model_dir or data_dir, "linear_models"))
     store = Table(spark, f"{folder}/responses", schema=responses.RESPONSE_SCHEMA)
@@ -52,7 +52,7 @@ def stream_request_health(
     model_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Count requests by status for each hour in which they were received, however late they arrive."""
+    """Maintain hourly counts of requests by status; a late request counts in its own hour."""
     folder = output_folder(spark, out_dir, "stream_request_health")
     models = materialize(read_table(spark, model_dir or data_dir, "linear_models"))
     statuses = Table(spark, f"{folder}/request_statuses")

@@ -1,4 +1,7 @@
-"""The command line."""
+"""The command line and the guide to the jobs."""
+
+import re
+from pathlib import Path
 
 from barloom.catalog import JOBS
 from barloom.cli import build_parser, main
@@ -9,6 +12,11 @@ def test_help_lists_every_job():
     assert set(JOBS) <= set(build_parser().format_help().split())
 
 
+def test_the_guide_has_a_section_for_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^### `(\w+)`$", guide, re.MULTILINE) == list(JOBS)
+
+
 def test_parameters_become_typed_options():
     parse = build_parser().parse_args
     assert parse(["train_and_select", "data", "--forest", '{"n_trees": 3}']).forest == ForestSettings(n_trees=3)
