@@ -89,7 +89,8 @@ class CsvFolder:
         """All rows of the folder, typed as declared, with their keys taken from the path."""
         # Only free text can hold a line break. Without that option large files are read in parallel.
         reader = spark.read.format("csv").options(**_DIALECT, multiLine="string" in self.columns.values())
-        return self._load(spark, reader, self.columns)
+        titled = self._load(spark, reader, dict(zip(self.header, self.columns.values())))
+        return titled.toDF(*self.keys, *self.columns)
 
     def _load(self, spark: SparkSession, reader: DataFrameReader, columns: dict[str, str]) -> DataFrame:
         types = {**columns, **dict.fromkeys(self.keys, "string")}

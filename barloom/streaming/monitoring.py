@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators import predictions, runs
-from barloom.sources.folders import output_folder
+from barloom.sources.folders import materialize, output_folder
 from barloom.sources.versioned import Table
 from barloom.streaming.runner import (
     CATCH_UP,
@@ -77,17 +77,13 @@ def stream_best_models(
 
     def updated_symbols(updated: DataFrame, _: int) -> DataFrame:
         stored = reigning.read()
-        claims = updated.select("*", "best.*").select(*stored.columns, F.lit(True).alias("is_fresh"))
+        fresh = materialize(updated.select("*", "best.*").select(*stored.columns, F.lit(True).alias("is_fresh")))
+        standing = stored.join(fresh, "symbol", "left_semi").withColumn("is_fresh", F.lit(False))
         claim = F.struct("last_started_at", "session_id", "is_fresh", "run_id", "model_type", "test_rmse")
         return (
-            claims.unionByName(stored.withColumn("is_fresh", F.lit(False)))
+            fresh.unionByName(standing)
             .groupBy("symbol")
-            .agg(
-                F.max(claim).alias("claim"),
-                F.sum("n_sessions").alias("n_sessions"),
-                F.max("is_fresh").alias("touched"),
-            )
-            .where("touched")
+            .agg(F.max(claim).alias("claim"), F.sum("n_sessions").alias("n_sessions"))
             .select("symbol", "claim.*", "n_sessions")
             .drop("is_fresh")
         )

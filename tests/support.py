@@ -9,6 +9,7 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import hypothesis
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -23,6 +24,11 @@ from barloom.sources.versioned import Table
 
 START = datetime(2030, 1, 1)
 
+# Every generated example costs a Spark job, so there are few, each with many cases.
+few_large_examples = hypothesis.settings(
+    max_examples=4, deadline=None, database=None, derandomize=True, suppress_health_check=list(hypothesis.HealthCheck)
+)
+
 
 def day(number: float) -> datetime:
     return START + timedelta(days=number)

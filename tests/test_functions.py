@@ -5,19 +5,14 @@ import io
 from datetime import datetime
 
 import pytest
-from hypothesis import HealthCheck, given
-from hypothesis import settings as hypothesis_settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barloom.functions import csv_text, json_text, metrics, scaling, values
 from tests import brute_force
 from tests.odd_tables import ODD_DATES, ODD_NUMBERS
-from tests.support import settings
-
-few_large_examples = hypothesis_settings(
-    max_examples=4, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
-)
+from tests.support import few_large_examples, settings
 
 
 def apply(spark, function, cells, kind="string"):

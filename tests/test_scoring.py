@@ -3,7 +3,9 @@
 import pytest
 
 from barloom.columns import FOREST, LSTM, MODEL_TYPES, VALUES
+from barloom.models import forest, lstm, tasks
 from barloom.plans import scoring
+from barloom.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_same_rows, csv_lines, frame_by_sql, stored, table_rows
 
@@ -35,6 +37,17 @@ def test_an_unknown_model_type_is_refused_before_anything_is_read(spark):
         scoring.score(spark, "/no/such/folder", "boosted_trees")
 
 
+def test_a_shared_model_is_checked_before_it_is_sent_out(spark, odd_dir, monkeypatch):
+    trees, tensors = (read_table(spark, odd_dir, name) for name in ("forest_trees", "lstm_weights"))
+    with pytest.raises(ValueError, match="is empty"):
+        forest.shared_prediction(trees.limit(0))
+    with pytest.raises(ValueError, match="does not have the tensors"):
+        lstm.shared_prediction(tensors.where("tensor_name != 'lstm2_bias'"))
+    monkeypatch.setattr(tasks, "MAX_SHARED_MODEL_NUMBERS", 100)
+    with pytest.raises(ValueError, match="may hold 100 numbers"):
+        forest.shared_prediction(trees)
+
+
 def test_score_registered_models(spark, data_dir):
     entries = [entry for entry in table_rows(data_dir, "model_registry") if entry["model_type"] in MODEL_TYPES]
     entries.sort(key=lambda e: (e["registered_at"], -MODEL_TYPES.index(e["model_type"]), e["model_version"]))
