@@ -26,11 +26,6 @@ _NODE_COLUMNS = Forest._fields[1:]
 # One record of the ``nodes`` column of ``forest_models``.
 _PACKED_NODE = np.dtype(list(zip(_NODE_COLUMNS, ("<i2", "<f8", "<i4", "<i4", "<f8"))))
 
-# Every shard of a cluster-wide fit shuffles a histogram of each node, so it should not be tiny; it
-# is also cached, so it should not be huge.
-_MIN_SHARD_ROWS = 8_000
-_MAX_SHARD_ROWS = 1_000_000
-
 # Memory for the histograms that one task fills at a time.
 _HISTOGRAM_MEGABYTES = 32
 
@@ -42,7 +37,7 @@ def fit_on_cluster(rows: DataFrame, settings: ForestSettings) -> RandomForestReg
     bootstrap samples by partition and place, so the rows are first brought into a fixed order.
     """
     examples = (
-        rows.repartition(tasks.shard_count(rows, _MIN_SHARD_ROWS, _MAX_SHARD_ROWS), "symbol", "pos")
+        rows.repartition(tasks.shard_count(rows.count()), "symbol", "pos")
         .sortWithinPartitions("symbol", "pos")
         .select(array_to_vector(feature_vector()).alias("features"), "label")
     )

@@ -24,11 +24,6 @@ from barloom.models.settings import NetworkSettings
 from barloom.models.tasks import as_numpy
 from barloom.sources.tables import SCHEMAS
 
-# Bounds on the samples of one task in a cluster-wide fit: enough for an epoch to learn something,
-# and few enough to be cached.
-_MIN_SHARD_SAMPLES = 4_000
-_MAX_SHARD_SAMPLES = 1_000_000
-
 # One number in the ``weights`` column of ``lstm_models``.
 _PACKED_WEIGHT = np.dtype("<f4")
 
@@ -82,7 +77,7 @@ def _shards(samples: DataFrame) -> DataFrame:
             yield pa.record_batch({"arrays": [[part.tobytes() for part in _arrays(batch)]]})
 
     return (
-        samples.repartition(tasks.shard_count(samples, _MIN_SHARD_SAMPLES, _MAX_SHARD_SAMPLES), shuffle_key)
+        samples.repartition(tasks.shard_count(samples.count()), shuffle_key)
         .sortWithinPartitions(shuffle_key)
         .select("steps", "label_scaled", "held_out")
         .mapInArrow(pack, "arrays array<binary>")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -24,6 +25,10 @@ _FIT_TASKS_PER_CORE = 4
 # Long series that are fitted at the same time, since one alone may not fill a cluster.
 _LONG_SERIES_AT_ONCE = 4
 
+# The rows for which one shard is enough, and the most that a shard may hold, since it is cached.
+_SINGLE_SHARD_ROWS = 4_000
+_MAX_SHARD_ROWS = 1_000_000
+
 # The most copies of a model that are made in one go; a very long series gets its copies in two steps.
 _MODEL_COPIES = 512
 
@@ -61,10 +66,14 @@ def collect_shared_model(model: DataFrame, numbers_per_row: Column) -> pa.Table:
     return model.toArrow()
 
 
-def shard_count(rows: DataFrame, fewest_rows: int, most_rows: int) -> int:
-    """Into how many shards to cut the rows of a cluster-wide fit: one per task, within these bounds on their size."""
-    n_rows = rows.count()
-    return max(1, n_rows // most_rows, min(parallelism(rows.sparkSession), n_rows // fewest_rows))
+def shard_count(n_rows: int) -> int:
+    """Into how many shards a cluster-wide fit cuts its rows.
+
+    Every shard shuffles a model's worth of numbers in every pass, so shards grow in size as they grow
+    in number. The count ignores the size of the cluster, and so the fitted model does too.
+    """
+    wanted = max(1, math.sqrt(n_rows / _SINGLE_SHARD_ROWS), n_rows / _MAX_SHARD_ROWS)
+    return 2 ** math.ceil(math.log2(wanted))
 
 
 def fit_each(

@@ -124,7 +124,7 @@ def test_networks_per_symbol(spark, tiny_dir, out_dir):
 
 @pytest.mark.parametrize("task_rows", [MAX_TASK_ROWS.default, 200], ids=["in_tasks", "long_series_on_the_cluster"])
 def test_loss_curves(spark, odd_dir, monkeypatch, task_rows):
-    monkeypatch.setattr(lstm, "_MIN_SHARD_SAMPLES", 100)
+    monkeypatch.setattr(tasks, "_SINGLE_SHARD_ROWS", 100)
     with settings(spark, {MAX_TASK_ROWS.key: task_rows}):
         curves, again = (training.lstm_training_history(spark, odd_dir, network=SMALL_NETWORK) for _ in range(2))
     curves, counts = sorted(curves.collect()), readiness(odd_dir).query("trainable")
