@@ -101,9 +101,7 @@ def values_at(parsed: Column, keys: Column) -> Column:
 
         return F.sort_array(F.array_compact(F.transform(merged, answer)))["value"]
 
-    entries = F.transform(
-        F.map_entries(parsed), lambda entry, place: line(entry["key"], False, place, entry["value"])
-    )
+    entries = F.transform(F.map_entries(parsed), lambda entry, place: line(entry["key"], False, place, entry["value"]))
     probes = F.transform(keys, lambda key, place: line(key, True, place, F.lit(None)))
     looked_up = bind(F.sort_array(F.concat(entries, probes)), pick)
     return F.when(F.map_keys(parsed) == keys, F.map_values(parsed)).otherwise(looked_up)

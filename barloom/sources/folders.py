@@ -45,10 +45,15 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly under ``path`` that a Spark write has completed."""
-    file_system, markers = _locate(spark, f"{path}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ()]
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies directly in a folder; none if there is no such folder."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    # One string, "{path,path}", crosses to Python much faster than thousands of Java objects.
+    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(children)
+    return [entry[:-1] for entry in listing.split(f"{children[0].getParent()}/")[1:]] if children else []
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -109,12 +109,8 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.repartition(cores) if few_row_groups else rows
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read ``<name>.parquet`` as a stream. It may be one file, or a folder in which files land."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a single file only if it is named by a glob pattern.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

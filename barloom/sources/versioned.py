@@ -56,6 +56,7 @@ class Table:
         self.schema = schema
         self.precedence = list(precedence)
         self.min_deltas = min_deltas
+        self._finished: dict[str, _Commit] = {}
 
     def latest_version(self) -> int | None:
         return max((commit.version for commit in self._commits()), default=None)
@@ -103,8 +104,11 @@ class Table:
         return history.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age", _VERSION)
 
     def _commits(self) -> list[_Commit]:
-        names = map(_FOLDER_NAME.fullmatch, folders.finished_subfolders(self.spark, self.path))
-        return sorted(_Commit(int(name[1]), name[2] == "full", f"{self.path}/{name[0]}") for name in names if name)
+        for name in folders.names_in(self.spark, self.path):
+            parts = name not in self._finished and _FOLDER_NAME.fullmatch(name)
+            if parts and folders.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                self._finished[name] = _Commit(int(parts[1]), parts[2] == "full", f"{self.path}/{name}")
+        return sorted(self._finished.values())
 
     def _live_commits(self, before: int | None = None) -> list[_Commit]:
         commits = [commit for commit in self._commits() if before is None or commit.version < before]

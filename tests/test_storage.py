@@ -78,6 +78,17 @@ def test_a_missing_table_without_a_schema_is_an_error(spark, out_dir):
         Table(spark, out_dir).read()
 
 
+def test_names_in_a_folder_with_an_awkward_path(spark, tmp_path):
+    folder = tmp_path / "a, b%20"
+    assert folders.names_in(spark, str(folder)) == []
+    folder.mkdir()
+    assert folders.names_in(spark, str(folder)) == []
+    for name in ("x", "y,z"):
+        (folder / name).mkdir()
+    for spelling in (f"{folder}/", f"file://{folder}", f"{folder}/x/.."):
+        assert sorted(folders.names_in(spark, spelling)) == ["x", "y,z"]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     def session(master, **conf):
         return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
