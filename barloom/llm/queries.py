@@ -19,7 +19,7 @@ from barloom.llm.licenses import scan_licenses, train_license_model
 from barloom.llm.line_chunks import remove_repeated_chunks
 from barloom.llm.quality import apply_quality_rules
 from barloom.llm.shingles import Similarity
-from barloom.llm.token_store import Encoding, TokenStore
+from barloom.llm.token_store import Encoding, TokenStore, write_token_store
 from barloom.llm.toxic_labels import train_on_documents
 from barloom.llm.toxicity import score_toxicity
 from barloom.llm.word_pieces import Vocabulary, count_word_pieces
@@ -55,7 +55,7 @@ def token_store_round_trip(
     """Write the documents' token ids as a compressed store, and describe each document as it is read back."""
     folder = folders.output_folder(spark, out_dir, "token_store")
     encoding = Encoding.load(_vocabulary_file(tokenizer_dir, "word_bpe_49k.json"), end_id, by_word=True)
-    TokenStore.write(read_table(spark, data_dir, "documents"), folder, encoding)
+    write_token_store(read_table(spark, data_dir, "documents"), folder, encoding)
     store = TokenStore.open(folder)
     return store.read(spark).select(
         "doc_id",

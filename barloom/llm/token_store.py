@@ -41,6 +41,7 @@ from barloom.sources import folders
 _SKIPPABLE_FRAME = 0x184D2A50
 
 _INDEX = "shard int, file string, offset bigint, n_bytes bigint, n_tokens bigint, start bigint"
+_DOCUMENT = "start bigint, n_bytes bigint, ids array<int>, packed_ids binary"
 _TEXTS_PER_CALL = 5_000
 _IDS_PER_READ = 1 << 20
 
@@ -103,8 +104,12 @@ class Compression:
     max_sample_bytes: int = 4_096
 
 
+def _absolute(folder: str) -> str:
+    return folder if ":/" in folder else os.path.abspath(folder)
+
+
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder) if ":/" in folder else (fs.LocalFileSystem(), os.path.abspath(folder))
+    return fs.FileSystem.from_uri(_absolute(folder))
 
 
 def _train_dictionary(docs: DataFrame, encoding: Encoding, id_type: str, compression: Compression) -> bytes:
@@ -141,35 +146,8 @@ class TokenStore:
     def _zstd_options(self) -> dict:
         return {"dict_data": zstandard.ZstdCompressionDict(self.dictionary)} if self.dictionary else {}
 
-    @classmethod
-    def write(cls, docs: DataFrame, folder: str, encoding: Encoding, compression: Compression = Compression()):
-        """Encode all documents into a new store, in ascending order of ``doc_id``.
-
-        Null ids come first, and equal ids are ordered by text; repeated rows are stored again. A null or empty
-        text is the end id alone. An empty table gives an empty store. Other columns are not stored.
-        """
-        spark, docs = docs.sparkSession, docs.select("doc_id", F.col("text").cast("string"))
-        files, path = _locate(folder)
-        if folders.names_in(spark, folder):
-            raise FileExistsError(f"{folder} is not empty")
-        id_type = encoding.id_type()
-        store = cls(folder if ":/" in folder else path, id_type, _train_dictionary(docs, encoding, id_type, compression))
-        files.create_dir(f"{path}/frames")
-        ordered = docs.repartitionByRange(long_task_count(docs), "doc_id").sortWithinPartitions("doc_id", "text")
-        schema = f"{docs.select('doc_id').schema.toDDL()}, {_INDEX}"
-        index = ordered.mapInArrow(lambda batches: store._write_shard(batches, encoding, compression.level), schema)
-        folders.write_parquet(index, f"{folder}/index")
-        # This window sees one row per shard.
-        before = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-        totals = spark.read.parquet(f"{folder}/index").groupBy("shard", "file").agg(F.sum("n_tokens").alias("n_tokens"))
-        folders.write_parquet(totals.select("shard", "file", before.alias("before")), f"{folder}/shards")
-        manifest = {"id_type": id_type, "end_id": encoding.end_id, "dictionary_sha256": store.dictionary_sha256}
-        for name, content in (("dictionary", store.dictionary), ("manifest.json", json.dumps(manifest).encode())):
-            with files.open_output_stream(f"{path}/{name}") as out:
-                out.write(content)
-        return store
-
-    def _write_shard(self, batches: Iterator[pa.RecordBatch], encoding: Encoding, level: int):
+    def write_shard(self, batches: Iterator[pa.RecordBatch], encoding: Encoding, level: int):
+        """One task's work: write its documents to a new file, and yield their rows of the index."""
         serialize = encoding.serializer(self.id_type)
         compressor = zstandard.ZstdCompressor(level, write_checksum=True, write_dict_id=False, **self._zstd_options())
         (files, path), shard = _locate(self.folder), TaskContext.get().partitionId()
@@ -203,7 +181,7 @@ class TokenStore:
         with files.open_input_stream(f"{path}/manifest.json") as source:
             manifest = json.loads(source.read())
         with files.open_input_stream(f"{path}/dictionary") as source:
-            store = cls(folder if ":/" in folder else path, manifest["id_type"], source.read())
+            store = cls(_absolute(folder), manifest["id_type"], source.read())
         if store.dictionary_sha256 != manifest["dictionary_sha256"]:
             raise ValueError(f"The dictionary in {folder} is not the one that the store was written with")
         return store
@@ -218,7 +196,7 @@ class TokenStore:
         n_tasks = max(shards.count(), 1)
         if doc_ids is not None:
             index, n_tasks = index.where(F.col("doc_id").isin(doc_ids)), min(n_tasks, len(doc_ids) + 1)
-        schema = f"{index.select('doc_id').schema.toDDL()}, start bigint, n_bytes bigint, ids array<int>, packed_ids binary"
+        schema = f"{index.select('doc_id').schema.toDDL()}, {_DOCUMENT}"
         return (
             index.drop("file")
             .join(shards, "shard")
@@ -247,3 +225,35 @@ class TokenStore:
                 ids = pa.ListArray.from_arrays(words.offsets_of(list(map(len, arrays))), values)
                 located = {column: rows[column] for column in ("doc_id", "start", "n_bytes")}
                 yield pa.record_batch({**located, "ids": ids, "packed_ids": words.packed_ids(ids)})
+
+
+def write_token_store(
+    docs: DataFrame, folder: str, encoding: Encoding, compression: Compression = Compression()
+) -> TokenStore:
+    """Encode all documents into a new store, in ascending order of ``doc_id``.
+
+    Null ids come first, and equal ids are ordered by text; repeated rows are stored again. A null or empty
+    text is the end id alone. An empty table gives an empty store. Other columns are not stored.
+    """
+    spark, docs = docs.sparkSession, docs.select("doc_id", F.col("text").cast("string"))
+    if folders.names_in(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+    id_type = encoding.id_type()
+    store = TokenStore(_absolute(folder), id_type, _train_dictionary(docs, encoding, id_type, compression))
+    files, path = _locate(store.folder)
+    files.create_dir(f"{path}/frames")
+
+    ordered = docs.repartitionByRange(long_task_count(docs), "doc_id").sortWithinPartitions("doc_id", "text")
+    schema = f"{docs.select('doc_id').schema.toDDL()}, {_INDEX}"
+    index = ordered.mapInArrow(lambda batches: store.write_shard(batches, encoding, compression.level), schema)
+    folders.write_parquet(index, f"{folder}/index")
+    totals = spark.read.parquet(f"{folder}/index").groupBy("shard", "file").agg(F.sum("n_tokens").alias("n_tokens"))
+    # This window sees one row per shard.
+    before = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
+    folders.write_parquet(totals.select("shard", "file", before.alias("before")), f"{folder}/shards")
+
+    manifest = {"id_type": id_type, "end_id": encoding.end_id, "dictionary_sha256": store.dictionary_sha256}
+    for name, content in (("dictionary", store.dictionary), ("manifest.json", json.dumps(manifest).encode())):
+        with files.open_output_stream(f"{path}/{name}") as out:
+            out.write(content)
+    return store
