@@ -125,9 +125,10 @@ def rare_first_sets(docs: DataFrame, texts: DataFrame, similarity: Similarity) -
     first and can match nothing, so they count in ``size`` but are not listed.
     """
     document = F.struct("doc_id", text_digest().alias("digest")).alias("document")
+    # A hash join spares sorting the texts, and is the plan at every size.
     sets = save(
         docs.select(document, "text")
-        .join(save(_linkable(texts, similarity)), "document")
+        .join(save(_linkable(texts, similarity)).hint("shuffle_hash"), "document")
         .dropDuplicates(["node"])
         .select("node", _shingle_sets(similarity.words).alias("set"))
         .select("node", "set.*")
