@@ -20,14 +20,16 @@ from barloom.llm.frames import lookup, save, unused_name
 from barloom.llm.shingles import Similarity, distinct_texts, rare_first_sets, text_digest
 from barloom.llm.words import offsets_of, runs, slice_numbers, struct_of
 
-# The suffix filter deals a suffix's shingles into cells by their hash, and compares the cells' counts.
-_CELLS = [f"cell_{number}" for number in range(8)]
+# The suffix filter partitions a suffix's shingles into cells by their hash. It keeps each cell's count, and as
+# 64 bits whether each of the cell's 64 parts has an odd count. Both bound how many shingles two suffixes differ in.
+_CELLS = range(4)
 
-# A prefix shingle's entry. ``skipped`` shingles of the set come before it; the cells count all the others.
-_ENTRY = ", ".join(f"{field} bigint" for field in ["size", "skipped", "node", *_CELLS])
+# A prefix shingle's entry. ``skipped`` shingles of the set come before it; its suffix is all the others.
+_ENTRY = "skipped bigint, size bigint, node bigint, " + ", ".join(f"count_{n} bigint, odd_{n} bigint" for n in _CELLS)
 
 _TOKENS_PER_SLICE = 1 << 19
-_ENTRIES_PER_BLOCK = 500
+_ENTRIES_PER_BLOCK = 256
+_REACH_GROWTH = 16
 _PAIRS_PER_SALT = 100
 
 
@@ -41,10 +43,11 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
         rest = ends - np.arange(len(tokens))
         chosen = np.flatnonzero(similarity.reaches(rest, sizes))
         fields = {"size": sizes[chosen], "skipped": (sizes - rest)[chosen], "node": rows["node"].take(owners[chosen])}
-        cells = tokens % len(_CELLS)
-        for number, cell in enumerate(_CELLS):
-            before = offsets_of(cells == number)
-            fields[cell] = before[ends[chosen]] - before[chosen]
+        cells, bits = (tokens >> 6) % len(_CELLS), 1 << (tokens & 63)
+        for cell in _CELLS:
+            count, odd = offsets_of(cells == cell), np.bitwise_xor.accumulate(np.append(0, bits * (cells == cell)))
+            fields[f"count_{cell}"] = count[ends[chosen]] - count[chosen]
+            fields[f"odd_{cell}"] = odd[ends[chosen]] ^ odd[chosen]
         return pa.record_batch({"token": tokens[chosen], "entry": struct_of(**fields)})
 
     def of_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +72,11 @@ def _candidates(matches: DataFrame, x: Column, y: Column, similarity: Similarity
     sizes, nodes = (x["size"], y["size"]), (x["node"], y["node"])
     length_filter = similarity.reaches(F.least(*sizes), F.greatest(*sizes))
     positional_filter = similarity.links(F.least(_rest(x), _rest(y)), *sizes)
-    suffix_filter = similarity.links(sum(F.least(x[cell], y[cell]) for cell in _CELLS), *sizes)
+    n_differing = sum(
+        F.greatest(F.abs(x[f"count_{n}"] - y[f"count_{n}"]), F.bit_count(x[f"odd_{n}"].bitwiseXOR(y[f"odd_{n}"])))
+        for n in _CELLS
+    )
+    suffix_filter = similarity.links(F.shiftright(_rest(x) + _rest(y) - n_differing, 1), *sizes)
     passed = matches.where((x["node"] != y["node"]) & length_filter & positional_filter & suffix_filter)
     return passed.select(F.least(*nodes).alias("a"), F.greatest(*nodes).alias("b")).distinct()
 
@@ -94,73 +101,85 @@ def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
 
 
 def _with_hubs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give each entry its shingle's ``hub``: the smallest of the sets that can be the smaller of a pair.
+    """Give each entry its shingle's ``hub``: the most central entry, which has the fewest rarer shingles.
 
-    An entry whose rest is too short even for a partner of that size has none under this shingle, and goes.
+    An entry whose rest is too short even for the smallest possible partner under this shingle goes.
     """
-    entry, hub = F.col("entry"), F.col("hub")
+    entry = F.col("entry")
+    smallest = F.min(F.when(_can_be_smaller(entry, similarity), entry["size"]))
     buckets = save(
         prefixes.groupBy("token")
-        .agg(F.min(F.when(_can_be_smaller(entry, similarity), entry)).alias("hub"), F.count("*").alias("n"))
+        .agg(F.min(entry).alias("hub"), smallest.alias("smallest"), F.count("*").alias("n"))
         .where("n > 1")
     )
     return (
         lookup(prefixes, F.col("token"), buckets, "bucket", weight="n")
+        .where(similarity.links(_rest(entry), entry["size"], F.col("bucket.smallest")))
         .select("token", entry, "bucket.hub")
-        .where(similarity.links(_rest(entry), entry["size"], hub["size"]))
     )
 
 
-def _pairs_across(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """The candidates among entries of one shingle whose ``root`` differs.
-
-    The entries of a shingle's largest group never meet each other. The others are joined in a grid of
-    blocks, so a long bucket is spread over many tasks.
-    """
-    buckets = save(
+def _buckets(entries: DataFrame) -> DataFrame:
+    """Per shingle its ``n`` entries, the ``root`` that most of them have, and how many are ``outside`` of that."""
+    return save(
         entries.groupBy("token", "root")
         .agg(F.count("*").alias("n"))
         .groupBy("token")
         .agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("largest"))
+        .select("token", "n", "largest.root", (F.col("n") - F.col("largest.n")).alias("outside"))
     )
-    n_all, n_outside = F.col("bucket.n"), F.col("bucket.n") - F.col("bucket.largest.n")
+
+
+def _pairs_across(entries: DataFrame, buckets: DataFrame, similarity: Similarity, reach: int | None = None):
+    """The candidates among entries of one shingle whose ``root`` differs.
+
+    The entries of a shingle's largest group never meet each other. The others are joined in a grid of blocks,
+    so a long bucket is spread over many tasks. With ``reach``, only that many first rows and columns are joined.
+    """
+    n_all, n_outside = F.col("bucket.n"), F.col("bucket.outside")
     mixed = lookup(entries, F.col("token"), buckets, "bucket", weight="n").where(n_outside > 0)
-    inside, smaller_inside = F.col("root") == F.col("bucket.largest.root"), F.col("smaller_inside")
-    n_rows = F.ceil(F.when(smaller_inside, n_all).otherwise(n_outside) / _ENTRIES_PER_BLOCK)
-    n_columns = F.ceil(F.when(smaller_inside, n_outside).otherwise(n_all) / _ENTRIES_PER_BLOCK)
-    block = ["token", "smaller_inside", "row", "column"]
-    smaller = (
-        mixed.where(_can_be_smaller(F.col("entry"), similarity))
-        .withColumn("smaller_inside", inside)
-        .withColumn("row", F.pmod(F.xxhash64("entry.node"), n_rows))
-        .withColumn("column", F.explode(F.sequence(F.lit(0), n_columns - 1)))
-        .select(*block, F.col("entry").alias("x"), F.col("root").alias("root_x"))
-    )
-    larger = (
-        mixed.withColumn("smaller_inside", F.explode(F.when(inside, F.lit([False])).otherwise(F.lit([False, True]))))
-        .withColumn("row", F.explode(F.sequence(F.lit(0), n_rows - 1)))
-        .withColumn("column", F.pmod(F.xxhash64("entry.node"), n_columns))
-        .select(*block, F.col("entry").alias("y"), F.col("root").alias("root_y"))
-    )
-    matches = smaller.join(larger, block).where("root_x != root_y AND (x.size, x.node) < (y.size, y.node)")
-    return _candidates(matches, F.col("x"), F.col("y"), similarity)
+    inside, smaller_inside = F.col("root") == F.col("bucket.root"), F.col("smaller_inside")
+    lengths = {
+        "row": F.ceil(F.when(smaller_inside, n_all).otherwise(n_outside) / _ENTRIES_PER_BLOCK),
+        "column": F.ceil(F.when(smaller_inside, n_outside).otherwise(n_all) / _ENTRIES_PER_BLOCK),
+    }
+    block = ["token", "smaller_inside", *lengths]
+
+    def placed(side: DataFrame, own: str, crossed: str, name: str) -> DataFrame:
+        n_crossed = F.least(lengths[crossed], F.when(F.col(own) >= F.lit(reach), reach))
+        return (
+            side.withColumn(own, F.pmod(F.xxhash64("entry.node"), lengths[own]))
+            .withColumn(crossed, F.explode(F.sequence(F.lit(0), n_crossed - 1)))
+            .select(*block, F.col("entry").alias(name), F.col("root").alias(f"root_{name}"))
+        )
+
+    smaller = mixed.where(_can_be_smaller(F.col("entry"), similarity)).withColumn("smaller_inside", inside)
+    larger = mixed.withColumn("smaller_inside", F.explode(F.array_distinct(F.array(F.lit(False), ~inside))))
+    matches = placed(smaller, "row", "column", "x").join(placed(larger, "column", "row", "y"), block)
+    ordered = matches.where("root_x != root_y AND (x.size, x.node) < (y.size, y.node)")
+    return _candidates(ordered, F.col("x"), F.col("y"), similarity)
 
 
 def _roots(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The components that all links form, found without listing the links inside a group of near copies.
 
     Every entry is first tried against its hub, which ties such a group together with as many pairs as it has
-    members. After that only pairs from different components can change the result, and all of those are tried.
+    members. After that only pairs from different components can change the result. They are tried in rounds of
+    growing reach, so that most stragglers have joined before the last round, which tries all that are left.
     """
     entries = save(_with_hubs(save(_prefixes(sets, similarity)), similarity))
     tried = save(_candidates(entries, F.col("hub"), F.col("entry"), similarity))
-    roots = connected_components(_verify(tried, sets, similarity))
-    node = F.col("entry.node")
-    rooted = lookup(entries, node, roots, "known").select("token", "entry", F.coalesce("known.root", node).alias("root"))
-    untried = save(_pairs_across(save(rooted), similarity).join(tried, ["a", "b"], "left_anti"))
-    if untried.isEmpty():
-        return roots
-    return connected_components(_verify(untried, sets, similarity).select("a", "b").union(roots))
+    roots, node, reach = connected_components(_verify(tried, sets, similarity)), F.col("entry.node"), 1
+    while True:
+        root = F.coalesce("known.root", node).alias("root")
+        rooted = save(lookup(entries, node, roots, "known").select("token", "entry", root))
+        buckets = _buckets(rooted)
+        untried = save(_pairs_across(rooted, buckets, similarity, reach).join(tried, ["a", "b"], "left_anti"))
+        if not untried.isEmpty():
+            roots = connected_components(_verify(untried, sets, similarity).select("a", "b").union(roots))
+        if buckets.where(F.col("outside") > reach * _ENTRIES_PER_BLOCK).isEmpty():
+            return roots
+        tried, reach = tried.union(untried), reach * _REACH_GROWTH
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -226,7 +245,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     sets = rare_first_sets(docs, texts, similarity)
     entries = _with_hubs(save(_prefixes(sets, similarity)), similarity)
     apart = save(entries.select("token", "entry", F.col("entry.node").alias("root")))
-    links = _verify(save(_pairs_across(apart, similarity)), sets, similarity)
+    links = _verify(save(_pairs_across(apart, _buckets(apart), similarity)), sets, similarity)
     for side in "ab":
         links = lookup(links, F.col(side), texts.select("node", "doc_id"), f"text_{side}")
     ids = ("text_a.doc_id", "text_b.doc_id")
