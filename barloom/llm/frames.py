@@ -69,23 +69,29 @@ def save(rows: DataFrame) -> DataFrame:
         return folders.materialize(rows)
 
 
-def lookup(rows: DataFrame, key: Column, table: DataFrame, into: str, weight: str | None = None) -> DataFrame:
+def lookup(
+    rows: DataFrame, key: Column, table: DataFrame, into: str, weight: str | None = None, hashed: bool = False
+) -> DataFrame:
     """Add the struct ``into``: the row of ``table`` whose first column equals ``key``, or null.
 
     ``weight`` names a column of a saved table that tells how many rows carry each key. Rows of heavy keys
     then get their entries by broadcast and are never shuffled. At most four keys per task can be heavy,
     so the broadcast is bounded as long as the table's rows have a fixed width.
+
+    ``hashed`` is for a table that grows with the corpus but is much smaller than the rows. A hash join then spares
+    sorting them, and is the plan at every size.
     """
     on = unused_name(rows, "_key")
     first, *values = table.columns
     keyed = rows.withColumn(on, key)
     entries = table.select(F.col(first).alias(on), F.struct(*values).alias(into))
+    shuffled = entries.hint("shuffle_hash") if hashed else entries
     total, largest = table.agg(F.sum(weight), F.max(weight)).first() if weight else (0, 0)
     limit = max(_MIN_HEAVY_ROWS, (total or 0) / (_HEAVY_KEYS_PER_TASK * parallelism(rows.sparkSession)))
     if (largest or 0) <= limit:
-        return keyed.join(entries, on, "left").drop(on)
+        return keyed.join(shuffled, on, "left").drop(on)
     heavy = F.broadcast(entries.where(F.col(into)[weight] > limit))
-    ordinary = keyed.join(heavy, on, "left_anti").join(entries, on, "left")
+    ordinary = keyed.join(heavy, on, "left_anti").join(shuffled, on, "left")
     return ordinary.union(keyed.join(heavy, on)).drop(on)
 
 

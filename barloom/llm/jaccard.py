@@ -228,7 +228,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     name = unused_name(docs, "_group")
     group = F.col(name)
-    grouped = lookup(docs, text_digest(), _groups(docs, similarity), name, weight="copies")
+    grouped = lookup(docs, text_digest(), _groups(docs, similarity), name, weight="copies", hashed=True)
     leads = group["leader"]["doc_id"].eqNullSafe(F.col("doc_id")) & (group["leader"]["digest"] == text_digest())
     leaders = grouped.where((group["n_members"] > 1) & leads).dropDuplicates([name])
     return grouped.where(group["n_members"] == 1).union(leaders).drop(name)

@@ -91,7 +91,8 @@ def _suspects(docs: DataFrame, places: DataFrame) -> DataFrame:
         return F.transform("places", with_bytes)
 
     texts = docs.select(document_key().alias("document"), "text")
-    return texts.join(save(wanted), "document").select(F.inline(let(F.split("text", "\n"), cut_out)))
+    fetched = texts.join(save(wanted).hint("shuffle_hash"), "document")
+    return fetched.select(F.inline(let(F.split("text", "\n"), cut_out)))
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -121,7 +122,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
         "n_removed_lines": F.coalesce(F.array_size(F.flatten(chunks)), F.lit(0)).cast("long"),
     }
     return (
-        lookup(docs, document_key(), repeats, removed)
+        lookup(docs, document_key(), repeats, removed, hashed=True)
         .withColumns(result)
         .withColumn("emptied", chunks.isNotNull() & ~F.col("text").rlike(r"\S"))
         .drop(removed)

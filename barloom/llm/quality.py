@@ -113,7 +113,7 @@ def _boilerplate(lines: DataFrame, limits: Limits) -> DataFrame:
     )
     n_words = F.aggregate("found.n_words", F.lit(0).cast("long"), lambda total, n: total + n)
     return save(
-        lookup(lines, hosted_line, common, "common", weight="n_rows")
+        lookup(lines, hosted_line, common, "common", weight="n_rows", hashed=True)
         .where("common.too_common")
         .groupBy("document")
         .agg(F.collect_set(F.struct("number", "n_words")).alias("found"))
@@ -146,4 +146,5 @@ def apply_quality_rules(docs: DataFrame, limits: Limits = Limits(), host: str =
         "depleted": depleted,
         "kept": ~base_failed & ~depleted,
     }
-    return lookup(measure_texts(docs), _hosted_key(host), boilerplate, removed).withColumns(verdict).drop(removed)
+    marked = lookup(measure_texts(docs), _hosted_key(host), boilerplate, removed, hashed=True)
+    return marked.withColumns(verdict).drop(removed)
