@@ -19,27 +19,48 @@ _STRICT = {
     "columnNameOfCorruptRecord": _MISFIT,
 }
 
+# A number that stands outside strings, with everything since the previous one.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+
 # from_json ignores whatever follows the first value. The checks below therefore put the text in a
-# list, followed by this marker, and accept it only if the marker comes back as the second item.
-_END = "_end_of_document"
+# list between two marks, and accept it only if both come back around one item. A mark is the text's
+# own hash, so no text can hold it.
+_MARK = "_mark"
+
+
+def _marked(text: Column, template: str, kind: str, accept: Callable[[Column, Column], Column]) -> Column:
+    """``accept(parsed, mark)``, once ``template`` has been filled with a mark, the text and the mark again."""
+
+    def check(mark: Column) -> Column:
+        parsed = F.from_json(F.format_string(template, mark, F.coalesce(text, F.lit("")), mark), kind, _STRICT)
+        return bind(parsed, lambda document: accept(document, mark))
+
+    return bind(F.sha2(text, 256), check).eqNullSafe(True)
+
+
+def _enclosed(items: Column, mark: Column) -> Column:
+    return (F.array_size(items) == 3) & (F.get(items, 0) == mark) & (F.get(items, 2) == mark)
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value of any kind."""
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<string>", _STRICT)
-    return F.slice(items, 2, 2).eqNullSafe(F.array(F.lit(_END)))
+    return _marked(text, '["%s",%s,"%s"]', "array<string>", _enclosed)
 
 
 def _is_object_with(text: Column, fields: str, condition: Callable[[Column], Column]) -> Column:
     """Whether the text is exactly one JSON object that fits ``fields`` and meets the condition."""
-    listed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":true}}]}}'))
-    parsed = F.from_json(listed, f"items array<struct<{fields}{_END}:boolean>>, {_MISFIT} string", _STRICT)
 
-    def is_accepted(document: Column) -> Column:
-        ends_there = F.slice(document["items"][_END], 2, 2).eqNullSafe(F.array(F.lit(True)))
-        return document[_MISFIT].isNull() & ends_there & condition(F.get(document["items"], 0))
+    def accept(document: Column, mark: Column) -> Column:
+        items = document["items"]
+        return document[_MISFIT].isNull() & _enclosed(items[_MARK], mark) & condition(F.get(items, 1))
+
+    template = f'{{"items":[{{"{_MARK}":"%s"}},%s,{{"{_MARK}":"%s"}}]}}'
+    return _marked(text, template, f"items array<struct<{fields}{_MARK}:string>>, {_MISFIT} string", accept)
+
 
-    return bind(parsed, is_accepted)
+def with_numbers_quoted(text: Column) -> Column:
+    """Valid JSON with its numbers turned into strings. Spark would reprint a number that is read as text."""
+    return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
 
 
 def is_json_object(text: Column) -> Column:

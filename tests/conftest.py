@@ -29,14 +29,19 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+def _data_set(name: str) -> str:
+    root = os.environ.get("TEST_DATA_DIR") or pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}")
+    return os.path.join(root, name)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_set("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_set("sf0.01")
 
 
 @pytest.fixture(scope="session")

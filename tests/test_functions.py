@@ -52,6 +52,8 @@ def test_strict_json(spark):
     objects, others = ["{}", ' {"a": [1, {"a": null}], "a": 2}\n'], ["[]", "null", "1.5", '"{}"', "[{}]"]
     broken = [None, "", "{", "{}}", "{} x", "{},{}", "{}{}", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}']
     broken += ['{"a": "\\q"}', '{"a": "\t"}', "{a: 1}", "{} // note"]
+    # Made up to break out of the list in which a text is checked.
+    broken += ['{},{"_mark":""}]} junk', '1,""] junk', '{}],"items":[{},{}']
     texts = objects + others + broken
     assert apply(spark, json_text.is_json_object, texts) == [text in objects for text in texts]
     assert apply(spark, json_text.is_json, texts) == [text not in broken for text in texts]
