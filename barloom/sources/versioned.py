@@ -7,6 +7,7 @@ jobs and micro-batches be replayed. A table has one writer at a time.
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -23,12 +24,14 @@ Rows = DataFrame | Callable[[], DataFrame]
 
 _VERSION = "_version"
 _VERSION_DIGITS = 18
-_FOLDER_NAME = re.compile(r"commit=(\d+)-(full|delta)-[0-9a-f]+")
+_FOLDER_NAME = re.compile(r"commit=(\d+)-(full|delta|since(\d+))-[0-9a-f]+")
 
 
 class _Commit(NamedTuple):
+    """A folder that takes the place of ``reach`` versions before its own: none for a delta, all if it is full."""
+
     version: int
-    full: bool
+    reach: float
     folder: str
 
 
@@ -36,9 +39,11 @@ class Table:
     """A table made of its latest full version and the deltas written since.
 
     Without ``keys``, deltas are appended. With them, the table keeps one row per key: the greatest
-    by the ``precedence`` columns, and among equals the one written last. Once ``min_deltas`` such
-    deltas outweigh their base they are folded into a new full version, so that rewriting costs a
-    bounded multiple of what arrives. Older folders are no longer read then, and may be expired.
+    by the ``precedence`` columns, and among equals the one written last.
+
+    Every ``min_deltas`` deltas are merged into one, and so in turn are merged ones, so the folders that a read opens
+    grow only with the logarithm of the number of writes. Upserts that outweigh their base are folded into a new full
+    version instead. Folders that have been merged are no longer read, and may be expired.
     """
 
     def __init__(
@@ -56,27 +61,26 @@ class Table:
         self.schema = schema
         self.precedence = list(precedence)
         self.min_deltas = min_deltas
-        self._finished: dict[str, _Commit] = {}
+        self._finished: set[_Commit] = set()
 
     def latest_version(self) -> int | None:
-        return max((commit.version for commit in self._commits()), default=None)
+        return next((commit.version for commit in reversed(self._listed()) if self._is_finished(commit)), None)
 
     def next_version(self) -> int:
         return (self.latest_version() or 0) + 1
 
     def has(self, version: int) -> bool:
-        return any(commit.version == version for commit in self._commits())
+        return self._first_commit_of(version) is not None
 
     def replace(self, rows: Rows, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        return self._write_once(rows, version, full=True)
+        return self._write_once(rows, version, "full")
 
     def add(self, rows: Rows, version: int | None = None) -> DataFrame:
         """Append or upsert ``rows``, and return them as read back."""
-        written = self._write_once(rows, version, full=False)
-        base, *deltas = self._live_commits()
-        if self.keys and len(deltas) >= self.min_deltas and sum(map(self._size, deltas)) >= self._size(base):
-            self._write(self.newest(self.history()), deltas[-1].version, full=True)
+        written = self._write_once(rows, version, "delta")
+        while self._merge_last_deltas():
+            pass
         return written
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -84,15 +88,15 @@ class Table:
         commits = self._live_commits(before)
         if len(commits) < 2 or not self.keys:
             return self._scan(commits).drop(_VERSION)
-        if self.precedence:
-            return self.newest(self._scan(commits))
         # Spark broadcasts deltas that are small, and then leaves the base unshuffled.
         base, deltas = self._scan(commits[:1]), self._scan(commits[1:])
-        return self.newest(deltas).unionByName(base.join(deltas, self.keys, "left_anti").drop(_VERSION))
+        rivals = deltas.unionByName(base.join(deltas, self.keys, "left_semi")) if self.precedence else deltas
+        return self.newest(rivals).unionByName(base.join(deltas, self.keys, "left_anti").drop(_VERSION))
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one write brought."""
-        return self._scan([commit for commit in self._commits() if commit.version == version][:1]).drop(_VERSION)
+        commit = self._first_commit_of(version)
+        return self._scan([commit] if commit else []).drop(_VERSION)
 
     def history(self) -> DataFrame:
         """Current and superseded rows. Filter them by key before :meth:`newest` to shuffle less."""
@@ -103,31 +107,55 @@ class Table:
         newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, [*self.precedence, _VERSION]))
         return history.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age", _VERSION)
 
-    def _commits(self) -> list[_Commit]:
-        for name in folders.names_in(self.spark, self.path):
-            parts = name not in self._finished and _FOLDER_NAME.fullmatch(name)
-            if parts and folders.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                self._finished[name] = _Commit(int(parts[1]), parts[2] == "full", f"{self.path}/{name}")
-        return sorted(self._finished.values())
+    def _listed(self) -> list[_Commit]:
+        """Every folder, finished or not, from one listing. Only those that matter are then looked into."""
+        commits = []
+        for parts in filter(None, map(_FOLDER_NAME.fullmatch, folders.names_in(self.spark, self.path))):
+            reach = math.inf if parts[2] == "full" else int(parts[1]) - int(parts[3] or parts[1])
+            commits.append(_Commit(int(parts[1]), reach, f"{self.path}/{parts[0]}"))
+        return sorted(commits)
+
+    def _is_finished(self, commit: _Commit) -> bool:
+        if commit not in self._finished and folders.exists(self.spark, f"{commit.folder}/_SUCCESS"):
+            self._finished.add(commit)
+        return commit in self._finished
+
+    def _first_commit_of(self, version: int) -> _Commit | None:
+        return next((each for each in self._listed() if each.version == version and self._is_finished(each)), None)
 
     def _live_commits(self, before: int | None = None) -> list[_Commit]:
-        commits = [commit for commit in self._commits() if before is None or commit.version < before]
-        start = max((index for index, commit in enumerate(commits) if commit.full), default=0)
-        return commits[start:]
+        live, below = [], math.inf if before is None else before
+        for commit in reversed(self._listed()):
+            if commit.version < below and self._is_finished(commit):
+                live.append(commit)
+                below = commit.version - commit.reach
+        return live[::-1]
+
+    def _merge_last_deltas(self) -> bool:
+        """Merge the last ``min_deltas`` deltas if the first of them holds no more writes than the last."""
+        base, *deltas = self._live_commits()
+        last = deltas[-max(self.min_deltas, 2) :]
+        if len(last) < max(self.min_deltas, 2) or last[0].reach > last[-1].reach:
+            return False
+        if self.keys and sum(map(self._size, deltas)) >= self._size(base):
+            self._write(self.read(), last[-1].version, "full")
+        else:
+            rows = self.newest(self._scan(last)) if self.keys else self._scan(last).drop(_VERSION).hint("rebalance")
+            self._write(rows, last[-1].version, f"since{last[0].version - last[0].reach}")
+        return True
 
     def _size(self, commit: _Commit) -> int:
         return folders.size_in_bytes(self.spark, commit.folder)
 
-    def _write_once(self, rows: Rows, version: int | None, full: bool) -> DataFrame:
+    def _write_once(self, rows: Rows, version: int | None, kind: str) -> DataFrame:
         if version is None:
             version = self.next_version()
         elif self.has(version):
             return self.written_in(version)
-        return self._write(rows if isinstance(rows, DataFrame) else rows(), version, full)
+        return self._write(rows if isinstance(rows, DataFrame) else rows(), version, kind)
 
-    def _write(self, rows: DataFrame, version: int, full: bool) -> DataFrame:
-        name = f"commit={version:0{_VERSION_DIGITS}d}-{'full' if full else 'delta'}-{uuid.uuid4().hex[:8]}"
-        commit = _Commit(version, full, f"{self.path}/{name}")
+    def _write(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
+        commit = _Commit(version, 0, f"{self.path}/commit={version:0{_VERSION_DIGITS}d}-{kind}-{uuid.uuid4().hex[:8]}")
         folders.write_parquet(rows, commit.folder)
         self.schema = self.schema or rows.schema
         return self._scan([commit]).drop(_VERSION)

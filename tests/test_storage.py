@@ -70,7 +70,18 @@ def test_a_large_base_is_not_rewritten_for_small_deltas(spark, out_dir):
     table.replace(spark.range(10_000).selectExpr("int(id) as key", "string(id) as value"))
     for number in range(3):
         table.add(rows(spark, (number, "new")))
-    assert table.read().count() == 10_000 and n_folders_read(table) == 4
+    assert table.read().count() == 10_000 and table.read().where("value = 'new'").count() == 3
+    assert len(list(Path(out_dir).glob("*-full-*"))) == 1 and n_folders_read(table) == 3
+
+
+def test_the_folders_that_a_read_opens_stay_few_over_thirty_appends(spark, out_dir):
+    table, n_folders = Table(spark, out_dir, schema=SCHEMA, min_deltas=3), []
+    for number in range(30):
+        table.add(rows(spark, (number, "a")), version=number)
+        n_folders.append(n_folders_read(table))
+    assert (max(n_folders), n_folders[-1]) == (7, 4)
+    assert contents(Table(spark, out_dir).read()) == [(number, "a") for number in range(30)]
+    assert contents(table.written_in(27)) == [(27, "a")] and table.read(before=20).count() == 20
 
 
 def test_a_missing_table_without_a_schema_is_an_error(spark, out_dir):
