@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 # so text has to match these patterns first.
 NUMBER_PATTERN = r"\A *[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf(?:inity)?)) *\z"
 DATE_PATTERN = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
+TIME_PATTERN = r"\A(?!0000)\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?)?\z"
 
 
 def finite(value: Column | str) -> Column:
@@ -35,6 +36,11 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
 
 
+def parse_time(text: Column) -> Column:
+    """Like :func:`parse_date`, but an ISO time of day without a zone may follow."""
+    return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
+
+
 def is_blank(text: Column) -> Column:
     """Whether the text is null, empty or only spaces."""
     return text.isNull() | (F.trim(text) == "")

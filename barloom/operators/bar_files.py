@@ -2,7 +2,8 @@
 
 Files from a table and from a folder both become *lines*: ``symbol``, ``row_no``, the file's
 ``header`` names and the line's ``cells``. Data rows count from 0. The header is row -1, so that a
-file without data can still be checked and reported.
+file without data can still be checked and reported. Jobs that need only the usual six columns may
+drop ``header``, since their ``places`` are kept beside it.
 """
 
 from __future__ import annotations
@@ -15,29 +16,25 @@ from barloom.functions import csv_text
 from barloom.functions.values import any_of, computed_once, empty_as_null, is_blank, parse_plain_number
 from barloom.operators import cleaning
 from barloom.operators.series import Series, distinct, per_series
-from barloom.sources.csv_files import FILE_ORDER, with_file_order
+from barloom.sources.csv_files import FILE_ORDER, symbol_of_file
 
-# What follows the symbol in a bar file's name.
-FILE_SUFFIX_PATTERN = r"_daily\.csv\z"
+
+def _with_header(rows: DataFrame, names: Column) -> DataFrame:
+    """Add a file's ``header``, its ``width``, and the ``places`` of the usual six titles in it, -1 where absent."""
+    places = F.array(*(F.array_position("header", title).cast("int") - 1 for title in BAR_HEADER))
+    return rows.withColumn("header", names).withColumns({"places": places, "width": F.size("header")})
 
 
 def _lines(numbered: DataFrame, row_no: Column) -> DataFrame:
-    return numbered.select(
-        F.regexp_replace("file_name", FILE_SUFFIX_PATTERN, "").alias("symbol"),
-        row_no.cast("bigint").alias("row_no"),
-        "header",
-        computed_once(csv_text.split_cells(F.col("line"))).alias("cells"),
-    )
+    cells = computed_once(csv_text.split_cells(F.col("line"))).alias("cells")
+    return numbered.select("symbol", row_no.cast("bigint").alias("row_no"), "header", "places", "width", cells)
 
 
 def lines_of_texts(files: DataFrame) -> DataFrame:
     """The lines of files that are held whole in rows of ``file_name`` and ``csv_text``."""
-    header = csv_text.header_names(F.coalesce(F.get("lines", 0), F.lit("")))
-    numbered = (
-        files.select("file_name", csv_text.split_lines(F.col("csv_text")).alias("lines"))
-        .withColumn("header", header)
-        .select("file_name", "header", F.posexplode_outer("lines").alias("line_no", "line"))
-    )
+    split = files.select(symbol_of_file().alias("symbol"), csv_text.split_lines(F.col("csv_text")).alias("lines"))
+    titled = _with_header(split, csv_text.header_names(F.coalesce(F.get("lines", 0), F.lit(""))))
+    numbered = titled.select("*", F.posexplode_outer("lines").alias("line_no", "line"))
     return _lines(numbered, F.coalesce("line_no", F.lit(0)) - 1)
 
 
@@ -45,31 +42,34 @@ def lines_of_folder(file_lines: DataFrame) -> DataFrame:
     """The lines of files read by ``read_lines``. No file has to fit in one task."""
 
     def number_and_label(rows: DataFrame, series: Series) -> DataFrame:
-        numbered = series.number(with_file_order(rows).drop("_metadata"), FILE_ORDER, "line_no")
-        names = F.when(F.col("line_no") == 1, csv_text.header_names(F.col("line")))
-        return series.with_totals(numbered, {"header": F.max(names)})
+        numbered = series.number(rows, FILE_ORDER, "line_no").where("line is not null or line_no = 1")
+        names = F.when(F.col("line_no") == 1, csv_text.header_names(F.coalesce("line", F.lit(""))))
+        return _with_header(series.with_totals(numbered, {"names": F.max(names)}), F.col("names"))
 
-    return _lines(per_series(file_lines, number_and_label, keys=["file_name"]), F.col("line_no") - 2)
+    return _lines(per_series(file_lines, number_and_label, keys=["symbol", "file_name"]), F.col("line_no") - 2)
 
 
 def _place(title: str) -> Column:
     """The index of the first column with this title, or -1."""
+    if title in BAR_HEADER:
+        return F.col("places")[BAR_HEADER.index(title)]
     return F.array_position("header", title).cast("int") - 1
 
 
-def _cell(title: str) -> Column:
+def cell(title: str) -> Column:
+    """A data row's text under a title; null if it is empty or absent."""
     return F.when(F.col("row_no") >= 0, empty_as_null(F.get("cells", _place(title))))
 
 
 def _text_cells() -> list[Column]:
-    return [_cell(title).alias(name) for title, name in zip(BAR_HEADER, cleaning.TEXT_COLUMNS)]
+    return [cell(title).alias(name) for title, name in zip(BAR_HEADER, cleaning.TEXT_COLUMNS)]
 
 
 def _has_date() -> Column:
-    return F.array_contains("header", DATE_HEADER)
+    return _place(DATE_HEADER) >= 0
 
 
-def _lacks(titles: tuple[str, ...]) -> Column:
+def lacks(titles: tuple[str, ...]) -> Column:
     return any_of(_place(title) < 0 for title in titles)
 
 
@@ -85,15 +85,14 @@ def text_bars(lines: DataFrame) -> DataFrame:
 
 def cleaning_fault(date_format: str | None = None) -> Column:
     """Why a line keeps its whole file from being cleaned, or null."""
-    date = _cell(DATE_HEADER)
+    date = cell(DATE_HEADER)
     bad_date = ~is_blank(date) & cleaning.bar_date(date, date_format).isNull()
-    return F.when(_lacks(BAR_HEADER), "missing_column").when(bad_date, "bad_date")
+    return F.when(lacks(BAR_HEADER), "missing_column").when(bad_date, "bad_date")
 
 
 def clean_bars(lines: DataFrame, series: Series, date_format: str | None = None) -> DataFrame:
     """Step: the distinct valid bars of each file. Extra columns must be filled and tell rows apart."""
-    width = F.size("header")
-    places = F.array(*map(_place, BAR_HEADER))
+    width, places = F.col("width"), F.col("places")
     unknown = F.filter(F.slice("cells", 1, width), lambda _, index: ~F.array_contains(places, index))
     extras = F.when(width > len(BAR_HEADER), unknown).otherwise(F.array())
     rows = lines.where((F.col("row_no") >= 0) & (F.size("cells") >= width))
@@ -103,11 +102,11 @@ def clean_bars(lines: DataFrame, series: Series, date_format: str | None = None)
 
 def scoring_fault() -> Column:
     """Why a line keeps its whole file from being scored without cleaning, or null."""
-    other_columns = F.size("header") != len(VALUES) + _has_date().cast("int")
-    bad_date = _cell(DATE_HEADER).isNotNull() & cleaning.bar_date(_cell(DATE_HEADER)).isNull()
-    bad_number = any_of(_cell(name).isNotNull() & parse_plain_number(_cell(name)).isNull() for name in VALUES)
+    other_columns = F.col("width") != len(VALUES) + _has_date().cast("int")
+    bad_date = cell(DATE_HEADER).isNotNull() & cleaning.bar_date(cell(DATE_HEADER)).isNull()
+    bad_number = any_of(cell(name).isNotNull() & parse_plain_number(cell(name)).isNull() for name in VALUES)
     return (
-        F.when(_lacks(VALUES), "missing_column")
+        F.when(lacks(VALUES), "missing_column")
         .when(other_columns, "extra_column")
         .when(bad_date, "bad_date")
         .when(bad_number, "bad_number")

@@ -24,8 +24,8 @@ _SKETCH_SIZE_LOG2 = 14
 def file_lines(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
     """The lines of the CSV files in ``csv_dir`` or, without it, of those held in ``bar_files``."""
     if csv_dir:
-        return bar_files.lines_of_folder(read_lines(spark, csv_dir))
-    return bar_files.lines_of_texts(read_text_table(spark, data_dir, "bar_files"))
+        return bar_files.lines_of_folder(read_lines(spark, csv_dir)).drop("header")
+    return bar_files.lines_of_texts(read_text_table(spark, data_dir, "bar_files")).drop("header")
 
 
 def scan_bar_files(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import io
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.columns import BAR_HEADER, PREDICTION_HEADER, VALUES
 from barloom.functions.values import format_count, format_time
-from barloom.session import conf_default
+from barloom.session import conf_default, parallelism
 from barloom.sources import folders
 
 # Cells keep their spaces, and inner quotes are doubled.
@@ -22,6 +26,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Options under which a single column is written as it is.
+_VERBATIM = {"sep": "\x1f", "quote": "", "escape": "", "escapeQuotes": "false"}
+
 # On a mounted disk Hadoop would put a checksum file beside each export, which doubles the number
 # of files and makes an export unreadable once someone edits it.
 _NO_CHECKSUM_FILES = {
@@ -31,6 +38,8 @@ _NO_CHECKSUM_FILES = {
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+_LINES_PER_BATCH = 10_000
+
 # The fixed columns of Spark's binaryFile source, which opens no file unless its content is selected.
 _FILE_LISTING = {
     "path": "string not null",
@@ -43,6 +52,11 @@ _FILE_LISTING = {
 FILE_ORDER = ("_file_no", "_file", "_block_start", "_line")
 
 
+def symbol_of_file() -> Column:
+    """The symbol in a bar file's ``file_name``."""
+    return F.regexp_replace("file_name", r"_daily\.csv\z", "")
+
+
 def with_file_order(scan: DataFrame) -> DataFrame:
     """Add the columns of :data:`FILE_ORDER` to rows that come straight from files."""
     task_no = F.regexp_extract("_metadata.file_name", r"^part-(\d+)-", 1).try_cast("bigint")
@@ -50,12 +64,49 @@ def with_file_order(scan: DataFrame) -> DataFrame:
     return scan.withColumns(dict(zip(FILE_ORDER, (*marks, F.monotonically_increasing_id()))))
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty ``line``s of a folder's CSV files with their ``file_name``; large files are split."""
-    lines = spark.read.option("pathGlobFilter", "*.csv").text(folder)
+def _named(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+
+
+def _hidden_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """The lines of files whose names Spark's readers pass over, such as that of the index ``.DJI``."""
+    location = folders.as_uri(spark, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, path = FileSystem.from_uri(location)
+        for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+            with io.TextIOWrapper(files.open_input_stream(f"{path}/{name}"), "utf-8-sig", "replace") as text:
+                lines = ({"file_name": name, "line": line.rstrip("\n"), "_line": n} for n, line in enumerate(text))
+                while some := list(islice(lines, _LINES_PER_BATCH)):
+                    yield pa.RecordBatch.from_pylist(some)
+
+    dealt = _named(spark, names).repartition(min(len(names), parallelism(spark)), "file_name")
+    return dealt.mapInArrow(read, "file_name string, line string, _line bigint")
+
+
+def _flat_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    scan = with_file_order(spark.read.option("pathGlobFilter", "*.csv").text(folder))
     # Spark reports file names in URI form, in which a plus sign stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return lines.select(name.alias("file_name"), F.col("value").alias("line"), "_metadata").where("line != ''")
+    name = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
+    lines = scan.select(name.alias("file_name"), F.col("value").alias("line"), *FILE_ORDER)
+    if hidden := [name for name in names if name.startswith(".") or (name.startswith("_") and "=" not in name)]:
+        lines = lines.unionByName(_hidden_lines(spark, folder, hidden), allowMissingColumns=True)
+    return lines.unionByName(_named(spark, names), allowMissingColumns=True).withColumn("symbol", symbol_of_file())
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-empty ``line``s of CSV files, with ``symbol``, ``file_name`` and :data:`FILE_ORDER`.
+
+    The files are ``<symbol>_daily.csv``, or lie under ``symbol=<symbol>``; large ones are split. Each file of the
+    first kind ends with a null line, so that even an empty one is accounted for.
+    """
+    names = folders.names_in(spark, folder)
+    if any(name.startswith("symbol=") and not name.endswith(".csv") for name in names):
+        scan = with_file_order(bar_folder(folder).load(spark, spark.read.format("text"), {"value": "string"}))
+        lines = scan.select("symbol", F.col("_file").alias("file_name"), F.col("value").alias("line"), *FILE_ORDER)
+    else:
+        lines = _flat_lines(spark, folder, [name for name in names if name.endswith(".csv")])
+    return lines.where(~F.col("line").eqNullSafe(""))
 
 
 @dataclass(frozen=True)
@@ -81,7 +132,13 @@ class CsvFolder:
         rerun = folders.exists(rows.sparkSession, self.path)
         cells = [self._cell(name).alias(title) for name, title in zip(self.columns, self.header)]
         ordered = self._encoded(rows).sortWithinPartitions(*self.keys, *map(F.asc_nulls_last, order))
-        self._save(ordered.select(*self.keys, *cells), rerun)
+        if len({name.lower() for name in (*self.keys, *self.header)}) == len(self.keys) + len(self.header):
+            self._save(ordered.select(*self.keys, *cells), rerun)
+        else:
+            # Spark refuses titles that repeat in any case, so whole lines go out as one column named like the header.
+            titles = ",".join('"' + title.replace('"', '""') + '"' for title in self.header)
+            lines = F.to_csv(F.struct(*cells), _DIALECT).alias(titles)
+            self._save(ordered.select(*self.keys, lines), rerun, **_VERBATIM)
         if rerun and replacing is not False:
             self._blank_out(rows, replacing)
 
@@ -89,10 +146,11 @@ class CsvFolder:
         """All rows of the folder, typed as declared, with their keys taken from the path."""
         # Only free text can hold a line break. Without that option large files are read in parallel.
         reader = spark.read.format("csv").options(**_DIALECT, multiLine="string" in self.columns.values())
-        titled = self._load(spark, reader, dict(zip(self.header, self.columns.values())))
+        titled = self.load(spark, reader, dict(zip(self.header, self.columns.values())))
         return titled.toDF(*self.keys, *self.columns)
 
-    def _load(self, spark: SparkSession, reader: DataFrameReader, columns: dict[str, str]) -> DataFrame:
+    def load(self, spark: SparkSession, reader: DataFrameReader, columns: dict[str, str]) -> DataFrame:
+        """The files as another reader sees them, with their keys taken from the path."""
         types = {**columns, **dict.fromkeys(self.keys, "string")}
         with conf_default(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
             scan = reader.schema(", ".join(f"{name} {kind}" for name, kind in types.items())).load(self.path)
@@ -109,7 +167,7 @@ class CsvFolder:
         return rows.withColumns({key: F.url_encode(key) for key in self.keys if key in rows.columns})
 
     def _save(self, rows: DataFrame, rerun: bool, **options: str) -> None:
-        writer = rows.write.partitionBy(*self.keys).options(**_DIALECT, **options)
+        writer = rows.write.partitionBy(*self.keys).options(**_DIALECT | options)
         if folders.is_mounted(rows.sparkSession, self.path):
             writer = writer.options(**_NO_CHECKSUM_FILES)
         if rerun:
@@ -118,7 +176,7 @@ class CsvFolder:
 
     def _blank_out(self, written: DataFrame, replacing: DataFrame | bool) -> None:
         spark, header_line = written.sparkSession, ",".join(self.header)
-        files = self._load(spark, spark.read.format("binaryFile"), _FILE_LISTING)
+        files = self.load(spark, spark.read.format("binaryFile"), _FILE_LISTING)
         stored = files.where(F.col("length") > len(header_line) + 1).select(*self.keys).distinct()
         if replacing is not True:
             stored = stored.join(replacing, replacing.columns, "left_semi")

@@ -34,6 +34,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, as libraries other than Spark need it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def is_mounted(spark: SparkSession, path: str) -> bool:
     """Whether the path lies on an ordinary disk or network mount, rather than in HDFS or an object store."""
     file_system, _ = _locate(spark, path)

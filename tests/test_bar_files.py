@@ -40,12 +40,37 @@ def test_failed_files_are_listed_and_the_others_cleaned(spark, odd_dir, csv_dir,
     assert_same_rows(bars.clean_bar_files(spark, "", out_dir, csv_dir), brute_force.cleaned_files(odd_dir))
     assert dict(stored(spark, f"{out_dir}/failed_files", "symbol", "reason")) == {
         "N25": "bad_date",
-        **dict.fromkeys(["a.b", "N21", "X_daily.csv"], "missing_column"),
+        **dict.fromkeys(["a.b", "N19", "N21", "X_daily.csv"], "missing_column"),
     }
     header, *lines = csv_lines(f"{out_dir}/clean/symbol=007")
     assert header == HEADER and len(lines) == 30 and lines == sorted(lines)
 
 
+def test_hidden_names_and_empty_files_count_in_a_folder_as_in_the_table(spark, tmp_path):
+    sound = "\r\n".join([HEADER, "", *(f"{day(n).date()},1,2,1,{n + 1},5" for n in range(21))])
+    texts = {"ABC": sound, ".DJI": sound, "_X": sound, "_X=1": sound, "EMPTY": "", ".EMPTY": "", "BLANK": "\n\n"}
+    folder = tmp_path / "a b%20"
+    folder.mkdir()
+    for symbol, text in texts.items():
+        (folder / f"{symbol}_daily.csv").write_bytes(text.encode())
+    data_dir = write_tables(
+        tmp_path / "tables",
+        bar_files=[(f"{symbol}_daily.csv", day(0), text) for symbol, text in texts.items()],
+        linear_models=[(symbol, 1.0, [0.0] * 14) for symbol in texts],
+    )
+
+    def outcomes(csv_dir, out_dir):
+        results = [job(spark, data_dir, csv_dir=csv_dir) for job in (bars.scan_bar_files, bars.bar_file_report)]
+        writing = {bars.clean_bar_files: "failed_files", scoring.score_bar_files: "unscored/linear_regression"}
+        results += [job(spark, data_dir, out_dir, csv_dir=csv_dir) for job in writing]
+        lists = [stored(spark, f"{out_dir}/{name}", "symbol", "reason") for name in writing.values()]
+        return [sorted(rows.collect()) for rows in results] + lists
+
+    from_folder = outcomes(str(folder), str(tmp_path / "first"))
+    assert from_folder == outcomes(None, str(tmp_path / "second"))
+    assert list(map(len, from_folder)) == [4 * 21, 7, 4 * 21, 4 * 2, 3, 3]
+
+
 def test_bar_file_report(spark, odd_dir):
     report = {row.symbol: row[1:] for row in bars.bar_file_report(spark, odd_dir).collect()}
     assert len(report) == len(table_rows(odd_dir, "bar_files"))
