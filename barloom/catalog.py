@@ -12,6 +12,7 @@ from barloom.plans import (
     datasets,
     evaluation,
     features,
+    files,
     forecasting,
     ingest,
     nightly,
@@ -66,6 +67,8 @@ _JOBS = (
     scoring.score_lstm,
     scoring.score_report,
     scoring.score_registered_models,
+    scoring.score_trained_models,
+    scoring.score_model_versions,
     scoring.score_bar_files,
     scoring.quotes_to_predictions,
     scoring.select_saved_model,
@@ -96,6 +99,8 @@ _JOBS = (
     training.forest_importances,
     training.train_lstm_pooled,
     training.train_and_select,
+    files.train_and_score_files,
+    files.score_files,
     forecasting.forecast_next_close,
     forecasting.forecast_next_close_pooled,
     forecasting.select_forecast_model,

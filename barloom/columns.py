@@ -1,5 +1,7 @@
 """Column names and labels that all jobs share."""
 
+from dataclasses import dataclass
+
 VALUES = ("open", "high", "low", "close", "volume")
 
 BAR_KEY = ("symbol", "ts")
@@ -39,9 +41,36 @@ def indicator_names(target: str = DEFAULT_TARGET, lags: int = DEFAULT_LAGS) -> t
     return ("ma5", "ma20", "rsi", *lag_names(target, lags), "volatility", "momentum")
 
 
-INDICATORS = indicator_names()
+@dataclass(frozen=True)
+class FeatureSet:
+    """What a model reads: the values but for ``target``, ``extras`` by their titles, and the target's indicators."""
+
+    target: str = DEFAULT_TARGET
+    lags: int = DEFAULT_LAGS
+    extras: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        if self.target not in VALUES:
+            raise ValueError(f"The target must be one of {', '.join(VALUES)}, not {self.target!r}")
+
+    @property
+    def extra_columns(self) -> tuple[str, ...]:
+        """Where rows hold the extras. Their titles could clash with any other name."""
+        return tuple(f"extra_{number}" for number in range(len(self.extras)))
 
-# Model inputs, in the order of saved weights, ranges and tree splits.
-FEATURES = ("open", "high", "low", "volume", *INDICATORS)
+    @property
+    def titles(self) -> dict[str, str]:
+        return dict(zip(self.extra_columns, self.extras))
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The model's inputs, in the order of saved weights, ranges and tree splits."""
+        values = (name for name in VALUES if name != self.target)
+        return (*values, *self.extra_columns, *indicator_names(self.target, self.lags))
+
+
+INDICATORS = indicator_names()
+DEFAULT_FEATURES = FeatureSet()
+FEATURES = DEFAULT_FEATURES.columns
 
 FEATURE_TABLE_COLUMNS = ("symbol", "pos", *BAR_ORDER, *INDICATORS)

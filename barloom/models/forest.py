@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Any
 
 import numpy as np
@@ -10,14 +11,18 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from barloom.columns import FEATURES
-from barloom.models import tasks
+from barloom.models import long_forests, tasks
 from barloom.models.kernels import trees
 from barloom.models.kernels.trees import Forest
 from barloom.models.settings import ForestSettings
 from barloom.models.tasks import as_numpy
 from barloom.operators.features import feature_vector
+from barloom.operators.frames import union_all
+from barloom.session import MAX_TASK_ROWS
 from barloom.sources.folders import scratch_path
 from barloom.sources.tables import SCHEMAS
 
@@ -26,6 +31,9 @@ _NODE_COLUMNS = Forest._fields[1:]
 # One record of the ``nodes`` column of ``forest_models``.
 _PACKED_NODE = np.dtype(list(zip(_NODE_COLUMNS, ("<i2", "<f8", "<i4", "<i4", "<f8"))))
 
+# A task grows as many of a series' trees as keep its rows times its trees within this.
+_ROW_TREES_PER_TASK = 200_000
+
 # Memory for the histograms that one task fills at a time.
 _HISTOGRAM_MEGABYTES = 32
 
@@ -71,12 +79,17 @@ def tree_table(spark: SparkSession, model: RandomForestRegressionModel) -> DataF
     )
 
 
-def _load(tree_rows: DataFrame) -> Forest:
-    table = tasks.collect_shared_model(tree_rows, F.size("node_value") * len(_NODE_COLUMNS)).sort_by("tree_id")
+def _from_trees(table: pa.Table | pa.RecordBatch) -> Forest:
+    """From one row per tree, with a list for each property of its nodes."""
     nodes_by_tree = zip(*(table[name] for name in _NODE_COLUMNS))
     return trees.join([Forest(np.zeros(1, int), *(part.values.to_numpy() for part in tree)) for tree in nodes_by_tree])
 
 
+def _load(tree_rows: DataFrame) -> Forest:
+    table = tasks.collect_shared_model(tree_rows, F.size("node_value") * len(_NODE_COLUMNS))
+    return _from_trees(table.sort_by("tree_id"))
+
+
 def shared_prediction(tree_rows: DataFrame) -> Column:
     """The prediction of a forest in the layout of ``forest_trees`` for a feature row."""
     forest = tree_rows.sparkSession.sparkContext.broadcast(tuple(_load(tree_rows)))
@@ -98,26 +111,60 @@ def _unpacked(model: pa.Table) -> Forest:
     return Forest(as_numpy(model["roots"])[0], *(nodes[name].copy() for name in _NODE_COLUMNS))
 
 
-def fit_per_symbol(rows: DataFrame, settings: ForestSettings) -> DataFrame:
-    """One forest per symbol with its feature importances, in the layout of ``forest_models``."""
+def _merged(chunks: pa.Table) -> dict[str, Any]:
+    """One forest from the trees that several tasks have grown."""
+    chunks = chunks.sort_by("first_tree")
+    parts = [_unpacked(chunks.slice(row, 1)) for row in range(len(chunks))]
+    n_splitting = np.array([np.count_nonzero(part.split_feature[part.roots] >= 0) for part in parts])
+    return _packed(trees.join(parts), n_splitting @ as_numpy(chunks["importances"]) / max(n_splitting.sum(), 1))
 
-    def fit_in_task(series: pa.Table) -> dict[str, Any]:
-        features = np.column_stack([as_numpy(series[name]) for name in FEATURES])
-        return _packed(*trees.grow(features, as_numpy(series["label"]), settings))
 
-    def fit_long_series(series: DataFrame) -> dict[str, Any]:
-        model = fit_on_cluster(series, settings)
-        return _packed(_load(tree_table(series.sparkSession, model)), model.featureImportances.toArray())
+def fit_per_symbol(rows: DataFrame, settings: ForestSettings, features: Sequence[str] = FEATURES) -> DataFrame:
+    """One forest per symbol with its feature importances, in the layout of ``forest_models``.
 
-    examples = rows.select("symbol", "pos", "n_rows", *FEATURES, "label")
-    return tasks.fit_each(examples, fit_in_task, fit_long_series, SCHEMAS["forest_models"])
-
-
-def predict_per_symbol(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Add ``predicted`` to the feature rows whose symbol has a forest in ``models``."""
-
-    def predict(model: pa.Table, features: np.ndarray) -> np.ndarray:
-        return trees.predict(_unpacked(model), features)
-
-    vectors = rows.withColumn("features", feature_vector()).drop(*FEATURES)
-    return tasks.predict_each(vectors, "features", models.select("symbol", "roots", "nodes"), predict, "predicted")
+    ``feature_no`` numbers a symbol's ``n_train`` rows from 1. The trees of a longer series are dealt out to several
+    tasks, and one that no task can hold is worked through in blocks. The forest is the same in all three cases.
+    """
+    limit, schema = MAX_TASK_ROWS.get(rows.sparkSession), SCHEMAS["forest_models"]
+
+    def grow(chunk: pa.Table) -> dict[str, Any]:
+        chunk, first = chunk.sort_by("feature_no"), chunk["first_tree"][0].as_py()
+        numbers = range(settings.n_trees)[first : first + chunk["per_task"][0].as_py()]
+        grown = trees.grow(as_numpy(chunk["features"]), as_numpy(chunk["label"]), settings, numbers)
+        return {"first_tree": first, **_packed(*grown)}
+
+    def in_tasks(series: DataFrame) -> DataFrame:
+        first_trees = F.sequence(F.lit(0), F.lit(settings.n_trees - 1), "per_task")
+        chunks = series.withColumn("first_tree", F.explode(first_trees))
+        return tasks.fit_each(chunks, ["n_train", "symbol", "first_tree"], grow, f"{schema}, first_tree bigint")
+
+    def merge(chunks: pa.Table) -> pa.Table:
+        return tasks.as_arrow([{"symbol": chunks["symbol"][0].as_py(), **_merged(chunks)}], arrow_schema)
+
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    per_task = F.expr(f"greatest({_ROW_TREES_PER_TASK} div n_train, 1)").alias("per_task")
+    vector = feature_vector(features).alias("features")
+    examples = rows.select("symbol", "feature_no", "n_train", per_task, vector, "label")
+    held, long_series = examples.where(F.col("n_train") <= limit), examples.where(F.col("n_train") > limit)
+    is_short = F.col("per_task") >= settings.n_trees
+    models = [
+        in_tasks(held.where(~is_short)).groupBy("symbol").applyInArrow(merge, schema),
+        in_tasks(held.where(is_short)).drop("first_tree"),
+    ]
+    if not long_series.isEmpty():
+        models.append(long_forests.fit(long_series, settings, limit, _packed))
+    return union_all(models)
+
+
+def predict_per_symbol(rows: DataFrame, models: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Add ``predicted`` to the feature rows whose symbol has a forest in ``models``, packed or as ``trees``."""
+    is_packed = "nodes" in models.columns
+
+    def predict(model: pa.Table, inputs: np.ndarray) -> np.ndarray:
+        if is_packed:
+            return trees.predict(_unpacked(model), inputs)
+        return trees.predict(_from_trees(pa.RecordBatch.from_struct_array(model["trees"][0].values)), inputs)
+
+    vectors = rows.withColumn("features", feature_vector(features)).drop(*features)
+    forests = models.select("symbol", *(("roots", "nodes") if is_packed else ("trees",)))
+    return tasks.predict_each(vectors, "features", forests, predict, "predicted")

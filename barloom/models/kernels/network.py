@@ -1,4 +1,4 @@
-"""The two-layer LSTM: prediction, gradients and one epoch of Adam.
+"""The two-layer LSTM: prediction, gradients and training by Adam.
 
 All weights lie in one vector, tensor after tensor in the order of :func:`tensor_shapes`. The columns
 of a layer are four blocks: input gate, forget gate, candidate and output gate.
@@ -6,6 +6,7 @@ of a layer are four blocks: input gate, forget gate, candidate and output gate.
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -166,9 +167,13 @@ class Trainer:
     def __init__(self, weights: np.ndarray, settings: NetworkSettings, *stream: int) -> None:
         self.weights, self.settings = weights.copy(), settings
         self.network = Network(self.weights, settings.units)
-        self._random = np.random.default_rng([settings.seed, 1, *stream])
-        self._slope, self._slope_sum, self._square_sum = np.zeros((3, len(weights)), weights.dtype)
-        self._steps = 0
+        self.sums = np.zeros((2, len(weights)), weights.dtype)
+        self._slope, (self._slope_sum, self._square_sum) = np.zeros_like(weights), self.sums
+        self.steps = 0
+        self.reseed(*stream)
+
+    def reseed(self, *stream: int) -> None:
+        self._random = np.random.default_rng([self.settings.seed, 1, *stream])
 
     def run(self, samples: np.ndarray, labels: np.ndarray) -> float:
         """Train once on every sample, in shuffled batches; return their summed squared error."""
@@ -188,9 +193,9 @@ class Trainer:
 
     def _descend(self) -> None:
         """One step, from decayed sums of the slopes and their squares; the slope's buffer is reused."""
-        self._steps += 1
-        slope_weight = (1 - _MEAN_DECAY) / (1 - _MEAN_DECAY**self._steps)
-        size_weight = math.sqrt((1 - _SQUARE_DECAY) / (1 - _SQUARE_DECAY**self._steps))
+        self.steps += 1
+        slope_weight = (1 - _MEAN_DECAY) / (1 - _MEAN_DECAY**self.steps)
+        size_weight = math.sqrt((1 - _SQUARE_DECAY) / (1 - _SQUARE_DECAY**self.steps))
         self._slope_sum *= _MEAN_DECAY
         self._slope_sum += self._slope
         self._square_sum *= _SQUARE_DECAY
@@ -221,3 +226,50 @@ class EarlyStopping:
     @property
     def finished(self) -> bool:
         return len(self.loss) >= min(self.settings.max_epochs, self.best_epoch + self.settings.patience)
+
+
+class Training:
+    """One network's whole training: a single chain of Adam steps, fed its samples block after block.
+
+    The samples come in the same order in every pass, those to train on first, and a block is a whole number of
+    runs of ``shuffled_batches``. Nothing depends on where the blocks end. A last pass measures the restored weights.
+    """
+
+    def __init__(self, n_features: int, n_samples: int, settings: NetworkSettings) -> None:
+        self.n_samples, self.settings = n_samples, settings
+        self.trainer, self.fit = Trainer(initial_weights(n_features, settings), settings), EarlyStopping(settings)
+        # The samples seen in this pass and their squared error: of those trained on, and of those held out.
+        self.seen, self.errors = np.zeros(2, int), np.zeros(2)
+
+    @property
+    def done(self) -> bool:
+        return bool(self.seen.sum() == self.n_samples)
+
+    def feed(self, steps: np.ndarray, labels: np.ndarray, held_out: np.ndarray) -> None:
+        length, finished = self.settings.batch_size * self.settings.shuffled_batches, self.fit.finished
+        measured = Network(self.fit.weights, self.settings.units) if finished else self.trainer.network
+        for start in range(0, len(labels), length):
+            stop = min(start + length, len(labels))
+            middle = stop - np.count_nonzero(held_out[start:stop])
+            if not finished:
+                self.trainer.reseed(len(self.fit.loss), self.seen.sum())
+                self.errors[0] += self.trainer.run(steps[start:middle], labels[start:middle])
+            self.errors[1] += measured.squared_error(steps[middle:stop], labels[middle:stop])
+            self.seen += middle - start, stop - middle
+        if self.done and not finished:
+            self.fit.record(self.trainer.weights, *(self.errors / self.seen).tolist())
+            self.seen[:], self.errors[:] = 0, 0
+
+    def state(self) -> bytes:
+        """All that another task needs to go on from here."""
+        trainer, fit, packed = self.trainer, self.fit, io.BytesIO()
+        weights = trainer.weights, trainer.weights if fit.weights is None else fit.weights, *trainer.sums
+        counts = trainer.steps, fit.best_epoch, *self.seen
+        np.savez(packed, weights=weights, counts=counts, errors=self.errors, curves=[fit.loss, fit.val_loss])
+        return packed.getvalue()
+
+    def resume(self, state: bytes) -> None:
+        trainer, fit, saved = self.trainer, self.fit, np.load(io.BytesIO(state))
+        trainer.weights[:], fit.weights, *trainer.sums[:] = saved["weights"]
+        trainer.steps, fit.best_epoch, *self.seen[:] = saved["counts"].tolist()
+        self.errors, (fit.loss, fit.val_loss) = saved["errors"], saved["curves"].tolist()

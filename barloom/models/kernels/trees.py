@@ -1,7 +1,12 @@
-"""Regression forests as flat arrays: exact growth for one series, and prediction."""
+"""Regression forests as flat arrays: exact growth for one series, and prediction.
+
+Every tree has its own seed, and labels are summed as whole numbers, which no order of adding can change.
+A tree is therefore the same whichever task grows it, and whether from all rows at once or from blocks.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -12,6 +17,9 @@ from barloom.models.settings import ForestSettings
 # Pairs of row and tree that are handled at once; few enough to stay in the processor's cache.
 _CHUNK = 12_000
 
+# A bootstrap sample is drawn in stripes of this many rows, so that a block can draw its own part.
+_STRIPE_ROWS = 4_096
+
 _LEFT, _RIGHT, _DONE = 0, 1, 2
 
 
@@ -36,39 +44,94 @@ def join(forests: Sequence[Forest]) -> Forest:
     return Forest(*map(np.concatenate, zip(*shifted)))
 
 
-def predict(forest: Forest, features: np.ndarray) -> np.ndarray:
-    """The mean answer of the trees for each row. A row goes left if it is at or below the threshold."""
+def leaves(forest: Forest, roots: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """The leaf that each row reaches from each root. A row goes left if it is at or below the threshold."""
     is_leaf = forest.split_feature < 0
     children = np.where(is_leaf, np.arange(len(is_leaf)), [forest.left_child, forest.right_child]).T.ravel()
     column = np.maximum(forest.split_feature, 0).astype(np.intp)
-    answers = np.empty(len(features))
-    rows_per_chunk = max(1, 2 * _CHUNK // len(forest.roots))
+    reached = np.empty((len(roots), len(features)), np.int32)
+    rows_per_chunk = max(1, 2 * _CHUNK // len(roots))
     for start in range(0, len(features), rows_per_chunk):
         chunk = np.ascontiguousarray(features[start : start + rows_per_chunk])
         row_starts = np.arange(len(chunk)) * chunk.shape[1]
-        nodes = np.repeat(forest.roots.astype(np.intp)[:, None], len(chunk), axis=1)
+        nodes = np.repeat(roots.astype(np.intp)[:, None], len(chunk), axis=1)
         while not is_leaf.take(nodes).all():
             goes_right = chunk.take(column.take(nodes) + row_starts) > forest.threshold.take(nodes)
             nodes = children.take(2 * nodes + goes_right)
-        answers[start : start + rows_per_chunk] = forest.node_value.take(nodes).cumsum(axis=0)[-1]
-    leaves = forest.node_value[is_leaf]
-    return np.clip(answers / len(forest.roots), leaves.min(), leaves.max())
+        reached[:, start : start + rows_per_chunk] = nodes
+    return reached
+
+
+def predict(forest: Forest, features: np.ndarray) -> np.ndarray:
+    """The mean answer of the trees for each row."""
+    answers = sum(forest.node_value.take(reached) for reached in leaves(forest, forest.roots, features))
+    possible = forest.node_value[forest.split_feature < 0]
+    return np.clip(answers / len(forest.roots), possible.min(), possible.max())
+
+
+def bootstrap(n_rows: int, tree_numbers: Sequence[int], seed: int, start: int, stop: int) -> np.ndarray:
+    """How often each tree, in drawing ``n_rows`` of as many rows, draws those from ``start`` up to ``stop``."""
+    sizes = np.diff(np.arange(0, n_rows, _STRIPE_ROWS), append=n_rows)
+    stripes = range(start // _STRIPE_ROWS, (stop - 1) // _STRIPE_ROWS + 1)
+    draws = np.empty((len(tree_numbers), stop - start), np.uint8)
+    for line, tree in zip(draws, tree_numbers):
+        shares = np.random.default_rng([seed, tree]).multinomial(n_rows, sizes / n_rows) if len(sizes) > 1 else sizes
+        counts = []
+        for stripe in stripes:
+            drawn = np.random.default_rng([seed, tree, 1 + stripe]).integers(sizes[stripe], size=shares[stripe])
+            counts.append(np.bincount(drawn, minlength=sizes[stripe]))
+        line[:] = np.concatenate(counts)[start % _STRIPE_ROWS :][: stop - start]
+    return draws
+
+
+def label_exponent(largest: float, n_rows: int) -> int:
+    """The finest power of two in whose units ``n_rows`` labels of at most this size can be summed."""
+    return math.frexp(largest)[1] + n_rows.bit_length() - 61
+
+
+def whole_labels(labels: np.ndarray, exponent: int) -> np.ndarray:
+    return np.rint(np.ldexp(labels, -exponent)).astype(np.int64)
+
 
+def node_means(sums: np.ndarray, weights: np.ndarray, exponent: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return np.clip(np.ldexp(sums / weights, exponent), low, high)
 
-def grow(features: np.ndarray, labels: np.ndarray, settings: ForestSettings) -> tuple[Forest, np.ndarray]:
-    """A forest, and each feature's share of the squared error that a tree's splits remove."""
+
+def cut_score(left_residual: np.ndarray, left_weight: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The squared error that a cut removes, per unit of its node's weight."""
+    score, left_weight = np.square(left_residual, dtype=float), left_weight.astype(float, copy=False)
+    score /= left_weight * (weight - left_weight)
+    return score
+
+
+def first_best(score: np.ndarray, starts: np.ndarray, sizes: np.ndarray, places: np.ndarray):
+    """Each node's highest score, and the first place that has it."""
+    best = np.maximum.reduceat(score, starts)
+    return best, np.minimum.reduceat(np.where(score == np.repeat(best, sizes), places, places[-1]), starts)
+
+
+def threshold_between(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+    middle = below / 2 + above / 2
+    return np.where(middle < above, middle, below)
+
+
+def importances(removed: np.ndarray) -> np.ndarray:
+    """Each feature's share of the squared error that a tree removes, averaged over the trees that split."""
+    shares = [tree / tree.sum() for tree in removed if tree.any()]
+    return np.mean(shares, axis=0) if shares else np.zeros(removed.shape[1])
+
+
+def grow(
+    features: np.ndarray, labels: np.ndarray, settings: ForestSettings, tree_numbers: Sequence[int] | None = None
+) -> tuple[Forest, np.ndarray]:
+    """A forest, or only some of its trees, with the :func:`importances`."""
     n_rows = len(labels)
-    random = np.random.default_rng(settings.seed)
+    draws = bootstrap(n_rows, tree_numbers or range(settings.n_trees), settings.seed, 0, n_rows)
     ranking = np.argsort(features.T, axis=1, kind="stable")
-    parts, removed = [], []
-    trees_per_chunk = max(1, _CHUNK // n_rows)
-    for first in range(0, settings.n_trees, trees_per_chunk):
-        n_trees = min(trees_per_chunk, settings.n_trees - first)
-        draws = random.multinomial(n_rows, np.full(n_rows, 1 / n_rows), size=n_trees)
-        part, part_removed = _grow_together(features, labels, ranking, draws, settings)
-        parts.append(part)
-        removed.extend(tree / tree.sum() for tree in part_removed if tree.any())
-    return join(parts), np.mean(removed, axis=0) if removed else np.zeros(features.shape[1])
+    at_once = max(1, _CHUNK // n_rows)
+    chunks = (draws[first : first + at_once] for first in range(0, len(draws), at_once))
+    parts, removed = zip(*(_grow_together(features, labels, ranking, chunk, settings) for chunk in chunks))
+    return join(parts), importances(np.concatenate(removed))
 
 
 def _grow_together(
@@ -81,29 +144,30 @@ def _grow_together(
     """
     n_trees, n_features = len(draws), features.shape[1]
     sample_tree, sample_row = np.nonzero(draws)
-    weight, label = draws[sample_tree, sample_row].astype(float), labels[sample_row]
+    weight, label = draws[sample_tree, sample_row].astype(np.int64), labels[sample_row]
+    exponent = label_exponent(np.abs(labels).max(), len(labels))
+    weighted = weight * whole_labels(label, exponent)
     values = np.ascontiguousarray(features[sample_row].T)
     sample_at = np.where(draws > 0, np.cumsum(draws > 0).reshape(draws.shape) - 1, -1)
     ordered = sample_at[:, ranking].transpose(1, 0, 2).ravel()
     ordered = ordered.compress(ordered >= 0).reshape(n_features, -1)
 
     members, sizes, tree = ordered[0], np.bincount(sample_tree), np.arange(n_trees)
-    side, residual = np.full(len(label), _LEFT, np.int8), np.empty(len(label))
+    side, residual = np.full(len(label), _LEFT, np.int8), np.empty(len(label), np.int64)
     levels, removed, n_nodes = [], np.zeros((n_trees, n_features)), 0
     while len(sizes):
         starts, held = np.cumsum(sizes) - sizes, label[members]
         low, high = np.minimum.reduceat(held, starts), np.maximum.reduceat(held, starts)
-        total = np.add.reduceat(weight[members], starts)
-        mean = np.clip(np.add.reduceat(weight[members] * held, starts) / total, low, high)
+        total, sums = np.add.reduceat(weight[members], starts), np.add.reduceat(weighted[members], starts)
         split_feature, left_child, right_child = np.full((3, len(sizes)), -1)
         threshold = np.zeros(len(sizes))
-        levels.append((split_feature, threshold, left_child, right_child, mean))
+        levels.append((split_feature, threshold, left_child, right_child, node_means(sums, total, exponent, low, high)))
         n_nodes += len(sizes)
         is_open = (sizes >= settings.min_rows_to_split) & (low < high)
         if len(levels) > settings.max_depth or not is_open.any():
             break
 
-        residual[members] = weight[members] * (held - np.repeat(mean, sizes))
+        residual[members] = weighted[members] - weight[members] * np.repeat(sums // total, sizes)
         side[members[np.repeat(~is_open, sizes)]] = _DONE
         sides = side.take(ordered).ravel()
         ordered = np.hstack([ordered.compress(sides == each).reshape(n_features, -1) for each in (_LEFT, _RIGHT)])
@@ -113,8 +177,7 @@ def _grow_together(
         found = gain > 0
         parents, chosen = np.flatnonzero(is_open)[found], feature[found]
         below, above = (values[chosen, ordered[chosen, cut[found] + step]] for step in (0, 1))
-        middle = below / 2 + above / 2
-        split_feature[parents], threshold[parents] = chosen, np.where(middle < above, middle, below)
+        split_feature[parents], threshold[parents] = chosen, threshold_between(below, above)
         left_child[parents], right_child[parents] = n_nodes + np.arange(2 * len(parents)).reshape(2, len(parents))
         np.add.at(removed, (tree[parents], chosen), gain[found])
 
@@ -140,13 +203,16 @@ def _best_cuts(
     starts, places = np.cumsum(sizes) - sizes, np.arange(ordered.shape[1])
     n_left = places + 1 - np.repeat(starts, sizes)
     allowed = np.minimum(n_left, np.repeat(sizes, sizes) - n_left) >= settings.min_rows_per_leaf
-    left_weight = weight.take(ordered).cumsum(axis=1) - np.repeat(np.cumsum(total) - total, sizes)
-    # Each node's residuals add up to zero, so their running sum restarts at every node by itself.
-    score = np.square(residual.take(ordered).cumsum(axis=1))
-    score /= left_weight * (np.where(allowed, np.repeat(total, sizes), np.inf) - left_weight)
+
+    def running_sums(per_sample: np.ndarray) -> np.ndarray:
+        # Taking off each node's total at the start of the next makes the sums restart there.
+        terms = per_sample.take(ordered)
+        terms[:, starts[1:]] -= np.add.reduceat(terms[0], starts)[:-1]
+        return terms.cumsum(axis=1, out=terms)
+
+    weights = np.where(allowed, np.repeat(total, sizes), np.inf)
+    score = cut_score(running_sums(residual), running_sums(weight), weights)
     ascending = values.take(ordered + np.arange(len(values))[:, None] * values.shape[1])
     score[:, :-1][ascending[:, 1:] == ascending[:, :-1]] = 0
-    best_at = score.max(axis=0)
-    best = np.maximum.reduceat(best_at, starts)
-    cut = np.minimum.reduceat(np.where(best_at == np.repeat(best, sizes), places, places[-1]), starts)
+    best, cut = first_best(score.max(axis=0), starts, sizes, places)
     return score[:, cut].argmax(axis=0), cut, best * total

@@ -5,7 +5,8 @@ Each partition boils its rows down to one small factor per group, and only those
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -16,14 +17,17 @@ from pyspark.sql.types import StructType
 from barloom.columns import FEATURES
 from barloom.models.kernels import least_squares
 from barloom.models.kernels.least_squares import Summary
+from barloom.session import parallelism
 
 # Stands in for the symbol of a model that was fitted over all symbols.
 POOLED = "*"
 
+_SUMMARY = "origin array<double>, factor array<double>"
 
-def prediction() -> Column:
+
+def prediction(features: Sequence[str] = FEATURES) -> Column:
     """The prediction for a feature row that has a model's ``intercept`` and ``weights`` beside it."""
-    return F.expr(" + ".join(["intercept", *(f"weights[{index}] * {name}" for index, name in enumerate(FEATURES))]))
+    return F.expr(" + ".join(["intercept", *(f"weights[{index}] * {name}" for index, name in enumerate(features))]))
 
 
 def _merge_by_key(summaries: Iterable[tuple[tuple, Summary]]) -> dict[tuple, Summary]:
@@ -37,9 +41,9 @@ def _keyed_schema(rows: DataFrame, keys: Sequence[str], values: str) -> StructTy
     return StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(values)])
 
 
-def summarise(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def summarise(rows: DataFrame, keys: Sequence[str], features: Sequence[str] = FEATURES) -> DataFrame:
     """Summaries of each group's rows, at most one per partition. Any set of them can be solved."""
-    keys, numbers = list(keys), [*FEATURES, "label"]
+    keys, numbers = list(keys), [*features, "label"]
 
     def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, Summary]]:
         for batch in batches:
@@ -51,34 +55,45 @@ def summarise(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         if merged := _merge_by_key(of_batches(batches)):
             yield pd.DataFrame([(*key, origin, factor.ravel()) for key, (origin, factor) in merged.items()])
 
-    schema = _keyed_schema(rows, keys, "origin array<double>, factor array<double>")
+    schema = _keyed_schema(rows, keys, _SUMMARY)
     return rows.select(*keys, *numbers).mapInPandas(summarise_partition, schema)
 
 
-def solve(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``intercept`` and ``weights`` of each group. Summaries are merged as they stream by."""
+def _merge(summaries: DataFrame, keys: Sequence[str], finish: Callable[[Summary], tuple], columns: str) -> DataFrame:
+    """Merge each group's summaries as they stream by, and turn the result into ``columns``."""
 
     def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, Summary]]:
         for batch in batches:
             for *key, origin, factor in batch.itertuples(index=False):
                 yield tuple(key), Summary(np.asarray(origin), np.reshape(factor, (-1, len(origin) + 1)))
 
-    def solve_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def merge_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if merged := _merge_by_key(of_batches(batches)):
-            yield pd.DataFrame([(*key, *least_squares.solve(summary)) for key, summary in merged.items()])
+            yield pd.DataFrame([(*key, *finish(summary)) for key, summary in merged.items()])
+
+    schema = _keyed_schema(summaries, keys, columns)
+    return summaries.select(*keys, "origin", "factor").repartition(*keys).mapInPandas(merge_partition, schema)
 
-    schema = _keyed_schema(summaries, keys, "intercept double, weights array<double>")
-    return summaries.select(*keys, "origin", "factor").repartition(*keys).mapInPandas(solve_partition, schema)
+
+def solve(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``intercept`` and ``weights`` of each group."""
+    return _merge(summaries, keys, least_squares.solve, "intercept double, weights array<double>")
 
 
-def fit_per_symbol(rows: DataFrame) -> DataFrame:
+def fit_per_symbol(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """One model per symbol, in the layout of ``linear_models``."""
-    return solve(summarise(rows, ["symbol"]), ["symbol"])
+    return solve(summarise(rows, ["symbol"], features), ["symbol"])
 
 
 def fit_pooled(rows: DataFrame) -> DataFrame:
-    """One model for all rows, filed under the symbol :data:`POOLED`."""
-    return fit_per_symbol(rows.withColumn("symbol", F.lit(POOLED)))
+    """One model for all rows, filed under the symbol :data:`POOLED`.
+
+    The partitions' summaries are merged in two levels, so that no task receives them all.
+    """
+    bundle = F.pmod(F.xxhash64("origin"), math.isqrt(parallelism(rows.sparkSession)))
+    summaries = summarise(rows.withColumn("symbol", F.lit(POOLED)), ["symbol"]).withColumn("bundle", bundle)
+    bundles = _merge(summaries, ["symbol", "bundle"], lambda each: (each.origin, each.factor.ravel()), _SUMMARY)
+    return solve(bundles, ["symbol"])
 
 
 def with_pooled_model(rows: DataFrame, model: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ decides when training stops and which epoch's weights are kept.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from typing import Any, NamedTuple
@@ -15,18 +16,26 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from barloom.columns import FEATURES, LOOKBACK
 from barloom.models import tasks
 from barloom.models.kernels import network
-from barloom.models.kernels.network import EarlyStopping, Network, Trainer
+from barloom.models.kernels.network import EarlyStopping, Network, Trainer, Training
 from barloom.models.settings import NetworkSettings
 from barloom.models.tasks import as_numpy
-from barloom.sources.tables import SCHEMAS
+from barloom.operators.series import per_series
+from barloom.session import MAX_TASK_ROWS
+from barloom.sources.folders import materialize
+from barloom.sources.tables import LSTM_TENSORS, SCHEMAS
 
 # One number in the ``weights`` column of ``lstm_models``.
 _PACKED_WEIGHT = np.dtype("<f4")
 
+# A sample's lot is a hash of its position, and no two positions have the same.
+_FEEDING_ORDER = ("held_out", "lot")
+
 
 def _arrays(samples: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The inputs and labels to train on, then those that are held out."""
@@ -48,14 +57,55 @@ def _model(fit: EarlyStopping, n_train: int, n_held_out: int, restored_val_loss:
     }
 
 
+def _block(samples: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Some of a symbol's samples, as :class:`Training` is fed them."""
+    samples = samples.sort_by([(name, "ascending") for name in _FEEDING_ORDER])
+    steps, labels = (as_numpy(samples[name]).astype(np.float32) for name in ("steps", "label_scaled"))
+    return steps, labels, as_numpy(samples["held_out"])
+
+
+def _trained(training: Training) -> dict[str, Any]:
+    return _model(training.fit, *training.seen, training.errors[1] / training.seen[1])
+
+
 def _fit_in_task(samples: pa.Table, settings: NetworkSettings) -> dict[str, Any]:
-    steps, labels, held_steps, held_labels = _arrays(samples)
-    trainer, fit = Trainer(network.initial_weights(len(FEATURES), settings), settings), EarlyStopping(settings)
-    while not fit.finished:
-        loss = trainer.run(steps, labels) / len(labels)
-        fit.record(trainer.weights, loss, trainer.network.squared_error(held_steps, held_labels) / len(held_labels))
-    restored_error = Network(fit.weights, settings.units).squared_error(held_steps, held_labels)
-    return _model(fit, len(labels), len(held_labels), restored_error / len(held_labels))
+    steps, labels, held_out = _block(samples)
+    training = Training(steps.shape[2], len(labels), settings)
+    while not training.done:
+        training.feed(steps, labels, held_out)
+    return _trained(training)
+
+
+def _fit_in_blocks(samples: DataFrame, settings: NetworkSettings, max_rows: int) -> DataFrame:
+    """The networks of series that no task can hold, trained side by side.
+
+    Each job feeds every unfinished training its next block and saves their states, so a lost executor costs one
+    block. The steps of one series follow each other, as Adam demands, however large the cluster is.
+    """
+    run = settings.batch_size * settings.shuffled_batches
+    block_rows = max(1, max_rows // run) * run
+    placed = per_series(samples, lambda rows, series: series.number(rows, _FEEDING_ORDER, "place"))
+    placed = placed.withColumn("block", F.expr(f"(place - 1) div {block_rows}"))
+    blocks = materialize(placed.repartitionByRange("block", "symbol").sortWithinPartitions("block"))
+    sizes = F.count("*").alias("n_samples"), F.max(F.size(F.col("steps")[0])).alias("n_features")
+    row_type = StructType.fromDDL(f"{SCHEMAS['lstm_models']}, n_samples bigint, n_features int, state binary")
+    trainings, schema = materialize(blocks.groupBy("symbol").agg(*sizes).to(row_type)), to_arrow_schema(row_type)
+
+    def advance(block: pa.Table, so_far: pa.Table) -> pa.Table:
+        (row,) = so_far.to_pylist()
+        if len(block) and row["weights"] is None:
+            training = Training(row["n_features"], row["n_samples"], settings)
+            if row["state"]:
+                training.resume(row["state"])
+            training.feed(*_block(block))
+            row |= _trained(training) | {"state": None} if training.done else {"state": training.state()}
+        return pa.Table.from_pylist([row], schema)
+
+    while longest := trainings.where("weights is null").agg(F.max("n_samples")).first()[0]:
+        for number in range(math.ceil(longest / block_rows)):
+            fed = blocks.where(F.col("block") == number).groupBy("symbol").cogroup(trainings.groupBy("symbol"))
+            trainings = materialize(fed.applyInArrow(advance, row_type))
+    return trainings.drop("n_samples", "n_features", "state")
 
 
 class _Pass(NamedTuple):
@@ -158,18 +208,28 @@ def shared_prediction(tensors: DataFrame) -> Column:
 
 
 def fit_per_symbol(samples: DataFrame, settings: NetworkSettings) -> DataFrame:
-    """One network per symbol with its loss curves, in the layout of ``lstm_models``."""
-    examples = samples.select("symbol", "pos", "n_rows", "steps", "label_scaled", "held_out")
-    fits = partial(_fit_in_task, settings=settings), partial(fit_on_cluster, settings=settings)
-    return tasks.fit_each(examples, *fits, SCHEMAS["lstm_models"])
+    """One network per symbol with its loss curves, in the layout of ``lstm_models``.
+
+    The network is the same whether its series is held by one task or fed to many, block by block.
+    """
+    limit = MAX_TASK_ROWS.get(samples.sparkSession)
+    examples = samples.select("symbol", "n_rows", "steps", "label_scaled", "held_out", F.xxhash64("pos").alias("lot"))
+    held, long_series = examples.where(F.col("n_rows") <= limit), examples.where(F.col("n_rows") > limit)
+    fit = partial(_fit_in_task, settings=settings)
+    models = tasks.fit_each(held, ["n_rows", "symbol"], fit, SCHEMAS["lstm_models"])
+    return models if long_series.isEmpty() else models.unionByName(_fit_in_blocks(long_series, settings, limit))
 
 
 def predict_per_symbol(samples: DataFrame, models: DataFrame) -> DataFrame:
-    """Add ``predicted_scaled`` to the samples whose symbol has a network in ``models``."""
+    """Add ``predicted_scaled`` to the samples whose symbol has a network in ``models``, packed or by tensor."""
+    is_packed = "weights" in models.columns
 
     def predict(model: pa.Table, steps: np.ndarray) -> np.ndarray:
-        weights = np.frombuffer(model["weights"][0].as_buffer(), _PACKED_WEIGHT)
+        saved = model["weights"][0]
+        weights = np.frombuffer(saved.as_buffer(), _PACKED_WEIGHT) if is_packed else saved.values.to_numpy()
         return Network(weights.astype(float), model["units"][0].as_py()).predict(steps)
 
+    if not is_packed:
+        models = models.withColumns({"units": F.size("dense_kernel"), "weights": F.concat(*LSTM_TENSORS)})
     networks = models.select("symbol", "units", "weights")
     return tasks.predict_each(samples, "steps", networks, predict, "predicted_scaled")

@@ -31,7 +31,10 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """Two LSTM layers with dropout and a linear output, trained by Adam with early stopping."""
+    """Two LSTM layers with dropout and a linear output, trained by Adam with early stopping.
+
+    A symbol's samples are shuffled once, and in each epoch again within runs of ``shuffled_batches`` batches.
+    """
 
     units: int = 50
     dropout: float = 0.2
@@ -39,6 +42,7 @@ class NetworkSettings:
     batch_size: int = 32
     max_epochs: int = 50
     patience: int = 10
+    shuffled_batches: int = 32
     seed: int = 42
 
     def parameters(self) -> dict[str, str]:

@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
-from itertools import islice
 from typing import Any
 
 import numpy as np
@@ -16,15 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from barloom.session import MAX_TASK_ROWS, concurrently, parallelism
-from barloom.sources.folders import exists, scratch_path, write_parquet
+from barloom.session import MAX_TASK_ROWS, parallelism
 
 # Fits differ widely in cost, so each core gets several smaller tasks instead of one large one.
 _FIT_TASKS_PER_CORE = 4
 
-# Long series that are fitted at the same time, since one alone may not fill a cluster.
-_LONG_SERIES_AT_ONCE = 4
-
 # The rows for which one shard is enough, and the most that a shard may hold, since it is cached.
 _SINGLE_SHARD_ROWS = 4_000
 _MAX_SHARD_ROWS = 1_000_000
@@ -77,44 +70,25 @@ def shard_count(n_rows: int) -> int:
 
 
 def fit_each(
-    rows: DataFrame,
-    fit_in_task: Callable[[pa.Table], Mapping[str, Any]],
-    fit_on_cluster: Callable[[DataFrame], Mapping[str, Any]],
-    schema: str,
+    rows: DataFrame, keys: Sequence[str], fit: Callable[[pa.Table], Mapping[str, Any]], schema: str
 ) -> DataFrame:
-    """One model row per symbol, from rows that carry ``pos`` and the ``n_rows`` of their series.
+    """One model row for each group of ``keys``, which must fit in a task.
 
-    Series that fit in a task are fitted side by side, longest first. Each longer one is fitted by
-    the whole cluster. Which way a series goes depends on its own length alone.
+    The first key tells the size of a group, so that the largest are started first.
     """
     spark = rows.sparkSession
     model_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(model_type)
 
     def fit_group(group: pa.Table) -> pa.Table:
-        return as_arrow([{"symbol": group["symbol"][0].as_py(), **fit_in_task(group.sort_by("pos"))}], arrow_schema)
-
-    def fit_long_series(symbol: str, path: str) -> None:
-        model = {"symbol": symbol, **fit_on_cluster(rows.where(F.col("symbol") == symbol))}
-        write_parquet(model_rows(spark, [model], schema), f"{path}/{uuid.uuid4().hex}")
+        return as_arrow([{"symbol": group["symbol"][0].as_py(), **fit(group)}], arrow_schema)
 
-    fits_in_task = F.col("n_rows") <= MAX_TASK_ROWS.get(spark)
     n_tasks = max(_FIT_TASKS_PER_CORE * spark.sparkContext.defaultParallelism, parallelism(spark))
-    models = (
-        rows.where(fits_in_task)
-        .repartitionByRange(n_tasks, F.desc("n_rows"), "symbol")
-        .groupBy("n_rows", "symbol")
-        .applyInArrow(fit_group, model_type)
-    )
-    long_series, path = rows.where(~fits_in_task).select("symbol").distinct().toLocalIterator(), scratch_path(spark)
-    while wave := list(islice(long_series, _LONG_SERIES_AT_ONCE)):
-        concurrently(spark, *(partial(fit_long_series, row.symbol, path) for row in wave))
-    if not exists(spark, path):
-        return models
-    return models.unionByName(spark.read.schema(model_type).parquet(path, recursiveFileLookup=True))
+    dealt = rows.repartitionByRange(n_tasks, F.desc(keys[0]), *keys[1:])
+    return dealt.groupBy(*keys).applyInArrow(fit_group, model_type)
 
 
-def _model_per_block(models: DataFrame, blocks: DataFrame) -> DataFrame:
+def copy_per_block(models: DataFrame, blocks: DataFrame) -> DataFrame:
     """A copy of each symbol's model for every block ``_part`` up to its last."""
     extents = blocks.groupBy("symbol").agg(F.max("_part").alias("_last"))
     first_of_each_run = F.explode(F.sequence(F.lit(0), "_last", F.lit(_MODEL_COPIES)))
@@ -140,6 +114,6 @@ def predict_each(
 
     return (
         blocks.groupBy("symbol", "_part")
-        .cogroup(_model_per_block(models, blocks).groupBy("symbol", "_part"))
+        .cogroup(copy_per_block(models, blocks).groupBy("symbol", "_part"))
         .applyInArrow(predict_block, StructType([*kept, StructField(output, DoubleType())]))
     )

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from barloom.columns import FEATURES, LOOKBACK, TEST, TRAIN
+from barloom.columns import DEFAULT_FEATURES, FEATURES, LOOKBACK, TEST, TRAIN, FeatureSet
 from barloom.functions import scaling
-from barloom.operators.features import feature_rows, feature_rows_with_next_close, feature_vector
+from barloom.operators.features import feature_rows_with_next_close, feature_vector, rows_with
 from barloom.operators.series import Series, SeriesLayout, Step
 from barloom.sources.folders import materialize
 
 # What a table of scalers has ranges for. That of the close is fitted on the label.
 SCALED_COLUMNS = (*FEATURES, "close")
 
+# The train rows that a series needs for a model of which more is asked than to reproduce its features.
+MIN_TRAIN_ROWS = 30
+
 # A fitted range narrower than this is floating-point noise around a constant.
 _NEGLIGIBLE_RANGE = 1e-9
 
@@ -36,12 +40,17 @@ def split(rows: DataFrame, series: Series) -> DataFrame:
     return numbered.withColumn("split", F.when(F.col("feature_no") <= train_size("n_rows"), TRAIN).otherwise(TEST))
 
 
-def same_close_rows(bars: DataFrame, series: Series) -> DataFrame:
-    """Step: split feature rows whose ``label`` is their own close.
+def same_row_labels(features: FeatureSet) -> Step:
+    """A step that gives split feature rows whose ``label`` is their own target.
 
-    ``ma5`` and four lags determine that close, so errors on this label are not forecast accuracy.
+    ``ma5`` and four lags determine that value, so errors on this label are not forecast accuracy.
     """
-    return split(feature_rows(bars, series), series).withColumn("label", F.col("close"))
+    return lambda bars, series: split(rows_with(features)(bars, series), series).withColumn(
+        "label", F.col(features.target)
+    )
+
+
+same_close_rows = same_row_labels(DEFAULT_FEATURES)
 
 
 def next_close_rows(bars: DataFrame, series: Series) -> DataFrame:
@@ -70,32 +79,32 @@ class TrainingSet:
         return self.rows.where(F.col("split") == TRAIN)
 
 
-def _extremes() -> dict[str, Column]:
-    return {f"_{end}_{name}": F.expr(f"{end}({name})") for name in (*FEATURES, "label") for end in ("min", "max")}
+def _extremes(features: Sequence[str]) -> dict[str, Column]:
+    return {f"_{end}_{name}": F.expr(f"{end}({name})") for name in (*features, "label") for end in ("min", "max")}
 
 
-def _as_scalers(extremes: DataFrame) -> DataFrame:
+def _as_scalers(extremes: DataFrame, features: Sequence[str]) -> DataFrame:
     def high(name: str) -> str:
         return f"if(_max_{name} - _min_{name} < {_NEGLIGIBLE_RANGE}, _min_{name}, _max_{name})"
 
     return extremes.selectExpr(
         *(name for name in extremes.columns if not name.startswith(("_min_", "_max_"))),
-        f"array({', '.join(f'_min_{name}' for name in FEATURES)}) as feature_min",
-        f"array({', '.join(map(high, FEATURES))}) as feature_max",
+        f"array({', '.join(f'_min_{name}' for name in features)}) as feature_min",
+        f"array({', '.join(map(high, features))}) as feature_max",
         "_min_label as target_min",
         f"{high('label')} as target_max",
     )
 
 
-def fit_scalers(rows: DataFrame) -> DataFrame:
+def fit_scalers(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The ranges of the features and of ``label`` in the layout of ``saved_scalers``, from ``n_fitted`` rows."""
-    extremes = [extreme.alias(name) for name, extreme in _extremes().items()]
-    return _as_scalers(rows.groupBy("symbol").agg(F.count("*").alias("n_fitted"), *extremes))
+    extremes = [extreme.alias(name) for name, extreme in _extremes(features).items()]
+    return _as_scalers(rows.groupBy("symbol").agg(F.count("*").alias("n_fitted"), *extremes), features)
 
 
-def with_fitted_scalers(rows: DataFrame, series: Series) -> DataFrame:
+def with_fitted_scalers(rows: DataFrame, series: Series, features: Sequence[str] = FEATURES) -> DataFrame:
     """Step: put the ranges of :func:`fit_scalers` beside each row."""
-    return _as_scalers(series.with_totals(rows, _extremes()))
+    return _as_scalers(series.with_totals(rows, _extremes(features)), features)
 
 
 def listed_ranges() -> Column:
@@ -105,10 +114,10 @@ def listed_ranges() -> Column:
     return F.arrays_zip(names.alias("column_name"), lows.alias("min_value"), highs.alias("max_value"))
 
 
-def scaled_features() -> Column:
+def scaled_features(features: Sequence[str] = FEATURES) -> Column:
     """The list of a row's features, scaled by the scalers beside it."""
     lows, highs = F.col("feature_min"), F.col("feature_max")
-    return F.transform(feature_vector(), lambda value, index: scaling.scale(value, lows[index], highs[index]))
+    return F.transform(feature_vector(features), lambda value, index: scaling.scale(value, lows[index], highs[index]))
 
 
 def target_range() -> Column:
@@ -126,7 +135,9 @@ def in_price_units(scaled: str) -> Column:
     return scaling.unscale(F.col(scaled), F.col("target_min"), F.col("target_max"))
 
 
-def sequences(rows: DataFrame, series: Series, gap: int = 1, within_split: bool = False) -> DataFrame:
+def sequences(
+    rows: DataFrame, series: Series, gap: int = 1, within_split: bool = False, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Step: give rows with scalers ``steps``, a block of scaled feature rows, oldest first.
 
     The block ends ``gap`` rows before the row itself, and ``step_positions`` names its bars. Rows
@@ -143,13 +154,13 @@ def sequences(rows: DataFrame, series: Series, gap: int = 1, within_split: bool
 
     if "feature_no" not in rows.columns:
         rows = series.renumber(rows, "pos", "feature_no")
-    scaled = rows.withColumn("_scaled", scaled_features()).drop(*FEATURES, "feature_min", "feature_max")
+    scaled = rows.withColumn("_scaled", scaled_features(features)).drop(*features, "feature_min", "feature_max")
     blocks = series.rolling(scaled, ["pos"], compute, distances[0], position="feature_no").drop("_scaled")
     rows_before = F.when(F.col("split") == TEST, train_size("n_rows")).otherwise(0) if within_split else 0
     return blocks.where(F.col("feature_no") - distances[0] > rows_before)
 
 
-def training_sequences(rows: DataFrame, series: Series) -> DataFrame:
+def training_sequences(rows: DataFrame, series: Series, features: Sequence[str] = FEATURES) -> DataFrame:
     """Step: the samples of a same-close network, scaled over the whole series, with ``label_scaled``."""
-    samples = sequences(with_fitted_scalers(rows, series), series, within_split=True)
+    samples = sequences(with_fitted_scalers(rows, series, features), series, within_split=True, features=features)
     return samples.withColumn("label_scaled", scaled_target("label"))

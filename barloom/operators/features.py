@@ -8,18 +8,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from barloom.columns import BAR_ORDER, DEFAULT_LAGS, DEFAULT_TARGET, FEATURES, VALUES, lag_names
+from barloom.columns import BAR_ORDER, DEFAULT_LAGS, DEFAULT_TARGET, FEATURES, VALUES, FeatureSet, lag_names
 from barloom.functions import indicators
 from barloom.functions.values import finite
-from barloom.operators.series import Series
+from barloom.operators.series import Series, Step
 
 # Earlier bars that a feature row depends on; a clean series loses this many rows to warm-up.
 WARM_UP_ROWS = indicators.LONG_AVERAGE_ROWS - 1
 
 
-def feature_vector() -> Column:
+def feature_vector(features: Sequence[str] = FEATURES) -> Column:
     """A row's features as one list, in the order of saved models."""
-    return F.expr(f"array({', '.join(FEATURES)})")
+    return F.expr(f"array({', '.join(features)})")
 
 
 def feature_columns(vector: str) -> list[Column]:
@@ -123,8 +123,6 @@ def all_rows(
     lags: int = DEFAULT_LAGS,
 ) -> DataFrame:
     """Step: every bar with its position ``pos`` and its indicators, which may be null."""
-    if target not in VALUES:
-        raise ValueError(f"The target must be one of {', '.join(VALUES)}, not {target!r}")
     compute = partial(add_indicators, target=target, lags=lags)
     return series.rolling(finite_bars(bars), order, compute, max(WARM_UP_ROWS, lags))
 
@@ -140,6 +138,31 @@ def feature_rows(
     return all_rows(bars, series, order, target, lags).where(is_complete(target, lags))
 
 
+def with_finite_extras(bars: DataFrame, features: FeatureSet) -> DataFrame:
+    """Like :func:`finite_bars`, for the extra columns. Bars that do not have them are refused."""
+    if not set(features.extra_columns) <= set(bars.columns):
+        raise ValueError(f"The models need columns that the bars lack: {', '.join(features.extras)}")
+    return bars.withColumns({name: finite(name) for name in features.extra_columns})
+
+
+def without_unused_extras(bars: DataFrame, features: FeatureSet) -> DataFrame:
+    """Set to 0 the extra columns that a row's ``extras`` do not list. No model learns from a constant."""
+    titled = zip(features.extras, features.extra_columns)
+    used = {name: F.when(F.array_contains("extras", title), F.col(name)).otherwise(0.0) for title, name in titled}
+    return bars.withColumns(used).drop("extras")
+
+
+def rows_with(features: FeatureSet) -> Step:
+    """The step :func:`feature_rows` for any set of features. Extra columns break the remaining ties."""
+
+    def step(bars: DataFrame, series: Series) -> DataFrame:
+        order = (*BAR_ORDER, *features.extra_columns)
+        rows = feature_rows(with_finite_extras(bars, features), series, order, features.target, features.lags)
+        return rows.dropna(subset=list(features.extra_columns)) if features.extras else rows
+
+    return step
+
+
 def feature_rows_with_next_close(bars: DataFrame, series: Series) -> DataFrame:
     """Step: :func:`feature_rows` with ``next_close``, the close of the following bar or null."""
 

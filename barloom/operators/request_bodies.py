@@ -11,14 +11,15 @@ A body is ``{"data": D}``, where D has one of three shapes::
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.columns import BAR_HEADER, DATE_HEADER, VALUES
+from barloom.columns import BAR_HEADER, DATE_HEADER, VALUES, FeatureSet
 from barloom.functions.json_text import bind, is_json, is_json_object, member, values_at
-from barloom.functions.values import all_of, computed_once, parse_date
+from barloom.functions.values import all_of, computed_once, parse_date, parse_time
+from barloom.models.cards import SAME_CLOSE, ModelCard
 
 DATA_MEMBER = "data"
 
@@ -27,83 +28,97 @@ NO_DATA = "no_data"
 BAD_DATA = "bad_data"
 
 
-def _columns_of(container: str) -> str:
-    """A struct type with one field per bar column; ``container`` wraps the type of its cells."""
-    cell_types = {DATE_HEADER: "string", **dict.fromkeys(VALUES, "double")}
-    return f"struct<{','.join(f'{name}:{container.format(kind)}' for name, kind in cell_types.items())}>"
+def _data(body: Column, shape: str, container: str, features: FeatureSet) -> Column:
+    """The data if it fits a shape. That wraps a struct of one field per column, and ``container`` wraps its cells."""
 
+    def with_extras(names: Sequence[str]) -> str:
+        kinds = {DATE_HEADER: "string", **dict.fromkeys((*VALUES, *names), "double")}
+        fields = (f"`{name.replace('`', '``')}`:{container.format(kind)}" for name, kind in kinds.items())
+        return shape.format(f"struct<{','.join(fields)}>")
 
-def _frame(names: Column, index: Column, cells: Callable[[str], Column]) -> Column:
+    return member(body, DATA_MEMBER, with_extras(features.extras)).cast(with_extras(features.extra_columns))
+
+
+def _frame(names: Column, index: Column, cells: Callable[[str], Column], features: FeatureSet) -> Column:
     """The form that all shapes share: the column names sent, the row keys and a list per column."""
-    return F.struct(names.alias("names"), index.alias("index"), *(cells(name).alias(name) for name in BAR_HEADER))
+    lists = (cells(name).alias(name) for name in (*BAR_HEADER, *features.extra_columns))
+    return F.struct(names.alias("names"), index.alias("index"), *lists)
 
 
 def _positions(items: Column) -> Column:
     return F.transform(items, lambda _, place: place.cast("string"))
 
 
-def _from_records(body: Column) -> Column:
+def _from_records(body: Column, features: FeatureSet) -> Column:
     untyped = member(body, DATA_MEMBER, "array<map<string,string>>")
     names = F.flatten(F.transform(untyped, lambda record: F.map_keys(record)))
 
     def frame(records: Column) -> Column:
-        return F.when(records.isNotNull(), _frame(names, _positions(records), lambda name: records[name]))
+        return F.when(records.isNotNull(), _frame(names, _positions(records), lambda name: records[name], features))
 
-    return bind(member(body, DATA_MEMBER, f"array<{_columns_of('{}')}>"), frame)
+    return bind(_data(body, "array<{}>", "{}", features), frame)
 
 
-def _from_column_lists(body: Column) -> Column:
+def _from_column_lists(body: Column, features: FeatureSet) -> Column:
     names = F.map_keys(member(body, DATA_MEMBER, "map<string,string>"))
 
     def frame(lists: Column) -> Column:
-        return F.when(lists.isNotNull(), _frame(names, _positions(lists["close"]), lambda name: lists[name]))
+        return F.when(lists.isNotNull(), _frame(names, _positions(lists["close"]), lambda name: lists[name], features))
 
-    return bind(member(body, DATA_MEMBER, _columns_of("array<{}>")), frame)
+    return bind(_data(body, "{}", "array<{}>", features), frame)
 
 
-def _from_keyed_columns(body: Column) -> Column:
+def _from_keyed_columns(body: Column, features: FeatureSet) -> Column:
     def frame(columns: Column, untyped: Column) -> Column:
         keys = F.flatten(F.transform(F.map_values(untyped), lambda column: F.map_keys(column)))
         return bind(
             F.array_distinct(keys),
-            lambda index: _frame(F.map_keys(untyped), index, lambda name: values_at(columns[name], index)),
+            lambda index: _frame(F.map_keys(untyped), index, lambda name: values_at(columns[name], index), features),
         )
 
     def frame_if_typed(columns: Column) -> Column:
         untyped = member(body, DATA_MEMBER, "map<string,map<string,string>>")
         return F.when(columns.isNotNull(), bind(untyped, lambda parsed: frame(columns, parsed)))
 
-    return bind(member(body, DATA_MEMBER, _columns_of("map<string,{}>")), frame_if_typed)
+    return bind(_data(body, "{}", "map<string,{}>", features), frame_if_typed)
 
 
-def _bars(frame: Column) -> Column:
-    """The rows of a frame; null unless it has rows, just the bar columns and only real dates."""
+def _bars(frame: Column, card: ModelCard) -> Column:
+    """The rows of a frame; null unless it has rows, only real dates, and just the columns that the model knows."""
+    numbers, extras = (*VALUES, *card.features.extra_columns), card.features.extras
     n_rows = F.array_size(frame["index"])
     has_date = F.array_contains(frame["names"], DATE_HEADER)
     labels = F.when(has_date, frame[DATE_HEADER]).otherwise(frame["index"])
-    value_names = F.array_sort(F.array_except(frame["names"], F.array(F.lit(DATE_HEADER))))
-    readable = all_of(
-        [
-            n_rows > 0,
-            value_names == F.lit(sorted(VALUES)),
-            *(F.array_size(cells) == n_rows for cells in (labels, *(frame[name] for name in VALUES))),
-            ~has_date | F.forall(labels, lambda date: parse_date(date).isNotNull()),
-        ]
-    )
-    return F.when(readable, F.arrays_zip(labels.alias("row_label"), *(frame[name].alias(name) for name in VALUES)))
-
-
-def parse_requests(requests: DataFrame) -> DataFrame:
-    """Replace each ``body`` with its ``bars`` or, if these are null, with the ``fault`` it has."""
+    value_names = F.array_sort(F.array_except(frame["names"], F.lit([DATE_HEADER, *extras])))
+    parse = parse_time if card.times_of_day else parse_date
+    readable = [
+        n_rows > 0,
+        value_names == F.lit(sorted(VALUES)),
+        *(F.array_size(cells) == n_rows for cells in (labels, *(frame[name] for name in VALUES))),
+        ~has_date | F.forall(labels, lambda label: parse(label).isNotNull()),
+    ]
+    for title, name in zip(extras, card.features.extra_columns):
+        is_sent = F.array_contains(frame["names"], title) & (F.array_size(frame[name]) == n_rows)
+        readable.append(is_sent | ~F.array_contains("extras", title))
+    cells = (F.coalesce(frame[name], F.array()).alias(name) for name in numbers)
+    return F.when(all_of(readable), F.arrays_zip(labels.alias("row_label"), *cells))
+
+
+def parse_requests(requests: DataFrame, card: ModelCard = SAME_CLOSE) -> DataFrame:
+    """Replace each ``body`` with its ``bars`` or, if these are null, with the ``fault`` it has.
+
+    If the card has extra features, a request must send those that the ``extras`` beside it list.
+    """
     body = F.col("body")
-    frame = F.coalesce(_from_records(body), _from_column_lists(body), _from_keyed_columns(body))
+    shapes = _from_records, _from_column_lists, _from_keyed_columns
+    frame = F.coalesce(*(read(body, card.features) for read in shapes))
     fault = (
         F.when(F.col("bars").isNotNull(), None)
         .when(~is_json(body), BAD_JSON)
         .when(F.array_contains(F.json_object_keys(body), DATA_MEMBER), BAD_DATA)
         .otherwise(NO_DATA)
     )
-    bars = computed_once(F.when(is_json_object(body), bind(frame, _bars)))
+    bars = computed_once(F.when(is_json_object(body), bind(frame, lambda found: _bars(found, card))))
     return requests.withColumn("bars", bars).withColumn("fault", fault).drop("body")
 
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barloom.columns import LINEAR
+from barloom.columns import LINEAR, LOOKBACK, LSTM
 from barloom.functions.metrics import error_metrics
+from barloom.functions.values import all_of
 from barloom.models import linear
 from barloom.operators import features, request_bodies
-from barloom.operators.series import joined_to, per_series
+from barloom.operators.saved_models import Models
+from barloom.operators.series import SeriesLayout, joined_to, numbered, per_series
+from barloom.sources.folders import materialize
 
 OK = "ok"
 NO_MODEL = "no_model"
@@ -37,23 +40,57 @@ def _by_reason(values: dict[str, int | str | None]) -> Column:
     return F.create_map(*(F.lit(item) for pair in values.items() for item in pair))[F.col("reason")]
 
 
-def answer_requests(requests: DataFrame, models: DataFrame) -> DataFrame:
+def _with_models(requests: DataFrame, models: Models) -> DataFrame:
+    """Each request once, with the small parts of its symbol's model. Only ids and symbols meet the models."""
+    named = requests.select("request_id", "symbol").where(F.col("symbol").isNotNull())
+    served = named.distinct()
+    if not models.card.pooled:
+        small = [name for name in ("extras", "intercept") if name in models.table.columns]
+        parts = models.table.select("symbol", *small, *(["weights"] if models.model_type == LINEAR else []))
+        served = SeriesLayout.measure(named).lookup(served, parts)
+    elif models.model_type == LINEAR:
+        served = linear.with_pooled_model(served, models.table)
+    elif models.model_type == LSTM:
+        served = SeriesLayout.measure(named).lookup(served, models.symbols())
+    served = served.drop("symbol").withColumn("has_model", F.lit(True))
+    return requests.dropDuplicates(["request_id"]).join(served, "request_id", "left")
+
+
+def _predicted_elsewhere(rows: DataFrame, models: Models) -> DataFrame:
+    """Add ``predicted`` by forests or networks, which are too large to travel with each request.
+
+    A symbol's requests are scored as one series, and sequences that reach into the previous request are dropped.
+    """
+    rows, keys = materialize(rows), ["request_id", "row_no"]
+    needed_before = LOOKBACK - 1 + models.card.gap if models.model_type == LSTM else 0
+    complete = rows.where("is_complete").withColumn("n_before", F.row_number().over(_as_sent()) - 1)
+    scored = per_series(complete, numbered(keys), models.predict()).where(F.col("n_before") >= needed_before)
+    return rows.join(scored.select(*keys, "predicted"), keys, "left")
+
+
+def _as_sent() -> WindowSpec:
+    return Window.partitionBy("request_id").orderBy("row_no")
+
+
+def answer_requests(requests: DataFrame, models: Models) -> DataFrame:
     """One row per distinct request: ``status``, ``reason``, ``n_bars``, ``predictions`` and their errors.
 
-    Copies are merged before the shuffle on ``request_id``, which the windows and the final grouping
-    then share. A request's bars came in one row, so its group is bounded.
+    Copies are merged before the shuffle on ``request_id``, which parsing, the windows and the final
+    grouping then share. A request's bars came in one row, so its group is bounded.
     """
-    distinct = (
-        request_bodies.parse_requests(requests)
-        .join(models.select("symbol", "intercept", "weights"), "symbol", "left")
-        .withColumn("fault", F.when(F.col("intercept").isNull(), NO_MODEL).otherwise(F.col("fault")))
-        .withColumn("bars", F.when(F.col("intercept").isNotNull(), F.col("bars")))
-        .dropDuplicates(["request_id"])
-    )
-    as_sent = Window.partitionBy("request_id").orderBy("row_no")
-    scored = features.add_indicators(features.finite_bars(request_bodies.bar_rows(distinct)), as_sent).withColumns(
-        {"actual": F.col("close"), "predicted": F.when(features.is_complete(), linear.prediction())}
+    wanted, has_model = models.card.features, F.col("has_model")
+    distinct = _with_models(requests, models).withColumn("body", F.when(has_model, F.col("body")))
+    parsed = request_bodies.parse_requests(distinct, models.card)
+    bars = request_bodies.bar_rows(parsed.withColumn("fault", F.when(has_model, F.col("fault")).otherwise(NO_MODEL)))
+    bars = features.without_unused_extras(features.with_finite_extras(features.finite_bars(bars), wanted), wanted)
+    is_complete = all_of([features.is_complete(wanted.target, wanted.lags), *map(F.isnotnull, wanted.extra_columns)])
+    rows = features.add_indicators(bars, _as_sent(), wanted.target, wanted.lags).withColumns(
+        {"actual": F.col(wanted.target), "is_complete": is_complete}
     )
+    if models.model_type == LINEAR:
+        scored = rows.withColumn("predicted", F.when(F.col("is_complete"), linear.prediction(wanted.columns)))
+    else:
+        scored = _predicted_elsewhere(rows, models)
     item = F.when(F.col("predicted").isNotNull(), F.struct("row_no", "row_label", "actual", "predicted"))
     reason = F.coalesce("fault", F.when(F.count("predicted") > 0, OK).otherwise(TOO_SHORT))
     answers = scored.groupBy("request_id", "received_at", "fault").agg(
@@ -66,7 +103,7 @@ def answer_requests(requests: DataFrame, models: DataFrame) -> DataFrame:
     return answers.withColumn("status", status.cast("bigint")).drop("fault")
 
 
-def response_documents(answers: DataFrame) -> DataFrame:
+def response_documents(answers: DataFrame, model_type: str = LINEAR) -> DataFrame:
     """Each answer as one JSON ``document``, beside its ``request_id`` and ``status``."""
     items = F.transform(
         "predictions",
@@ -75,7 +112,7 @@ def response_documents(answers: DataFrame) -> DataFrame:
         ),
     )
     success = F.struct(
-        F.lit(LINEAR).alias("model"), items.alias("predictions"), F.struct("mse", "rmse", "mae").alias("metrics")
+        F.lit(model_type).alias("model"), items.alias("predictions"), F.struct("mse", "rmse", "mae").alias("metrics")
     )
     failure = F.struct(_by_reason({reason: text for reason, (_, text) in ANSWERS.items()}).alias("error"))
     document = F.when(F.col("reason") == OK, F.to_json(success)).otherwise(F.to_json(failure))

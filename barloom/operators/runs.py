@@ -40,9 +40,10 @@ def parameter_map(parameters: Mapping[str, str]) -> Column:
     return F.create_map(*(F.lit(item) for pair in parameters.items() for item in pair))
 
 
-def run_id(*parts: str) -> Column:
-    """An id that depends only on the named columns, so that a restart gives a run the same one."""
-    return F.sha2(F.to_json(F.struct(*(F.col(part).cast("string").alias(part) for part in parts))), 256)
+def run_id(*parts: str | Column) -> Column:
+    """An id that depends only on some columns, so that a restart gives a run the same one."""
+    texts = ((F.col(part) if isinstance(part, str) else part).cast("string") for part in parts)
+    return F.sha2(F.to_json(F.array(*texts)), 256)
 
 
 def as_runs(rows: DataFrame) -> DataFrame:

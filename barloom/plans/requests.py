@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.columns import LINEAR
 from barloom.operators import request_bodies, responses
+from barloom.operators.saved_models import SavedModels
 from barloom.session import concurrently
 from barloom.sources.folders import materialize, output_folder
 from barloom.sources.tables import read_table, read_text_table
 from barloom.sources.versioned import publish
 
 
-def _answers(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
-    models = read_table(spark, model_dir or data_dir, "linear_models")
-    return responses.answer_requests(read_text_table(spark, data_dir, "predict_requests"), models)
+def _answers(spark: SparkSession, data_dir: str, model_dir: str | None, model_type: str = LINEAR) -> DataFrame:
+    models = SavedModels(spark, model_dir or data_dir).load(model_type)
+    return responses.answer_requests(read_table(spark, data_dir, "predict_requests"), models)
 
 
-def _write_responses(answers: DataFrame, folder: str) -> DataFrame:
-    return publish(responses.response_documents(answers), f"{folder}/responses")
+def _write_responses(answers: DataFrame, folder: str, model_type: str = LINEAR) -> DataFrame:
+    return publish(responses.response_documents(answers, model_type), f"{folder}/responses")
 
 
 def _write_rejects(answers: DataFrame, data_dir: str, folder: str) -> DataFrame:
@@ -43,16 +45,21 @@ def validate_requests(
 
 
 def score_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    model_type: str = LINEAR,
 ) -> DataFrame:
     """Answer each request from the bars it carries, and summarise the answers.
 
-    The JSON documents go to ``responses``, and the failed requests to ``rejects``.
+    The JSON documents go to ``responses``, and the failed requests to ``rejects``. A model that was trained on extra
+    columns needs them in the request too.
     """
     folder = output_folder(spark, out_dir, "score_requests")
-    answers = materialize(_answers(spark, data_dir, model_dir))
+    answers = materialize(_answers(spark, data_dir, model_dir, model_type))
     written, _ = concurrently(
-        spark, lambda: _write_responses(answers, folder), lambda: _write_rejects(answers, data_dir, folder)
+        spark, lambda: _write_responses(answers, folder, model_type), lambda: _write_rejects(answers, data_dir, folder)
     )
     return responses.response_summaries(written)
 

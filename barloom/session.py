@@ -32,6 +32,7 @@ class Setting:
 MIN_SPLIT_ROWS = Setting("spark.barloom.series.minSplitRows", 50_000)
 
 # The most rows that one task holds in memory to fit or apply one symbol's forest or network.
+# It changes no result.
 MAX_TASK_ROWS = Setting("spark.barloom.fit.maxTaskRows", 50_000)
 
 _DEFAULTS = {

@@ -2,14 +2,32 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.columns import BAR_ORDER
+from barloom.columns import BAR_ORDER, FOREST, LINEAR, LSTM
 from barloom.sources import folders
 from barloom.sources.csv_files import cleaned_bar_folder
 from barloom.sources.versioned import Table
 
+SCALER_COLUMNS = ("feature_min", "feature_max", "target_min", "target_max")
+
+# The matrices of a network, in the order of its weight vector.
+LSTM_TENSORS = (
+    *(f"{layer}_{part}" for layer in ("lstm1", "lstm2") for part in ("kernel", "recurrent", "bias")),
+    "dense_kernel",
+    "dense_bias",
+)
+
+_SAVED_BY_A_RUN = "model_id bigint, run_id string, symbol string, saved_at timestamp_ntz"
+_SCALERS = "feature_min array<double>, feature_max array<double>, target_min double, target_max double"
+_TREE = (
+    "split_feature array<int>, threshold array<double>, left_child array<int>, right_child array<int>, "
+    "node_value array<double>"
+)
+
 SCHEMAS = {
     "price_bars": (
         "symbol string, ts timestamp_ntz, open double, high double, low double, close double, "
@@ -47,16 +65,37 @@ SCHEMAS = {
         "symbol string, units int, weights binary, n_train bigint, n_held_out bigint, best_epoch bigint, "
         "loss array<double>, val_loss array<double>, restored_val_loss double"
     ),
-    "saved_scalers": (
-        "symbol string, feature_min array<double>, feature_max array<double>, target_min double, target_max double"
-    ),
+    "saved_scalers": f"symbol string, {_SCALERS}",
     # Models that all symbols share.
     "pooled_linear_model": "intercept double, weights array<double>",
-    "forest_trees": (
-        "tree_id bigint, split_feature array<int>, threshold array<double>, left_child array<int>, "
-        "right_child array<int>, node_value array<double>"
-    ),
+    "forest_trees": f"tree_id bigint, {_TREE}",
     "lstm_weights": "tensor_name string, n_rows int, n_cols int, weights array<double>",
+    # Every model that earlier runs saved, any number per symbol.
+    "trained_linear": f"{_SAVED_BY_A_RUN}, intercept double, weights array<double>",
+    "trained_forests": f"{_SAVED_BY_A_RUN}, trees array<struct<{_TREE}>>",
+    "trained_networks": ", ".join([_SAVED_BY_A_RUN, _SCALERS, *(f"{name} array<double>" for name in LSTM_TENSORS)]),
+}
+
+# What the training jobs save beside each model: see ``Experiment.keep_model``.
+_DESCRIPTION = (
+    "model_id bigint, run_id string, saved_at timestamp_ntz, card string, feature_names array<string>, "
+    "extras array<string>"
+)
+
+
+class ModelTables(NamedTuple):
+    """Where a type's models lie: each symbol's current one, a pooled one, every winner, and those made elsewhere."""
+
+    per_symbol: str
+    pooled: str
+    versions: str
+    trained: str
+
+
+MODEL_TABLES = {
+    LINEAR: ModelTables("linear_models", "pooled_linear_model", "linear_versions", "trained_linear"),
+    FOREST: ModelTables("forest_models", "forest_trees", "forest_versions", "trained_forests"),
+    LSTM: ModelTables("lstm_models", "lstm_weights", "lstm_versions", "trained_networks"),
 }
 
 _UPSERTED_BY_SYMBOL = ("linear_models", "forest_models", "lstm_models", "saved_scalers")
@@ -68,7 +107,9 @@ _ROW_GROUP_BYTES = 128 << 20
 def output_table(spark: SparkSession, folder: str, name: str) -> Table:
     """A job's own, versioned copy of a table."""
     keys = ["symbol"] if name in _UPSERTED_BY_SYMBOL else []
-    return Table(spark, f"{folder}/{name}", keys, SCHEMAS[name])
+    is_described = any(name in (names.per_symbol, names.pooled) for names in MODEL_TABLES.values())
+    schema = f"{SCHEMAS[name]}, {_DESCRIPTION}" if is_described else SCHEMAS.get(name)
+    return Table(spark, f"{folder}/{name}", keys, schema)
 
 
 def copy_of(spark: SparkSession, data_dir: str, folder: str, name: str) -> Table:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.columns import BAR_ORDER, VALUES
+from barloom.columns import BAR_ORDER, DEFAULT_FEATURES, VALUES
 from barloom.models import linear
 from barloom.operators import cleaning, quotes
 from barloom.operators.feature_store import FeatureStore
@@ -13,9 +13,8 @@ from barloom.operators.features import is_complete
 from barloom.operators.frames import last_rows
 from barloom.operators.predictions import LATEST_COUNT
 from barloom.sources.folders import materialize, output_folder
-from barloom.sources.tables import read_table
 from barloom.sources.versioned import Table
-from barloom.streaming.runner import CATCH_UP, Pace, maintain, on_all_cores, unseen_rows
+from barloom.streaming.runner import CATCH_UP, Pace, frozen_linear_models, maintain, on_all_cores, unseen_rows
 
 _CLEAN_BAR = ", ".join(["symbol string, ts date", *(f"{name} double" for name in VALUES)])
 _LATEST = "symbol string, latest array<struct<pos:bigint,ts:timestamp_ntz,actual:double,predicted:double>>"
@@ -71,7 +70,10 @@ def stream_latest_predictions(
 ) -> DataFrame:
     """Maintain a short list per symbol for display: its ten newest linear predictions."""
     folder = output_folder(spark, out_dir, "stream_latest_predictions")
-    models = materialize(read_table(spark, model_dir or data_dir, "linear_models"))
+    loaded = frozen_linear_models(spark, model_dir or data_dir)
+    if loaded.card.pooled or loaded.card.features != DEFAULT_FEATURES:
+        raise ValueError("This stream needs one model per symbol, trained on the default features")
+    models = loaded.table.select("symbol", "intercept", "weights")
     store = FeatureStore(spark, f"{folder}/features")
     latest = Table(spark, f"{folder}/latest_predictions", ["symbol"], _LATEST)
 

@@ -2,28 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.values import hour_start
+from barloom.functions.values import any_of, hour_start
 from barloom.operators import responses
+from barloom.operators.saved_models import Models
 from barloom.sources.folders import materialize, output_folder
-from barloom.sources.tables import read_table
 from barloom.sources.versioned import Table
-from barloom.streaming.runner import CATCH_UP, Pace, added_to_totals, maintain, on_all_cores
+from barloom.streaming.runner import CATCH_UP, Pace, added_to_totals, frozen_linear_models, maintain
 
 _STATUS_COUNTS = {f"n_{status}": status for status in responses.STATUSES}
 
 
-def _new_answers(requests: DataFrame, answered: Table, models: DataFrame) -> DataFrame:
+def _id_ranges(requests: DataFrame) -> Column:
+    """A filter of at most 65 ranges that holds all of a batch's ids.
+
+    Ids mostly grow with time, so it lets a scan skip most of a table. Ids are grouped by how far they lie behind
+    the newest, and so one late id does not draw in everything since.
+    """
+    ids = requests.select("request_id")
+    behind = ids.agg(F.max("request_id")).scalar().cast("double") - F.col("request_id")
+    ranges = ids.withColumn("age", F.floor(F.log2(behind + 1))).groupBy("age").agg(F.min(ids[0]), F.max(ids[0]))
+    return any_of([F.lit(False), *(F.col("request_id").between(low, high) for _, low, high in ranges.collect())])
+
+
+def _new_answers(requests: DataFrame, answered: Table, models: Models) -> DataFrame:
     """Answers to the requests that a table lacks. Its id column is the only memory that is needed."""
-    unanswered = on_all_cores(requests)
     if answered.latest_version() is not None:
-        # Ids mostly grow with time, so their range lets the scan skip most of the table.
-        lowest, highest = requests.agg(F.min("request_id"), F.max("request_id")).first()
-        known = answered.read().select("request_id").where(F.col("request_id").between(lowest, highest))
-        unanswered = unanswered.join(known, "request_id", "left_anti")
-    return responses.answer_requests(unanswered, models)
+        known = answered.read().select("request_id").where(_id_ranges(requests))
+        requests = materialize(requests.join(known, "request_id", "left_anti"))
+    return responses.answer_requests(requests, models)
 
 
 def stream_score_requests(
@@ -35,7 +44,7 @@ def stream_score_requests(
 ) -> DataFrame:
     """Store one JSON answer for each arriving request, however often it is delivered."""
     folder = output_folder(spark, out_dir, "stream_score_requests")
-    models = materialize(read_table(spark, model_dir or data_dir, "linear_models"))
+    models = frozen_linear_models(spark, model_dir or data_dir)
     store = Table(spark, f"{folder}/responses", schema=responses.RESPONSE_SCHEMA)
 
     def new_responses(requests: DataFrame, _: int) -> DataFrame:
@@ -54,7 +63,7 @@ def stream_request_health(
 ) -> DataFrame:
     """Maintain hourly counts of requests by status; a late request counts in its own hour."""
     folder = output_folder(spark, out_dir, "stream_request_health")
-    models = materialize(read_table(spark, model_dir or data_dir, "linear_models"))
+    models = frozen_linear_models(spark, model_dir or data_dir)
     statuses = Table(spark, f"{folder}/request_statuses")
     counters = ", ".join(f"{name} bigint" for name in ("n_requests", *_STATUS_COUNTS, "n_bars"))
     hours = Table(spark, f"{folder}/hourly_counts", ["hour_start"], f"hour_start timestamp_ntz, {counters}")

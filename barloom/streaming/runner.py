@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.columns import LINEAR
+from barloom.operators.saved_models import Models, SavedModels
 from barloom.session import conf_default
-from barloom.sources.folders import short_lived_scratch
+from barloom.sources.folders import materialize, short_lived_scratch
 from barloom.sources.tables import stream_table
 from barloom.sources.versioned import Table
 
@@ -53,6 +55,12 @@ def maintain(stream: DataFrame, table: Table, changes: Callable[[DataFrame, int]
         query.stop()
 
 
+def frozen_linear_models(spark: SparkSession, model_dir: str) -> Models:
+    """The newest linear models as they are when a stream starts."""
+    models = SavedModels(spark, model_dir).load(LINEAR)
+    return replace(models, table=materialize(models.table))
+
+
 def on_all_cores(batch: DataFrame) -> DataFrame:
     """Deal out a micro-batch that is costly to parse, if it has too few partitions to fill the cores."""
     cores = batch.sparkSession.sparkContext.defaultParallelism

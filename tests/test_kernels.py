@@ -49,7 +49,7 @@ def test_every_split_is_the_best_that_the_rules_allow(random):
     features, labels = random.integers(0, 12, (90, 3)).astype(float), random.normal(size=90)
     settings = ForestSettings(n_trees=4, max_depth=4)
     forest, importances = trees.grow(features, labels, settings)
-    draws = np.random.default_rng(settings.seed).multinomial(90, np.full(90, 1 / 90), size=4)
+    draws = trees.bootstrap(90, range(4), settings.seed, 0, 90).astype(int)
 
     def error(weights):
         return weights @ (labels - np.average(labels, weights=weights)) ** 2
@@ -77,6 +77,13 @@ def test_every_split_is_the_best_that_the_rules_allow(random):
     np.testing.assert_allclose(trees.predict(forest, features), walked)
 
 
+def test_a_stretch_of_rows_draws_its_part_of_the_same_bootstrap_sample():
+    whole = trees.bootstrap(10_000, range(3), 42, 0, 10_000)
+    assert whole.sum(axis=1).tolist() == [10_000] * 3 and np.mean(whole == 0) == pytest.approx(1 / np.e, abs=0.01)
+    for start, stop in [(0, 1), (4_000, 4_096), (4_096, 9_000), (9_999, 10_000)]:
+        assert np.array_equal(trees.bootstrap(10_000, [2], 42, start, stop)[0], whole[2, start:stop])
+
+
 def test_a_forest_without_anything_to_split_predicts_the_label(random):
     for features in (np.ones((1, 2)), random.normal(size=(30, 2))):
         forest, importances = trees.grow(features, np.full(len(features), 12.34), ForestSettings())

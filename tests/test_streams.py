@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from barloom.catalog import JOBS
 from barloom.sources.versioned import Table
+from barloom.streaming import requests
 from barloom.streaming.runner import Pace
 from tests import brute_force
 from tests.support import as_table, assert_same_rows, bars_of, by_sql, stored
@@ -86,6 +87,11 @@ def test_batches_a_crash_and_a_restart_change_nothing(spark, odd_dir, tmp_path,
     assert_same_rows(JOBS[name](spark, landing.data_dir, out_dir, pace=ONE_FILE_AT_A_TIME), batch_result(name, odd_dir))
 
 
+def test_one_late_id_does_not_widen_the_search_for_answered_requests(spark):
+    batch = spark.createDataFrame([(5,), (9_998,), (9_999,)], "request_id bigint")
+    assert spark.range(10_000).toDF("request_id").where(requests._id_ranges(batch)).count() == 3
+
+
 def test_skipped_payloads_are_counted(spark, odd_dir, out_dir):
     JOBS["stream_refresh_bars"](spark, odd_dir, out_dir)
     failed = by_sql(odd_dir, "validate_payloads").to_pandas().query("status != 'ok'")

@@ -1,15 +1,17 @@
 """Training on the same row's close: the laws that the fits obey, and what the jobs keep."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from barloom.columns import FEATURES, FOREST, LINEAR, LSTM, MODEL_TYPES
-from barloom.models import lstm, tasks
+from barloom.models import forest, lstm, tasks
 from barloom.models.settings import ForestSettings, NetworkSettings
 from barloom.operators.experiment import Experiment
 from barloom.plans import bars, scoring, training
-from barloom.session import MAX_TASK_ROWS
+from barloom.session import MAX_TASK_ROWS, MIN_SPLIT_ROWS
 from barloom.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_same_rows, by_sql, frame_by_sql, settings, stored, table_rows, write_tables
@@ -65,13 +67,9 @@ def test_saved_linear_models_can_be_scored_with(spark, tiny_dir, out_dir, train)
     np.testing.assert_allclose(rows.predicted, rows.label, rtol=1e-9, atol=1e-9)
 
 
-@pytest.mark.parametrize("task_rows", [MAX_TASK_ROWS.default, 200], ids=["in_tasks", "long_series_on_the_cluster"])
-def test_forests_per_symbol(spark, odd_dir, out_dir, monkeypatch, task_rows):
-    monkeypatch.setattr(tasks, "_MODEL_COPIES", 2)
-    with settings(spark, {MAX_TASK_ROWS.key: task_rows}):
-        predictions = training.train_forest_per_symbol(spark, odd_dir, out_dir, SMALL_FOREST)
-        assert_reloads(spark, odd_dir, out_dir, FOREST, predictions)
-        assert_same_rows(training.train_forest_per_symbol(spark, odd_dir, forest=SMALL_FOREST), predictions)
+def test_forests_per_symbol(spark, odd_dir, out_dir):
+    predictions = training.train_forest_per_symbol(spark, odd_dir, out_dir, SMALL_FOREST)
+    assert_reloads(spark, odd_dir, out_dir, FOREST, predictions)
     rows = predictions.toPandas()
     assert rows.groupby("symbol").size().to_dict() == readiness(odd_dir).query("n_features >= 2").n_features.to_dict()
     runs = {run.symbol: run for run in read_table(spark, out_dir, "training_runs").collect()}
@@ -84,6 +82,39 @@ def test_forests_per_symbol(spark, odd_dir, out_dir, monkeypatch, task_rows):
             assert sum(entry.importance for entry in runs[symbol].importances) == pytest.approx(1)
 
 
+@pytest.mark.parametrize(
+    ("train", "model", "task_rows"),
+    [
+        (training.train_forest_per_symbol, ForestSettings(n_trees=5, max_depth=4), 45),
+        (training.train_lstm_per_symbol, replace(SMALL_NETWORK, max_epochs=1, shuffled_batches=2), 200),
+    ],
+    ids=[FOREST, LSTM],
+)
+def test_the_size_of_a_block_changes_no_result(spark, odd_dir, tmp_path, monkeypatch, train, model, task_rows):
+    whole = train(spark, odd_dir, str(tmp_path / "whole"), model)
+    monkeypatch.setattr(tasks, "_MODEL_COPIES", 2)
+    monkeypatch.setattr(forest, "_ROW_TREES_PER_TASK", 60)
+    with settings(spark, {MAX_TASK_ROWS.key: task_rows, MIN_SPLIT_ROWS.key: 20}):
+        # Equal networks can differ in the last bit of a prediction, where it falls in another batch.
+        assert_same_rows(train(spark, odd_dir, str(tmp_path / "blocks"), model), whole, rtol=1e-14, atol=0)
+    logs = [read_table(spark, str(tmp_path / name), "training_runs").orderBy("symbol") for name in ("whole", "blocks")]
+    for run, other in zip(*(log.collect() for log in logs), strict=True):
+        assert (run.params, run.history) == (other.params, other.history)
+        assert dict(run.importances or []) == pytest.approx(dict(other.importances or []))
+
+
+def test_forests_of_full_size_fit_their_train_rows(spark, sample_dir):
+    rows = training.train_forest_per_symbol(spark, sample_dir).where("split = 'train'").toPandas()
+
+    def fits_well(series: pd.DataFrame) -> bool:
+        squares = (series.actual - series.actual.mean()) ** 2
+        one_row_dominates = squares.max() > squares.sum() / 2
+        return rmse(series) < series.actual.std(ddof=0) / (1 if one_row_dominates else 2)
+
+    varying = [series for _, series in rows.groupby("symbol") if len(series) >= 50 and series.actual.nunique() > 1]
+    assert np.mean(list(map(fits_well, varying))) >= 0.9
+
+
 def test_a_fit_ignores_test_rows_and_other_symbols(spark, odd_dir, tmp_path):
     alone = sorted(tuple(bar.values()) for bar in table_rows(odd_dir, "price_bars") if bar["symbol"] == "N100")
     alone[-1] = (*alone[-1][:2], 1.0, 2.0, 3.0, 4.0, 5.0, alone[-1][-1])
@@ -122,18 +153,18 @@ def test_networks_per_symbol(spark, tiny_dir, out_dir):
     assert_reloads(spark, tiny_dir, out_dir, LSTM, predictions)
 
 
-@pytest.mark.parametrize("task_rows", [MAX_TASK_ROWS.default, 200], ids=["in_tasks", "long_series_on_the_cluster"])
-def test_loss_curves(spark, odd_dir, monkeypatch, task_rows):
-    monkeypatch.setattr(tasks, "_SINGLE_SHARD_ROWS", 100)
-    with settings(spark, {MAX_TASK_ROWS.key: task_rows}):
-        curves, again = (training.lstm_training_history(spark, odd_dir, network=SMALL_NETWORK) for _ in range(2))
+def test_loss_curves_whether_a_series_is_held_whole_or_fed_in_blocks(spark, odd_dir):
+    network = replace(SMALL_NETWORK, shuffled_batches=3)
+    curves = training.lstm_training_history(spark, odd_dir, network=network)
+    with settings(spark, {MAX_TASK_ROWS.key: 300}):
+        again = training.lstm_training_history(spark, odd_dir, network=network)
     curves, counts = sorted(curves.collect()), readiness(odd_dir).query("trainable")
     assert [row[:3] for row in curves] == list(counts[["n_train_sequences", "n_test_sequences"]].itertuples(name=None))
     for row, repeated in zip(curves, sorted(again.collect())):
         assert row.best_epoch == np.argmin(row.val_loss) + 1
         assert len(row.loss) == len(row.val_loss) == row.n_epochs == min(6, row.best_epoch + 2)
         assert row.restored_val_loss == pytest.approx(min(row.val_loss), rel=1e-12)
-        assert row.val_loss == pytest.approx(repeated.val_loss, rel=1e-12)
+        assert row == repeated
         assert row.loss[-1] < row.loss[0] or row.symbol == "FLAT"
 
 
