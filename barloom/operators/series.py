@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.session import MIN_SPLIT_ROWS, parallelism
-from barloom.sources.folders import materialize
+from barloom.sources.folders import materialize, shared_root
 
 Step = Callable[[DataFrame, "Series"], DataFrame]
 WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
@@ -199,8 +199,9 @@ class SplitSeries(Series):
     def renumber(self, rows: DataFrame, earlier: str, position: str, total: str | None = None) -> DataFrame:
         if "_task" not in rows.columns:
             rows = self._dealt_out(rows.withColumn("_block", self._block_of(earlier)))
-        sizes = rows.groupBy(*self.keys, "_block").agg(F.count("*").alias("n"), F.lit(1).alias("first"))
-        blocks = rows.withColumn("_serial", F.row_number().over(self._within_block(earlier)))
+        # The rows are read again for their counts and by later totals, so the windows behind them are run only once.
+        blocks = materialize(rows.withColumn("_serial", F.row_number().over(self._within_block(earlier))).drop("_task"))
+        sizes = blocks.groupBy(*self.keys, "_block").agg(F.count("*").alias("n"), F.lit(1).alias("first"))
         return self._numbered(blocks, sizes, position, total)
 
     def rolling(
@@ -270,8 +271,10 @@ class SeriesLayout:
         """Find the series that would fill more than half of an average task. Keys are never null.
 
         Lengths are estimated from a sample of the key columns. The estimate only picks the plan,
-        and never changes a result.
+        and never changes a result. Hot series need the shared folder, so a cluster that names none fails here,
+        and not only on the day that a series grows hot.
         """
+        shared_root(rows.sparkSession)
         most_hot = 2 * parallelism(rows.sparkSession)
         min_rows = MIN_SPLIT_ROWS.get(rows.sparkSession)
         fraction = min(1.0, _SAMPLE_ROWS / min_rows)

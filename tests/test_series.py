@@ -1,11 +1,16 @@
 """Hot series: they are found, they are spread out, and splitting them changes no result."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from barloom.catalog import JOBS
+from barloom.operators import responses
+from barloom.operators.saved_models import SavedModels
 from barloom.operators.series import SeriesLayout
-from barloom.plans import evaluation, features
+from barloom.plans import datasets, evaluation, features
+from barloom.sources.tables import read_table
 from tests.support import assert_same_rows, executed_plan, settings
 
 
@@ -77,3 +82,19 @@ def test_steps_on_ordinary_series_share_one_shuffle(spark, tiny_dir, name):
 
 def test_the_latest_predictions_of_a_hot_series_are_limited_before_the_shuffle(spark, odd_dir, hot_series):
     assert "row_number(), 10, Partial" in executed_plan(evaluation.latest_predictions(spark, odd_dir))
+
+
+def test_the_feature_windows_of_a_hot_series_are_computed_once(spark, odd_dir, hot_series):
+    plan = datasets.training_sequences(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    # Only the two passes over the ordinary series are left; the hot one starts from its saved feature rows.
+    assert sum("Window [" in line and "lag(close" in line for line in plan.splitlines()) == 2
+
+
+def test_request_bodies_and_bars_are_never_shuffled_by_symbol(spark, odd_dir):
+    requests = read_table(spark, odd_dir, "predict_requests")
+    models = SavedModels(spark, odd_dir).load("linear_regression")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        execution = responses.answer_requests(requests, models)._jdf.queryExecution()
+        plan = spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    shuffled = re.findall(r"Input \[\d+\]: (.*)\nArguments: hashpartitioning\(symbol", plan)
+    assert shuffled and not re.search("body|bars", " ".join(shuffled))
