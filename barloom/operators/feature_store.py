@@ -2,81 +2,116 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.columns import BAR_ORDER, FEATURE_TABLE_COLUMNS, INDICATORS, VALUES
 from barloom.operators.features import WARM_UP_ROWS, add_indicators, finite_bars, is_complete
-from barloom.operators.series import Series, SeriesLayout, per_series
+from barloom.operators.frames import last_rows
+from barloom.operators.series import Series, SeriesLayout, joined_to, per_series
 from barloom.sources.folders import materialize
 from barloom.sources.versioned import Table
 
-_BAR_COLUMNS = ("symbol", *BAR_ORDER)
-_SCHEMA = ", ".join(
-    [
-        "symbol string, pos bigint, ts timestamp_ntz",
-        *(f"{name} double" for name in (*VALUES, *INDICATORS)),
-        "is_new_bar boolean, is_affected boolean",
-    ]
-)
+# Equal bars stand in the order of their arrival.
+_ORDER = (*BAR_ORDER, "loaded_at")
+_BAR = ", ".join(["pos bigint, ts timestamp_ntz", *(f"{name} double" for name in VALUES), "loaded_at timestamp_ntz"])
+_SCHEMA = ", ".join(["symbol string", _BAR, *(f"{name} double" for name in INDICATORS), "changed_at timestamp_ntz"])
+
+# The bars of a tail: those that the next row's features read, and as many again for bars that are a little late.
+_TAIL_ROWS = 2 * WARM_UP_ROWS
+
+# Up to this many symbols are named in a filter, which lets the scan skip the files of the others.
+_NAMED_SYMBOLS = 1_000
 
 
 class FeatureStore:
     """Every bar with its position and indicators, upserted by symbol and position.
 
     Incomplete rows are stored too. They are the history of later rows, and since a series only
-    grows, a row that a late bar makes incomplete is simply overwritten.
+    grows, a row that a late bar makes incomplete is simply overwritten. ``changed_at`` is the latest
+    arrival among the bars that a row's features read.
+
+    A second table keeps each symbol's last bars, so only a bar that is later than those reads the history.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = Table(spark, path, keys=("symbol", "pos"), schema=_SCHEMA)
+        self._tails = Table(spark, f"{path}_tails", ["symbol"], f"symbol string, tail array<struct<{_BAR}>>")
 
     def features(self) -> DataFrame:
         """The complete rows, which equal a full rebuild from all bars applied so far."""
         return self.table.read().where(is_complete()).select(*FEATURE_TABLE_COLUMNS)
 
-    def apply(self, bars: DataFrame, version: int) -> DataFrame:
+    def missing(self, bars: DataFrame, loaded_since: Column) -> DataFrame:
+        """Of the bars loaded since some time, those that the store lacks, counted copy by copy."""
+        both = finite_bars(bars), self.table.read()
+        given, stored = (rows.where(F.col("loaded_at") >= loaded_since).select("symbol", *_ORDER) for rows in both)
+        return given.exceptAll(stored)
+
+    def apply(self, bars: DataFrame, version: int | None = None) -> DataFrame:
         """Insert a load of bars, unless this version was applied before, and return the rows written."""
         return self.table.add(lambda: self.rewritten_by(bars), version)
 
     def rewritten_by(self, bars: DataFrame) -> DataFrame:
-        """The rows to upsert for a load of bars: each series from the time of its earliest new bar on.
-
-        ``is_new_bar`` marks the bars of the load, and ``is_affected`` the rows whose features read
-        one; the others only move to a later position.
-        """
-        new = finite_bars(bars).select(*_BAR_COLUMNS, F.lit(True).alias("is_new_bar"))
-        if self.table.latest_version() is None:
+        """The rows to upsert for a load of bars: each series from the time of its earliest new bar on."""
+        new, latest = finite_bars(bars).select("symbol", *_ORDER), self.table.latest_version()
+        if latest is None:
             return per_series(new.withColumn("settled", F.lit(0)), _recompute)
-        return per_series(materialize(self._with_stored_tails(new)), _recompute)
-
-    def _with_stored_tails(self, new: DataFrame) -> DataFrame:
+        # The tails follow one version behind, so a stop between the two tables loses nothing.
+        self._tails.add(lambda: self._tails_after(self.table.written_in(latest)), latest)
+        return per_series(materialize(self._with_stored_bars(new)), _recompute)
+
+    def _tails_after(self, written: DataFrame) -> DataFrame:
+        ends = last_rows(written, ["symbol"], ["pos"], _TAIL_ROWS)
+        fresh = ends.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("pos", *_ORDER))).alias("fresh"))
+        first, last = F.col("fresh")[0]["pos"], F.element_at("fresh", -1)["pos"]
+        standing = F.filter("tail", lambda bar: (bar["pos"] < first) & (bar["pos"] > last - _TAIL_ROWS))
+        tail = F.coalesce(F.concat(standing, "fresh"), "fresh").alias("tail")
+        return fresh.join(self._tails.read(), "symbol", "left").select("symbol", tail)
+
+    def _with_stored_bars(self, new: DataFrame) -> DataFrame:
         """The new bars, the stored bars after them and enough before, with the count of ``settled`` rows."""
-        history = self.table.history()
-        layout = SeriesLayout.measure(history.select("symbol").unionByName(new.select("symbol")))
-        starts = new.groupBy("symbol").agg(F.min("ts").alias("first_new_ts"))
+        earlier = F.filter("tail", lambda bar: bar["ts"] < F.col("first_new_ts"))
+        starts = materialize(
+            new.groupBy("symbol")
+            .agg(F.min("ts").alias("first_new_ts"))
+            .join(self._tails.read(), "symbol", "left")
+            .withColumn("settled", F.coalesce(F.array_max(earlier["pos"]), F.lit(0)))
+        )
+        is_late = F.expr(f"coalesce(tail[0].pos, 1) > greatest(settled - {WARM_UP_ROWS} + 1, 1)")
+        settled = starts.where(~is_late).select("symbol", "settled")
+        stored = starts.where(~is_late).select("symbol", "settled", F.inline("tail"))
+        if late := [row.symbol for row in starts.where(is_late).select("symbol").take(_NAMED_SYMBOLS + 1)]:
+            history = self.table.history()
+            history = history.where(F.col("symbol").isin(late)) if len(late) <= _NAMED_SYMBOLS else history
+            late_settled, late_stored = self._from_history(history, starts.where(is_late).drop("tail", "settled"))
+            settled, stored = settled.union(late_settled), stored.union(late_stored.select(*stored.columns))
+        needed = stored.where(F.col("pos") > F.col("settled") - WARM_UP_ROWS).drop("pos")
+        return needed.unionByName(per_series(new, joined_to(settled)))
+
+    def _from_history(self, history: DataFrame, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        layout = SeriesLayout.measure(history)
         # An insert only ever gives a position an earlier time, so superseded rows do no harm here.
         counts = (
-            layout.lookup(history.select("symbol", "pos", "ts"), materialize(starts))
+            layout.lookup(history.select("symbol", "pos", "ts"), starts)
             .where("ts < first_new_ts")
             .select("symbol", "pos")
-            .unionByName(new.select("symbol", F.lit(0).alias("pos")))
+            .unionByName(starts.select("symbol", F.lit(0).alias("pos")))
         )
         settled = materialize(counts.groupBy("symbol").agg(F.max("pos").alias("settled")))
         tails = layout.lookup(history, settled).where(F.col("pos") > F.col("settled") - WARM_UP_ROWS)
-        stored = self.table.newest(tails).select(*_BAR_COLUMNS, F.lit(False).alias("is_new_bar"), "settled")
-        return stored.unionByName(layout.lookup(new, settled))
+        return settled, self.table.newest(tails)
 
 
 def _recompute(tails: DataFrame, series: Series) -> DataFrame:
     def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        reads_new_bar = F.max("is_new_bar").over(window.rowsBetween(-WARM_UP_ROWS, 0))
-        return add_indicators(rows.withColumn("is_affected", reads_new_bar), window)
+        changed_at = F.max("loaded_at").over(window.rowsBetween(-WARM_UP_ROWS, 0))
+        return add_indicators(rows.withColumn("changed_at", changed_at), window)
 
     left_out = F.greatest(F.col("settled") - WARM_UP_ROWS, F.lit(0))
     return (
-        series.rolling(tails, (*BAR_ORDER, "is_new_bar"), compute, WARM_UP_ROWS)
+        series.rolling(tails, _ORDER, compute, WARM_UP_ROWS)
         .withColumn("pos", F.col("pos") + left_out)
         .where("pos > settled")
-        .select(*FEATURE_TABLE_COLUMNS, "is_new_bar", "is_affected")
+        .select("symbol", "pos", *_ORDER, *INDICATORS, "changed_at")
     )

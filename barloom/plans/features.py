@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from functools import partial
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.columns import BAR_ORDER, DEFAULT_LAGS, DEFAULT_TARGET, FEATURE_TABLE_COLUMNS, indicator_names, lag_names
+from barloom.columns import (
+    BAR_ORDER,
+    DEFAULT_LAGS,
+    DEFAULT_TARGET,
+    FEATURE_TABLE_COLUMNS,
+    FeatureSet,
+    indicator_names,
+    lag_names,
+)
 from barloom.operators import features
 from barloom.operators.feature_store import FeatureStore
 from barloom.operators.series import WindowStep, per_series
-from barloom.sources.folders import output_folder
+from barloom.sources.folders import materialize, output_folder
 from barloom.sources.tables import read_table, stored_bars
-
-_MICROSECONDS_PER_DAY = 86_400_000_000
+from barloom.sources.versioned import Table
 
 
 def feature_table(
@@ -24,7 +31,7 @@ def feature_table(
 
     Only bars whose features are complete are kept, so a clean series loses its first 19 rows.
     """
-    rows = per_series(stored_bars(spark, data_dir), partial(features.feature_rows, target=target, lags=lags))
+    rows = per_series(stored_bars(spark, data_dir), features.rows_with(FeatureSet(target, lags)))
     return rows.select("symbol", "pos", *BAR_ORDER, *indicator_names(target, lags))
 
 
@@ -65,20 +72,30 @@ def price_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_every_bar(spark, data_dir, features.add_momentum, "momentum")
 
 
+def _midnight(day: date) -> Column:
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
 def update_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the latest load to a stored feature table instead of rebuilding it.
 
-    Returns the rows whose features read a new bar. The table's version is the load time up to which it is
-    complete, so each run applies what was loaded since. A new table starts from the bars loaded before the last
-    day.
+    Returns the rows whose features read a bar that was loaded on the last day. That day, and any earlier one whose
+    number of bars has changed, is compared with the store bar by bar, so a load may come in parts, late or twice.
+    A new table starts from the bars loaded before the last day.
     """
-    store = FeatureStore(spark, f"{output_folder(spark, out_dir, 'update_features')}/features")
-    bars = read_table(spark, data_dir, "price_bars")
-    load_time = F.expr("timestampdiff(microsecond, timestamp_ntz'0000-12-31', loaded_at)")
-    latest = bars.agg(F.max(load_time)).first()[0] or _MICROSECONDS_PER_DAY
-    applied = store.table.latest_version()
-    if applied is None:
-        applied = latest - latest % _MICROSECONDS_PER_DAY - 1
-        store.apply(bars.where(load_time <= applied), applied)
-    written = store.apply(bars.where(load_time > applied), max(latest, applied))
-    return written.where(F.col("is_affected") & features.is_complete()).select(*FEATURE_TABLE_COLUMNS, "is_new_bar")
+    folder = output_folder(spark, out_dir, "update_features")
+    store, bars = FeatureStore(spark, f"{folder}/features"), read_table(spark, data_dir, "price_bars")
+    applied = Table(spark, f"{folder}/applied_loads", schema="day date, n_bars bigint")
+    loads = materialize(bars.groupBy(F.to_date("loaded_at").alias("day")).agg(F.count("*").alias("n_bars")))
+    by_day, applied_by_day = dict(loads.collect()), dict(applied.read().collect())
+    last_day = max(by_day, default=date.max)
+    if store.table.latest_version() is None:
+        store.apply(bars.where(F.col("loaded_at") < _midnight(last_day)))
+        applied_by_day = by_day
+    first_open = min([last_day, *(day for day in by_day if by_day[day] != applied_by_day.get(day))])
+    missing = materialize(store.missing(bars, _midnight(first_open)))
+    if not missing.isEmpty():
+        store.apply(missing)
+    applied.replace(loads)
+    changed = store.table.read().where((F.col("changed_at") >= _midnight(last_day)) & features.is_complete())
+    return changed.select(*FEATURE_TABLE_COLUMNS, (F.col("loaded_at") >= _midnight(last_day)).alias("is_new_bar"))

@@ -3,10 +3,12 @@
 from itertools import accumulate, cycle, islice
 
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.operators.feature_store import FeatureStore
 from barloom.plans import audits, datasets, features
-from tests.support import as_table, assert_same_rows, bars_of, by_sql, day, table_rows, write_tables
+from barloom.sources.tables import read_table
+from tests.support import as_table, assert_same_rows, bars_of, by_sql, day, settings, table_rows, write_tables
 
 RAMP = [100.0 + number for number in range(1, 26)]
 CLOSES = {
@@ -83,6 +85,35 @@ def test_updates_equal_a_rebuild_and_a_repeated_load_changes_nothing(spark, odd_
     assert store.table.latest_version() == version
 
 
+def test_a_load_may_come_in_parts_with_one_time_and_late(spark, tmp_path, out_dir):
+    def loaded_on(number, bars):
+        return [(*bar[:-1], day(number)) for bar in bars]
+
+    bars = bars_of("A", [5.0 + number % 7 for number in range(60)])
+    parts = [bars[:30] + loaded_on(70, bars[31:45]), loaded_on(70, bars[44:]), loaded_on(50, bars[30:31])]
+    for number, so_far in enumerate(accumulate(parts)):
+        data_dir = write_tables(tmp_path / str(number), price_bars=so_far)
+        assert_same_rows(features.update_features(spark, data_dir, out_dir), by_sql(data_dir, "update_features"))
+    store = FeatureStore(spark, f"{out_dir}/features")
+    assert_same_rows(store.features(), by_sql(data_dir, "feature_table"))
+
+    missing = store.missing(read_table(spark, data_dir, "price_bars"), F.lit("2030-03-01").cast("timestamp_ntz"))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
+        scans = missing._jdf.queryExecution().executedPlan().toString().splitlines()
+    (scan,) = [line for line in scans if "price_bars" in line]
+    assert "GreaterThanOrEqual(loaded_at,2030-03-01" in scan
+
+
+def test_bars_that_come_in_order_read_no_history(spark, tmp_path, out_dir, monkeypatch):
+    store, bars = FeatureStore(spark, out_dir), bars_of("A", [5.0 + number % 7 for number in range(100)])
+    slightly_late = bars[90:91] + bars_of("NEW", [2.0] * 9, 10)
+    loads = [bars[:90], bars[91:95] + bars_of("NEW", [1.0] * 15), slightly_late + bars[95:]]
+    monkeypatch.setattr(store.table, "history", lambda: pytest.fail("read the history"))
+    for load in loads:
+        store.apply(spark.createDataFrame(as_table("price_bars", load)))
+    assert_same_rows(store.features(), by_sql(write_tables(tmp_path, price_bars=sum(loads, [])), "feature_table"))
+
+
 def test_a_load_rewrites_a_series_only_from_the_time_of_its_earliest_new_bar(spark, out_dir):
     def load(closes, first_day, version):
         bars = spark.createDataFrame(as_table("price_bars", bars_of("A", closes, first_day)))
