@@ -46,12 +46,21 @@ _TEXTS_PER_CALL = 5_000
 _IDS_PER_READ = 1 << 20
 
 
+def _with_stops_apart(texts: pa.StringArray) -> pa.StringArray:
+    """Put a space between a-z and a full stop or comma, so that a word is not new again for having one."""
+    data, offsets = words.raw_bytes(texts)
+    codes = np.frombuffer(data, np.uint8)
+    stops = np.flatnonzero((codes[1:] == ord(".")) | (codes[1:] == ord(","))) + 1
+    stops = stops[(codes[stops - 1] >= ord("a")) & (codes[stops - 1] <= ord("z"))]
+    return words.strings_of(np.insert(codes, stops, ord(" ")).tobytes(), offsets + np.searchsorted(stops, offsets))
+
+
 @dataclass(frozen=True)
 class Encoding:
     """A tokenizer of the ``tokenizers`` library, as JSON, and the id that ends every document.
 
     ``by_word`` encodes each distinct word of a task only once, which is several times faster. It suits
-    tokenizers that drop white space, whose ids for a word do not depend on its neighbours.
+    tokenizers that drop white space, and that encode a word apart from a full stop or comma after it.
     """
 
     tokenizer_json: str
@@ -65,7 +74,8 @@ class Encoding:
     def id_type(self) -> str:
         """The narrowest type that holds every id. Refuses ``by_word`` for a tokenizer that keeps white space."""
         tokenizer = Tokenizer.from_str(self.tokenizer_json)
-        spaced, *apart = tokenizer.encode_batch([" One\ttwo,  3\n", "One", "two,", "3"], add_special_tokens=False)
+        probes = [" One\ttwo,  3 e.g\n", "One", "two", ",", "3", "e", ".g"]
+        spaced, *apart = tokenizer.encode_batch(probes, add_special_tokens=False)
         if self.by_word and spaced.ids != [number for word in apart for number in word.ids]:
             raise ValueError("This tokenizer encodes white space, so it cannot work word by word")
         return "<u2" if max(self.end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
@@ -85,7 +95,7 @@ class Encoding:
 
         def serialize(texts: pa.StringArray) -> list[bytes]:
             if self.by_word:
-                spaced = words.spaced_words(texts)
+                spaced = words.spaced_words(_with_stops_apart(texts))
                 ids = spaced.concat_by_text(encode_words(spaced.values))
             else:
                 ids = pa.array(encode(words.as_list(texts)), pa.list_(pa.int32()))
