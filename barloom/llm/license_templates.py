@@ -13,7 +13,10 @@ NAMES = {
     "apache": ["Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0", "Apache Software License"],
     "bsd": ["BSD License", "BSD-2-Clause", "BSD-3-Clause", "3-Clause BSD License", "BSD-style license"],
     "cc-by": ["CC BY 4.0", "CC BY 3.0", "Creative Commons Attribution 4.0 International License"],
-    "cc-by-nc": ["CC BY-NC", "CC BY-NC 4.0", "CC BY-NC-SA 4.0", "CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial"],
+    "cc-by-nc": [
+        *("CC BY-NC", "CC BY-NC 4.0", "CC BY-NC-SA 4.0", "CC BY-NC-ND 4.0"),
+        "Creative Commons Attribution-NonCommercial",
+    ],
     "cc-by-nd": ["CC BY-ND", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives"],
     "cc-by-sa": ["CC BY-SA", "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike"],
     "epl": ["Eclipse Public License", "EPL-1.0", "EPL-2.0"],
@@ -105,7 +108,12 @@ NEAR_MISSES = [
     "The domain was public for a year, and the source of the files is unknown.",
 ]
 
-_SURROUNDINGS = ["Copyright (c) 2020 The Authors.", "See the LICENSE file for details.", "version 3", "version 2 or later"]
+_SURROUNDINGS = [
+    "Copyright (c) 2020 The Authors.",
+    "See the LICENSE file for details.",
+    "version 3",
+    "version 2 or later",
+]
 _FILLER = "the of and to a in is that for it as with be by on this are or from was at not".split()
 
 

@@ -22,6 +22,8 @@ Gram = bytes | tuple[bytes, bytes]
 # Every paragraph has this feature, whose weights are the intercepts.
 _ALWAYS = b""
 
+_TEMPERATURES = np.geomspace(0.5, 4, 22)
+
 _NOTICE_FIELDS = {
     "start": pa.int32(),
     "end": pa.int32(),
@@ -122,7 +124,8 @@ def train_license_model(
     wordings = wordings or license_templates.templates()
     examples = list(license_templates.examples(wordings, variations, seed=0))
     if labelled is not None:
-        examples += map(tuple, bounded_sample(labelled.select("text", "family").dropna().distinct(), max_rows).collect())
+        usable = labelled.select("text", "family").dropna().distinct()
+        examples += map(tuple, bounded_sample(usable, max_rows).collect())
     classes = [UNKNOWN, *sorted({family for _, family in examples} - {UNKNOWN})]
     held_out, fitted = examples[::5], [example for at, example in enumerate(examples) if at % 5]
     features = {gram: at for at, gram in enumerate(dict.fromkeys(g for text, _ in fitted for g in _grams(text)))}
@@ -141,7 +144,7 @@ def train_license_model(
 
     weights = minimize(objective, np.zeros(len(features) * len(classes)), 80).reshape(len(features), -1)
     *unseen, unseen_truth = encoded(held_out)
-    temperature = max(np.geomspace(0.5, 4, 22), key=lambda t: _log_probabilities(weights / t, *unseen)[unseen_truth].sum())
+    temperature = max(_TEMPERATURES, key=lambda t: _log_probabilities(weights / t, *unseen)[unseen_truth].sum())
     return LicenseModel(classes, features, weights / temperature, _weighted_templates(wordings))
 
 
@@ -167,7 +170,8 @@ def scan_licenses(
             similarity = model.similarity(texts[row][start:end], family)
             notices[row].append((start, end, family, probabilities[at].max(), similarity, similarity >= min_similarity))
         n_paragraphs = np.bincount(np.array([row for row, _, _ in places], int), minlength=len(texts))
-        return words.struct_of(n_paragraphs=n_paragraphs, notices=pa.array(notices, pa.list_(pa.struct(_NOTICE_FIELDS))))
+        listed = pa.array(notices, pa.list_(pa.struct(_NOTICE_FIELDS)))
+        return words.struct_of(n_paragraphs=n_paragraphs, notices=listed)
 
     confirmed = F.filter("notices", lambda notice: notice["confirmed"])
     scanned = with_fields(docs, words.map_texts(lambda: scan, _SCAN))

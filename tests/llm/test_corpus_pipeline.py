@@ -42,7 +42,8 @@ def test_every_stage_takes_effect(spark, tmp_path, out_dir, tokenizer_dir):
     ranks = queries.multilingual_ranks(tokenizer_dir).ids
     encoding = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = bag(before, "doc_id", "text")
-    assert bag(encoded, "doc_id", "ids", "round_trip") == {(n, tuple(encoding.encode(text)), True): 1 for n, text in texts}
+    expected = {(n, tuple(encoding.encode(text)), True): 1 for n, text in texts}
+    assert bag(encoded, "doc_id", "ids", "round_trip") == expected
     kept = dict(list(texts))
     assert kept[30] == block and kept[31].startswith(prose(42, 120)) and len(kept[31]) < len(block)
 

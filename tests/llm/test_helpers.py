@@ -16,7 +16,8 @@ def test_a_heavy_key_is_joined_without_meeting_in_one_task(spark):
     as_if_large = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}
     with settings(spark, as_if_large):
         joined = lookup(rows, F.col("key"), counts, "found", weight="count")
-        assert dict(joined.groupBy(F.col("found.count").alias("n")).count().collect()) == {3_000: 3_000, 1: 5_999, None: 1}
+        found = joined.groupBy(F.col("found.count").alias("n")).count()
+        assert dict(found.collect()) == {3_000: 3_000, 1: 5_999, None: 1}
         assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 1_000
 
 

@@ -43,7 +43,8 @@ def mutants(seed):
     """Chains of small edits over a few words, so that many pairs lie near any threshold."""
     rng, texts = random.Random(seed), []
     for _ in range(250):
-        words = rng.choice(texts).split() if texts and rng.random() < 0.9 else rng.choices("abcdEF", k=rng.randint(1, 70))
+        is_edit = texts and rng.random() < 0.9
+        words = rng.choice(texts).split() if is_edit else rng.choices("abcdEF", k=rng.randint(1, 70))
         at = rng.randint(0, len(words))
         words[at : at + rng.randint(0, 2)] = rng.choices("abcdef", k=rng.randint(0, 2))
         texts.append(" ".join(words))

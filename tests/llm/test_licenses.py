@@ -43,7 +43,8 @@ def test_paragraphs():
 def test_notices_are_found_with_their_offsets_and_near_misses_are_not(spark, model):
     texts = [f"{prose(2, 30)}.\n{paragraph}\n\n{prose(3, 30)}" for paragraph in [*NOTICES, *OTHERS]]
     found = by_id(scan_licenses(numbered(spark, [*texts, f"{LONG_TEXT}.\n" + "\n\n".join(NOTICES)]), model))
-    assert [found[n].licenses for n in range(len(texts))] == [*([name] for name in NOTICES.values()), *[[]] * len(OTHERS)]
+    expected = [[name] for name in NOTICES.values()] + [[]] * len(OTHERS)
+    assert [found[n].licenses for n in range(len(texts))] == expected
     assert [texts[n][slice(*found[n].notices[0][:2])] for n in range(len(NOTICES))] == list(NOTICES)
     assert found[len(texts)].licenses == sorted(NOTICES.values())
 

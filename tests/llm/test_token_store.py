@@ -28,7 +28,8 @@ def test_the_sample_corpus(spark, sample_dir, tokenizer_dir, out_dir):
     rows = [(row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")]
     expected = list(stored_as(f"{tokenizer_dir}/word_bpe_49k.json", rows))
     found = sorted(queries.token_store_round_trip(spark, sample_dir, f"file://{out_dir}").collect())
-    assert [row[:4] for row in found] == [(n, at, len(ids), zlib.crc32(np.array(ids, "<u4"))) for n, at, ids in expected]
+    digests = [(n, start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for n, start, ids in expected]
+    assert [row[:4] for row in found] == digests
 
     short = [(row.compressed_bytes, ids) for row, (_, _, ids) in zip(found, expected) if len(ids) < 300]
     without_dictionary = sum(len(zstandard.compress(np.array(ids, "<u2").tobytes())) for _, ids in short)
