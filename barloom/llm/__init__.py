@@ -8,4 +8,6 @@ DataFrame with ``doc_id`` and ``text`` and follows these rules:
 - A null text has no words and no lines. A null ``doc_id`` is an id like any other.
 - Texts are processed whole, however long they are.
 - Offsets count code points from 0, and an end offset is exclusive.
+
+Operators that run Python on the executors lower ``spark.sql.execution.arrow.maxBytesPerBatch`` if it is unset.
 """

@@ -169,6 +169,7 @@ def encode(docs: DataFrame, ranks: Ranks, lexicon_size: int = words.LEXICON_SIZE
     table gives no rows, and input columns named like a result are replaced. ``lexicon_size`` bounds the
     words that a task remembers, and does not affect the result.
     """
+    words.use_small_batches(docs.sparkSession)
     others = docs.drop("text", "ids", "packed_ids").columns
     numbered = [F.col("`" + name.replace("`", "``") + "`").alias(f"c{at}") for at, name in enumerate(others)]
     rows = docs.select(F.struct(*numbered or [F.lit(0)]).alias("row"), F.col("text").cast("string"))

@@ -137,6 +137,7 @@ def train_on_documents(docs: DataFrame, labels: DataFrame, training: Training =
     Null ids, null texts and other labels are left out. A document labelled both ways counts as toxic.
     Without toxic documents every score is near 0.
     """
+    words.use_small_batches(docs.sparkSession)
     sample = _labelled_sample(docs, labels, training.max_documents)
     windows = save(_tagged_windows(sample, *_cues(sample, training), training.window))
     # Choosing windows by their words, and not by their tags, leaves the odds that the field learns as they are.

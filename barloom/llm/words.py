@@ -10,9 +10,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # A task works on this many bytes or list items at a time, whatever the size of Spark's batches.
 SLICE_SIZE = 4 << 20
 
@@ -61,6 +63,15 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.StringArray]]:
         yield rows, texts[rows].cast(pa.string()).fill_null("")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python at most 1 MB at a time, unless the user has chosen a size.
+
+    With Spark's default of 64 MB, a worker's socket can fill up in both directions, and its task then stalls.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 1 << 20)
+
+
 def map_texts(start_task: Callable[[], Callable[[pa.StringArray], pa.Array]], kind: str) -> Column:
     """A column computed from slices of ``text``, by a function that each task sets up once."""
 
@@ -70,6 +81,7 @@ def map_texts(start_task: Callable[[], Callable[[pa.StringArray], pa.Array]], ki
             for _, texts in text_slices(batch):
                 yield compute(texts)
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(of_texts, kind)(F.col("text").cast("string"))
 
 
