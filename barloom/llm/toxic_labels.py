@@ -122,11 +122,12 @@ def _tagged_windows(sample: DataFrame, cues: set[str], doubtful: set[str], width
     def window_at(at):
         return F.struct(F.slice("tokens", at, width).alias("tokens"), F.slice("tags", at, width).alias("tags"))
 
+    starts = F.sequence(F.lit(1), F.size("tokens"), F.lit(width))
     tags = F.when(F.col("toxic") == TOXIC, F.col("tags")).otherwise(F.array_repeat(F.lit(CLEAN), F.size("tags")))
     return (
         sample.mapInArrow(windows, "tokens array<string>, tags array<int>, toxic int, weight double")
         .where(F.size("tokens") > 0)
-        .select("toxic", "weight", F.inline(F.transform(F.sequence(F.lit(1), F.size("tokens"), F.lit(width)), window_at)))
+        .select("toxic", "weight", F.inline(F.transform(starts, window_at)))
         .select("tokens", tags.alias("tags"), "weight", F.array_contains("tags", TOXIC).eqNullSafe(True).alias("cued"))
     )
 
