@@ -7,7 +7,7 @@ import dataclasses
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from barloom.catalog import JOBS
 from barloom.session import build_session
@@ -31,12 +31,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barloom", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit gives one")
     parser.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -46,9 +46,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, master, save = JOBS[options.pop("job")], options.pop("master"), options.pop("save")
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, master, save = jobs[options.pop("job")], options.pop("master"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("barloom").setLevel(logging.INFO)
     result = job(build_session(master), **options)
