@@ -168,3 +168,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7)
         F.size("spans").cast("long").alias("n_spans"),
         F.array_join(offsets, ",").alias("offsets"),
     )
+
+
+_JOBS = (
+    quality_verdicts,
+    deduplicated_lines,
+    near_duplicate_groups,
+    benchmark_contamination,
+    document_licenses,
+    url_verdicts,
+    toxicity_scores,
+    word_piece_counts,
+    byte_bpe_round_trip,
+    token_store_round_trip,
+)
+
+JOBS = {job.__name__: job for job in _JOBS}
