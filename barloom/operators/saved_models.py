@@ -136,9 +136,18 @@ class SavedModels:
         return [models for models in self.of_runs(runs) if models.model_type in model_types]
 
     def _trained(self, model_type: str) -> DataFrame | None:
+        """Every model of a type whose run is known, a network with its own scalers."""
         names = MODEL_TABLES[model_type]
-        tables = map(self.table, filter(self.has, (names.versions, names.trained, names.per_symbol)))
-        return next((table for table in tables if "run_id" in table.columns), None)
+        if self.has(names.trained):
+            return self.table(names.trained)
+        if not self.has(names.per_symbol) or "run_id" not in (current := self.table(names.per_symbol)).columns:
+            return None
+        if model_type == LSTM:
+            current = current.join(self.table("saved_scalers").select("symbol", *SCALER_COLUMNS), "symbol")
+        if not self.has(names.versions):
+            return current
+        versions = self.table(names.versions)
+        return versions.unionByName(current.join(versions, "model_id", "left_anti"))
 
     def _by_card(self, model_type: str, table: DataFrame, pooled: bool = False) -> list[tuple]:
         """A table's models by card, each group with the time at which its last was saved."""

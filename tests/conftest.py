@@ -18,6 +18,10 @@ def spark() -> Iterator[SparkSession]:
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        # Thousands of small jobs run in this one session, and nobody looks at their history.
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.ui.explainMode": "simple",
         # Workers must not find the package in the working directory, since a cluster's would not.
         "spark.executorEnv.PYTHONSAFEPATH": "1",
         # Many tests generate the same code, and compiling it takes longer than running it.

@@ -151,6 +151,8 @@ def test_networks_per_symbol(spark, tiny_dir, out_dir):
     long_series = [series for _, series in rows[rows.split == "train"].groupby("symbol") if len(series) >= 100]
     assert np.mean([rmse(series) < series.actual.std() for series in long_series]) >= 0.4
     assert_reloads(spark, tiny_dir, out_dir, LSTM, predictions)
+    by_run = scoring.score_trained_models(spark, tiny_dir, model_dir=f"{out_dir}/models")
+    assert_same_rows(by_run.join(predictions, ["symbol", "pos"], "semi").select(*SCORED), predictions.select(*SCORED))
 
 
 def test_loss_curves_whether_a_series_is_held_whole_or_fed_in_blocks(spark, odd_dir):
