@@ -164,8 +164,8 @@ def _roots(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The components that all links form, found without listing the links inside a group of near copies.
 
     Every entry is first tried against its hub, which ties such a group together with as many pairs as it has
-    members. After that only pairs from different components can change the result. They are tried in rounds of
-    growing reach, so that most stragglers have joined before the last round, which tries all that are left.
+    members. After that only pairs from different components can change the result. They are tried in passes of
+    growing reach, so that most stragglers have joined before the last pass, which tries all that are left.
     """
     entries = save(_with_hubs(save(_prefixes(sets, similarity)), similarity))
     tried = save(_candidates(entries, F.col("hub"), F.col("entry"), similarity))

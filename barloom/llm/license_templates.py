@@ -96,7 +96,7 @@ MENTIONS = [
     "This work is not licensed under the {}.",
 ]
 NEAR_MISSES = [
-    "The driver lost their license after the accident.",
+    "The pilot lost their license after the accident.",
     "The restaurant is licensed to sell wine under the new law.",
     "The prisoner was released under the terms of the agreement.",
     "All seats are reserved, and all rights of way stay open.",

@@ -148,7 +148,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, words: int = 3, th
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page. The URLs that the rules decide teach the model that decides the others."""
+    """Allow or block every page. The URLs that the rules decide teach the model for the others."""
     pages = read_table(spark, data_dir, "pages")
     model = urls.train_url_model(urls.label_by_rules(pages, URL_RULES))
     judged = urls.judge_urls(pages, URL_RULES, model)
