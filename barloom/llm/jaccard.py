@@ -25,7 +25,7 @@ from barloom.llm.words import offsets_of, runs, slice_numbers, struct_of
 _CELLS = range(4)
 
 # A prefix shingle's entry. ``skipped`` shingles of the set come before it; its suffix is all the others.
-_ENTRY = "skipped bigint, size bigint, node bigint, " + ", ".join(f"count_{n} bigint, odd_{n} bigint" for n in _CELLS)
+_ENTRY = ("skipped", "size", "node", *(f"{kind}_{cell}" for cell in _CELLS for kind in ("count", "odd")))
 
 _TOKENS_PER_SLICE = 1 << 19
 _ENTRIES_PER_BLOCK = 256
@@ -42,20 +42,23 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
         ends, sizes = offsets_of(lengths)[1:][owners], rows["size"].to_numpy()[owners]
         rest = ends - np.arange(len(tokens))
         chosen = np.flatnonzero(similarity.reaches(rest, sizes))
-        fields = {"size": sizes[chosen], "skipped": (sizes - rest)[chosen], "node": rows["node"].take(owners[chosen])}
+        fields = {"skipped": (sizes - rest)[chosen], "size": sizes[chosen], "node": rows["node"].take(owners[chosen])}
         cells, bits = (tokens >> 6) % len(_CELLS), 1 << (tokens & 63)
         for cell in _CELLS:
             count, odd = offsets_of(cells == cell), np.bitwise_xor.accumulate(np.append(0, bits * (cells == cell)))
             fields[f"count_{cell}"] = count[ends[chosen]] - count[chosen]
             fields[f"odd_{cell}"] = odd[ends[chosen]] ^ odd[chosen]
-        return pa.record_batch({"token": tokens[chosen], "entry": struct_of(**fields)})
+        # Spark takes the fields by position.
+        entry = struct_of(**{name: fields[name] for name in _ENTRY})
+        return pa.record_batch({"token": tokens[chosen], "entry": entry})
 
     def of_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in runs(slice_numbers(pc.list_value_length(batch["tokens"]), _TOKENS_PER_SLICE)):
                 yield entries(batch[rows])
 
-    return sets.mapInArrow(of_sets, f"token bigint, entry struct<{_ENTRY}>")
+    entry_type = ", ".join(f"{name} bigint" for name in _ENTRY)
+    return sets.mapInArrow(of_sets, f"token bigint, entry struct<{entry_type}>")
 
 
 def _rest(entry: Column) -> Column:
