@@ -233,8 +233,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     group = F.col(name)
     grouped = lookup(docs, text_digest(), _groups(docs, similarity), name, weight="copies", hashed=True)
     leads = group["leader"]["doc_id"].eqNullSafe(F.col("doc_id")) & (group["leader"]["digest"] == text_digest())
-    leaders = grouped.where((group["n_members"] > 1) & leads).dropDuplicates([name])
-    return grouped.where(group["n_members"] == 1).union(leaders).drop(name)
+    is_alone = group["n_members"] == 1
+    # Only a repeated id can give a component two leading rows, and choosing among those shuffles the texts again.
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return grouped.where(is_alone | leads).drop(name)
+    return grouped.where(is_alone).union(grouped.where(~is_alone & leads).dropDuplicates([name])).drop(name)
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:

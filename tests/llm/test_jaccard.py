@@ -96,6 +96,12 @@ def test_the_suffix_filter_spares_most_pairs_of_a_loose_group(spark, monkeypatch
     assert sum(n_pairs) < 5 * len(texts)
 
 
+def test_one_document_of_each_group_stays(spark):
+    texts = [prose(1, 100), f"{prose(1, 100)} more", prose(2, 100), prose(1, 100), "", "", None]
+    kept = jaccard.drop_near_duplicates(numbered(spark, texts))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 4, 5, 6]
+
+
 def test_components_of_long_paths(spark):
     nodes = random.Random(0).sample(range(60), 60)
     edges = [pair for path in (nodes[:40], nodes[40:]) for pair in zip(path, path[1:])]
