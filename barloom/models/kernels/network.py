@@ -92,25 +92,31 @@ class _Layer:
             np.multiply(emit, np.tanh(cell, out=self.squashed[step]), out=self.outputs[step])
         return self.outputs
 
-    def backward(self, d_outputs: Sequence[np.ndarray | float], d_matrix: np.ndarray) -> np.ndarray:
-        """Backpropagate the last batch through time: fill ``d_matrix`` and return the inputs' gradient."""
-        d_cell = np.zeros_like(self.cells[0])
+    def backward(self, d_outputs: Sequence[np.ndarray | float], d_matrix: np.ndarray, to_inputs: bool) -> None:
+        """Backpropagate the last batch through time: fill ``d_matrix``, and with ``to_inputs`` also ``d_inputs``."""
+        admit, forget, candidate, emit = self.blocks.swapaxes(0, 1)
+        d_admit, d_forget, d_candidate, d_emit = self.d_blocks.swapaxes(0, 1)
+        # The factors that the forward pass has fixed are multiplied out for all steps at once.
+        np.subtract(self.gates, self.shift, out=self.d_gates)
+        np.subtract(self.steepest, np.square(self.d_gates, out=self.d_gates), out=self.d_gates)
+        d_admit *= candidate
+        d_forget *= self.cells[:-1]
+        d_candidate *= admit
+        d_emit *= self.squashed[:-1]
+        output_per_cell = emit - self.outputs * self.squashed[:-1]
+
+        d_cell, n_inputs = np.zeros_like(self.cells[0]), self.inputs.shape[1]
         for step in reversed(range(len(self.gates))):
-            admit, forget, candidate, emit = self.blocks[step]
-            d_admit, d_forget, d_candidate, d_emit = self.d_blocks[step]
-            d_gates = np.subtract(self.gates[step], self.shift, out=self.d_gates[step])
-            np.subtract(self.steepest, np.square(d_gates, out=d_gates), out=d_gates)
             d_output = d_outputs[step] + self.d_from_next_step[step]
-            d_cell += d_output * (emit - self.outputs[step] * self.squashed[step])
-            d_admit *= d_cell * candidate
-            d_forget *= d_cell * self.cells[step]
-            d_candidate *= d_cell * admit
-            d_emit *= d_output * self.squashed[step]
-            d_cell *= forget
-            np.dot(self.matrix, d_gates, out=self.d_stacked[step])
+            d_cell += d_output * output_per_cell[step]
+            self.d_blocks[step, :-1] *= d_cell
+            d_emit[step] *= d_output
+            d_cell *= forget[step]
+            # Nothing flows back into the bias, or into the zero state before the first step.
+            needed = slice(0 if to_inputs else n_inputs, -1 if step else n_inputs)
+            np.dot(self.matrix[needed], self.d_gates[step], out=self.d_stacked[step, needed])
         inputs, slopes = (part.swapaxes(0, 1).reshape(part.shape[1], -1) for part in (self.stacked[:-1], self.d_gates))
         np.matmul(inputs, slopes.T, out=d_matrix)
-        return self.d_inputs
 
 
 class Network:
@@ -157,7 +163,8 @@ class Network:
         d_errors = errors * (2 / len(labels))
         d_dense[:-1], d_dense[-1] = final @ d_errors, d_errors.sum()
         d_outputs = [0.0] * (samples.shape[1] - 1) + [dense[:-1, None] * d_errors * kept[-1]]
-        first.backward(second.backward(d_outputs, d_second) * kept[:-1], d_first)
+        second.backward(d_outputs, d_second, to_inputs=True)
+        first.backward(second.d_inputs * kept[:-1], d_first, to_inputs=False)
         return float(errors @ errors)
 
 
