@@ -125,8 +125,8 @@ def test_a_fit_ignores_test_rows_and_other_symbols(spark, odd_dir, tmp_path):
     assert_same_rows(*fits, rtol=0, atol=0)
 
 
-def test_the_pooled_forest_beats_the_mean(spark, sample_dir, out_dir):
-    predictions = training.train_forest_pooled(spark, sample_dir, out_dir, SMALL_FOREST)
+def test_the_pooled_forest_of_full_size_beats_the_mean(spark, sample_dir, out_dir):
+    predictions = training.train_forest_pooled(spark, sample_dir, out_dir)
     expected = by_sql(sample_dir, "chronological_split").drop_columns("feature_no").rename_columns({"label": "actual"})
     assert_same_rows(predictions.drop("predicted"), expected)
     rows = predictions.toPandas()
@@ -170,8 +170,8 @@ def test_loss_curves_whether_a_series_is_held_whole_or_fed_in_blocks(spark, odd_
         assert row.loss[-1] < row.loss[0] or row.symbol == "FLAT"
 
 
-def test_the_pooled_network_beats_the_mean(spark, sample_dir, out_dir):
-    predictions = training.train_lstm_pooled(spark, sample_dir, out_dir, SMALL_NETWORK)
+def test_the_pooled_network_of_full_size_beats_the_mean(spark, sample_dir, out_dir):
+    predictions = training.train_lstm_pooled(spark, sample_dir, out_dir)
     labels = frame_by_sql(sample_dir, "training_sequences").query("step == 1")[["symbol", "pos", "split", "label"]]
     rows = predictions.toPandas().merge(labels, validate="one_to_one")
     assert len(rows) == len(labels) == predictions.count()
