@@ -87,6 +87,25 @@ def test_batches_a_crash_and_a_restart_change_nothing(spark, odd_dir, tmp_path,
     assert_same_rows(JOBS[name](spark, landing.data_dir, out_dir, pace=ONE_FILE_AT_A_TIME), batch_result(name, odd_dir))
 
 
+def test_an_old_stream_reads_few_folders_and_remembers_every_request(spark, odd_dir, tmp_path, out_dir, monkeypatch):
+    n_batches, rows = 30, pq.read_table(f"{odd_dir}/predict_requests.parquet")
+    landing = Landing(tmp_path / "in", "predict_requests", odd_dir)
+    for batch in range(n_batches):
+        # Each batch also repeats one request from before the last merge of folders.
+        landing.land(rows.take([*range(batch, len(rows), n_batches), max(batch - 12, 0)]))
+    scan, folders_read = Table._scan, []
+
+    def counted_scan(table, commits):
+        folders_read.append(len(commits))
+        return scan(table, commits)
+
+    monkeypatch.setattr(Table, "_scan", counted_scan)
+    answers = requests.stream_score_requests(spark, landing.data_dir, out_dir, pace=ONE_FILE_AT_A_TIME)
+    assert Table(spark, f"{out_dir}/responses").latest_version() == n_batches - 1
+    assert max(folders_read) <= 12
+    assert_same_rows(answers, brute_force.request_summaries(odd_dir))
+
+
 def test_one_late_id_does_not_widen_the_search_for_answered_requests(spark):
     batch = spark.createDataFrame([(5,), (9_998,), (9_999,)], "request_id bigint")
     assert spark.range(10_000).toDF("request_id").where(requests._id_ranges(batch)).count() == 3
