@@ -1,8 +1,9 @@
-"""Remove blocks of lines that recur in the corpus, found by content-defined chunking.
+"""Remove blocks of lines that recur in the corpus, found by content-defined chunks and rolling windows.
 
 A rolling hash over the hashes of the last few lines decides where a chunk ends. A block is therefore cut
-at the same places wherever it stands, and an edit disturbs only the chunks next to it. The lines at the
-edges of a repeated block may share a chunk with other lines, and then stay.
+at the same places wherever it stands, and an edit disturbs only the chunks next to it. A short block, or the
+edge of a long one, may share its chunk with other lines. Every window of as many lines as the shortest chunk
+is therefore compared too, and so a repeated block goes whole wherever the cuts fall.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from barloom.llm.words import as_list, map_texts
 _BASE = 1_000_003
 _MODULUS = (1 << 61) - 1
 
-_CHUNKS = pa.list_(pa.struct([("first_line", pa.int32()), ("n_lines", pa.int32()), ("hash", pa.int64())]))
+_SPAN = pa.struct({"first_line": pa.int32(), "n_lines": pa.int32(), "hash": pa.int64(), "is_chunk": pa.bool_()})
 
 
 @dataclass(frozen=True)
@@ -49,33 +50,45 @@ class Chunking:
             cuts.pop()
         return [*cuts, len(hashes)]
 
-    def chunks(self, text: bytes) -> list[tuple[int, int, int]]:
-        """Each chunk's first line, number of lines and hash. Blank lines inside a chunk belong to it."""
+    def spans(self, text: bytes) -> list[tuple[int, int, int, bool]]:
+        """The chunks, then all other windows of ``min_lines`` lines that are not blank.
+
+        Each has its first line, number of lines and hash, and tells whether it is a chunk.
+        """
         lines = text.split(b"\n")
         filled = [number for number, line in enumerate(lines) if line.strip()]
         cuts = self._cuts([xxhash.xxh3_64_intdigest(lines[number]) for number in filled])
-        spans = [(filled[start], filled[end - 1] + 1) for start, end in pairwise(cuts)]
-        return [(start, end - start, self.chunk_hash(b"\n".join(lines[start:end]))) for start, end in spans]
+        spans = {(filled[start], filled[end - 1] + 1): True for start, end in pairwise(cuts)}
+        for first, last in zip(filled, filled[self.min_lines - 1 :]):
+            spans.setdefault((first, last + 1), False)
+        return [
+            (start, end - start, self.chunk_hash(b"\n".join(lines[start:end])), is_chunk)
+            for (start, end), is_chunk in spans.items()
+        ]
+
+    def chunks(self, text: bytes) -> list[tuple[int, int, int]]:
+        """Each chunk's first line, number of lines and hash. Blank lines inside a chunk belong to it."""
+        return [(first, n_lines, digest) for first, n_lines, digest, is_chunk in self.spans(text) if is_chunk]
 
     def chunk_hash(self, chunk: bytes) -> int:
         return xxhash.xxh3_64_intdigest(chunk) >> 1
 
 
-def _chunk_places(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    def chunk(texts: pa.StringArray) -> pa.Array:
-        return pa.array([chunking.chunks(text) for text in as_list(texts.cast(pa.binary()))], _CHUNKS)
+def _span_places(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    def cut(texts: pa.StringArray) -> pa.Array:
+        return pa.array([chunking.spans(text) for text in as_list(texts.cast(pa.binary()))], pa.list_(_SPAN))
 
-    chunks = map_texts(lambda: chunk, "array<struct<first_line:int,n_lines:int,hash:bigint>>")
+    spans = map_texts(lambda: cut, "array<struct<first_line:int,n_lines:int,hash:bigint,is_chunk:boolean>>")
     return (
-        docs.select(document_key().alias("document"), chunks.alias("chunks"))
-        .select("document", F.inline_outer("chunks"))
+        docs.select(document_key().alias("document"), spans.alias("spans"))
+        .select("document", F.inline_outer("spans"))
         .where(F.col("hash").isNotNull())
-        .select(F.struct("document", "first_line", "n_lines").alias("place"), "hash")
+        .select(F.struct("document", "first_line", "n_lines", "is_chunk").alias("place"), "hash")
     )
 
 
 def _suspects(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The chunks whose hash recurs, with their bytes.
+    """The chunks and windows whose hash recurs, with their bytes.
 
     They are found by taking away the lone ones, place by place, so no join meets a common hash.
     """
@@ -96,34 +109,41 @@ def _suspects(docs: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Take out of ``text`` every chunk that equals an earlier one, byte for byte.
+    """Take out of ``text`` every block of ``min_lines`` or more lines that equals an earlier one, byte for byte.
 
     Earlier means in a smaller ``doc_id`` (nulls last, ties by the text's hash) or higher up in the same text.
-    Adds ``n_removed_chunks``, ``n_removed_lines`` and ``emptied``, which tells that removal left no word.
+    Blank lines do not count towards a block's length, but those inside it go with it. A block may overlap the
+    earlier one, so three or more equal lines in a row shrink to one; the first occurrence of a line with a word
+    always stays.
+
+    Adds ``n_removed_chunks``, the content-defined chunks found to be repeats; ``n_removed_lines``, all lines that
+    went, in such a chunk or not; and ``emptied``, which tells that removal left no word.
 
     Rows that agree in id and text are one document and get the same result. Null and empty texts, and those
     of a single line, stay as they are. An empty table gives no rows, and input columns named like a result
     are replaced.
     """
-    suspects = save(_suspects(docs, save(_chunk_places(docs, chunking))))
+    suspects = save(_suspects(docs, save(_span_places(docs, chunking))))
     originals = suspects.groupBy("bytes").agg(F.min("place").alias("place"))
-    numbers = F.sequence("place.first_line", F.col("place.first_line") + F.col("place.n_lines") - 1)
+    covered = F.transform("spans", lambda span: F.sequence(span.first_line, span.first_line + span.n_lines - 1))
+    n_chunks = F.array_size(F.filter("spans", lambda span: span.is_chunk))
     repeats = save(
         suspects.select("place")
         .join(originals, "place", "left_anti")
         .groupBy(F.col("place.document").alias("document"))
-        .agg(F.collect_set(numbers).alias("chunks"))
+        .agg(F.collect_set(F.col("place").dropFields("document")).alias("spans"))
+        .select("document", F.array_distinct(F.flatten(covered)).alias("numbers"), n_chunks.alias("n_chunks"))
     )
     removed = unused_name(docs, "_removed")
-    chunks = F.col(removed)["chunks"]
+    numbers = F.col(removed)["numbers"]
     result = {
-        "text": without_lines(F.col("text"), F.flatten(chunks)),
-        "n_removed_chunks": F.coalesce(F.array_size(chunks), F.lit(0)).cast("long"),
-        "n_removed_lines": F.coalesce(F.array_size(F.flatten(chunks)), F.lit(0)).cast("long"),
+        "text": without_lines(F.col("text"), numbers),
+        "n_removed_chunks": F.coalesce(F.col(removed)["n_chunks"], F.lit(0)).cast("long"),
+        "n_removed_lines": F.coalesce(F.array_size(numbers), F.lit(0)).cast("long"),
     }
     return (
         lookup(docs, document_key(), repeats, removed, hashed=True)
         .withColumns(result)
-        .withColumn("emptied", chunks.isNotNull() & ~F.col("text").rlike(r"\S"))
+        .withColumn("emptied", numbers.isNotNull() & ~F.col("text").rlike(r"\S"))
         .drop(removed)
     )
