@@ -24,8 +24,9 @@ class Limits:
 
     It needs ``min_words`` words, of which at most ``max_repeat_percent`` stand in repeated windows.
     A line is boilerplate on a host if it is in more than ``max_line_documents`` of the host's documents
-    and in more than ``max_line_share`` of them. A document that loses more than ``max_removed_percent``
-    of its words with such lines is depleted.
+    and in more than ``max_line_share`` of them. However large the host, a line in more than
+    ``max_line_documents_on_any_host`` of its documents is boilerplate too. A document that loses more than
+    ``max_removed_percent`` of its words with such lines is depleted.
     """
 
     min_words: int = 50
@@ -33,6 +34,7 @@ class Limits:
     max_line_documents: int = 5
     max_line_share: float = 0.002
     max_removed_percent: int = 50
+    max_line_documents_on_any_host: int = 200
 
 
 def _surplus(items: Column) -> Column:
@@ -104,8 +106,10 @@ def _boilerplate(lines: DataFrame, limits: Limits) -> DataFrame:
     n_documents = F.count_distinct("document.key.content").alias("n_documents")
     n_rows = F.count("*").alias("n_rows")
     hosts = save(lines.groupBy(host).agg(n_documents, n_rows))
-    counts = lines.groupBy(host, "hash").agg(n_documents, n_rows).where(F.col("n_rows") > limits.max_line_documents)
-    limit = F.greatest(F.lit(limits.max_line_documents), limits.max_line_share * F.col("whole.n_documents"))
+    lowest_limit = min(limits.max_line_documents, limits.max_line_documents_on_any_host)
+    counts = lines.groupBy(host, "hash").agg(n_documents, n_rows).where(F.col("n_rows") > lowest_limit)
+    by_share = F.greatest(F.lit(limits.max_line_documents), limits.max_line_share * F.col("whole.n_documents"))
+    limit = F.least(by_share, F.lit(limits.max_line_documents_on_any_host))
     common = save(
         lookup(counts, F.col("host"), hosts, "whole", weight="n_rows").select(
             F.struct("host", "hash").alias("line"), "n_rows", (F.col("n_documents") > limit).alias("too_common")

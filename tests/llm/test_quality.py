@@ -3,6 +3,8 @@
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from barloom.llm import queries
 from barloom.llm.quality import Limits, apply_quality_rules
 from tests.llm.corpus import ODD_ROWS, bag, by_id, documents, prose, with_columns
@@ -32,6 +34,7 @@ def judged(rows, limits=Limits()):
         counts, filled = Counter(windows), list(filter(words_of, lines))
         repeated = {at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
         limit = max(limits.max_line_documents, limits.max_line_share * len(texts_on[host]))
+        limit = min(limit, limits.max_line_documents_on_any_host)
         rest = text and "\n".join(line for line in lines if len(texts_with[host, normalised(line)]) <= limit)
         failed = len(words) < 50 or 2 * len(repeated) > len(words)
         n_symbols = sum(map((text or "").count, "#*$%&|<>"))
@@ -66,3 +69,14 @@ def test_lines_are_counted_per_host_and_copies_count_once(spark):
     assert (found[600].n_repeat_words, found[600].n_dup_lines) == (6, 1)
     lenient = apply_quality_rules(documents(spark, rows), Limits(max_line_share=1.0))
     assert lenient.where("n_removed_lines > 0").isEmpty()
+
+
+@pytest.mark.parametrize("n_documents, limit", [(3_000, 6), (120_000, 200)])
+def test_the_line_limit_grows_with_a_host_only_up_to_a_fixed_count(spark, n_documents, limit):
+    letters = str.maketrans("0123456789", "abcdefghij")
+    shared = [prose(1, 60, per_line=60)] * limit + [prose(2, 60, per_line=60)] * (limit + 1)
+    lines = shared + [""] * (n_documents - len(shared))
+    rows = [(n, f"{str(n).translate(letters)}\n{line}", "large") for n, line in enumerate(lines)]
+    result = apply_quality_rules(documents(spark, rows)).where("kept OR n_removed_lines > 0")
+    expected = [(n, 0, False, True) if n < limit else (n, 1, True, False) for n in range(len(shared))]
+    assert bag(result, "doc_id", "n_removed_lines", "depleted", "kept") == Counter(expected)
