@@ -238,45 +238,37 @@ class EarlyStopping:
 class Training:
     """One network's whole training: a single chain of Adam steps, fed its samples block after block.
 
-    The samples come in the same order in every pass, those to train on first, and a block is a whole number of
-    runs of ``shuffled_batches``. Nothing depends on where the blocks end. A last pass measures the restored weights.
+    The samples come in the same order in every epoch, and a block is a whole number of runs of
+    ``shuffled_batches``. Nothing depends on where the blocks end. The caller measures the held-out loss.
     """
 
-    def __init__(self, n_features: int, n_samples: int, settings: NetworkSettings) -> None:
-        self.n_samples, self.settings = n_samples, settings
+    def __init__(self, n_features: int, settings: NetworkSettings) -> None:
+        self.settings = settings
         self.trainer, self.fit = Trainer(initial_weights(n_features, settings), settings), EarlyStopping(settings)
-        # The samples seen in this pass and their squared error: of those trained on, and of those held out.
-        self.seen, self.errors = np.zeros(2, int), np.zeros(2)
+        # The samples trained on in this epoch, and their squared error.
+        self.seen, self.error = 0, 0.0
 
-    @property
-    def done(self) -> bool:
-        return bool(self.seen.sum() == self.n_samples)
-
-    def feed(self, steps: np.ndarray, labels: np.ndarray, held_out: np.ndarray) -> None:
-        length, finished = self.settings.batch_size * self.settings.shuffled_batches, self.fit.finished
-        measured = Network(self.fit.weights, self.settings.units) if finished else self.trainer.network
+    def feed(self, steps: np.ndarray, labels: np.ndarray) -> None:
+        length = self.settings.batch_size * self.settings.shuffled_batches
         for start in range(0, len(labels), length):
-            stop = min(start + length, len(labels))
-            middle = stop - np.count_nonzero(held_out[start:stop])
-            if not finished:
-                self.trainer.reseed(len(self.fit.loss), self.seen.sum())
-                self.errors[0] += self.trainer.run(steps[start:middle], labels[start:middle])
-            self.errors[1] += measured.squared_error(steps[middle:stop], labels[middle:stop])
-            self.seen += middle - start, stop - middle
-        if self.done and not finished:
-            self.fit.record(self.trainer.weights, *(self.errors / self.seen).tolist())
-            self.seen[:], self.errors[:] = 0, 0
+            self.trainer.reseed(len(self.fit.loss), self.seen + start)
+            self.error += self.trainer.run(steps[start : start + length], labels[start : start + length])
+        self.seen += len(labels)
+
+    def end_epoch(self, val_loss: float) -> None:
+        self.fit.record(self.trainer.weights, self.error / self.seen if self.seen else math.nan, val_loss)
+        self.seen, self.error = 0, 0.0
 
     def state(self) -> bytes:
         """All that another task needs to go on from here."""
         trainer, fit, packed = self.trainer, self.fit, io.BytesIO()
         weights = trainer.weights, trainer.weights if fit.weights is None else fit.weights, *trainer.sums
-        counts = trainer.steps, fit.best_epoch, *self.seen
-        np.savez(packed, weights=weights, counts=counts, errors=self.errors, curves=[fit.loss, fit.val_loss])
+        counts = trainer.steps, fit.best_epoch, self.seen
+        np.savez(packed, weights=weights, counts=counts, error=self.error, curves=[fit.loss, fit.val_loss])
         return packed.getvalue()
 
     def resume(self, state: bytes) -> None:
         trainer, fit, saved = self.trainer, self.fit, np.load(io.BytesIO(state))
         trainer.weights[:], fit.weights, *trainer.sums[:] = saved["weights"]
-        trainer.steps, fit.best_epoch, *self.seen[:] = saved["counts"].tolist()
-        self.errors, (fit.loss, fit.val_loss) = saved["errors"], saved["curves"].tolist()
+        trainer.steps, fit.best_epoch, self.seen = saved["counts"].tolist()
+        self.error, (fit.loss, fit.val_loss) = saved["error"].item(), saved["curves"].tolist()

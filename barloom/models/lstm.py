@@ -26,7 +26,7 @@ from barloom.models.kernels.network import EarlyStopping, Network, Trainer, Trai
 from barloom.models.settings import NetworkSettings
 from barloom.models.tasks import as_numpy
 from barloom.operators.series import per_series
-from barloom.session import MAX_TASK_ROWS
+from barloom.session import MAX_TASK_ROWS, parallelism
 from barloom.sources.folders import materialize
 from barloom.sources.tables import LSTM_TENSORS, SCHEMAS
 
@@ -57,55 +57,114 @@ def _model(fit: EarlyStopping, n_train: int, n_held_out: int, restored_val_loss:
     }
 
 
-def _block(samples: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Some of a symbol's samples, as :class:`Training` is fed them."""
-    samples = samples.sort_by([(name, "ascending") for name in _FEEDING_ORDER])
-    steps, labels = (as_numpy(samples[name]).astype(np.float32) for name in ("steps", "label_scaled"))
-    return steps, labels, as_numpy(samples["held_out"])
+def _in_order(samples: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The :func:`_arrays` of some of a symbol's samples, in the order in which they are fed and measured."""
+    return _arrays(samples.sort_by([(name, "ascending") for name in _FEEDING_ORDER]))
 
 
-def _trained(training: Training) -> dict[str, Any]:
-    return _model(training.fit, *training.seen, training.errors[1] / training.seen[1])
+def _run_errors(
+    weights: np.ndarray, steps: np.ndarray, labels: np.ndarray, n_before: int, settings: NetworkSettings
+) -> list[float]:
+    """The squared error of each run of samples that follow ``n_before`` others. No run spans two blocks."""
+    run = settings.batch_size * settings.shuffled_batches
+    cuts = range(-n_before % run, len(labels), run)
+    return list(map(Network(weights, settings.units).squared_error, np.split(steps, cuts), np.split(labels, cuts)))
 
 
 def _fit_in_task(samples: pa.Table, settings: NetworkSettings) -> dict[str, Any]:
-    steps, labels, held_out = _block(samples)
-    training = Training(steps.shape[2], len(labels), settings)
-    while not training.done:
-        training.feed(steps, labels, held_out)
-    return _trained(training)
+    steps, labels, held_steps, held_labels = _in_order(samples)
+
+    def held_out_loss(weights: np.ndarray) -> float:
+        errors = _run_errors(weights, held_steps, held_labels, len(labels), settings)
+        return float(np.cumsum(errors)[-1] / len(held_labels))
+
+    training = Training(steps.shape[2], settings)
+    while not training.fit.finished:
+        training.feed(steps, labels)
+        training.end_epoch(held_out_loss(training.trainer.weights))
+    return _model(training.fit, len(labels), len(held_labels), held_out_loss(training.fit.weights))
+
+
+def _held_out_losses(blocks: DataFrame, networks: DataFrame, settings: NetworkSettings) -> DataFrame:
+    """The ``held_out_loss`` of each symbol's ``weights``, measured on all its blocks at once."""
+
+    def measure(block: pa.Table, model: pa.Table) -> pa.Table:
+        if not len(block) or not len(model):
+            return schema.empty_table()
+        (row,), (_, _, steps, labels) = model.to_pylist(), _in_order(block)
+        weights, n_before = np.frombuffer(row["weights"], _PACKED_WEIGHT), int(as_numpy(block["place"]).min()) - 1
+        return tasks.as_arrow([row | {"errors": _run_errors(weights, steps, labels, n_before, settings)}], schema)
+
+    held = blocks.where("held_out").withColumnRenamed("block", "_part")
+    row_type = StructType.fromDDL("symbol string, _part bigint, errors array<double>")
+    schema, n_tasks, keys = to_arrow_schema(row_type), parallelism(blocks.sparkSession), ("symbol", "_part")
+    rows, copies = (
+        side.repartition(n_tasks, *keys).groupBy(*keys) for side in (held, tasks.copy_per_block(networks, held))
+    )
+    # Adding the runs in their order gives the same bits wherever the blocks end.
+    errors = F.flatten(F.sort_array(F.collect_list(F.struct("_part", "errors")))["errors"])
+    total = F.aggregate(errors, F.lit(0.0), lambda so_far, error: so_far + error).alias("error")
+    totals = rows.cogroup(copies).applyInArrow(measure, row_type).groupBy("symbol").agg(total)
+    return totals.join(networks, "symbol").selectExpr("symbol", "error / n_held_out AS held_out_loss")
 
 
 def _fit_in_blocks(samples: DataFrame, settings: NetworkSettings, max_rows: int) -> DataFrame:
     """The networks of series that no task can hold, trained side by side.
 
     Each job feeds every unfinished training its next block and saves their states, so a lost executor costs one
-    block. The steps of one series follow each other, as Adam demands, however large the cluster is.
+    block. The steps of one series follow each other, as Adam demands, however large the cluster is. Held-out
+    samples need no order, so the whole cluster measures them: after each epoch, and for the restored weights.
     """
     run = settings.batch_size * settings.shuffled_batches
     block_rows = max(1, max_rows // run) * run
     placed = per_series(samples, lambda rows, series: series.number(rows, _FEEDING_ORDER, "place"))
     placed = placed.withColumn("block", F.expr(f"(place - 1) div {block_rows}"))
     blocks = materialize(placed.repartitionByRange("block", "symbol").sortWithinPartitions("block"))
-    sizes = F.count("*").alias("n_samples"), F.max(F.size(F.col("steps")[0])).alias("n_features")
-    row_type = StructType.fromDDL(f"{SCHEMAS['lstm_models']}, n_samples bigint, n_features int, state binary")
+    counts = F.count_if(~F.col("held_out")).alias("n_train"), F.count_if("held_out").alias("n_held_out")
+    sizes = *counts, F.max(F.size(F.col("steps")[0])).alias("n_features")
+    row_type = StructType.fromDDL(f"{SCHEMAS['lstm_models']}, n_features int, state binary, latest binary")
     trainings, schema = materialize(blocks.groupBy("symbol").agg(*sizes).to(row_type)), to_arrow_schema(row_type)
 
+    def resumed(row: dict[str, Any]) -> Training:
+        training = Training(row["n_features"], settings)
+        if row["state"]:
+            training.resume(row["state"])
+        return training
+
     def advance(block: pa.Table, so_far: pa.Table) -> pa.Table:
         (row,) = so_far.to_pylist()
-        if len(block) and row["weights"] is None:
-            training = Training(row["n_features"], row["n_samples"], settings)
-            if row["state"]:
-                training.resume(row["state"])
-            training.feed(*_block(block))
-            row |= _trained(training) | {"state": None} if training.done else {"state": training.state()}
+        if row["weights"] is None and (len(block) or row["state"] is None):
+            training = resumed(row)
+            if len(block):
+                training.feed(*_in_order(block)[:2])
+            row |= {"state": training.state(), "latest": training.trainer.weights.astype(_PACKED_WEIGHT).tobytes()}
         return pa.Table.from_pylist([row], schema)
 
-    while longest := trainings.where("weights is null").agg(F.max("n_samples")).first()[0]:
-        for number in range(math.ceil(longest / block_rows)):
-            fed = blocks.where(F.col("block") == number).groupBy("symbol").cogroup(trainings.groupBy("symbol"))
+    def end_epoch(so_far: pa.Table) -> pa.Table:
+        (row,) = so_far.to_pylist()
+        if row["weights"] is None:
+            training = resumed(row)
+            training.end_epoch(row["held_out_loss"])
+            row["state"] = training.state()
+            if training.fit.finished:
+                row |= _model(training.fit, row["n_train"], row["n_held_out"], math.nan)
+                row["state"] = row["latest"] = None
+        return pa.Table.from_pylist([row], schema)
+
+    def measured(rows: DataFrame, weights: str) -> DataFrame:
+        networks = rows.select("symbol", "n_held_out", F.col(weights).alias("weights")).where("weights is not null")
+        losses = _held_out_losses(blocks, networks, settings)
+        loss = F.coalesce("held_out_loss", F.lit(math.nan))
+        return rows.join(losses, "symbol", "left").withColumn("held_out_loss", loss)
+
+    while (longest := trainings.where("weights is null").agg(F.max("n_train")).first()[0]) is not None:
+        for number in range(max(1, math.ceil(longest / block_rows))):
+            block = blocks.where((F.col("block") == number) & ~F.col("held_out"))
+            fed = block.groupBy("symbol").cogroup(trainings.groupBy("symbol"))
             trainings = materialize(fed.applyInArrow(advance, row_type))
-    return trainings.drop("n_samples", "n_features", "state")
+        trainings = materialize(measured(trainings, "latest").groupBy("symbol").applyInArrow(end_epoch, row_type))
+    models = measured(trainings, "weights").withColumn("restored_val_loss", F.col("held_out_loss"))
+    return materialize(models.drop("n_features", "state", "latest", "held_out_loss"))
 
 
 class _Pass(NamedTuple):

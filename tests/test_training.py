@@ -170,6 +170,28 @@ def test_loss_curves_whether_a_series_is_held_whole_or_fed_in_blocks(spark, odd_
         assert row.loss[-1] < row.loss[0] or row.symbol == "FLAT"
 
 
+def test_held_out_samples_add_no_serial_steps_to_a_long_series(spark, monkeypatch):
+    network, materialize, saved = replace(SMALL_NETWORK, max_epochs=1, shuffled_batches=1), lstm.materialize, []
+    monkeypatch.setattr(lstm, "materialize", lambda rows: saved.append(rows) or materialize(rows))
+
+    def serial_steps(n_held_out: int) -> int:
+        saved.clear()
+        samples = spark.range(40 + n_held_out).selectExpr(
+            "'A' AS symbol",
+            "id AS pos",
+            f"{40 + n_held_out}L AS n_rows",
+            "array(array(sin(id), cos(id)), array(cos(id), 0.5D)) AS steps",
+            "sin(id + 1) AS label_scaled",
+            "id >= 40 AS held_out",
+        )
+        whole = lstm.fit_per_symbol(samples, network).collect()
+        with settings(spark, {MAX_TASK_ROWS.key: 32}):
+            assert lstm.fit_per_symbol(samples, network).collect() == whole
+        return len(saved)
+
+    assert serial_steps(150) == serial_steps(10)
+
+
 def test_the_pooled_network_of_full_size_beats_the_mean(spark, sample_dir, out_dir):
     predictions = training.train_lstm_pooled(spark, sample_dir, out_dir)
     labels = frame_by_sql(sample_dir, "training_sequences").query("step == 1")[["symbol", "pos", "split", "label"]]
