@@ -1,5 +1,6 @@
 """Training on the same row's close: the laws that the fits obey, and what the jobs keep."""
 
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -192,6 +193,32 @@ def test_held_out_samples_add_no_serial_steps_to_a_long_series(spark, monkeypatc
     assert serial_steps(150) == serial_steps(10)
 
 
+def test_short_series_are_trained_while_a_long_one_is(spark, tmp_path, monkeypatch):
+    network, mark = replace(SMALL_NETWORK, max_epochs=1, shuffled_batches=1), tmp_path / "short_series_started"
+    samples = spark.range(70).selectExpr(
+        "if(id < 50, 'LONG', 'SHORT') AS symbol",
+        "id AS pos",
+        "if(id < 50, 50L, 20L) AS n_rows",
+        "array(array(sin(id), cos(id)), array(cos(id), 0.5D)) AS steps",
+        "sin(id + 1) AS label_scaled",
+        "id % 5 = 0 AS held_out",
+    )
+    whole = sorted(lstm.fit_per_symbol(samples, network).collect())
+    fit_in_task, fit_in_blocks = lstm._fit_in_task, lstm._fit_in_blocks
+
+    def fit_once_marked(*arguments):
+        deadline = time.monotonic() + 90
+        while not mark.exists():
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+        return fit_in_blocks(*arguments)
+
+    monkeypatch.setattr(lstm, "_fit_in_task", lambda rows, settings: mark.touch() or fit_in_task(rows, settings))
+    monkeypatch.setattr(lstm, "_fit_in_blocks", fit_once_marked)
+    with settings(spark, {MAX_TASK_ROWS.key: 32}):
+        assert sorted(lstm.fit_per_symbol(samples, network).collect()) == whole
+
+
 def test_the_pooled_network_of_full_size_beats_the_mean(spark, sample_dir, out_dir):
     predictions = training.train_lstm_pooled(spark, sample_dir, out_dir)
     labels = frame_by_sql(sample_dir, "training_sequences").query("step == 1")[["symbol", "pos", "split", "label"]]
