@@ -54,3 +54,8 @@ def test_models_meet_their_rows_without_an_earlier_shuffle_by_symbol(spark):
 def test_no_features_are_stored_for_symbols_without_a_model(spark, few_models, rows_written):
     assert scoring.score_trained_models(spark, few_models).count() == 2 * 11
     assert max(rows_written) <= 30
+
+
+def test_versions_are_measured_without_storing_every_symbols_features(spark, few_models, rows_written):
+    assert [row.n_rows for row in scoring.score_model_versions(spark, few_models).collect()] == [11, 11]
+    assert max(rows_written) <= 30
