@@ -98,6 +98,18 @@ def test_network_outputs_follow_the_textbook_equations(random):
     np.testing.assert_allclose(network.Network(weights, 4).predict(samples), brute_force.lstm_outputs(tensors, samples))
 
 
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("scale", [1e-9, 1, 1e6])
+def test_scoring_is_accurate_at_any_scale_without_the_slow_tanh(random, monkeypatch, scale):
+    tensors = {name: random.normal(0, 0.5, shape) for name, shape in network.tensor_shapes(3, 4).items()}
+    weights = np.concatenate([tensor.ravel() for tensor in tensors.values()])
+    samples = random.normal(0, scale, (101, 5, 3))
+    with np.errstate(over="ignore"):
+        expected = brute_force.lstm_outputs(tensors, samples)
+    monkeypatch.delattr(np, "tanh")
+    np.testing.assert_allclose(network.score(weights, 4, samples), expected, rtol=0, atol=1e-13)
+
+
 def test_network_gradient_matches_finite_differences(random):
     weights = network.initial_weights(3, NetworkSettings(units=4)).astype(float)
     batch = random.normal(size=(6, 5, 3)), random.normal(size=6), (random.random((6, 4, 6)) > 0.2) / 0.8
