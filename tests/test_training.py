@@ -219,6 +219,23 @@ def test_short_series_are_trained_while_a_long_one_is(spark, tmp_path, monkeypat
         assert sorted(lstm.fit_per_symbol(samples, network).collect()) == whole
 
 
+def test_each_epoch_reads_a_long_series_as_whole_blocks(spark, monkeypatch):
+    network, materialize, saved = replace(SMALL_NETWORK, max_epochs=1, shuffled_batches=1), lstm.materialize, []
+    monkeypatch.setattr(lstm, "materialize", lambda rows: saved.append(materialize(rows)) or saved[-1])
+    samples = spark.range(60).selectExpr(
+        "'A' AS symbol",
+        "id AS pos",
+        "60L AS n_rows",
+        "array(array(sin(id), cos(id), 1D), array(cos(id), 0.5D, 0D)) AS steps",
+        "sin(id + 1) AS label_scaled",
+        "id >= 48 AS held_out",
+    )
+    whole = lstm.fit_per_symbol(samples, network).collect()
+    with settings(spark, {MAX_TASK_ROWS.key: 32}):
+        assert lstm.fit_per_symbol(samples, network).collect() == whole
+    assert [table.count() for table in saved if "steps" in table.columns] == [3]
+
+
 def test_the_pooled_network_of_full_size_beats_the_mean(spark, sample_dir, out_dir):
     predictions = training.train_lstm_pooled(spark, sample_dir, out_dir)
     labels = frame_by_sql(sample_dir, "training_sequences").query("step == 1")[["symbol", "pos", "split", "label"]]
