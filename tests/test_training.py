@@ -8,14 +8,23 @@ import pandas as pd
 import pytest
 
 from barloom.columns import FEATURES, FOREST, LINEAR, LSTM, MODEL_TYPES
-from barloom.models import forest, lstm, tasks
+from barloom.models import forest, long_forests, lstm, tasks
 from barloom.models.settings import ForestSettings, NetworkSettings
 from barloom.operators.experiment import Experiment
 from barloom.plans import bars, scoring, training
 from barloom.session import MAX_TASK_ROWS, MIN_SPLIT_ROWS
 from barloom.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_rows, by_sql, frame_by_sql, settings, stored, table_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    by_sql,
+    executed_plan,
+    frame_by_sql,
+    settings,
+    stored,
+    table_rows,
+    write_tables,
+)
 
 SMALL_FOREST = ForestSettings(n_trees=8, max_depth=6)
 SMALL_NETWORK = NetworkSettings(units=8, learning_rate=0.01, max_epochs=6, patience=2)
@@ -104,6 +113,24 @@ def test_the_size_of_a_block_changes_no_result(spark, odd_dir, tmp_path, monkeyp
         assert dict(run.importances or []) == pytest.approx(dict(other.importances or []))
 
 
+def test_no_level_of_a_long_forest_shuffles_its_rows(spark, monkeypatch):
+    for_each_block, plans = long_forests._for_each_block, []
+
+    def explained(*arguments):
+        result = for_each_block(*arguments)
+        plans.append(executed_plan(result))
+        return result
+
+    monkeypatch.setattr(long_forests, "_for_each_block", explained)
+    rows = spark.range(1, 41).selectExpr(
+        "'A' AS symbol", "id AS feature_no", "40L AS n_train", "sin(id) AS x", "cos(id) AS y", "sin(id + 1) AS label"
+    )
+    with settings(spark, {MAX_TASK_ROWS.key: 16}):
+        forest.fit_per_symbol(rows, ForestSettings(n_trees=2, max_depth=1), ["x", "y"])
+    assert len(plans) == 3
+    assert not any("Exchange" in plan.partition("InMemoryTableScan")[0] for plan in plans)
+
+
 def test_forests_of_full_size_fit_their_train_rows(spark, sample_dir):
     rows = training.train_forest_per_symbol(spark, sample_dir).where("split = 'train'").toPandas()
 
