@@ -263,6 +263,25 @@ def test_each_epoch_reads_a_long_series_as_whole_blocks(spark, monkeypatch):
     assert [table.count() for table in saved if "steps" in table.columns] == [3]
 
 
+def test_the_pooled_network_trains_no_epoch_beyond_the_last(spark, monkeypatch):
+    run_pass, epochs = lstm._run_pass, []
+
+    def noted(shards, weights, network, epoch):
+        epochs.append(epoch)
+        return run_pass(shards, weights, network, epoch)
+
+    monkeypatch.setattr(lstm, "_run_pass", noted)
+    samples = spark.range(20).selectExpr(
+        "'A' AS symbol",
+        "id AS pos",
+        f"array_repeat(array_repeat(sin(id), {len(FEATURES)}), 5) AS steps",
+        "sin(id + 1) AS label_scaled",
+        "id >= 16 AS held_out",
+    )
+    assert len(lstm.fit_on_cluster(samples, replace(SMALL_NETWORK, max_epochs=2))["val_loss"]) == 2
+    assert [epoch for epoch in epochs if epoch] == [1, 2]
+
+
 def test_the_pooled_network_of_full_size_beats_the_mean(spark, sample_dir, out_dir):
     predictions = training.train_lstm_pooled(spark, sample_dir, out_dir)
     labels = frame_by_sql(sample_dir, "training_sequences").query("step == 1")[["symbol", "pos", "split", "label"]]
