@@ -59,3 +59,8 @@ def test_no_features_are_stored_for_symbols_without_a_model(spark, few_models, r
 def test_versions_are_measured_without_storing_every_symbols_features(spark, few_models, rows_written):
     assert [row.n_rows for row in scoring.score_model_versions(spark, few_models).collect()] == [11, 11]
     assert max(rows_written) <= 30
+
+
+def test_no_copy_of_the_bars_is_stored_for_a_version(spark, few_models, rows_written):
+    assert [row.n_rows for row in scoring.score_model_versions(spark, few_models).collect()] == [11, 11]
+    assert max(rows_written) == 1
