@@ -145,3 +145,19 @@ def test_early_stopping_keeps_the_earliest_best_epoch(val_losses, n_epochs, best
         weights += 1
         fit.record(weights, 0.0, val_losses[len(fit.loss)])
     assert (len(fit.loss), fit.best_epoch, fit.weights[0]) == (n_epochs, best_epoch, best_epoch)
+
+
+@pytest.mark.filterwarnings("error")
+def test_scoring_needs_no_exponential_and_keeps_unknown_values_apart(random, monkeypatch):
+    tensors = {name: random.normal(0, 0.5, shape) for name, shape in network.tensor_shapes(3, 4).items()}
+    weights, samples = np.concatenate([tensor.ravel() for tensor in tensors.values()]), random.normal(0, 9, (70, 5, 3))
+    samples[3, 2, 1] = np.nan
+    values = np.r_[np.linspace(-25, 25, 100_003), np.inf, -np.inf, 1e308, np.nan]
+    with np.errstate(invalid="ignore"):
+        outputs, squashed = brute_force.lstm_outputs(tensors, samples), np.tanh(values)
+    with monkeypatch.context() as patch:
+        patch.delattr(np, "exp")
+        patch.delattr(np, "tanh")
+        scored = network.score(weights, 4, samples)
+    np.testing.assert_allclose(scored, outputs, rtol=0, atol=1e-13)
+    np.testing.assert_allclose(network._tanh(values), squashed, rtol=0, atol=1e-15)
