@@ -8,7 +8,7 @@ drop ``header``, since their ``places`` are kept beside it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.columns import BAR_HEADER, BAR_ORDER, DATE_HEADER, VALUES
@@ -16,7 +16,7 @@ from barloom.functions import csv_text
 from barloom.functions.values import any_of, computed_once, empty_as_null, is_blank, parse_plain_number
 from barloom.operators import cleaning
 from barloom.operators.series import Series, distinct, per_series
-from barloom.sources.csv_files import FILE_ORDER, symbol_of_file
+from barloom.sources.csv_files import FILE_ORDER, read_by_size, symbol_of_file
 
 
 def _with_header(rows: DataFrame, names: Column) -> DataFrame:
@@ -30,14 +30,18 @@ def _lines(numbered: DataFrame, row_no: Column) -> DataFrame:
     return numbered.select("symbol", row_no.cast("bigint").alias("row_no"), "header", "places", "width", cells)
 
 
-def lines_of_texts(files: DataFrame) -> DataFrame:
-    """The lines of files that are held whole in rows of ``file_name`` and ``csv_text``."""
-    split = files.select(symbol_of_file().alias("symbol"), csv_text.split_lines(F.col("csv_text")).alias("lines"))
+def _lines_of_lists(split: DataFrame) -> DataFrame:
     titled = _with_header(split, csv_text.header_names(F.coalesce(F.get("lines", 0), F.lit(""))))
     numbered = titled.select("*", F.posexplode_outer("lines").alias("line_no", "line"))
     return _lines(numbered, F.coalesce("line_no", F.lit(0)) - 1)
 
 
+def lines_of_texts(files: DataFrame) -> DataFrame:
+    """The lines of files that are held whole in rows of ``file_name`` and ``csv_text``."""
+    split = files.select(symbol_of_file().alias("symbol"), csv_text.split_lines(F.col("csv_text")).alias("lines"))
+    return _lines_of_lists(split)
+
+
 def lines_of_folder(file_lines: DataFrame) -> DataFrame:
     """The lines of files read by ``read_lines``. No file has to fit in one task."""
 
@@ -49,6 +53,13 @@ def lines_of_folder(file_lines: DataFrame) -> DataFrame:
     return _lines(per_series(file_lines, number_and_label, keys=["symbol", "file_name"]), F.col("line_no") - 2)
 
 
+def lines_in(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a folder's files. A file that is read whole needs no shuffle to meet its header."""
+    short_files, other_lines = read_by_size(spark, folder)
+    lines = lines_of_folder(other_lines)
+    return lines if short_files is None else _lines_of_lists(short_files.where("size(lines) > 0")).unionByName(lines)
+
+
 def _place(title: str) -> Column:
     """The index of the first column with this title, or -1."""
     if title in BAR_HEADER:
