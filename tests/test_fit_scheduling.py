@@ -5,6 +5,9 @@ from collections import Counter
 from pyspark import TaskContext
 
 from barloom.models import lstm, tasks
+from barloom.models.settings import NetworkSettings
+from barloom.session import MAX_TASK_ROWS
+from tests.support import settings
 
 
 def test_fits_on_some_of_the_cores_get_a_like_mix_of_sizes(spark):
@@ -18,3 +21,26 @@ def test_fits_on_some_of_the_cores_get_a_like_mix_of_sizes(spark):
     assert sorted(row.size for row in fits) == list(range(1, 61))
     assert Counter(row.task for row in fits) == {0: 20, 1: 20, 2: 20}
     assert [sum(row.size for row in fits if row.task == task) for task in range(3)] == [630, 610, 590]
+
+
+def test_an_epoch_over_a_few_blocks_is_one_action_without_joins(spark, monkeypatch):
+    network, materialize, plans = NetworkSettings(units=4, max_epochs=2, shuffled_batches=1), lstm.materialize, []
+    samples = spark.range(160).selectExpr(
+        "if(id < 110, 'A', 'B') AS symbol",
+        "id AS pos",
+        "if(id < 110, 110L, 50L) AS n_rows",
+        "array(array(sin(id), cos(id)), array(cos(id), 0.5D)) AS steps",
+        "sin(id + 1) AS label_scaled",
+        "id % 5 = 0 AS held_out",
+    )
+
+    def noted(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(rows)
+
+    whole = sorted(lstm.fit_per_symbol(samples, network).collect())
+    monkeypatch.setattr(lstm, "materialize", noted)
+    with settings(spark, {MAX_TASK_ROWS.key: 32}):
+        assert sorted(lstm.fit_per_symbol(samples, network).collect()) == whole
+    epochs = [plan for plan in plans if "advance(" in plan]
+    assert len(epochs) == 2 and all("measure(" in plan and "Join" not in plan for plan in epochs)
