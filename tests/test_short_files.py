@@ -4,7 +4,7 @@ import pytest
 
 from barloom.operators import bar_files, wide_files
 from barloom.sources import csv_files
-from tests.support import executed_plan
+from tests.support import csv_lines, executed_plan
 
 # Made up for the test: every kind of line end, a byte order mark, broken UTF-8, and files without a line.
 ODD_FILES = {
@@ -46,3 +46,18 @@ def test_many_short_files_share_a_task_and_each_time_is_parsed_in_one_pass(spark
     assert wide_files.WideBars.clean(spark, folder).rows.count() == 100 * cores
     assert sum("as timestamp_ntz" in plan for plan in plans) == 1
     assert n_tasks[0] <= 2 * cores
+
+
+def test_cleaning_stores_no_text_of_a_price_and_holds_numeric_extras_as_numbers(spark, tmp_path, monkeypatch):
+    contents = {
+        "symbol=A/bars.csv": b"Date,open,high,low,close,volume,x\n2030-01-01,1,2,3,+4,5,6e1\n2030-01-01,1,2,3,4,5,60\n",
+        "symbol=B/bars.csv": b"Date,x,open,high,low,close,volume\n2030-01-01,6e1,1,2,3,4,5\n2030-01-02,no,1,2,3,4,5\n",
+    }
+    materialize, saved = wide_files.materialize, []
+    monkeypatch.setattr(wide_files, "materialize", lambda rows: saved.append(materialize(rows)) or saved[-1])
+    cleaned = wide_files.WideBars.clean(spark, write_files(tmp_path, contents))
+    assert "+4" not in str([table.collect() for table in saved])
+    assert 60.0 in tuple(cleaned.rows.where("symbol = 'A'").first())
+    cleaned.write(f"{tmp_path}/out")
+    written = [[line.rpartition(",")[2] for line in csv_lines(f"{tmp_path}/out/symbol={each}")] for each in "AB"]
+    assert written == [["x", "60.0"], ["x", "6e1", "no"]]
