@@ -161,3 +161,14 @@ def test_scoring_needs_no_exponential_and_keeps_unknown_values_apart(random, mon
         scored = network.score(weights, 4, samples)
     np.testing.assert_allclose(scored, outputs, rtol=0, atol=1e-13)
     np.testing.assert_allclose(network._tanh(values), squashed, rtol=0, atol=1e-15)
+
+
+@pytest.mark.parametrize(("target", "is_native"), [("AVX512_SKX", True), ("X86_V4", True), ("baseline(NEON)", False)])
+def test_scoring_uses_the_native_tanh_where_it_is_fast(random, monkeypatch, target, is_native):
+    tensors = {name: random.normal(0, 0.5, shape) for name, shape in network.tensor_shapes(3, 4).items()}
+    weights, samples = np.concatenate([tensor.ravel() for tensor in tensors.values()]), random.normal(0, 9, (70, 5, 3))
+    monkeypatch.setattr(network, "opt_func_info", lambda _: {"tanh": {"dd": {"current": target}}})
+    tanh = network.fastest_tanh()
+    assert (tanh is not network._tanh) == is_native
+    scored = network.score(weights, 4, samples, tanh=tanh)
+    np.testing.assert_allclose(scored, brute_force.lstm_outputs(tensors, samples), rtol=0, atol=1e-13)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barloom.columns import FOREST
 from barloom.models import tasks
+from barloom.operators.datasets import scaled_features
 from barloom.operators.features import feature_rows
 from barloom.operators.saved_models import SavedModels
 from barloom.operators.series import SeriesLayout
@@ -66,3 +67,10 @@ def test_predictions_are_not_shuffled_to_get_their_models_id(spark, tmp_path):
     )
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         assert "Exchange hashpartitioning" not in executed_plan(scoring.score_trained_models(spark, data_dir))
+
+
+def test_features_are_scaled_by_compiled_code(spark):
+    rows = spark.range(2).selectExpr("id + 1D x", "7D y", "array(0D, 5D) feature_min", "array(4D, 5D) feature_max")
+    scaled = rows.select(scaled_features(["x", "y"]).alias("scaled"))
+    assert [row.scaled for row in scaled.collect()] == [[0.25, 2], [0.5, 2]]
+    assert executed_plan(scaled).startswith("*(1) Project")
