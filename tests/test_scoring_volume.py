@@ -4,9 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from barloom.columns import FOREST, LINEAR, LSTM
 from barloom.models import tasks
+from barloom.models.kernels.network import tensor_shapes
+from barloom.operators import scoring as operators
 from barloom.plans import scoring
 from barloom.sources import folders
+from tests import brute_force
 from tests.support import bars_of, day, executed_plan, settings, write_tables
 from tests.test_saved_models import stump
 
@@ -64,3 +68,37 @@ def test_versions_are_measured_without_storing_every_symbols_features(spark, few
 def test_no_copy_of_the_bars_is_stored_for_a_version(spark, few_models, rows_written):
     assert [row.n_rows for row in scoring.score_model_versions(spark, few_models).collect()] == [11, 11]
     assert max(rows_written) == 1
+
+
+@pytest.mark.parametrize(("per_bundle", "most_broadcast", "n_copies"), [(8, 16, 1), (2, 0, 2)])
+def test_versions_share_their_series(spark, tmp_path, monkeypatch, hot_series, per_bundle, most_broadcast, n_copies):
+    random, bars, versions = np.random.default_rng(0), bars_of("A", [5.0 + n % 4 for n in range(30)]), (1, 2, 3)
+    inputs = np.array([row[2] for row in brute_force.feature_rows([list(bar[2:7]) for bar in bars])])
+    networks, expected = [], {}
+    for n in versions:
+        tensors = {name: random.normal(0, 0.3, shape) for name, shape in tensor_shapes(14, 1 + n).items()}
+        scalers = [1.0 * n] * 14, [100.0 + n] * 13 + [1.0 * n], 1.0 * n, 3.0 * n
+        networks.append((n, str(n), "A", day(1), *scalers, *(tensor.ravel() for tensor in tensors.values())))
+        (output,) = brute_force.lstm_outputs(tensors, (inputs[None, -6:-1] - n) / ([100.0] * 13 + [1.0]))
+        expected |= {(LINEAR, n): inputs[-1, 0] + n, (FOREST, n): 20 + n, (LSTM, n): output * 2 * n + n}
+    data_dir = write_tables(
+        tmp_path,
+        price_bars=bars,
+        trained_linear=[(n, str(n), "A", day(1), 1.0 * n, [1.0] + [0.0] * 13) for n in versions],
+        trained_forests=[(n, str(n), "A", day(1), [stump(12.0, 20 + n, 40)]) for n in versions],
+        trained_networks=networks,
+        model_registry=[("A", kind, n, str(n), "by_hand", day(1)) for kind, n in expected],
+    )
+    per_series, windowed = operators.per_series, []
+
+    def counted(rows, *steps):
+        windowed.append(rows.count())
+        return per_series(rows, *steps)
+
+    monkeypatch.setattr(operators, "per_series", counted)
+    monkeypatch.setattr(operators, "_MODELS_PER_BUNDLE", per_bundle, raising=False)
+    monkeypatch.setattr(tasks, "_MAX_BROADCAST_MODELS", most_broadcast)
+    scored = scoring.score_model_versions(spark, data_dir).collect()
+    assert {(row.model_type, row.model_id): row.last_predicted for row in scored} == pytest.approx(expected, rel=1e-12)
+    assert {(row.model_type, row.n_rows) for row in scored} == {(LINEAR, 11), (FOREST, 11), (LSTM, 6)}
+    assert windowed == [30 * n_copies] * 3
