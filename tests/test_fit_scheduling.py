@@ -1,12 +1,15 @@
 """A long series' network is a chain of small jobs. Other work leaves it cores, and shares the rest evenly."""
 
+import time
 from collections import Counter
 
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
-from barloom.models import lstm, tasks
-from barloom.models.settings import NetworkSettings
-from barloom.session import MAX_TASK_ROWS
+from barloom.models import long_forests, lstm, tasks
+from barloom.models.kernels import network as kernel
+from barloom.models.settings import ForestSettings, NetworkSettings
+from barloom.session import MAX_TASK_ROWS, parallelism
 from tests.support import settings
 
 
@@ -44,3 +47,56 @@ def test_an_epoch_over_a_few_blocks_is_one_action_without_joins(spark, monkeypat
         assert sorted(lstm.fit_per_symbol(samples, network).collect()) == whole
     epochs = [plan for plan in plans if "advance(" in plan]
     assert len(epochs) == 2 and all("measure(" in plan and "Join" not in plan for plan in epochs)
+
+
+def test_short_series_take_over_the_cores_of_a_long_one_that_has_stopped(spark, tmp_path, monkeypatch):
+    network, cores = NetworkSettings(units=4, max_epochs=1, shuffled_batches=1), spark.sparkContext.defaultParallelism
+    samples = spark.range(40 + 40 * cores).selectExpr(
+        "if(id < 40, 'LONG', string(id div 5)) AS symbol",
+        "id AS pos",
+        "if(id < 40, 40L, 5L) AS n_rows",
+        "array(array(sin(id), cos(id)), array(cos(id), 0.5D)) AS steps",
+        "sin(id + 1) AS label_scaled",
+        "id % 5 = 0 AS held_out",
+    )
+    whole, fit_in_task = sorted(lstm.fit_per_symbol(samples, network).collect()), lstm._fit_in_task
+
+    def fit_once_all_cores_are_busy(rows, settings):
+        (tmp_path / str(TaskContext.get().taskAttemptId())).touch()
+        deadline = time.monotonic() + 90
+        while len(list(tmp_path.iterdir())) < cores:
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+        return fit_in_task(rows, settings)
+
+    monkeypatch.setattr(lstm, "_fit_in_task", fit_once_all_cores_are_busy)
+    with settings(spark, {MAX_TASK_ROWS.key: 32}):
+        assert sorted(lstm.fit_per_symbol(samples, network).collect()) == whole
+
+
+def test_later_epochs_reuse_the_buffers_of_the_first(spark, monkeypatch):
+    columns = "array(array(sin(id))) AS steps", "cos(id) AS label_scaled", "id % 5 = 0 AS held_out", "id AS lot"
+    samples, layer, made = spark.range(50).selectExpr(*columns).toArrow(), kernel._Layer, []
+    monkeypatch.setattr(kernel, "_Layer", lambda *arguments: made.append(layer(*arguments)) or made[-1])
+
+    def layers_made(epochs: int) -> int:
+        made.clear()
+        assert len(lstm._fit_in_task(samples, NetworkSettings(units=4, max_epochs=epochs))["loss"]) == epochs
+        return len(made)
+
+    assert layers_made(6) == layers_made(1)
+
+
+def test_the_blocks_of_a_long_forest_are_dealt_evenly(spark):
+    n_tasks = parallelism(spark)
+    examples = spark.range(5 * n_tasks).selectExpr(
+        "'A' AS symbol",
+        "id + 1 AS feature_no",
+        f"{5 * n_tasks}L AS n_train",
+        "array(sin(id), cos(id), double(id)) AS features",
+        "sin(id + 1) AS label",
+    )
+    scales = spark.sql("SELECT 'A' AS symbol, 1D AS largest")
+    blocks = long_forests._blocks(examples, scales, ForestSettings(n_trees=2), 5)
+    dealt = Counter(task for (task,) in blocks.select(F.spark_partition_id()).collect())
+    assert dealt == dict.fromkeys(range(n_tasks), 3)
